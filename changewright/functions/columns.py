@@ -32,6 +32,9 @@ def any_null(values: Iterable[ColumnOrName]) -> Column:
 
 
 def names_where(conditions: Iterable[tuple[str, Column]]) -> Column:
-    """An array of the names whose condition holds, in the order given."""
-    flagged = [F.when(condition, F.lit(name)) for name, condition in conditions]
-    return F.array_compact(F.array(*flagged).cast("array<string>"))
+    """An array of the names whose condition holds, in the order given.
+
+    Unlike `array_compact`, concatenation keeps the conditions in generated code.
+    """
+    none = F.array().cast("array<string>")
+    return F.concat(none, *(F.when(holds, F.lit([name])).otherwise(none) for name, holds in conditions))

@@ -13,6 +13,13 @@ from changewright.functions.columns import ColumnOrName, column
 
 # Spark's CSV parser gives up on a line with more fields than this, instead of cutting it.
 MAX_CSV_FIELDS = 1 << 20
+# Quoting as in RFC 4180. The parser would swallow NUL inside quotes as a second escape character,
+# so that role goes to the line feed, which it never sees.
+CSV_PARSING = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": "\n",
+    "maxColumns": str(MAX_CSV_FIELDS),
+}
 
 
 @dataclass(frozen=True)
@@ -64,8 +71,7 @@ def split_outside_quotes(line: ColumnOrName, separator: str = PIPE.separator) ->
 def parse_csv(line: ColumnOrName, width: int, separator: str = COMMA.separator) -> Column:
     """A struct `_c0`, `_c1`, ... of exactly `width` fields. Backslashes are ordinary text."""
     schema = ", ".join(f"{name} string" for name in positional_names(width))
-    options = {"sep": separator, "escape": '"', "maxColumns": str(MAX_CSV_FIELDS)}
-    return F.from_csv(column(line), schema, options)
+    return F.from_csv(column(line), schema, {"sep": separator, **CSV_PARSING})
 
 
 def positional_names(width: int) -> list[str]:

@@ -28,13 +28,13 @@ def incremental_change_key_job(
     sidecar: str | None = None,
     run_no: int | None = None,
     ready_files: DataFrame | None = None,
-) -> VersionedTable:
+) -> DataFrame:
     """Add the files that no finished run has taken to the versioned table at `output`.
 
     A run's rows and the paths they came from are committed together, so a run that stops midway
     has taken nothing. A run without new files writes nothing. Rows are tagged with `run_no`, by
     default one more than the last. `ready_files`, if given, holds the `path`s that may be taken,
-    such as those that a landing log has confirmed.
+    such as those that a landing log has confirmed. Returns the rows of all runs so far.
     """
     if width is None and sidecar is None:
         raise ValueError("state the width or a sidecar, so that all runs agree on it")
@@ -48,13 +48,15 @@ def incremental_change_key_job(
         new_files = new_files.join(ready_files, "path", "left_semi")
     if table.exists():
         new_files = new_files.join(table.read(TAKEN_FILES), "path", "left_anti")
+    run = F.lit(run_no).alias("run_no")
     if new_files.isEmpty():
         log.info("run %d found no new files", run_no)
-        return table
+        if table.exists():
+            return table.read()
+        return feed.keyed(feed.landing.lines().limit(0)).select(run, "*")
 
-    run = F.lit(run_no).alias("run_no")
     taken = table.stage(new_files.select("path", run))
     rows = feed.keyed(feed.landing.lines_of(taken.rows)).select(run, "*")
     table.commit(append={ROWS: rows, TAKEN_FILES: taken}, batch=run_no)
     table.compact(TAKEN_FILES)
-    return table
+    return table.read()

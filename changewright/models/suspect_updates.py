@@ -1,8 +1,8 @@
 """Scoring updates by how likely a data steward is to reject them.
 
-An update is described by a few coarse traits, such as "status PAID to NEW" or "amount times 100".
-Updates with the same traits are counted together, so the logistic regression is fitted to a table
-that hardly grows with the log.
+An update is described by a few coarse traits, such as "status PAID NEW" or "amount inflated".
+Updates with the same traits and verdict are counted together, so the logistic regression iterates
+over a table that hardly grows with the log.
 """
 
 from __future__ import annotations
@@ -11,25 +11,30 @@ import json
 import logging
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewright.filesystem import RemotePath, require_absent
-from changewright.functions.columns import all_equal, column
+from changewright.functions.columns import all_equal
 from changewright.functions.times import Instant, instant
 from changewright.functions.values import to_amount
 from changewright.layout import UPDATE, SourceTable, after, before
+from changewright.plans.scratch import materialize
+from changewright.sinks.files import write_table
 
 log = logging.getLogger(__name__)
 
-FEATURE_COUNT = 1024
-# Working hours, from the first up to the second, in the feed's own time.
-OFFICE_HOURS = (6, 19)
-# A prior of this precision on each weight keeps a rare trait from deciding alone.
-PRIOR_PRECISION = 1.0
+FEATURE_COUNT = 1 << 13
+# The first and the last hour of a working day, in the feed's own time.
+OFFICE_HOURS = (6, 18)
+# Shrinks the standardized weights, so that a trait seen a few times cannot decide alone.
+REGULARIZATION = 0.01
+# Cleansing deletes double quotes, so no trait holds one.
+TRAIT_SEPARATOR = '"'
 
 
 @dataclass(frozen=True)
@@ -49,81 +54,71 @@ def describe_updates(changes: DataFrame, table: SourceTable, status: str, amount
     old_amount, new_amount = (
         to_amount(name).cast("double") for name in before([amount]) + after([amount])
     )
-    magnitudes = F.round(F.log10(F.abs(new_amount) + 0.01) - F.log10(F.abs(old_amount) + 0.01))
-    actor = F.regexp_replace(F.coalesce("db_user", F.lit("")), "[0-9]+", "")
-    in_office = F.hour("changed_at").between(OFFICE_HOURS[0], OFFICE_HOURS[1] - 1)
+    updates = changes.where(F.col("op") == UPDATE).withColumns(
+        {
+            "_move": F.when(old_status != new_status, F.array(old_status, new_status)),
+            "_scale": F.round(F.log10((F.abs(new_amount) + 0.01) / (F.abs(old_amount) + 0.01))),
+            "_flipped": old_amount * new_amount < 0,
+            "_actor": F.translate("db_user", "0123456789", ""),
+        }
+    )
+    move, scale = F.col("_move"), F.col("_scale")
 
-    def trait(*parts: Column | str) -> Column:
-        return F.concat_ws(" ", *(F.lit(part).cast("string") for part in parts))
+    def trait(name: str, *details: Column) -> Column:
+        return F.concat_ws(" ", F.lit(name), *details)
 
     traits = [
         *(
-            F.when(~all_equal([pre], [post]), trait("changed", name))
+            F.when(~all_equal([pre], [post]), trait(f"changed {name}"))
             for name, pre, post in zip(table.columns, before(table.columns), after(table.columns))
         ),
-        F.when(old_status != new_status, trait("status", old_status, new_status)),
-        F.when(old_status != new_status, trait("status to", new_status)),
-        F.when(magnitudes != 0, trait("amount scaled", magnitudes)),
-        F.when(magnitudes > 0, trait("amount inflated")),
-        F.when(old_amount * new_amount < 0, trait("amount sign flipped")),
-        trait("actor", actor),
-        trait("actor hours", actor, in_office),
+        F.when(move.isNotNull(), trait("status", move)),
+        F.when(move.isNotNull(), trait("status to", move[1])),
+        F.when(scale != 0, trait("amount scaled", scale.cast("string"))),
+        F.when(scale > 0, trait("amount inflated")),
+        F.when(F.col("_flipped"), trait("amount sign flipped")),
+        trait("actor", F.col("_actor")),
+        F.when(~F.hour("changed_at").between(*OFFICE_HOURS), trait("after hours", F.col("_actor"))),
     ]
-    updates = changes.where(column("op") == UPDATE)
-    listed = F.array_compact(F.array(*traits)).alias("traits")
+    listed = F.concat_ws(TRAIT_SEPARATOR, *traits).alias("traits")
     return updates.select("seq", "changed_at", listed).distinct()
 
 
-def train(updates: DataFrame, verdicts: DataFrame) -> GeneralizedLinearRegressionModel:
+def train(updates: DataFrame, verdicts: DataFrame) -> LogisticRegressionModel:
     """Fit a model to the `updates` that have a verdict; `rejected` = 1 marks a wrong one.
 
-    Unless both verdicts occur there is nothing to learn, and the model scores all updates alike.
+    Unless both verdicts occur there is nothing to learn, and the model scores all updates 0.5.
     """
-    patterns = (
-        _with_verdicts(updates, verdicts)
-        .groupBy("traits")
-        .agg(F.count("*").alias("weight"), F.avg("label").alias("label"))
-        .persist()
-    )
-    try:
-        total, share = patterns.agg(F.sum("weight"), F.avg("label")).first()
-        examples = patterns
-        if share in (None, 0.0, 1.0):
-            total = 1
-            examples = updates.sparkSession.range(1).select(
-                F.array().cast("array<string>").alias("traits"),
-                F.lit(total).alias("weight"),
-                F.lit(0.5).alias("label"),
-            )
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=PRIOR_PRECISION / total, tol=1e-3
+    counted = _with_verdicts(updates, verdicts).groupBy("traits", "label").count()
+    patterns = materialize(counted, "trait-patterns")
+    if not all(patterns.agg(F.bool_or(F.col("label") == 0), F.bool_or(F.col("label") == 1)).first()):
+        patterns = updates.sparkSession.range(2, numPartitions=1).select(
+            F.lit("").alias("traits"), F.col("id").alias("label"), F.lit(1).alias("count")
         )
-        return regression.fit(_with_features(examples))
-    finally:
-        patterns.unpersist()
+    regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4)
+    return regression.fit(_with_features(patterns))
 
 
-def score(updates: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
+def score(updates: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add `score`, the estimated probability that an update is wrong."""
     scored = model.transform(_with_features(updates))
-    return scored.select(*updates.columns, F.col("prediction").alias("score"))
+    return scored.select(*updates.columns, vector_to_array("probability")[1].alias("score"))
 
 
 def evaluate(scores: DataFrame, verdicts: DataFrame) -> Quality:
-    judged = _with_verdicts(scores, verdicts).select("score", "label").persist()
-    try:
-        reviewed, rejected = judged.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        area = None
-        if 0 < rejected < reviewed:
-            area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(judged)
-        return Quality(reviewed, rejected, area)
-    finally:
-        judged.unpersist()
-
-
-def load_model(folder: str) -> GeneralizedLinearRegressionModel:
+    counted = _with_verdicts(scores, verdicts).groupBy("score", "label").count()
+    judged = materialize(counted, "judged-scores")
+    totals = dict(judged.groupBy("label").sum("count").collect())
+    area = None
+    if len(totals) == 2:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count")
+        area = evaluator.evaluate(judged)
+    return Quality(sum(totals.values()), totals.get(1, 0), area)
+
+
+def load_model(folder: str) -> LogisticRegressionModel:
     """The model that `score_updates_job` stored in `folder`."""
-    return GeneralizedLinearRegressionModel.load(f"{folder}/model")
+    return LogisticRegressionModel.load(f"{folder}/model")
 
 
 def score_updates_job(
@@ -131,14 +126,15 @@ def score_updates_job(
 ) -> DataFrame:
     """Learn from the updates before `split_at` and return a `score` for each later one.
 
-    `folder` gets the model, and `quality.json` with its result on the later verdicts, which play
-    no part in the scores.
+    `folder` gets the `model`, the `scores`, and `quality.json` with their result on the later
+    verdicts, which play no part in them.
     """
     spark = updates.sparkSession
     require_absent(spark, folder)
     is_past = F.col("changed_at") < instant(split_at)
     train(updates.where(is_past), verdicts).save(f"{folder}/model")
-    scores = score(updates.where(~is_past), load_model(folder)).select("seq", "score")
+    scored = score(updates.where(~is_past), load_model(folder))
+    scores = write_table(scored.select("seq", "score"), f"{folder}/scores")
 
     quality = evaluate(scores, verdicts)
     RemotePath(spark, f"{folder}/quality.json").publish_text(json.dumps(asdict(quality)))
@@ -147,12 +143,10 @@ def score_updates_job(
 
 
 def _with_verdicts(updates: DataFrame, verdicts: DataFrame) -> DataFrame:
-    label = (F.col("rejected") == 1).cast("double").alias("label")
+    label = (F.col("rejected") == 1).cast("int").alias("label")
     return updates.join(verdicts.select("seq", label), "seq")
 
 
 def _with_features(updates: DataFrame) -> DataFrame:
-    hashing = HashingTF(
-        inputCol="traits", outputCol="features", numFeatures=FEATURE_COUNT, binary=True
-    )
-    return hashing.transform(updates)
+    hashing = HashingTF(inputCol="_listed", outputCol="features", numFeatures=FEATURE_COUNT)
+    return hashing.transform(updates.withColumn("_listed", F.split("traits", TRAIT_SEPARATOR)))

@@ -66,10 +66,10 @@ def incremental_change_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     providers, output = warehouse.files("provider"), warehouse.output("incremental")
     landed_early = warehouse.raw("landed_files").where(F.col("landed_at") < instant(FIRST_RUN_AT))
     for run_no, ready in enumerate([landed_early, None, None], start=1):
-        table = incremental.incremental_change_key_job(
+        stored = incremental.incremental_change_key_job(
             spark, providers, output, KEY_COUNT, PROVIDER_WIDTH, run_no=run_no, ready_files=ready
         )
-    return table.read()
+    return stored
 
 
 def multi_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:

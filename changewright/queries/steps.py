@@ -92,21 +92,18 @@ def with_pk_hash_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw audit unload, quotes and padding included, written as CSV and read back."""
-    warehouse = Warehouse(spark, data_dir)
-    return write_table(warehouse.raw("claim_audit"), warehouse.output("audit"), "csv")
+    """The raw provider records, quotes and padding included, written as CSV and read back."""
+    return _stored_providers(spark, data_dir, "csv")
 
 
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw provider records, written as Parquet and read back."""
-    output = Warehouse(spark, data_dir).output("providers")
-    return write_table(_providers(spark, data_dir), output, "parquet")
+    return _stored_providers(spark, data_dir, "parquet")
 
 
 def sink_orc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw provider records, written as ORC and read back."""
-    output = Warehouse(spark, data_dir).output("providers")
-    return write_table(_providers(spark, data_dir), output, "orc")
+    return _stored_providers(spark, data_dir, "orc")
 
 
 def _providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +111,10 @@ def _providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading.read_records(lines, PROVIDER_WIDTH)
 
 
+def _stored_providers(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
+    output = Warehouse(spark, data_dir).output("providers")
+    return write_table(_providers(spark, data_dir), output, file_format)
+
+
 def _keys(providers: DataFrame, layout: RecordLayout) -> DataFrame:
     return records.with_key(records.cleanse_table(providers), layout).select("_c1", "_c2", "key")

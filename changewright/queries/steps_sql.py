@@ -61,8 +61,6 @@ WITH_PK_HASH_SQL = f"""
 WITH_PK_HASH_IMAGES_SQL = f"""
     SELECT {_ALL_FIELDS}, fileName, {IMAGE_HASH} AS pk_hash FROM ({CLEANSED_PROVIDERS})"""
 
-SINK_CSV_SQL = "SELECT * FROM claim_audit"
-
 SINK_PARQUET_SQL = f"SELECT {_ALL_FIELDS}, fileName FROM ({RAW_PROVIDERS})"
-
+SINK_CSV_SQL = SINK_PARQUET_SQL
 SINK_ORC_SQL = SINK_PARQUET_SQL

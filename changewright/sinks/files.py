@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from changewright.filesystem import require_absent
 from changewright.functions.columns import column
-from changewright.functions.delimited import split_fields, split_outside_quotes
+from changewright.functions.delimited import CSV_PARSING, split_fields, split_outside_quotes
 
 # CSV follows RFC 4180 and keeps padding. Null is an empty field and '' is written as "". Reading
 # names a null marker that no field can hold, because the default one would turn "" into null too.
@@ -21,7 +21,7 @@ WRITE_OPTIONS = {
     "orc": {},
 }
 READ_OPTIONS = {
-    "csv": {"escape": '"', "nullValue": "\n"},
+    "csv": {**CSV_PARSING, "nullValue": "\n"},
     "text": {},
     "parquet": {},
     "orc": {},
@@ -73,7 +73,10 @@ def write_with_quarantine(rows: DataFrame, path: str, rejected: Column) -> DataF
 def read_table(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read an output folder so that null, '' and padding come back as they were written."""
+    """Read an output folder so that null, '' and padding come back as they were written.
+
+    CSV and text are read line by line, which suits the fields of a feed: they hold no line breaks.
+    """
     reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
     return reader.schema(schema).load(path)
 
