@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changewright.functions.columns import ColumnOrName, column
+from changewright.functions.columns import ColumnOrName, backquoted, column
 
 # Deleted wherever they stand in a value: the double quote and the form feed.
 DELETED_CHARACTERS = '"\f'
@@ -19,17 +19,25 @@ def strip(value: ColumnOrName, padding: str = PADDING) -> Column:
     return F.btrim(column(value), F.lit(padding))
 
 
-def drop_quotes(value: ColumnOrName) -> Column:
-    """Delete double quotes and form feeds. `replace` works on bytes, twice as fast as `translate`."""
+def cleanse(value: ColumnOrName, padding: str = PADDING) -> Column:
+    """Delete quotes and form feeds, then strip `padding`. Null stays null, blank becomes ''."""
     result = column(value)
     for character in DELETED_CHARACTERS:
+        # `replace` works on bytes and takes half the time of one `translate`.
         result = F.replace(result, F.lit(character))
-    return result
+    return strip(result, padding)
 
 
-def cleanse(value: ColumnOrName, padding: str = PADDING) -> Column:
-    """Delete quotes and form feeds, then strip `padding`. Null stays null, blank becomes ''."""
-    return strip(drop_quotes(value), padding)
+def cleanse_sql(name: str, padding: str = PADDING) -> str:
+    """`cleanse` of a named column as SQL text, for cleansing whole tables.
+
+    Every Column takes dozens of calls into the JVM to build, which for a wide table adds up to
+    seconds. Text takes one.
+    """
+    result = backquoted(name)
+    for character in DELETED_CHARACTERS:
+        result = f"replace({result}, {_sql_literal(character)})"
+    return f"btrim({result}, {_sql_literal(padding)})"
 
 
 def empty_to_null(value: ColumnOrName) -> Column:
@@ -39,3 +47,8 @@ def empty_to_null(value: ColumnOrName) -> Column:
 def cleanse_to_null(value: ColumnOrName) -> Column:
     """As `cleanse`, but a value with nothing left becomes null."""
     return empty_to_null(cleanse(value))
+
+
+def _sql_literal(text: str) -> str:
+    """Written in hex, control characters need no escapes, whose meaning depends on settings."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"

@@ -37,4 +37,5 @@ def names_where(conditions: Iterable[tuple[str, Column]]) -> Column:
     Unlike `array_compact`, concatenation keeps the conditions in generated code.
     """
     none = F.array().cast("array<string>")
-    return F.concat(none, *(F.when(holds, F.lit([name])).otherwise(none) for name, holds in conditions))
+    singles = (F.when(holds, F.lit([name])).otherwise(none) for name, holds in conditions)
+    return F.concat(none, *singles)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changewright.functions.cleansing import PADDING, cleanse, drop_quotes, empty_to_null, strip
+from changewright.functions.cleansing import PADDING, cleanse
 from changewright.functions.columns import ColumnOrName, column
 
 # Spark's CSV parser gives up on a line with more fields than this, instead of cutting it.
@@ -65,7 +65,11 @@ def split_outside_quotes(line: ColumnOrName, separator: str = PIPE.separator) ->
         return F.when(index % 2 == 0, marked).otherwise(piece)
 
     pieces = F.transform(F.split(column(line), '"'), mark_separators)
-    return F.split(F.array_join(pieces, '"'), "\n")
+    # Most lines close all quotes and hold no separator inside them; a plain split does for those.
+    is_plain = column(line).rlike(rf'\A(?:[^"]*+"[^"{re.escape(separator)}]*+")*+[^"]*+\z')
+    return F.when(is_plain, split_fields(line, separator)).otherwise(
+        F.split(F.array_join(pieces, '"'), "\n")
+    )
 
 
 def parse_csv(line: ColumnOrName, width: int, separator: str = COMMA.separator) -> Column:
@@ -87,13 +91,7 @@ def cleansed_slice(fields: ColumnOrName, start: int, count: int) -> Column:
     return F.concat(present, F.array_repeat(F.lit(None).cast("string"), missing))
 
 
-def split_unquoted(line: ColumnOrName, separator: str = PIPE.separator) -> Column:
-    """The fields without quotes and form feeds, which are deleted once for the whole line.
-
-    Finish a field with `strip_to_null` to get what `cleanse_to_null` gives.
-    """
-    return split_fields(drop_quotes(line), separator)
-
-
-def strip_to_null(field: ColumnOrName) -> Column:
-    return empty_to_null(strip(field))
+def cleanse_all_to_null(fields: ColumnOrName) -> Column:
+    """`cleanse_to_null` on each element, in two steps because a lambda would cleanse it twice."""
+    cleansed = F.transform(column(fields), lambda raw: cleanse(raw))
+    return F.transform(cleansed, lambda value: F.when(value != "", value))

@@ -22,7 +22,7 @@ def archive_files_job(spark: SparkSession, inputs: Inputs, output: str) -> LineA
 
 
 def export_after_images_job(changes: DataFrame, table: SourceTable, output: str) -> DataFrame:
-    """Write the cleansed, keyed after image of every raw record, in one folder per day of change."""
+    """Write the cleansed, keyed after image of every raw record, in one folder per day."""
     dated = cleanse_table(changes).withColumn("change_day", day_of("changed_at"))
     metadata = ["change_day", "seq", "changed_at", "op", "db_user"]
     images = keyed_after_images(dated, table, metadata, trailing=["file_id"])

@@ -108,6 +108,6 @@ def read_drifted_directories(
     *,
     sidecar_name: str = LINE_SIDECAR,
 ) -> DataFrame:
-    """Read directories of different layouts as one table, matching fields by their sidecar names."""
+    """Read directories of different layouts as one table, matching fields by name."""
     landing = open_landing(spark, inputs, sidecar_name)
     return union_by_names(landing.lines(), find_layouts(landing, sidecar_name), columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewright.functions.times import Instant, instant
-from changewright.layout import SourceTable
+from changewright.layout import SourceTable, after, before
 from changewright.operators.monitoring import with_landing_time
 from changewright.operators.records import cleanse_table
 from changewright.operators.replay import (
@@ -55,13 +55,12 @@ class Replica:
         self.compact()
 
     def compact(self) -> None:
-        self.store.compact(ROWS, lambda events: newest_events(events, self.table))
+        self.store.compact(ROWS, self._newest)
 
     def rows(self, after_batch: int | None = None) -> DataFrame:
         """The rows with the `last_seq` that set them, now or as an earlier batch left them."""
         version = None if after_batch is None else self.store.version_after(after_batch)
-        newest = newest_events(self.store.read(ROWS, version), self.table)
-        return present_rows(newest, self.table)
+        return present_rows(self.store.read(ROWS, version, self._newest), self.table)
 
     def initial_events(self, unload: DataFrame) -> DataFrame:
         rows = unload_rows(cleanse_table(unload, empty_as_null=True), self.table)
@@ -72,7 +71,10 @@ class Replica:
         """The newest event of each key in raw change records, apart for each value of `per`."""
         cleansed = cleanse_table(changes, empty_as_null=True)
         events = key_events(cleansed, self.table, ["seq", *per]).drop(EXISTED)
-        return newest_events(events, SourceTable((*per, *self.table.key), self.table.values))
+        return newest_events(events, self.table, per=per)
+
+    def _newest(self, events: DataFrame) -> DataFrame:
+        return newest_events(events, self.table)
 
 
 def merge_job(
@@ -82,7 +84,7 @@ def merge_job(
     changes: DataFrame,
     unload: DataFrame | None = None,
 ) -> Replica:
-    """Merge raw `changes` into the replica at `path`, first creating it from `unload` if need be."""
+    """Merge raw `changes` into the replica at `path`, which is created from `unload` if new."""
     replica = Replica(spark, path, table)
     if unload is not None:
         replica.create(unload)
@@ -117,7 +119,8 @@ def merge_landing_batches_job(
         F.when(F.col("landed_at") < instant(cutoff), batch)
         for batch, cutoff in enumerate(cutoffs, start=1)
     )
-    landed = with_landing_time(changes, landing_log, "left")
+    needed = changes.select("seq", "op", "file_id", *before(table.key), *after(table.columns))
+    landed = with_landing_time(needed, landing_log, "left")
     numbered = landed.withColumn("batch_no", F.coalesce(*in_time, F.lit(last)))
     events = replica.events_of(numbered.where(F.col("batch_no") >= pending[0]), per=["batch_no"])
     backlog = write_table(events, fresh_path(spark, "backlog"), partition_by=["batch_no"])

@@ -15,6 +15,7 @@ from changewright.jobs.change_key import open_feed
 from changewright.layout import (
     OP_POSITION,
     OPERATIONS,
+    PIPE_METADATA,
     Mode,
     SourceTable,
     after,
@@ -42,8 +43,6 @@ from changewright.sources.records import filled_lines, read_records
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
-# The metadata fields of a pipe record, in order.
-PIPE_METADATA = ("changed_at", "seq", "op", "db_user")
 
 
 def validated_change_key_job(
@@ -117,6 +116,9 @@ def files_to_table_job(
     rows = current_rows(changes, table, order=["seq", "line"])
     stored = VersionedTable(spark, output)
     stored.commit(
-        replace={ROWS: rows.withColumn(PK_HASH, key_hash(table.key)), QUARANTINE: lines.where(~usable)}
+        replace={
+            ROWS: rows.withColumn(PK_HASH, key_hash(table.key)),
+            QUARANTINE: lines.where(~usable),
+        }
     )
     return stored

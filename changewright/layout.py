@@ -13,14 +13,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from enum import Enum
 
-# Positions of the commit time, the log position and the operation code in a pipe record.
-TIME_POSITION = 0
-SEQ_POSITION = 1
-OP_POSITION = 2
+# A pipe record opens with the commit time, the log position, the operation code and the user.
+PIPE_METADATA = ("changed_at", "seq", "op", "db_user")
+PIPE_METADATA_WIDTH = len(PIPE_METADATA)
+TIME_POSITION, SEQ_POSITION, OP_POSITION = 0, 1, 2
 
-# Number of metadata fields that open a comma record and a pipe record.
+# A comma record opens with just the log position and the operation code.
 COMMA_METADATA_WIDTH = 2
-PIPE_METADATA_WIDTH = 4
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 OPERATIONS = (INSERT, UPDATE, DELETE)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ class Norm:
 def describe_files(changes: DataFrame, table: SourceTable, landing_log: DataFrame) -> DataFrame:
     """Size, operation mix, null rate and delay of each file that is listed or has records."""
     op = operation_class("op")
-    nulls = reduce(Column.__add__, (column(name).isNull().cast("int") for name in after(table.columns)))
+    nulls = sum(column(name).isNull().cast("int") for name in after(table.columns))
     per_file = changes.groupBy("file_id").agg(
         F.count("*").alias("loaded_rows"),
         F.avg((op == INSERT).cast("int")).alias("insert_share"),
@@ -58,7 +57,7 @@ def describe_files(changes: DataFrame, table: SourceTable, landing_log: DataFram
 
 
 def learn_norms(files: DataFrame) -> dict[str, Norm]:
-    """The norm of each measure over `files`, which may be a past period that is known to be good."""
+    """The norm of each measure over `files`, which may be a past period known to be good."""
     measures = _measures()
     centers = files.agg(*(F.percentile_approx(value, 0.5) for value in measures.values())).first()
     deviations = (F.abs(value - F.lit(center)) for value, center in zip(measures.values(), centers))
@@ -84,9 +83,8 @@ def flag_files(
         spread = F.greatest(F.lit(norms[name].spread).cast("double"), noise)
         distances[name] = F.abs(value - center) / spread
     reasons = names_where((name, distance > threshold) for name, distance in distances.items())
-    return files.withColumns({"score": F.greatest(*distances.values()), "reasons": reasons}).withColumn(
-        "unusual", F.size("reasons") > 0
-    )
+    scored = files.withColumns({"score": F.greatest(*distances.values()), "reasons": reasons})
+    return scored.withColumn("unusual", F.size("reasons") > 0)
 
 
 def unusual_files(changes: DataFrame, table: SourceTable, landing_log: DataFrame) -> DataFrame:

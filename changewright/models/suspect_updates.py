@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+import string
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewright.filesystem import RemotePath, require_absent
-from changewright.functions.columns import all_equal
+from changewright.functions.columns import all_equal, column
 from changewright.functions.times import Instant, instant
 from changewright.functions.values import to_amount
 from changewright.layout import UPDATE, SourceTable, after, before
@@ -54,34 +55,38 @@ def describe_updates(changes: DataFrame, table: SourceTable, status: str, amount
     old_amount, new_amount = (
         to_amount(name).cast("double") for name in before([amount]) + after([amount])
     )
-    updates = changes.where(F.col("op") == UPDATE).withColumns(
-        {
-            "_move": F.when(old_status != new_status, F.array(old_status, new_status)),
-            "_scale": F.round(F.log10((F.abs(new_amount) + 0.01) / (F.abs(old_amount) + 0.01))),
-            "_flipped": old_amount * new_amount < 0,
-            "_actor": F.translate("db_user", "0123456789", ""),
-        }
+    changed = {
+        f"changed {name}": ~all_equal([pre], [post])
+        for name, pre, post in zip(table.columns, before(table.columns), after(table.columns))
+    }
+    # Copies are dropped on these compact facts; the traits are spelled out after the shuffle.
+    facts = {
+        **changed,
+        "move": F.when(old_status != new_status, F.array(old_status, new_status)),
+        "scale": F.rint(F.log10((F.abs(new_amount) + 0.01) / (F.abs(old_amount) + 0.01))),
+        "flipped": old_amount * new_amount < 0,
+        "actor": F.rtrim("db_user", F.lit(string.digits)),
+    }
+    updates = changes.where(F.col("op") == UPDATE).select(
+        "seq", "changed_at", *(fact.alias(name) for name, fact in facts.items())
     )
-    move, scale = F.col("_move"), F.col("_scale")
+    move, scale, actor = F.col("move"), F.col("scale"), F.col("actor")
 
     def trait(name: str, *details: Column) -> Column:
         return F.concat_ws(" ", F.lit(name), *details)
 
     traits = [
-        *(
-            F.when(~all_equal([pre], [post]), trait(f"changed {name}"))
-            for name, pre, post in zip(table.columns, before(table.columns), after(table.columns))
-        ),
+        *(F.when(column(name), trait(name)) for name in changed),
         F.when(move.isNotNull(), trait("status", move)),
         F.when(move.isNotNull(), trait("status to", move[1])),
         F.when(scale != 0, trait("amount scaled", scale.cast("string"))),
         F.when(scale > 0, trait("amount inflated")),
-        F.when(F.col("_flipped"), trait("amount sign flipped")),
-        trait("actor", F.col("_actor")),
-        F.when(~F.hour("changed_at").between(*OFFICE_HOURS), trait("after hours", F.col("_actor"))),
+        F.when(F.col("flipped"), trait("amount sign flipped")),
+        trait("actor", actor),
+        F.when(~F.hour("changed_at").between(*OFFICE_HOURS), trait("after hours", actor)),
     ]
     listed = F.concat_ws(TRAIT_SEPARATOR, *traits).alias("traits")
-    return updates.select("seq", "changed_at", listed).distinct()
+    return updates.distinct().select("seq", "changed_at", listed)
 
 
 def train(updates: DataFrame, verdicts: DataFrame) -> LogisticRegressionModel:
@@ -90,8 +95,8 @@ def train(updates: DataFrame, verdicts: DataFrame) -> LogisticRegressionModel:
     Unless both verdicts occur there is nothing to learn, and the model scores all updates 0.5.
     """
     counted = _with_verdicts(updates, verdicts).groupBy("traits", "label").count()
-    patterns = materialize(counted, "trait-patterns")
-    if not all(patterns.agg(F.bool_or(F.col("label") == 0), F.bool_or(F.col("label") == 1)).first()):
+    patterns = materialize(counted.sortWithinPartitions("traits", "label"), "trait-patterns")
+    if patterns.select("label").distinct().count() < 2:
         patterns = updates.sparkSession.range(2, numPartitions=1).select(
             F.lit("").alias("traits"), F.col("id").alias("label"), F.lit(1).alias("count")
         )

@@ -14,6 +14,8 @@ HOURS_PER_WEEK = 168
 HALF_LIFE_HOURS = 3 * HOURS_PER_WEEK
 # An hour of the week is trusted as much as the smooth profile once it has seen this many records.
 PROFILE_WEIGHT = 1000
+# Further digits would vary with the order of floating-point sums.
+FORECAST_DECIMALS = 6
 
 
 def forecast_volume(
@@ -42,7 +44,11 @@ def forecast_volume(
         "hour_start", hours_later(instant(forecast_from), offset)
     )
     series = calendar.join(volumes, "hour_start", "left").withColumns(
-        {"volume": F.zeroifnull(volume), "day": F.weekday("hour_start"), "hour": F.hour("hour_start")}
+        {
+            "volume": F.zeroifnull(volume),
+            "day": F.weekday("hour_start"),
+            "hour": F.hour("hour_start"),
+        }
     )
 
     weight = F.when(offset < 0, F.pow(2.0, offset / HALF_LIFE_HOURS))
@@ -56,7 +62,7 @@ def forecast_volume(
     share_of_day = F.zeroifnull(F.try_divide("hour_total", F.sum("hour_total").over(by_day)))
     smooth = F.sum("average").over(by_day) * share_of_day
     trust = F.col("evidence") / (F.col("evidence") + PROFILE_WEIGHT)
-    forecast = trust * F.col("average") + (1 - trust) * smooth
+    forecast = F.round(trust * F.col("average") + (1 - trust) * smooth, FORECAST_DECIMALS)
     return (
         shaped.select("ahead", forecast.alias("forecast"))
         .select(F.inline("ahead"), "forecast")

@@ -12,7 +12,7 @@ from changewright.functions.columns import all_equal, column, names_where
 from changewright.functions.keys import fingerprint, key_hash, key_of_operation, key_text
 from changewright.functions.times import Instant, instant
 from changewright.layout import DELETE, INSERT, OPERATIONS, UPDATE, SourceTable, after, before
-from changewright.operators.records import PK_HASH
+from changewright.operators.records import KEY_TEXT, PK_HASH
 from changewright.operators.replay import key_events
 from changewright.plans.grouping import newest_per_key
 
@@ -38,13 +38,20 @@ def keyed_after_images(
     changes: DataFrame, table: SourceTable, leading: Sequence[str], trailing: Sequence[str] = ()
 ) -> DataFrame:
     """Every row as its `leading` columns, its after image, its `trailing` ones and `pk_hash`."""
-    return with_change_hash(changes, table).select(*leading, *after_image(table), *trailing, PK_HASH)
+    hashed = with_change_hash(changes, table)
+    return hashed.select(*leading, *after_image(table), *trailing, PK_HASH)
 
 
 def latest_change_per_hash(changes: DataFrame, table: SourceTable) -> DataFrame:
-    """The newest record of each `pk_hash`, deletes included, and how many `records` it has."""
-    records = keyed_after_images(changes, table, ["seq", "changed_at", "op"]).distinct()
-    return newest_per_key(records, [PK_HASH], ["seq"], records=F.count("*"))
+    """The newest record of each `pk_hash`, deletes included, and how many `records` it has.
+
+    Only the count has to see through copies, and it does so on the key and `seq` alone.
+    """
+    key = change_key_text(table).alias(KEY_TEXT)
+    images = changes.select(key, "seq", "changed_at", "op", *after_image(table))
+    counts = images.groupBy(KEY_TEXT).agg(F.count_distinct("seq").alias("records"))
+    latest = newest_per_key(images, [KEY_TEXT], ["seq"]).join(counts, KEY_TEXT)
+    return latest.select(fingerprint(KEY_TEXT).alias(PK_HASH), *latest.columns[1:])
 
 
 def sample_by_key(changes: DataFrame, table: SourceTable, one_in: int) -> DataFrame:

@@ -89,7 +89,8 @@ def union_by_names(
     positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     per_directory = layouts.names.select("directory", positions.alias("positions"))
     picked = [F.get("fields", F.get("positions", index)) for index in range(len(columns))]
-    return _split(lines, layouts, per_directory).select(*picked, FILE_NAME).toDF(*columns, FILE_NAME)
+    records = _split(lines, layouts, per_directory).select(*picked, FILE_NAME)
+    return records.toDF(*columns, FILE_NAME)
 
 
 def _split(lines: DataFrame, layouts: DirectoryLayouts, per_directory: DataFrame) -> DataFrame:

@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from changewright.functions.cleansing import PADDING, cleanse, empty_to_null, strip
 from changewright.functions.delimited import (
-    field_at,
+    cleanse_all_to_null,
     field_count,
     is_blank,
     split_fields,
-    split_unquoted,
-    strip_to_null,
 )
-from changewright.layout import OP_POSITION, UPDATE
-from changewright.operators.wide import for_every_position
+from changewright.layout import UPDATE
+from changewright.operators.wide import for_every_position, records_with_op
 from changewright.plans.grouping import with_group_totals
 from changewright.plans.ordered import count_before, scan_in_order
 from changewright.plans.scratch import materialize
 from changewright.plans.skew import lookup
-from changewright.sources.records import filled_lines, full_lines
+from changewright.sources.records import filled_lines
 
 # A SHA-256 is folded over a file's lines in four parts of 15 hex digits, each within a bigint.
 DIGEST_PARTS = 4
@@ -68,12 +66,10 @@ def find_image_width(lines: DataFrame, width: int) -> DataFrame:
     repeat those just before them.
     """
     widest = (width - 2) // 2
-    is_update = cleanse(field_at("line", OP_POSITION)) == UPDATE
-    fields = F.transform(split_unquoted("line"), lambda field: strip_to_null(field))
     image_width, back = F.col("position") + 1, F.col("back")
     pairs = (
-        full_lines(lines.where(is_update), width)
-        .select(fields.alias("fields"))
+        records_with_op(lines, width, UPDATE)
+        .select(cleanse_all_to_null("fields").alias("fields"))
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(widest - 1))))
         .withColumn("back", F.explode(F.sequence(F.lit(1), image_width)))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changewright.layout import SourceTable
 from changewright.operators.replay import EXISTED, PRESENT, current_rows, key_events, with_unload
-from changewright.plans.ordered import count_before, following, previous, scan_in_order
+from changewright.plans.ordered import Lookaround, count_before, following, previous, scan_in_order
 from changewright.plans.skew import lookup, measure_skew
 
 
@@ -18,14 +18,14 @@ def version_history(
 ) -> DataFrame:
     """Every image that a key has had, numbered by `version`, with the interval it was valid for.
 
-    An interval is open at its start for a row of the initial load, and at its end for a current one.
+    An interval has no start for a row of the initial load, and no end for a current one.
     """
     events = key_events(changes, table, ["seq", "changed_at"]).drop(EXISTED)
     scanned = scan_in_order(
         with_unload(events.distinct(), unload, table),
         table.key,
         ["seq"],
-        {"_next": following(F.struct("seq", "changed_at")), "_older": count_before(F.col(PRESENT))},
+        {"_next": _next_event(), "_older": count_before(F.col(PRESENT))},
         measure_skew(events, table.key, "seq"),
     )
     version = (F.col("_older") + 1).cast("int").alias("version")
@@ -39,9 +39,7 @@ def tracked_history(changes: DataFrame, table: SourceTable, tracked: Sequence[st
     state = F.struct(PRESENT, *tracked)
     compared = scan_in_order(events.distinct(), table.key, ["seq"], {"_was": previous(state)}, skew)
     turning_points = compared.where(~state.eqNullSafe(F.col("_was"))).drop("_was")
-    periods = scan_in_order(
-        turning_points, table.key, ["seq"], {"_next": following(F.struct("seq", "changed_at"))}, skew
-    )
+    periods = scan_in_order(turning_points, table.key, ["seq"], {"_next": _next_event()}, skew)
     return periods.where(PRESENT).select(*table.key, *_interval(), *tracked)
 
 
@@ -97,6 +95,10 @@ def join_current(
     return joined.select(*child.columns, *parent.values, orphan.alias("orphan"))
 
 
+def _next_event() -> Lookaround:
+    return following(F.struct("seq", "changed_at"))
+
+
 def _interval() -> list[Column]:
     return [
         F.col("seq").alias("from_seq"),

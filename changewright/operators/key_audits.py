@@ -14,6 +14,7 @@ from changewright.functions.keys import KEY_SEPARATOR, NULL_KEY_PART, key_hash,
 from changewright.layout import RecordLayout
 from changewright.operators.records import PK_HASH, record_key
 from changewright.operators.wide import for_every_position
+from changewright.plans.filters import keep_where
 from changewright.plans.grouping import with_group_totals
 from changewright.plans.scratch import materialize
 
@@ -52,7 +53,8 @@ def hash_collisions(records: DataFrame, layout: RecordLayout, key: Sequence[str]
             for part in map(column, key)
         ),
     )
-    keys = records.select(*parts).where(confusable).groupBy(*key).agg(F.count("*").alias("records"))
+    suspects = keep_where(records.select(*parts), confusable)
+    keys = suspects.groupBy(*key).agg(F.count("*").alias("records"))
     hashed = keys.select(key_hash(key).alias(PK_HASH), *key, "records")
     counted = hashed.withColumn("keys_in_hash", F.count("*").over(Window.partitionBy(PK_HASH)))
     return counted.where(F.col("keys_in_hash") > 1)

@@ -27,12 +27,15 @@ def number_lineage(changes: DataFrame, key: str) -> DataFrame:
     """For each renumbering, the `final_no` and `final_seq` at the end of its chain, and its `hops`.
 
     The successor of a renumbering is the next one away from its new number. Chains are followed
-    by pointer jumping: every link takes over the progress of the link it points to.
+    by pointer jumping: every open link takes over the progress of the link it points to. Links
+    that have reached their end are not written again.
     """
-    state = LoopState("lineage")
-    links = state.save(_first_links(materialize(renumberings(changes, key), "renumberings")))
-    while not (open_links := links.dropna(subset="next_seq")).isEmpty():
-        targets = links.select(
+    moves = materialize(renumberings(changes, key), "renumberings")
+    links = materialize(_first_links(moves), "links")
+    is_open = F.col("next_seq").isNotNull()
+    ended = links.where(~is_open)
+    while not (open_links := links.where(is_open)).isEmpty():
+        targets = ended.unionByName(open_links).select(
             F.col("seq").alias("next_seq"),
             F.struct("final_no", "final_seq", "hops", "next_seq").alias("target"),
         )
@@ -45,8 +48,9 @@ def number_lineage(changes: DataFrame, key: str) -> DataFrame:
             (F.col("hops") + F.col("target.hops")).alias("hops"),
             "target.next_seq",
         )
-        links = state.save(links.where(F.col("next_seq").isNull()).unionByName(advanced))
-    return links.drop("next_seq")
+        links = materialize(advanced, "links")
+        ended = ended.unionByName(links.where(~is_open))
+    return ended.drop("next_seq")
 
 
 def identity_groups(changes: DataFrame, key: str) -> DataFrame:

@@ -20,10 +20,12 @@ from changewright.operators.change_log import change_key_text
 from changewright.operators.records import KEY_TEXT, PK_HASH
 from changewright.plans.ordered import max_before, scan_in_order
 from changewright.plans.scratch import materialize
-from changewright.plans.skew import lookup, measure_skew
+from changewright.plans.skew import lookup
 
 ALL_OPERATIONS = "all"
 LAG_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+# A quantile is off by at most a thousandth of the ranks.
+LAG_ACCURACY = 1000
 # 2^14 buckets give a standard error of 0.8%.
 KEY_SKETCH_PRECISION = 14
 
@@ -101,16 +103,15 @@ def late_records(changes: DataFrame, table: SourceTable, landing_log: DataFrame)
     """
     keyed = changes.select("seq", change_key_text(table).alias(KEY_TEXT), "file_id")
     landed = with_landing_time(keyed, landing_log)
-    clock = seconds_between(instant("1970-01-01"), "landed_at")
     arrivals = landed.groupBy(KEY_TEXT, "landed_at").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
+    clock = seconds_between(instant("1970-01-01"), "landed_at")
     scanned = scan_in_order(
-        arrivals.withColumn("clock", clock),
+        materialize(arrivals, "arrivals").withColumn("clock", clock),
         [KEY_TEXT],
         ["clock", "landed_at"],
         {"overtaken_by": max_before("last_seq")},
-        measure_skew(landed, [KEY_TEXT], clock),
     )
     overtaken = scanned.where(F.col("overtaken_by") > F.col("first_seq"))
     overtaken = materialize(overtaken.select(KEY_TEXT, "landed_at", "overtaken_by"), "overtaken")
@@ -147,7 +148,7 @@ def replication_lag(changes: DataFrame, landing_log: DataFrame) -> DataFrame:
     daily = landed.groupBy(day_of("changed_at").alias("change_day")).agg(
         F.count("*").alias("records"),
         F.max(lag).alias("max_lag"),
-        F.percentile_approx(lag, list(LAG_QUANTILES.values())).alias("quantiles"),
+        F.percentile_approx(lag, list(LAG_QUANTILES.values()), LAG_ACCURACY).alias("quantiles"),
     )
     quantiles = [F.get("quantiles", index).alias(name) for index, name in enumerate(LAG_QUANTILES)]
     return daily.select("change_day", "records", "max_lag", *quantiles)

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
-from changewright.functions.cleansing import PADDING, cleanse, empty_to_null
-from changewright.functions.columns import column
+from changewright.functions.cleansing import PADDING, cleanse_sql
+from changewright.functions.columns import backquoted, column
 from changewright.functions.keys import fingerprint, key_hash, key_of_operation, key_text
 from changewright.layout import OP_POSITION, RecordLayout
 from changewright.sources.records import FILE_NAME
@@ -27,7 +27,7 @@ def select_by_position(records: DataFrame, positions: Sequence[int]) -> DataFram
     outside = [position for position in positions if not 0 <= position < len(names)]
     if outside:
         raise ValueError(f"positions {outside} lie outside a record of {len(names)} fields")
-    return records.select(*(column(names[position]) for position in positions))
+    return records.selectExpr(*(backquoted(names[position]) for position in positions))
 
 
 def post_image(records: DataFrame, layout: RecordLayout) -> DataFrame:
@@ -45,18 +45,15 @@ def cleanse_table(
 ) -> DataFrame:
     """Cleanse every string column but those in `skip`. Names and other types are unchanged."""
 
-    def cleansed(name: str) -> Column:
-        value = cleanse(name, padding)
-        return (empty_to_null(value) if empty_as_null else value).alias(name)
-
-    return rows.select(
-        *(
-            cleansed(field.name)
-            if isinstance(field.dataType, StringType) and field.name not in skip
-            else column(field.name)
-            for field in rows.schema
-        )
-    )
+    def cleansed(field: StructField) -> str:
+        if not isinstance(field.dataType, StringType) or field.name in skip:
+            return backquoted(field.name)
+        value = cleanse_sql(field.name, padding)
+        if empty_as_null:
+            value = f"nullif({value}, '')"
+        return f"{value} AS {backquoted(field.name)}"
+
+    return rows.selectExpr(*map(cleansed, rows.schema))
 
 
 def record_key(records: DataFrame, layout: RecordLayout) -> list[Column]:

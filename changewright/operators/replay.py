@@ -82,15 +82,20 @@ def newest_events(
     table: SourceTable,
     unload: DataFrame | None = None,
     order: Sequence[str] = ("seq",),
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """The deciding event of each key, removals included, in one shuffle with the initial load."""
+    """The deciding event of each key, removals included, in one shuffle with the initial load.
+
+    Events that differ in a column of `per` do not compete.
+    """
+    groups = [*per, *table.key]
     if unload is None:
-        return newest_per_key(events, table.key, order)
+        return newest_per_key(events, groups, order)
     loaded = unload.where(~any_null(table.key)).select(
         *table.columns, F.lit(True).alias(PRESENT), F.col("row_id").alias("_row_id")
     )
     merged = events.unionByName(loaded, allowMissingColumns=True)
-    return newest_per_key(merged, table.key, [*order, "_row_id"]).drop("_row_id")
+    return newest_per_key(merged, groups, [*order, "_row_id"]).drop("_row_id")
 
 
 def present_rows(newest: DataFrame, table: SourceTable) -> DataFrame:
@@ -141,17 +146,18 @@ def soft_deleted_rows(
 ) -> DataFrame:
     """The last image of every key ever stored, with `is_deleted` and `deleted_at`.
 
-    `deleted_at` is the time of the first removal after that image was stored.
+    `deleted_at` is the time of the first removal after that image was stored. A key is first
+    reduced to its last image and its removals, so only a key that is removed very often is hot.
     """
     events = key_events(changes, table, ["seq", "changed_at"]).drop(EXISTED)
-    removals = events.where(~F.col(PRESENT))
-    last_images = newest_events(events.where(PRESENT), table, unload)
+    is_removal = ~F.col(PRESENT)
+    apart = events.withColumn("_removal_seq", F.when(is_removal, F.col("seq")))
     scanned = scan_in_order(
-        last_images.unionByName(removals.distinct()),
+        newest_events(apart, table, unload, per=["_removal_seq"]),
         table.key,
         ["seq"],
         {"_removal": following(F.struct("changed_at"))},
-        measure_skew(removals, table.key, "seq"),
+        measure_skew(events.where(is_removal), table.key, "seq"),
     )
     return scanned.where(PRESENT).select(
         *table.columns,

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewright.functions.cleansing import PADDING, cleanse, cleanse_to_null, strip
+from changewright.functions.cleansing import PADDING, cleanse
 from changewright.functions.columns import any_null, column
 from changewright.functions.delimited import (
+    cleanse_all_to_null,
     field_at,
     field_count,
+    split_fields,
     split_outside_quotes,
-    split_unquoted,
 )
 from changewright.functions.keys import key_hash
 from changewright.functions.values import matches, to_log_position, to_timestamp
@@ -73,7 +74,7 @@ def drop_resent(lines: DataFrame, width: int) -> DataFrame:
     cleansed. Files are counted apart from the rest, so the text is shuffled only once.
     """
     numbered = full_lines(lines, width).withColumn("seq", log_position_of("line")).dropna()
-    fields = F.transform(split_unquoted("line"), lambda field: strip(field))
+    fields = F.transform(split_fields("line"), lambda field: cleanse(field))
     digested = numbered.withColumn("content", F.md5(F.array_join(fields, "|")))
     firsts = digested.groupBy("seq").agg(
         F.min(F.struct("path", "line_no", "line")).alias("first"),
@@ -114,9 +115,10 @@ def repair_records(lines: DataFrame, width: int) -> DataFrame:
     )
     # What comes before the first opening line of a file is a record of its own.
     headless = tails.where(F.col("owner").isNull()).select("path", "first_no", "tail_count", "tail")
-    fields = F.transform(split_outside_quotes("text"), lambda field: cleanse_to_null(field))
     return (
         opened.union(headless)
-        .select("path", "line_no", F.col("line_count").cast("int"), fields.alias("fields"))
+        .select("path", "line_no", F.col("line_count").cast("int"), "text")
+        .withColumn("fields", cleanse_all_to_null(split_outside_quotes("text")))
         .withColumn("complete", F.size("fields") == width)
+        .drop("text")
     )

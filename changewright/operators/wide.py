@@ -13,21 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewright.functions import values
-from changewright.functions.cleansing import cleanse, empty_to_null
+from changewright.functions.cleansing import cleanse, cleanse_to_null, empty_to_null
 from changewright.functions.columns import backquoted
-from changewright.functions.delimited import (
-    PIPE,
-    cleansed_slice,
-    field_at,
-    split_fields,
-    split_unquoted,
-    strip_to_null,
-)
+from changewright.functions.delimited import cleansed_slice, field_at, split_fields
 from changewright.functions.keys import key_hash, key_of_operation
 from changewright.layout import INSERT, OP_POSITION, UPDATE, RecordLayout
 from changewright.operators.records import PK_HASH
 from changewright.plans.skew import spread
-from changewright.sources.records import FILE_NAME, filled_lines, full_lines, with_file_name
+from changewright.sources.records import FILE_NAME, filled_lines, split_full_lines, with_file_name
 
 # Spark generates whole-stage code for at most this many columns.
 WIDE_ABOVE = 100
@@ -84,7 +77,7 @@ def changed_cells(lines: DataFrame, layout: RecordLayout, key: Sequence[str]) ->
     """One row per update and image `position` whose cleansed value changes.
 
     `key` names the leading fields of the before image. Fields that are equal as they stand are
-    dropped first, so only a few per record are ever stripped or exploded.
+    dropped first, so only a few per record are ever cleansed or exploded.
     """
     old_start, new_start = layout.metadata_width, layout.metadata_width + layout.image_width
 
@@ -99,12 +92,12 @@ def changed_cells(lines: DataFrame, layout: RecordLayout, key: Sequence[str]) ->
         F.filter(positions, lambda position: old(position) != new(position)),
         lambda position: F.struct(
             position.alias("position"),
-            strip_to_null(old(position)).alias("old_value"),
-            strip_to_null(new(position)).alias("new_value"),
+            cleanse_to_null(old(position)).alias("old_value"),
+            cleanse_to_null(new(position)).alias("new_value"),
         ),
     )
-    updates = _records_with_op(lines, layout, UPDATE).withColumn("fields", split_unquoted("line"))
-    keyed = updates.withColumns({name: strip_to_null(old(at)) for at, name in enumerate(key)})
+    updates = records_with_op(lines, layout.width, UPDATE)
+    keyed = updates.withColumns({name: cleanse_to_null(old(at)) for at, name in enumerate(key)})
     return (
         keyed.select("path", "line_no", *key, F.inline(cells))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
@@ -114,7 +107,9 @@ def changed_cells(lines: DataFrame, layout: RecordLayout, key: Sequence[str]) ->
 
 def column_profile(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     """Fill counts, longest value and the narrowest fitting type of each after-image column."""
-    cells = _after_images(lines, layout).select(F.posexplode("image").alias("position", "raw"))
+    # For a plain explode, Spark would split each line again just to see that it is not empty.
+    exploded = F.posexplode_outer("image").alias("position", "raw")
+    cells = _after_images(lines, layout).select(exploded)
     value = F.col("value")
     kind = (
         F.when(value.isNull(), 0)
@@ -123,9 +118,8 @@ def column_profile(lines: DataFrame, layout: RecordLayout) -> DataFrame:
         .when(values.to_date(value).isNotNull(), _DATE)
         .otherwise(_TEXT)
     )
-    stripped = F.when(F.col("raw") != "", strip_to_null("raw"))
     seen = (
-        cells.select("position", stripped.alias("value"))
+        cells.select("position", cleanse_to_null(empty_to_null("raw")).alias("value"))
         .groupBy("position")
         .agg(
             F.count("*").alias("cells"),
@@ -162,7 +156,7 @@ def column_cardinality(lines: DataFrame, layout: RecordLayout) -> DataFrame:
 
     def lane_value(lane: int) -> Column:
         raw = F.get("image", F.col("start") + lane)
-        return F.when(raw != "", strip_to_null(raw)).alias(f"lane_{lane}")
+        return cleanse_to_null(empty_to_null(raw)).alias(f"lane_{lane}")
 
     def lane_summary(lane: int) -> Column:
         sketch = F.hll_sketch_agg(f"lane_{lane}", SKETCH_PRECISION)
@@ -191,11 +185,12 @@ def for_every_position(figures: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _records_with_op(lines: DataFrame, layout: RecordLayout, *operations: str) -> DataFrame:
-    wanted = cleanse(field_at("line", OP_POSITION)).isin(*operations)
-    return spread(full_lines(lines.where(wanted), layout.width))
+def records_with_op(lines: DataFrame, width: int, *operations: str) -> DataFrame:
+    """The full lines with one of these codes, and their raw `fields`. No other line is split."""
+    wanted = lines.where(cleanse(field_at("line", OP_POSITION)).isin(*operations))
+    return split_full_lines(spread(wanted) if width > WIDE_ABOVE else wanted, width)
 
 
 def _after_images(lines: DataFrame, layout: RecordLayout) -> DataFrame:
-    text = F.substring_index("line", PIPE.separator, -layout.image_width)
-    return _records_with_op(lines, layout, INSERT, UPDATE).select(split_unquoted(text).alias("image"))
+    image = F.slice("fields", -layout.image_width, layout.image_width)
+    return records_with_op(lines, layout.width, INSERT, UPDATE).select(image.alias("image"))

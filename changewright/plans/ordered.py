@@ -20,6 +20,7 @@ from changewright.plans.skew import Skew, measure_skew
 
 _SLICE = "_slice"
 _POSITION = "_position"
+_ORDER = "_order"
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def scan_in_order(
     within = sliced.withColumns(
         {name: look.over(look.value, window) for name, look in lookarounds.items()}
     )
-    inherited = _inherited(sliced.where(skew.is_hot(key)), key, order, lookarounds)
+    inherited = _inherited(sliced, key, order, lookarounds, skew)
     return within.join(inherited, [*key, _SLICE], "left").select(
         *map(column, rows.columns),
         *(
@@ -128,15 +129,21 @@ def _with_slice(rows: DataFrame, key: Sequence[str], position: str, skew: Skew)
 
 
 def _inherited(
-    hot_rows: DataFrame,
+    sliced: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
     lookarounds: dict[str, Lookaround],
+    skew: Skew,
 ) -> DataFrame:
     """One row per slice of a hot key, with each lookaround over the key's other slices."""
+    values = [look.value.alias(name) for name, look in lookarounds.items()]
+    needed = F.struct(*key, _SLICE, F.struct(*order).alias(_ORDER), *values)
+    # No filter is pushed below a generator's output. So the plan up to here equals that of the
+    # main branch, and a shuffle in it is read twice rather than computed twice.
+    hot_rows = sliced.select(F.inline(F.when(skew.is_hot(key), F.array(needed))))
     summaries = hot_rows.groupBy(*key, _SLICE).agg(
         *(
-            look.summary(look.value, F.struct(*order)).alias(name)
+            look.summary(column(name), F.col(_ORDER)).alias(name)
             for name, look in lookarounds.items()
         )
     )

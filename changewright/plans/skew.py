@@ -18,6 +18,9 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 4096
 SAMPLED_ROWS_PER_HOT_KEY = 1000
 SKETCH_ENTRIES_PER_SLICE = 16
+# One task merges the sketches, so an input that may be this large is counted to bound its sample.
+LARGE_INPUT_BYTES = 16 * 1024**3
+MAX_SAMPLED_ROWS = 4_000_000
 MAX_SPREAD = 64
 
 _SALT = "_salt"
@@ -43,12 +46,14 @@ class Skew:
 def measure_skew(
     rows: DataFrame, key: Sequence[ColumnOrName], order: ColumnOrName | None = None
 ) -> Skew:
-    """Sketch the key, and the numeric column `order` if given, in one pass over just these."""
+    """Sketch a sample of the key, and of the numeric column `order` if given."""
     settings = rows.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / max(min_rows, 1))
+    if _estimated_bytes(rows) > LARGE_INPUT_BYTES:
+        fraction = min(fraction, MAX_SAMPLED_ROWS / max(rows.count(), 1))
 
     tracked = F.lit(SKETCH_ENTRIES_PER_SLICE * slices)
     sketches = [

@@ -63,7 +63,8 @@ FIND_IMAGE_WIDTH_SQL = f"""
         FROM offsets LEFT JOIN updates ON true GROUP BY k
     )
     SELECT *, agreement IS NOT NULL
-              AND row_number() OVER (ORDER BY agreement DESC NULLS LAST, image_width DESC) = 1 AS best
+              AND row_number() OVER (ORDER BY agreement DESC NULLS LAST, image_width DESC) = 1
+              AS best
     FROM scored"""
 
 DUPLICATE_FILES_SQL = """
@@ -113,7 +114,8 @@ KEY_HASH_COLLISIONS_SQL = f"""
                count(*) AS records
         FROM ({CLEANSED_PROVIDERS}) WHERE len(f) = 18 GROUP BY 1, 2, 3
     )
-    SELECT *, count(*) OVER (PARTITION BY pk_hash) AS keys_in_hash FROM keys QUALIFY keys_in_hash > 1"""
+    SELECT *, count(*) OVER (PARTITION BY pk_hash) AS keys_in_hash
+    FROM keys QUALIFY keys_in_hash > 1"""
 
 HASH_MIGRATION_MAP_SQL = f"""
     WITH pairs AS (

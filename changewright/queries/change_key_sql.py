@@ -1,6 +1,6 @@
 """The results of `queries.change_key` in DuckDB SQL."""
 
-from changewright.layout import after, before
+from changewright.layout import PIPE_METADATA, after, before
 from changewright.queries.sql_parts import (
     FILLED,
     cleansed,
@@ -75,11 +75,7 @@ MULTI_FEED_JOB_SQL = f"""
            {hash_by_operation("f[3]", ["image[1]", "image[2]"], ["f[5]", "f[6]"])} AS pk_hash
     FROM sliced"""
 
-_PROVIDER_NAMES = [
-    *("changed_at", "seq", "op", "db_user"),
-    *before(PROVIDERS.columns),
-    *after(PROVIDERS.columns),
-]
+_PROVIDER_NAMES = [*PIPE_METADATA, *before(PROVIDERS.columns), *after(PROVIDERS.columns)]
 
 NAMED_PIPE_SCAN_SQL = f"""
     SELECT {", ".join(f"f[{at}] AS {name}" for at, name in enumerate(_PROVIDER_NAMES, start=1))},

@@ -50,13 +50,15 @@ def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_key_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with every key change rewritten as a delete and an insert."""
-    return change_log.split_key_updates(Warehouse(spark, data_dir).cleansed("claim_changes"), CLAIMS)
+    changes = Warehouse(spark, data_dir).cleansed("claim_changes")
+    return change_log.split_key_updates(changes, CLAIMS)
 
 
 def typed_after_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The after images as a typed table that names the values which did not convert."""
     warehouse = Warehouse(spark, data_dir)
-    typed = change_log.typed_after_images(warehouse.normalized("claim_changes"), CLAIMS, CLAIM_TYPES)
+    changes = warehouse.normalized("claim_changes")
+    typed = change_log.typed_after_images(changes, CLAIMS, CLAIM_TYPES)
     return write_table(typed, warehouse.output("typed"))
 
 

@@ -53,7 +53,9 @@ COMPACT_CHANGE_LOG_SQL = f"""
     SELECT seq, changed_at, op, pre_claim_no, pre_item_no, post_claim_no, post_item_no
     FROM changes
     WHERE changed_at >= '2024-02-12'
-       OR seq IN (SELECT max(seq) FROM ({replay_steps("old", CLAIMS)}) GROUP BY claim_no, item_no)"""
+       OR seq IN (
+           SELECT max(seq) FROM ({replay_steps("old", CLAIMS)}) GROUP BY claim_no, item_no
+       )"""
 
 SPLIT_KEY_UPDATES_SQL = f"""
     WITH records AS (

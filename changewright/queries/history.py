@@ -20,7 +20,8 @@ def claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every claim, with the interval it was valid for."""
     warehouse = Warehouse(spark, data_dir)
     changes, unload = warehouse.normalized("claim_changes"), warehouse.normalized("claim_base")
-    return write_table(history.version_history(changes, CLAIMS, unload), warehouse.output("history"))
+    versions = history.version_history(changes, CLAIMS, unload)
+    return write_table(versions, warehouse.output("history"))
 
 
 def member_tracked_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ MEMBER_NUMBER_LINEAGE_SQL = f"""
     WITH RECURSIVE moves AS ({_RENUMBERINGS}),
     successors AS (
         SELECT move.seq, min(later.seq) AS next_seq
-        FROM moves AS move JOIN moves AS later ON later.old_no = move.new_no AND later.seq > move.seq
+        FROM moves AS move
+        JOIN moves AS later ON later.old_no = move.new_no AND later.seq > move.seq
         GROUP BY move.seq
     ),
     walks AS (
@@ -80,4 +81,5 @@ MEMBER_IDENTITY_GROUPS_SQL = f"""
         UNION
         SELECT member_no, b FROM reach JOIN links ON a = other
     )
-    SELECT member_no, min(other) AS group_no, count(*) AS group_size FROM reach GROUP BY member_no"""
+    SELECT member_no, min(other) AS group_no, count(*) AS group_size
+    FROM reach GROUP BY member_no"""

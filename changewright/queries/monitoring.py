@@ -66,7 +66,7 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A week of hourly claim volume, forecast from the seven weeks before, beside the actual one."""
+    """A week of hourly claim volume as forecast from the weeks before, and as it came."""
     changes = Warehouse(spark, data_dir).raw("claim_changes")
     return volume.forecast_volume(changes, LOG_OPENED_AT, FORECAST_FROM)
 

@@ -63,7 +63,8 @@ def soft_delete_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last image of every claim, with the deleted ones flagged rather than dropped."""
     warehouse = Warehouse(spark, data_dir)
     changes, unload = warehouse.normalized("claim_changes"), warehouse.normalized("claim_base")
-    return write_table(replay.soft_deleted_rows(changes, CLAIMS, unload), warehouse.output("claims"))
+    flagged = replay.soft_deleted_rows(changes, CLAIMS, unload)
+    return write_table(flagged, warehouse.output("claims"))
 
 
 def rewind_unload(spark: SparkSession, data_dir: str) -> DataFrame:

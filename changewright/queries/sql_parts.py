@@ -88,7 +88,7 @@ def unload_table(table: str, source: SourceTable) -> str:
         SELECT {listed("{0}", source.columns)}
         FROM ({table_after(table, normalized, source.columns)})
         WHERE {complete(source.key)}
-        QUALIFY row_number() OVER (PARTITION BY {listed("{0}", source.key)} ORDER BY row_id DESC) = 1"""
+        QUALIFY row_id = max(row_id) OVER (PARTITION BY {listed("{0}", source.key)})"""
 
 
 def complete(key: Iterable[str]) -> str:

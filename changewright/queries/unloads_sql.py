@@ -27,7 +27,8 @@ KEY_COUNT_CHECK_SQL = f"WITH base AS ({_CLEANSED_BASE})" + " UNION ALL ".join(
 
 UNLOAD_DIFF_SQL = f"""
     SELECT claim_no, item_no,
-           CASE WHEN a.claim_no IS NULL THEN 'I' WHEN b.claim_no IS NULL THEN 'D' ELSE 'U' END AS op,
+           CASE WHEN a.claim_no IS NULL THEN 'I'
+                WHEN b.claim_no IS NULL THEN 'D' ELSE 'U' END AS op,
            {listed("a.{0} AS pre_{0}", CLAIMS.values)},
            {listed("b.{0} AS post_{0}", CLAIMS.values)},
            {hashed(*CLAIMS.key)} AS pk_hash

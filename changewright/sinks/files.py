@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from changewright.filesystem import require_absent
 from changewright.functions.columns import column
-from changewright.functions.delimited import CSV_PARSING, split_fields, split_outside_quotes
+from changewright.functions.delimited import CSV_PARSING, split_outside_quotes
 
 # CSV follows RFC 4180 and keeps padding. Null is an empty field and '' is written as "". Reading
 # names a null marker that no field can hold, because the default one would turn "" into null too.
@@ -98,10 +98,7 @@ def write_array_csv(records: DataFrame, path: str) -> DataFrame:
 
     lines = records.select(F.array_join(F.transform("fields", encode), ",", "").alias("line"))
     written = write_table(lines, path, "text")
-    pieces = F.when(F.col("line").contains('"'), split_outside_quotes("line", ",")).otherwise(
-        split_fields("line", ",")
-    )
-    return written.select(F.transform(pieces, decode).alias("fields"))
+    return written.select(F.transform(split_outside_quotes("line", ","), decode).alias("fields"))
 
 
 def check_format(file_format: str) -> None:

@@ -20,6 +20,9 @@ from changewright.filesystem import RemotePath
 ROWS = "rows"
 MAX_LAYERS = 8
 
+# Settles the rows of several layers into what a single layer would hold.
+Reducer = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -68,12 +71,16 @@ class VersionedTable:
                 return version
         raise LookupError(f"batch {batch} was not applied to {self.path}")
 
-    def read(self, dataset: str = ROWS, version: Version | None = None) -> DataFrame:
-        """All layers of a dataset as one table."""
+    def read(
+        self, dataset: str = ROWS, version: Version | None = None, reduce: Reducer | None = None
+    ) -> DataFrame:
+        """All layers of a dataset as one table, through `reduce` if there is more than one."""
         version = version or self.latest
         if dataset not in version.layers:
             raise FileNotFoundError(f"{self.path} holds no committed {dataset}")
-        return self._read_layers(version.layers[dataset], version.schemas[dataset])
+        layers = version.layers[dataset]
+        rows = self._read_layers(layers, version.schemas[dataset])
+        return reduce(rows) if reduce and len(layers) > 1 else rows
 
     def stage(self, rows: DataFrame | Layer) -> Layer:
         """Write a layer ahead of its commit, so that other parts of that commit can build on it."""
@@ -103,9 +110,7 @@ class VersionedTable:
             schemas[dataset] = layer.rows.schema.jsonValue()
         return self._publish(layers, schemas, self.latest.batch if batch is None else batch)
 
-    def compact(
-        self, dataset: str = ROWS, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> None:
+    def compact(self, dataset: str = ROWS, reduce: Reducer | None = None) -> None:
         """Once a dataset has too many layers, rewrite the newest ones as one, through `reduce`.
 
         An older layer joins in only when the newer ones have reached half its size, so a large
@@ -119,7 +124,7 @@ class VersionedTable:
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
         newest = self._read_layers(layers[start:], self.latest.schemas[dataset])
-        folded = [*layers[:start], self.stage(reduce(newest)).folder]
+        folded = [*layers[:start], self.stage(reduce(newest) if reduce else newest).folder]
         self._publish(
             {**self.latest.layers, dataset: folded}, self.latest.schemas, self.latest.batch
         )

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewright.functions.cleansing import empty_to_null
 from changewright.functions.delimited import (
     PIPE,
     Dialect,
@@ -18,6 +17,7 @@ from changewright.functions.delimited import (
     split_fields,
 )
 from changewright.functions.paths import file_name
+from changewright.plans.filters import keep_where
 
 FILE_NAME = "fileName"
 
@@ -31,6 +31,12 @@ def full_lines(lines: DataFrame, width: int) -> DataFrame:
     return lines.where(field_count("line") == width)
 
 
+def split_full_lines(lines: DataFrame, width: int) -> DataFrame:
+    """The same lines with their raw `fields` in an array, which also spares counting them."""
+    split = lines.withColumn("fields", split_fields("line"))
+    return keep_where(split, F.size("fields") == width)
+
+
 def with_file_name(lines: DataFrame) -> DataFrame:
     """Append `fileName`, the last part of `path`, which traces a row back to its delivery."""
     return lines.withColumn(FILE_NAME, file_name("path"))
@@ -51,12 +57,12 @@ def read_records(
     require_unused(names, keep)
     if dialect.quoted:
         parsed = parse_csv("line", len(names), dialect.separator)
-        fields = [F.col("fields.*")]
+        fields = ["fields.*"]
     else:
         parsed = split_fields("line", dialect.separator)
-        fields = [empty_to_null(F.get("fields", position)) for position in range(len(names))]
+        fields = [f"nullif(get(fields, {position}), '')" for position in range(len(names))]
     split = with_file_name(filled_lines(lines)).withColumn("fields", parsed)
-    return split.select(*fields, *keep).toDF(*names, *keep)
+    return split.selectExpr(*fields, *keep).toDF(*names, *keep)
 
 
 def require_unused(names: Sequence[str], reserved: Sequence[str]) -> None:

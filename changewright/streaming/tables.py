@@ -68,7 +68,7 @@ class LiveTotals(LiveTable):
     """The row count and total `amount` per `group` of a source table.
 
     Before images cannot be trusted when records are lost or late, so a narrow replica is kept
-    beside the totals. A batch retracts the stored rows that it supersedes and adds their successors.
+    beside the totals. A batch retracts the stored rows that it supersedes and adds the new ones.
     """
 
     def __init__(
@@ -150,7 +150,7 @@ class LiveHistory(LiveTable):
         self.store.compact(ROWS, _shortest_intervals)
 
     def rows(self) -> DataFrame:
-        versions = _shortest_intervals(self.store.read().where(PRESENT))
+        versions = self.store.read(reduce=_shortest_intervals).where(PRESENT)
         from_seq = F.col("seq").alias("from_seq")
         return versions.select(*self._table.key, from_seq, "to_seq", *self._table.values)
 

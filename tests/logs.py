@@ -49,7 +49,8 @@ def random_log(seed: int, size: int = 400) -> list[Change]:
 
 def random_unload(seed: int, size: int = 30) -> list[tuple]:
     rng = random.Random(-seed)
-    return [(row_id, *_random_key(rng), *_random_values(rng)) for row_id in rng.sample(range(999), size)]
+    row_ids = rng.sample(range(999), size)
+    return [(row_id, *_random_key(rng), *_random_values(rng)) for row_id in row_ids]
 
 
 def _random_key(rng):

@@ -1,6 +1,7 @@
 """Helpers for building inputs and reading results."""
 
 import hashlib
+import itertools
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -31,6 +32,11 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+def all_texts(alphabet, longest):
+    lengths = range(longest + 1)
+    return ["".join(chars) for n in lengths for chars in itertools.product(alphabet, repeat=n)]
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
@@ -42,7 +48,9 @@ def frame(spark, rows, schema: str):
 
 def numbered_lines(spark, files: dict[str, list[str]]):
     rows = [
-        (path, number, line) for path, lines in files.items() for number, line in enumerate(lines, 1)
+        (path, number, line)
+        for path, lines in files.items()
+        for number, line in enumerate(lines, start=1)
     ]
     return frame(spark, rows, LINE_SCHEMA)
 

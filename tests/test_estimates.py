@@ -42,7 +42,8 @@ def test_changed_keys_are_within_five_percent(spark, folder):
 def test_lag_quantiles_are_within_one_percent_of_their_rank(spark, folder, either_plan):
     exact = """
         SELECT changed_at::DATE, (epoch_us(landed_at) - epoch_us(changed_at)) / 1e6 AS lag
-        FROM (SELECT DISTINCT * FROM claim_changes) JOIN landed_files USING (file_id) ORDER BY lag"""
+        FROM (SELECT DISTINCT * FROM claim_changes) JOIN landed_files USING (file_id)
+        ORDER BY lag"""
     lags = grouped(sql_rows(folder, exact))
     rows = monitoring.approx_replication_lag(spark, folder).collect()
     assert sorted(row.change_day for row in rows) == sorted(lags)
@@ -57,7 +58,8 @@ def test_lag_quantiles_are_within_one_percent_of_their_rank(spark, folder, eithe
 
 
 def test_column_cardinalities_are_within_ten_percent(spark, folder):
-    counts = f"SELECT position, count(value), count(DISTINCT value) FROM ({POLICY_CELLS}) GROUP BY 1"
+    counts = f"""
+        SELECT position, count(value), count(DISTINCT value) FROM ({POLICY_CELLS}) GROUP BY 1"""
     exact = {position: rest for position, *rest in sql_rows(folder, counts)}
     rows = audits.approx_wide_cardinality(spark, folder).collect()
     assert sorted(row.position for row in rows) == list(range(1180))

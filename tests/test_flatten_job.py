@@ -103,7 +103,9 @@ def drifted(tmp_path):
 
 def test_each_directory_under_its_own_sidecar(spark, tmp_path, drifted, either_plan, caplog):
     output = tmp_path / "out"
-    flat = flatten_directories_job(spark, drifted, str(output), sidecar_name="fields", single_file=True)
+    flat = flatten_directories_job(
+        spark, drifted, str(output), sidecar_name="fields", single_file=True
+    )
     found = {row.directory.rsplit("/", 1)[1]: row.monolith for row in flat.collect()}
     assert found == {"old": "1|I|a1|b1|c1|d1|x.csv", "new": "2|U|c2|B2|a2|f2|y.csv"}
     assert "/bare: it has no fields" in caplog.text
@@ -118,7 +120,8 @@ def test_a_narrow_directory_stops_the_job(spark, tmp_path, drifted):
 
 
 def test_drifted_layouts_are_matched_by_exact_name(spark, tmp_path, drifted):
-    rows = read_drifted_directories(spark, drifted, ["seq", "a", "b", "f", "g"], sidecar_name="fields")
+    columns = ["seq", "a", "b", "f", "g"]
+    rows = read_drifted_directories(spark, drifted, columns, sidecar_name="fields")
     assert bag(rows) == bag(
         [("1", "a1", "b1", None, None, "x.csv"), ("2", "a2", None, "f2", None, "y.csv")]
     )

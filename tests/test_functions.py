@@ -2,7 +2,6 @@
 
 import csv
 import io
-import itertools
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -10,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changewright.functions import cleansing, delimited, keys, paths, times, values
-from tests.support import frame, md5
+from tests.support import all_texts, frame, md5
 
 
 def evaluate(spark, expression, inputs, schema="x string"):
@@ -18,11 +17,6 @@ def evaluate(spark, expression, inputs, schema="x string"):
     return [row[0] for row in frame(spark, rows, schema).select(expression).collect()]
 
 
-def all_texts(alphabet, longest):
-    lengths = range(longest + 1)
-    return ["".join(chars) for n in lengths for chars in itertools.product(alphabet, repeat=n)]
-
-
 def test_strict_and_mild_cleansing(spark):
     cases = [
         (' "a b" ', "a b", "a b"),
@@ -33,7 +27,7 @@ def test_strict_and_mild_cleansing(spark):
         (None, None, None),
         ("\x01 a \x00", "a", "\x01 a \x00"),
         ("\xa0a\xa0", "\xa0a\xa0", "\xa0a\xa0"),
-        ("a  ", "a  ", "a  "),
+        ("a \u2028", "a \u2028", "a \u2028"),
     ]
     raw, strict, mild = map(list, zip(*cases))
     assert evaluate(spark, cleansing.cleanse("x"), raw) == strict
@@ -45,6 +39,7 @@ def test_cleansing_equals_plain_python_and_is_idempotent(spark):
     padding = "".join(map(chr, range(0x21)))
     expected = [text.replace('"', "").replace("\f", "").strip(padding) for text in texts]
     assert evaluate(spark, cleansing.cleanse("x"), texts) == expected
+    assert evaluate(spark, F.expr(cleansing.cleanse_sql("x")), texts) == expected
     assert evaluate(spark, cleansing.cleanse(cleansing.cleanse("x")), texts) == expected
     assert evaluate(spark, cleansing.cleanse_to_null("x"), texts) == [e or None for e in expected]
 

@@ -65,7 +65,8 @@ def test_later_verdicts_are_only_used_for_the_report(spark, tmp_path, updates):
     assert flipped["area_under_roc"] == pytest.approx(0)
 
     stored = suspect_updates.load_model(str(tmp_path / "true"))
-    assert bag(suspect_updates.score(updates.where("seq >= 240"), stored).select("seq", "score")) == scores
+    scored_again = suspect_updates.score(updates.where("seq >= 240"), stored)
+    assert bag(scored_again.select("seq", "score")) == scores
 
 
 @pytest.mark.parametrize("verdicts", [[], [(1, 0), (5, 2)], [(1, 1), (5, 1), (300, 0)]])
@@ -79,7 +80,8 @@ def test_with_one_kind_of_verdict_all_scores_are_equal(spark, tmp_path, updates,
 @pytest.mark.parametrize(("scale", "most_error"), [("sf0.01", 0.7), ("sf0.1", 0.35)])
 def test_the_forecast_beats_the_mean(spark, data_root, scale, most_error):
     folder = str(data_root / scale)
-    counts = "SELECT date_trunc('hour', changed_at), count(DISTINCT seq) FROM claim_changes GROUP BY 1"
+    counts = """
+        SELECT date_trunc('hour', changed_at), count(DISTINCT seq) FROM claim_changes GROUP BY 1"""
     volumes = dict(sql_rows(folder, counts))
     start = monitoring.FORECAST_FROM
     mean = sum(count for hour, count in volumes.items() if MONDAY <= hour < start) / (7 * 168)

@@ -46,7 +46,9 @@ def test_only_large_and_frequent_keys_are_hot(skewed):
 def test_lookarounds_equal_a_loop(spark, either_plan, seed):
     rng = random.Random(seed)
     places = rng.sample(range(-(2**61), 2**61), 300) + list(range(2**60, 2**60 + 300))
-    rows = [(rng.choice("aaaabbbcdefgh"), at, rng.choice([None] * 30 + [1, 2, 3, at])) for at in places]
+    rows = [
+        (rng.choice("aaaabbbcdefgh"), at, rng.choice([None] * 30 + [1, 2, 3, at])) for at in places
+    ]
     rows += [(key, None, 7) for key in "ac"]
 
     expected = []
@@ -55,7 +57,8 @@ def test_lookarounds_equal_a_loop(spark, either_plan, seed):
         for index, row in enumerate(own):
             seen = [value for _, _, value in own[:index] if value is not None]
             later = own[index + 1][1] if index + 1 < len(own) else None
-            expected.append((*row, seen[-1] if seen else None, later, max(seen, default=None), len(seen)))
+            last_seen = seen[-1] if seen else None
+            expected.append((*row, last_seen, later, max(seen, default=None), len(seen)))
 
     lookarounds = {
         "previous": previous("value"),
@@ -101,7 +104,8 @@ def test_a_lookup_spreads_a_hot_key_unless_the_table_is_small(spark, skewed):
 
 
 def test_per_key_aggregates(spark, either_plan):
-    rows = frame(spark, [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), ("b", None, "z")], "k string, at int, v string")
+    listed = [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), ("b", None, "z")]
+    rows = frame(spark, listed, "k string, at int, v string")
     newest = newest_per_key(rows, ["k"], ["at"], size=F.count("*"))
     assert bag(newest) == bag([("a", 2, None, 3), ("b", None, "z", 1)])
     sized = with_group_totals(rows, ["k"], size=F.count("*"))

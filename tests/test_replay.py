@@ -90,9 +90,13 @@ def test_daily_net_changes(log, changes):
     events = defaultdict(list)
     for change in logs.in_order(log):
         if change.op in ("U", "D"):
-            events[change.changed_at.date(), *change.pre[:2]].append((False, (None, None), change.seq))
+            events[change.changed_at.date(), *change.pre[:2]].append(
+                (False, (None, None), change.seq)
+            )
         if change.op in ("I", "U"):
-            events[change.changed_at.date(), *change.post[:2]].append((True, change.post[2:], change.seq))
+            events[change.changed_at.date(), *change.post[:2]].append(
+                (True, change.post[2:], change.seq)
+            )
     net_op = {(True, True): "I", (False, True): "U", (False, False): "D"}
     expected = [
         (*key, net_op[day[0][0], day[-1][0]], *day[-1][1], day[-1][2])
@@ -107,7 +111,8 @@ def test_version_history(log, unload, changes, initial, either_plan):
     for key, row, end in logs.versions(log, unload):
         numbers[key] += 1
         ends = (end.seq, end.changed_at) if end else (None, None)
-        expected.append((*key, numbers[key], *row.values, row.seq, ends[0], row.changed_at, ends[1]))
+        interval = (row.seq, ends[0], row.changed_at, ends[1])
+        expected.append((*key, numbers[key], *row.values, *interval))
     assert bag(history.version_history(changes, ITEMS, initial)) == bag(expected)
 
 
@@ -117,11 +122,13 @@ def test_tracked_history_ignores_other_columns(log, changes, either_plan):
         statuses = {key: row.values[0] for key, row in table.items()}
         for key, (opening, status) in list(running.items()):
             if (key, status) not in statuses.items():
-                expected.append((*key, opening.seq, change.seq, opening.changed_at, change.changed_at, status))
+                interval = (opening.seq, change.seq, opening.changed_at, change.changed_at)
+                expected.append((*key, *interval, status))
                 del running[key]
         for key, status in statuses.items():
             running.setdefault(key, (change, status))
-    expected += [(*key, c.seq, None, c.changed_at, None, status) for key, (c, status) in running.items()]
+    for key, (opening, status) in running.items():
+        expected.append((*key, opening.seq, None, opening.changed_at, None, status))
     assert bag(history.tracked_history(changes, ITEMS, ["status"])) == bag(expected)
 
 
@@ -150,7 +157,8 @@ def test_split_updates_replay_to_the_same_table_by_hash(log, changes):
     by_hash = {}
     for row in change_log.split_key_updates(changes, ITEMS).orderBy("seq", "step").collect():
         by_hash[row.pk_hash] = row
-    rows = [(*row[3:7], row.seq) for row in by_hash.values() if row.op != "D" and None not in row[3:5]]
+    stored = [row for row in by_hash.values() if row.op != "D" and None not in row[3:5]]
+    rows = [(*row[3:7], row.seq) for row in stored]
     assert bag(rows) == bag(logs.final_rows(log))
 
 
@@ -173,10 +181,15 @@ def test_late_records_against_all_pairs(spark, log, changes, either_plan):
         key = change.post[:2] if change.op == "I" else change.pre[:2]
         return md5("~".join("null" if part is None else part for part in key))
 
-    records = [(c.seq, key_hash(c), c.file_id, landed[c.file_id]) for c in set(log) if c.file_id in landed]
+    listed = [change for change in set(log) if change.file_id in landed]
+    records = [(c.seq, key_hash(c), c.file_id, landed[c.file_id]) for c in listed]
     expected = []
     for record in records:
-        newer = [o[0] for o in records if o[1] == record[1] and o[0] > record[0] and o[3] < record[3]]
+        newer = [
+            seq
+            for seq, other_hash, _, landed_at in records
+            if other_hash == record[1] and seq > record[0] and landed_at < record[3]
+        ]
         if newer:
             expected.append((*record, max(newer)))
     landing_log = frame(spark, landed.items(), "file_id bigint, landed_at timestamp_ntz")

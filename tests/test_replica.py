@@ -18,7 +18,8 @@ UNLOAD = logs.random_unload(3)
 
 def failing(changes):
     """The same records, but reading them fails."""
-    return changes.repartition(2).where(F.assert_true(F.col("file_id") < 0, "made to fail").isNull())
+    failure = F.assert_true(F.col("file_id") < 0, "made to fail")
+    return changes.repartition(2).where(failure.isNull())
 
 
 def test_merges_may_come_in_any_order_and_twice(spark, tmp_path):

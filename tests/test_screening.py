@@ -58,7 +58,10 @@ def test_broken_records_are_rejoined_within_their_file(spark, tmp_path, either_p
 def test_the_first_copy_of_a_change_is_kept(spark, tmp_path):
     write_files(
         tmp_path,
-        {"in/b.csv": ["t|1|I|x", "t|2|I|x", "t|1|I|x"], "in/a.csv": ["t|02|I|x", 't|1|I|" x"', "t|3"]},
+        {
+            "in/b.csv": ["t|1|I|x", "t|2|I|x", "t|1|I|x"],
+            "in/a.csv": ["t|02|I|x", 't|1|I|" x"', "t|3"],
+        },
     )
     kept = drop_resent_job(spark, [tmp_path / "in"], str(tmp_path / "out"), 4)
     assert bag(kept.drop("path")) == bag(
@@ -98,13 +101,20 @@ def test_duplicates_must_agree_in_order_and_repeats(spark, either_plan):
         "long rotated": long[1:] + long[:1],
     }
     assert bag(duplicate_files(numbered_lines(spark, files))) == bag(
-        [("a", "a", 2, 3), ("b", "a", 2, 3), ("long", "long", 2, 200), ("long again", "long", 2, 200)]
+        [
+            ("a", "a", 2, 3),
+            ("b", "a", 2, 3),
+            ("long", "long", 2, 200),
+            ("long again", "long", 2, 200),
+        ]
     )
 
 
 def test_ragged_lines_are_counted_per_file(spark):
     lines = numbered_lines(spark, {"a": ["1|2", "1", '"|"|3', " "], "blank": [""]})
-    assert bag(width_audit(lines, 2)) == bag([("a", 1, 1, 1, 1, 1, 3), ("blank", 1, 0, 0, 0, None, None)])
+    assert bag(width_audit(lines, 2)) == bag(
+        [("a", 1, 1, 1, 1, 1, 3), ("blank", 1, 0, 0, 0, None, None)]
+    )
 
 
 def test_updates_reveal_the_image_width(spark):

@@ -1,13 +1,17 @@
-import itertools
-
 import pytest
 from pyspark.sql import functions as F
 
-from changewright.sinks.files import write_array_csv, write_by_day, write_table, write_with_quarantine
+from changewright.sinks.files import (
+    write_array_csv,
+    write_by_day,
+    write_table,
+    write_with_quarantine,
+)
 from changewright.sinks.versioned import MAX_LAYERS, ROWS, VersionedTable
-from tests.support import bag, data_files, frame, written_lines
+from tests.support import all_texts, bag, data_files, frame, written_lines
 
-AWKWARD = [None, *("".join(c) for n in range(4) for c in itertools.product('",\\ \x00#é', repeat=n))]
+# Null, and every short text over the characters that a format might treat specially.
+AWKWARD = [None, *all_texts('",\\ \x00#é', 3)]
 
 
 def failing(rows):
@@ -26,7 +30,8 @@ def test_values_come_back_as_written(spark, tmp_path, file_format):
 
 def test_csv_has_no_header_and_tells_null_from_empty(spark, tmp_path):
     schema = ", ".join(f"{name} string" for name in "abcdef")
-    write_table(frame(spark, [("a", None, "", "x,y", " p ", 'q"r')], schema), f"{tmp_path}/o", "csv")
+    rows = frame(spark, [("a", None, "", "x,y", " p ", 'q"r')], schema)
+    write_table(rows, str(tmp_path / "o"), "csv")
     assert written_lines(tmp_path / "o") == ['a,,"","x,y", p ,"q""r"']
 
 
@@ -83,7 +88,9 @@ def test_a_failed_commit_changes_no_dataset(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.commit(append={ROWS: spark.range(2)}, replace={"total": spark.range(1)}, batch=1)
     with pytest.raises(Exception, match="made to fail"):
-        table.commit(append={ROWS: spark.range(9)}, replace={"total": failing(spark.range(3))}, batch=2)
+        table.commit(
+            append={ROWS: spark.range(9)}, replace={"total": failing(spark.range(3))}, batch=2
+        )
     with pytest.raises(ValueError, match="holds struct<id:bigint>"):
         table.commit(append={ROWS: spark.range(1).toDF("other")})
 

@@ -66,7 +66,8 @@ def test_archived_lines_are_numbered_across_splits(spark, tmp_path, either_plan)
     write_files(tmp_path, files)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         archive = archive_files_job(spark, [tmp_path / "in"], str(tmp_path / "archive"))
-    found = [("in/" + path.rsplit("/", 1)[1], *rest) for path, *rest in archive.numbered_lines().collect()]
+    archived = archive.numbered_lines().collect()
+    found = [("in/" + path.rsplit("/", 1)[1], *rest) for path, *rest in archived]
     assert bag(found) == bag(numbered_lines(spark, files))
 
 
@@ -101,7 +102,7 @@ def test_both_kinds_of_sidecar(spark, tmp_path):
     write_files(
         tmp_path,
         {
-            "meta.dat": ["﻿ ", "id, net.amount ,\tnote\r", "a comment"],
+            "meta.dat": ["\ufeff ", "id, net.amount ,\tnote\r", "a comment"],
             "meta.csv": ["", "column|type", "id|int", " ", " note|text|x", "state"],
         },
     )

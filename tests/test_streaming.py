@@ -73,12 +73,14 @@ LIVE_TABLES = {
 
 def deliver(folder, name, changes):
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(logs.change_rows(changes), CHANGE_SCHEMA), folder / f"{name}.parquet")
+    rows = arrow_table(logs.change_rows(changes), CHANGE_SCHEMA)
+    pq.write_table(rows, folder / f"{name}.parquet")
 
 
 def catch_up(spark, table, folder):
     """Work off the folder, one file per batch."""
-    table.follow(stream_parquet(spark, str(folder), CHANGE_SCHEMA, batch_bytes=1)).awaitTermination()
+    changes = stream_parquet(spark, str(folder), CHANGE_SCHEMA, batch_bytes=1)
+    table.follow(changes).awaitTermination()
 
 
 @pytest.mark.parametrize("kind", LIVE_TABLES)
@@ -117,7 +119,8 @@ def test_late_records_correct_the_history_of_a_split_key(spark, tmp_path, split_
 def test_an_emptied_group_is_dropped(spark, tmp_path):
     image = ("a", "1", "new", "1")
     totals = LiveTotals(spark, str(tmp_path), ITEMS, "status", "amount")
-    for batch, (op, pre, post) in enumerate([("I", logs.NO_IMAGE, image), ("D", image, logs.NO_IMAGE)]):
+    records = [("I", logs.NO_IMAGE, image), ("D", image, logs.NO_IMAGE)]
+    for batch, (op, pre, post) in enumerate(records):
         totals.apply(change_frame(spark, [logs.Change(batch, logs.START, op, pre, post, 1)]), batch)
         assert totals.rows().count() == 1 - batch
 

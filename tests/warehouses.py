@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from changewright.layout import after, before
+from changewright.layout import PIPE_METADATA, after, before
 from changewright.queries.flatten import ROSTER_COLUMNS
 from changewright.queries.warehouse import POLICY_WIDTH, PROVIDERS, SCHEMAS
 from changewright.sources.landing import LINE_SCHEMA
@@ -15,9 +15,10 @@ from tests.support import arrow_table
 LINE_TABLES = ("provider_lines", "policy_lines", "roster_lines", "sidecar_lines")
 
 KEY_PARTS = ["1", "1", "2", "null", "1~2", "2~", "", None]
-TEXTS = ["a", "A", "b c", "é", "\U0001f600", "～", "\xa0x", "x ", "x\x85", "\\", "#", "", None]
-AMOUNTS = ["1", "-0.5", "20.25", "9999999999.99", "12345678901", "1.234", "1e3", "1.", "٣", "", None]
-DATES = ["2024-02-29", "2023-02-29", "0001-01-01", "0000-01-01", "1582-10-10", "2024-1-1", "?", None]
+TEXTS = ["a", "A", "b c", "é", "\U0001f600", "～", "\xa0x", "x\u2028", "x\x85", "\\", "#", "", None]
+AMOUNTS = ["1", "-0.5", "20.25", "9999999999.99", "1" * 11, "1.234", "1e3", "1.", "٣", "", None]
+REAL_DATES = ["2024-02-29", "0001-01-01", "1582-10-10"]
+DATES = [*REAL_DATES, "2023-02-29", "0000-01-01", "2024-1-1", "?", None]
 TIMES = ["2024-01-05 10:00:00"] * 8 + [
     "2024-03-10 02:30:00",
     "2024-02-30 10:00:00",
@@ -91,7 +92,8 @@ def _moment(rng) -> datetime:
 
 
 def _member_no(rng):
-    return rng.choice(["hot"] * 25 + [f"m{n}" for n in range(70)] + ["M1", "\U0001f600", "～", "", None])
+    odd = ["M1", "\U0001f600", "～", "", None]
+    return rng.choice(["hot"] * 25 + [f"m{n}" for n in range(70)] + odd)
 
 
 def _claim_image(rng) -> list:
@@ -121,7 +123,8 @@ def _changes(rng, seqs, make_image) -> list[tuple]:
     for seq in seqs:
         op = rng.choice(OPS)
         fields = [op, rng.choice(["clerk7", "etl", None]), *_images(rng, op, make_image)]
-        rows.append((seq, _moment(rng), *(_raw(rng, field) for field in fields), rng.randint(1, 24)))
+        raw_fields = [_raw(rng, field) for field in fields]
+        rows.append((seq, _moment(rng), *raw_fields, rng.randint(1, 24)))
     rows += rng.choices(rows, k=30) + [rows[0]] * 100
     return rng.sample(rows, len(rows))
 
@@ -163,7 +166,7 @@ def _provider_line(rng) -> str:
         return [provider_no, rng.choice(KEY_PARTS), *rng.choices([*TEXTS, "a,b"], k=5)]
 
     if rng.random() < 0.12:
-        return rng.choice(["", " \t\x00", "\xa0", "|" * 17, "rest of|a remark", '"a|b"|"c', "2024-"])
+        return rng.choice(["", " \t\x00", "\xa0", "|" * 17, "rest of|it", '"a|b"|"c', "2024-"])
     op = rng.choice(OPS)
     seq = rng.choice([str(rng.randrange(60))] * 9 + ["007", "9" * 18, "9" * 19, "-1", "1 2", None])
     return _pipe_line(rng, [rng.choice(TIMES), seq, op, "etl", *_images(rng, op, image)])
@@ -171,7 +174,10 @@ def _provider_line(rng) -> str:
 
 def _provider_files(rng) -> dict:
     sizes = {"in1/big.csv": 250, "in1/a b+c%.csv": 40, "in2/é.csv": 40, "in2/deep/x,y.csv": 6}
-    files = {f"provider/{path}": [_provider_line(rng) for _ in range(n)] for path, n in sizes.items()}
+    files = {
+        f"provider/{path}": [_provider_line(rng) for _ in range(size)]
+        for path, size in sizes.items()
+    }
     small = files["provider/in2/deep/x,y.csv"]
     return {
         **files,
@@ -186,7 +192,7 @@ def _provider_files(rng) -> dict:
 
 
 def _policy_files(rng) -> dict:
-    kinds = [["1", "-20", None], ["1", "2.5", ""], DATES[:1] + DATES[2:3], [None, ""], DATES, AMOUNTS, TEXTS]
+    kinds = [["1", "-20", None], ["1", "2.5", ""], REAL_DATES, [None, ""], DATES, AMOUNTS, TEXTS]
 
     def image(rng):
         return [rng.choice(kinds[at % len(kinds)]) for at in range((POLICY_WIDTH - 4) // 2)]
@@ -194,11 +200,15 @@ def _policy_files(rng) -> dict:
     def line(op):
         return _pipe_line(rng, [TIMES[0], "1", op, "a,b", *_images(rng, op, image)])
 
-    return {"policy/in1/a.csv": [*map(line, OPS), "", "short|line"], "policy/in2/b,c.csv": [line("U")]}
+    return {
+        "policy/in1/a.csv": [*map(line, OPS), "", "short|line"],
+        "policy/in2/b,c.csv": [line("U")],
+    }
 
 
 def _roster_files(rng) -> dict:
-    values = ["", "", '""', "a", " b ", "007", "x|y", "^", "\\", '"c,d"', '" e\\"', "é", "\x00", '"\x00,\x00"', "#"]
+    plain = ["", "", "a", " b ", "007", "x|y", "^", "\\", "é", "\x00", "#"]
+    values = [*plain, '""', '"c,d"', '" e\\"', '"\x00,\x00"']
 
     def line():
         return ",".join(rng.choices(values, k=rng.choice([1, 9, 18, 18, 18, 20, 23])))
@@ -211,7 +221,7 @@ def _sidecars() -> dict:
     def roster(columns, separator=","):
         return separator.join(["seq", "op", *before(columns), *after(columns)])
 
-    provider = ["changed_at", "seq", "op", "db_user", *before(PROVIDERS.columns), *after(PROVIDERS.columns)]
+    provider = [*PIPE_METADATA, *before(PROVIDERS.columns), *after(PROVIDERS.columns)]
     return {
         "roster/meta.dat": ["\t", roster(ROSTER_COLUMNS[:8], " ,\t"), "a comment"],
         "roster/in1/meta.dat": [roster(ROSTER_COLUMNS[:8])],
