@@ -59,6 +59,9 @@ class RemotePath:
     def remove_folder(self) -> None:
         self._files.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
 
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if an output is already there."""

@@ -19,8 +19,7 @@ from changewright.operators.replay import (
     present_rows,
     unload_rows,
 )
-from changewright.plans.scratch import fresh_path
-from changewright.sinks.files import write_table
+from changewright.plans.scratch import materialize
 from changewright.sinks.versioned import ROWS, VersionedTable
 
 # The initial load counts as this batch, so batches of changes are numbered from 1.
@@ -123,7 +122,7 @@ def merge_landing_batches_job(
     landed = with_landing_time(needed, landing_log, "left")
     numbered = landed.withColumn("batch_no", F.coalesce(*in_time, F.lit(last)))
     events = replica.events_of(numbered.where(F.col("batch_no") >= pending[0]), per=["batch_no"])
-    backlog = write_table(events, fresh_path(spark, "backlog"), partition_by=["batch_no"])
+    backlog = materialize(events, "backlog", partition_by=["batch_no"])
     for batch in pending:
         replica.merge_events(backlog.where(F.col("batch_no") == batch).drop("batch_no"), batch)
     return replica

@@ -8,27 +8,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changewright.filesystem import require_absent
-from changewright.functions.cleansing import cleanse
-from changewright.functions.delimited import field_at, field_count
-from changewright.functions.keys import key_hash
 from changewright.jobs.change_key import open_feed
-from changewright.layout import (
-    OP_POSITION,
-    OPERATIONS,
-    PIPE_METADATA,
-    Mode,
-    SourceTable,
-    after,
-    before,
-)
-from changewright.operators.records import PK_HASH, cleanse_table
-from changewright.operators.replay import current_rows
-from changewright.operators.screening import (
-    drop_resent,
-    log_position_of,
-    repair_records,
-    validate_lines,
+from changewright.layout import PIPE_METADATA_WIDTH, Mode, RecordLayout, SourceTable
+from changewright.operators.file_replay import (
+    as_table_rows,
+    replay_fields,
+    replay_lines,
+    unusable_fields,
+    unusable_line,
 )
+from changewright.operators.screening import drop_resent, repair_records, validate_lines
+from changewright.plans.scratch import materialize
 from changewright.sinks.files import (
     ACCEPTED,
     OUTCOME,
@@ -38,7 +28,7 @@ from changewright.sinks.files import (
 )
 from changewright.sinks.versioned import ROWS, VersionedTable
 from changewright.sources.landing import Inputs, open_landing
-from changewright.sources.records import filled_lines, read_records
+from changewright.sources.records import filled_lines
 
 log = logging.getLogger(__name__)
 
@@ -94,31 +84,35 @@ def drop_resent_job(spark: SparkSession, inputs: Inputs, output: str, width: int
 
 
 def files_to_table_job(
-    spark: SparkSession, inputs: Inputs, output: str, table: SourceTable
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str,
+    table: SourceTable,
+    *,
+    width: int | None = None,
+    repair: bool = False,
 ) -> VersionedTable:
     """Rebuild a source table from all its pipe files, as the next version of the table at `output`.
 
-    Lines with the wrong width, no numeric `seq` or an unknown code go to the dataset `quarantine`.
-    Differing lines with one `seq` apply in the order of their text, so a rerun gives the same rows.
+    Lines with the wrong width, an unknown code or no numeric `seq` go to the dataset `quarantine`.
+    With `repair`, broken records are reassembled first, so that their changes are not lost. A
+    rerun gives the same rows. For a feed too wide to name every column, state its `width`: the
+    last column of `table` then holds all remaining fields as an array.
     """
-    names = [*PIPE_METADATA, *before(table.columns), *after(table.columns)]
-    reason = (
-        F.when(field_count("line") != len(names), "width")
-        .when(~cleanse(field_at("line", OP_POSITION)).isin(*OPERATIONS), "op")
-        .when(log_position_of("line").isNull(), "seq")
-    )
-    lines = filled_lines(open_landing(spark, inputs).lines()).withColumn("reason", reason)
+    narrowest = PIPE_METADATA_WIDTH + 2 * len(table.columns)
+    if width is not None and width < narrowest:
+        raise ValueError(f"two images of this table take {narrowest} fields, not {width}")
+    layout = RecordLayout(width or narrowest, mode=Mode.IMAGES, key_count=len(table.key))
+    landing = open_landing(spark, inputs)
+    if repair:
+        repaired = materialize(repair_records(landing.numbered_lines(), layout.width), "repaired")
+        records, replay = repaired.withColumn("reason", unusable_fields(layout)), replay_fields
+    else:
+        lines = filled_lines(landing.lines())
+        records, replay = lines.withColumn("reason", unusable_line(layout)), replay_lines
+
     usable = F.col("reason").isNull()
-    records = read_records(lines.where(usable), names, keep=["line"])
-    changes = cleanse_table(records, empty_as_null=True, skip=["line"]).withColumn(
-        "seq", F.col("seq").cast("bigint")
-    )
-    rows = current_rows(changes, table, order=["seq", "line"])
+    rows = as_table_rows(replay(records.where(usable), layout), layout, table)
     stored = VersionedTable(spark, output)
-    stored.commit(
-        replace={
-            ROWS: rows.withColumn(PK_HASH, key_hash(table.key)),
-            QUARANTINE: lines.where(~usable),
-        }
-    )
+    stored.commit(replace={ROWS: rows, QUARANTINE: records.where(~usable)})
     return stored

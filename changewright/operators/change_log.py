@@ -132,5 +132,5 @@ def compact_log(raw_changes: DataFrame, table: SourceTable, horizon: Instant) ->
         F.struct(*map(column, raw_changes.columns)).alias("_record"),
     )
     touches = key_events(old, table.only(), carry=["seq", "_record"])
-    kept = newest_per_key(touches.select(*table.key, "_record"), table.key, [F.col("_record.seq")])
+    kept = newest_per_key(touches.select(*table.key, "seq", "_record"), table.key, ["seq"])
     return kept.select("_record.*").unionByName(raw_changes.where(~is_old)).distinct()

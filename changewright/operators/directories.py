@@ -93,6 +93,32 @@ def union_by_names(
     return records.toDF(*columns, FILE_NAME)
 
 
+def layout_drift(lines: DataFrame, names: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """The positions at which a directory's own sidecar `names` depart from the `expected` ones.
+
+    The `drift` is 'moved' for a name that belongs elsewhere, 'new' for an unknown one and 'missing'
+    past the end of the directory's layout. `records` counts the lines that a read under the
+    expected names would get wrong there.
+    """
+    counts = filled_lines(lines).groupBy(directory_of("path").alias("directory")).count()
+    wanted = F.lit(list(expected))
+    pairs = F.arrays_zip(wanted.alias("expected_name"), F.col("names").alias("found_name"))
+    found = F.col("found_name")
+    drift = (
+        F.when(found.isNull(), "missing")
+        .when(F.array_contains(wanted, found), "moved")
+        .otherwise("new")
+    )
+    return (
+        counts.join(names, "directory")
+        .select("directory", F.posexplode(pairs).alias("position", "pair"), "count")
+        .select("directory", "position", "pair.*", "count")
+        .where(~found.eqNullSafe(F.col("expected_name")))
+        .withColumns({"drift": drift, "records": F.col("count")})
+        .drop("count")
+    )
+
+
 def _split(lines: DataFrame, layouts: DirectoryLayouts, per_directory: DataFrame) -> DataFrame:
     """Join lines to their directory's row and parse them into `fields`, at the greatest width."""
     width = max(map(len, layouts.variants.values()), default=1)

@@ -1,6 +1,6 @@
 """Following rows across changes of their primary key.
 
-Chains can be of any length, so both operators iterate. Each pass at least doubles the distance
+Chains can be of any length, so the operators iterate. Each pass at least doubles the distance
 covered and ends in a table in the shared folder, which keeps plans short and survives the loss of
 an executor.
 """
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewright.layout import UPDATE, after, before
+from changewright.layout import UPDATE, SourceTable, after, before
+from changewright.operators.replay import current_rows
+from changewright.plans.grouping import newest_per_key
 from changewright.plans.ordered import previous, scan_in_order
 from changewright.plans.scratch import LoopState, materialize
 from changewright.plans.skew import lookup
@@ -53,6 +55,24 @@ def number_lineage(changes: DataFrame, key: str) -> DataFrame:
     return ended.drop("next_seq")
 
 
+def trace_references(references: DataFrame, changes: DataFrame, table: SourceTable) -> DataFrame:
+    """For rows that refer to a key which is gone from `table`, where that key went.
+
+    `final_no` ends the chain of the last renumbering away from the key. `fate` is 'renumbered' if
+    the table holds that number now, 'deleted' if it does not, and 'unknown' without a renumbering.
+    """
+    (key,) = table.key
+    last_moves = newest_per_key(number_lineage(changes, key), ["old_no"], ["seq"])
+    present = current_rows(changes, table.only()).select(
+        F.col(key).alias("final_no"), F.lit("renumbered").alias("fate")
+    )
+    forwarding = lookup(last_moves, present, ["final_no"], "left").select(
+        F.col("old_no").alias(key), "final_no", F.coalesce("fate", F.lit("deleted")).alias("fate")
+    )
+    traced = lookup(references, materialize(forwarding, "forwarding"), [key], "left")
+    return traced.select(*references.columns, "final_no", "fate").fillna({"fate": "unknown"})
+
+
 def identity_groups(changes: DataFrame, key: str) -> DataFrame:
     """Every number that occurs, with the least number of all those ever linked to it.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewright.functions.cleansing import PADDING, cleanse
@@ -35,11 +35,6 @@ RECORD_OPENING = r"[0-9]{4}-"
 RECORD_OPENING_LENGTH = 5
 
 
-def log_position_of(line: str) -> Column:
-    """The `seq` in a full pipe line; null if it is not a number."""
-    return to_log_position(cleanse(field_at(line, SEQ_POSITION)))
-
-
 def validate_lines(lines: DataFrame, layout: RecordLayout, names: Sequence[str]) -> DataFrame:
     """Every non-blank line with the first `reason` to reject it, or else its fields and hash.
 
@@ -73,7 +68,8 @@ def drop_resent(lines: DataFrame, width: int) -> DataFrame:
     `copies` and `files` say how often it came, and `conflicting` whether the copies differ once
     cleansed. Files are counted apart from the rest, so the text is shuffled only once.
     """
-    numbered = full_lines(lines, width).withColumn("seq", log_position_of("line")).dropna()
+    seq = to_log_position(cleanse(field_at("line", SEQ_POSITION)))
+    numbered = full_lines(lines, width).withColumn("seq", seq).dropna(subset="seq")
     fields = F.transform(split_fields("line"), lambda field: cleanse(field))
     digested = numbered.withColumn("content", F.md5(F.array_join(fields, "|")))
     firsts = digested.groupBy("seq").agg(

@@ -7,18 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changewright.functions.columns import ColumnOrName, column
+from changewright.functions.columns import backquoted, column
 from changewright.plans.skew import lookup
 
 
 def newest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], **totals: Column
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
     """Each key's row with the greatest `order`, nulls lowest, plus any aggregates in `totals`."""
-    others = [column(name) for name in rows.columns if name not in key]
-    newest = F.max_by(F.struct(*others), F.struct(*map(column, order))).alias("_newest")
+    others = [name for name in rows.columns if name not in key]
+    ranked = [*order, *(name for name in others if name not in order)]
+    newest = F.max(F.struct(*map(column, ranked))).alias("_newest")
     extras = [total.alias(name) for name, total in totals.items()]
-    return rows.groupBy(*key).agg(newest, *extras).select(*key, "_newest.*", *totals)
+    grouped = rows.groupBy(*key).agg(newest, *extras)
+    return grouped.select(*key, *(f"_newest.{backquoted(name)}" for name in others), *totals)
 
 
 def with_group_totals(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +30,13 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/changewright/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and read them back.
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once and read them back. The copy is removed when the application ends.
 
     Unlike `checkpoint()`, a Parquet table lets later steps prune columns and tells the planner
     its true size.
     """
-    return _write_and_read(rows, fresh_path(rows.sparkSession, label))
+    return _write_scratch(rows, label, partition_by)[0]
 
 
 class LoopState:
@@ -47,14 +48,20 @@ class LoopState:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Materialize `rows`, then remove the copy that this object wrote before."""
-        path = fresh_path(rows.sparkSession, self._label)
-        saved = _write_and_read(rows, path)
+        saved, folder = _write_scratch(rows, self._label)
         if self._written is not None:
             self._written.remove_folder()
-        self._written = RemotePath(rows.sparkSession, path)
+        self._written = folder
         return saved
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _write_scratch(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, RemotePath]:
+    """Only folders made here are ever removed: the write fails if its new path is taken."""
+    spark = rows.sparkSession
+    path = fresh_path(spark, label)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    folder = RemotePath(spark, path)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path), folder

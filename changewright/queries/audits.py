@@ -9,8 +9,8 @@ from changewright.jobs.screening import drop_resent_job, repair_job
 from changewright.operators import file_audits, key_audits, wide
 from changewright.operators.records import cleanse_table
 from changewright.queries.warehouse import (
+    POLICIES,
     POLICY_IMAGES,
-    POLICY_KEY,
     POLICY_WIDTH,
     PROVIDER_IMAGES,
     PROVIDER_MIDPOINT,
@@ -84,7 +84,7 @@ def hash_migration_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few cells that each policy update really changed."""
     lines = Warehouse(spark, data_dir).files("policy").numbered_lines()
-    return wide.changed_cells(lines, POLICY_IMAGES, POLICY_KEY)
+    return wide.changed_cells(lines, POLICY_IMAGES, POLICIES.key)
 
 
 def wide_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changewright.jobs import flatten as jobs
 from changewright.layout import Mode, after
+from changewright.operators.directories import layout_drift
 from changewright.operators.records import MONOLITH, preview
 from changewright.queries.warehouse import ROSTER_SIDECAR, Warehouse
-from changewright.sources.sidecars import declared_fields
+from changewright.sources.landing import LINE_SIDECAR
+from changewright.sources.sidecars import declared_fields, directory_names, read_line_sidecar
 from changewright.streaming import files as streams
 
 # The columns that any layout of the roster has had.
@@ -78,6 +80,13 @@ def union_by_sidecar_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_drifted_directories(spark, roster, ["seq", "op", *after(ROSTER_COLUMNS)])
 
 
+def roster_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that a run under the main sidecar would misread, per directory."""
+    roster = Warehouse(spark, data_dir).files("roster")
+    own_names = directory_names(roster.sidecars_named(LINE_SIDECAR))
+    return layout_drift(roster.lines(), own_names, read_line_sidecar(roster, ROSTER_SIDECAR))
+
+
 def sidecar_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that every sidecar declares, with the names that would break a load."""
     return declared_fields(Warehouse(spark, data_dir).files("sidecar").numbered_lines())

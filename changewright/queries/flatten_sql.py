@@ -68,6 +68,21 @@ UNION_BY_SIDECAR_NAMES_SQL = f"""
            fileName
     FROM under_own_sidecar"""
 
+ROSTER_LAYOUT_DRIFT_SQL = f"""
+    WITH {ROSTER},
+    layouts AS (
+        SELECT directory, names, count(*) AS records,
+               (SELECT names FROM sidecars WHERE directory = 'roster') AS expected
+        FROM under_own_sidecar GROUP BY 1, 2
+    ),
+    fields AS (SELECT *, unnest(range(greatest(len(names), len(expected)))) AS place FROM layouts)
+    SELECT directory, place::INTEGER AS position, expected[place + 1] AS expected_name,
+           names[place + 1] AS found_name,
+           CASE WHEN found_name IS NULL THEN 'missing'
+                WHEN list_contains(expected, found_name) THEN 'moved' ELSE 'new' END AS drift,
+           records
+    FROM fields WHERE expected_name IS DISTINCT FROM found_name"""
+
 SIDECAR_SCHEMAS_SQL = f"""
     WITH lines AS (
         SELECT path, line, row_number() OVER (PARTITION BY path ORDER BY line_no) AS n

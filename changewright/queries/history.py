@@ -49,6 +49,20 @@ def member_number_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.number_lineage(changes, "member_no")
 
 
+def orphan_claim_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current claims whose member is missing, with the number that the member has now."""
+    warehouse = Warehouse(spark, data_dir)
+    members = warehouse.normalized("member_changes")
+    claims = history.join_current(
+        warehouse.normalized("claim_changes"),
+        CLAIMS.only("member_no"),
+        members,
+        MEMBERS.only(),
+        warehouse.normalized("claim_base"),
+    )
+    return lineage.trace_references(claims.where("orphan").drop("orphan"), members, MEMBERS)
+
+
 def member_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stable id for all member numbers that were ever linked."""
     warehouse = Warehouse(spark, data_dir)

@@ -1,7 +1,12 @@
 """The results of `queries.history` in DuckDB SQL."""
 
 from changewright.queries.change_log_sql import CLAIM_RECORDS
-from changewright.queries.replica_sql import INITIAL_CLAIMS, MEMBER_RECORDS
+from changewright.queries.replica_sql import (
+    CURRENT_CLAIMS_WITH_MEMBERS_SQL,
+    INITIAL_CLAIMS,
+    MEMBER_RECORDS,
+    STREAM_UPSERT_SQL,
+)
 from changewright.queries.sql_parts import in_replay_order, listed, replay_steps
 from changewright.queries.warehouse import CLAIMS, MEMBERS
 
@@ -70,6 +75,17 @@ MEMBER_NUMBER_LINEAGE_SQL = f"""
     JOIN moves AS last_move ON last_move.seq = final_seq
     WHERE final_seq NOT IN (SELECT seq FROM successors)"""
 
+ORPHAN_CLAIM_MEMBERS_SQL = f"""
+    WITH forwarding AS (
+        SELECT old_no AS member_no, arg_max(final_no, seq) AS final_no
+        FROM ({MEMBER_NUMBER_LINEAGE_SQL}) GROUP BY old_no
+    )
+    SELECT claim_no, item_no, member_no, final_no,
+           CASE WHEN final_no IS NULL THEN 'unknown'
+                WHEN final_no IN (SELECT member_no FROM ({STREAM_UPSERT_SQL})) THEN 'renumbered'
+                ELSE 'deleted' END AS fate
+    FROM ({CURRENT_CLAIMS_WITH_MEMBERS_SQL}) LEFT JOIN forwarding USING (member_no) WHERE orphan"""
+
 MEMBER_IDENTITY_GROUPS_SQL = f"""
     WITH RECURSIVE moves AS ({_RENUMBERINGS}),
     links AS (SELECT old_no AS a, new_no AS b FROM moves UNION SELECT new_no, old_no FROM moves),

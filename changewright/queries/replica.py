@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from changewright.jobs.replica import merge_job, merge_landing_batches_job
 from changewright.jobs.screening import files_to_table_job
 from changewright.operators import history, replay
-from changewright.queries.warehouse import AUDIT_TAKEN_AT, CLAIMS, MEMBERS, PROVIDERS, Warehouse
+from changewright.queries.warehouse import (
+    AUDIT_TAKEN_AT,
+    CLAIMS,
+    MEMBERS,
+    POLICIES,
+    POLICY_WIDTH,
+    PROVIDERS,
+    Warehouse,
+)
 from changewright.sinks.files import write_table
 from changewright.streaming.tables import LiveReplica, LiveTotals
 
@@ -26,6 +34,20 @@ def provider_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return files_to_table_job(spark, warehouse.files("provider"), output, PROVIDERS).read()
 
 
+def repaired_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current provider table, including the changes in records that arrived broken."""
+    warehouse = Warehouse(spark, data_dir)
+    providers, output = warehouse.files("provider"), warehouse.output("providers")
+    return files_to_table_job(spark, providers, output, PROVIDERS, repair=True).read()
+
+
+def policy_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current policy table from its raw files, with the 1,178 attributes in one array."""
+    warehouse = Warehouse(spark, data_dir)
+    policies, output = warehouse.files("policy"), warehouse.output("policies")
+    return files_to_table_job(spark, policies, output, POLICIES, width=POLICY_WIDTH).read()
+
+
 def merge_into_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current claims: a replica created from the initial load, with all changes merged in."""
     warehouse = Warehouse(spark, data_dir)

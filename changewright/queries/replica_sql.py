@@ -1,6 +1,7 @@
 """The results of `queries.replica` in DuckDB SQL."""
 
 from changewright.layout import before
+from changewright.queries.audits_sql import REPAIR_RECORDS_SQL
 from changewright.queries.change_key_sql import NORMALIZED_PROVIDERS
 from changewright.queries.change_log_sql import CLAIM_RECORDS
 from changewright.queries.sql_parts import (
@@ -10,12 +11,13 @@ from changewright.queries.sql_parts import (
     in_replay_order,
     listed,
     normalized,
+    pipe_records,
     replay_steps,
     replayed_table,
     unload_table,
     valid_amount,
 )
-from changewright.queries.warehouse import CLAIMS, MEMBERS, PROVIDERS
+from changewright.queries.warehouse import CLAIMS, MEMBERS, POLICIES, PROVIDERS
 
 MEMBER_RECORDS = f"SELECT DISTINCT * FROM ({change_rows('member_changes', MEMBERS, normalized)})"
 INITIAL_CLAIMS = unload_table("claim_base", CLAIMS)
@@ -35,23 +37,47 @@ def _landed_before(moment: str) -> str:
     return f"file_id IN (SELECT file_id FROM landed_files WHERE landed_at < '{moment}')"
 
 
-PROVIDER_FILES_TO_TABLE_SQL = f"""
-    WITH records AS (
-        SELECT f[2]::BIGINT AS seq, line, f FROM ({NORMALIZED_PROVIDERS})
-        WHERE len(f) = 18 AND regexp_full_match(f[2], '[0-9]{{1,18}}') AND f[3] IN ('I', 'U', 'D')
-    ),
-    steps AS (
-        SELECT seq, line, 1 AS step, f[5] AS provider_no, f[6] AS site_no
-        FROM records WHERE f[3] <> 'I'
-        UNION ALL BY NAME
-        SELECT seq, line, 2 AS step,
-               {", ".join(f"f[{at}] AS {name}" for at, name in enumerate(PROVIDERS.columns, 12))}
-        FROM records WHERE f[3] <> 'D'
-    )
-    SELECT {listed("{0}", PROVIDERS.columns)}, seq AS last_seq, {hashed(*PROVIDERS.key)} AS pk_hash
-    FROM steps WHERE {complete(PROVIDERS.key)}
-    QUALIFY step = 2
-        AND lead(step) OVER (PARTITION BY provider_no, site_no ORDER BY seq, line, step) IS NULL"""
+def _table_from_records(records: str, width: int, image: str, key: tuple[str, str]) -> str:
+    """Replay records that have their fields in `f` and break ties in `seq` by `content`."""
+    post = width - (width - 4) // 2 + 1
+    return f"""
+        WITH usable AS (
+            SELECT f[2]::BIGINT AS seq, content, f FROM ({records})
+            WHERE len(f) = {width} AND regexp_full_match(f[2], '[0-9]{{1,18}}')
+              AND f[3] IN ('I', 'U', 'D')
+        ),
+        steps AS (
+            SELECT *, 1 AS step, f[5:6] AS key FROM usable WHERE f[3] <> 'I'
+            UNION ALL
+            SELECT *, 2, f[{post}:{post + 1}] FROM usable WHERE f[3] <> 'D'
+        )
+        SELECT {image}, seq AS last_seq, {hashed(*key)} AS pk_hash
+        FROM steps WHERE key[1] || key[2] IS NOT NULL
+        QUALIFY step = 2 AND lead(step) OVER (
+            PARTITION BY key ORDER BY seq, content, step
+        ) IS NULL"""
+
+
+_PROVIDER_IMAGE = ", ".join(f"f[{at}] AS {name}" for at, name in enumerate(PROVIDERS.columns, 12))
+
+PROVIDER_FILES_TO_TABLE_SQL = _table_from_records(
+    f"SELECT f, line AS content FROM ({NORMALIZED_PROVIDERS})", 18, _PROVIDER_IMAGE, PROVIDERS.key
+)
+
+REPAIRED_FILES_TO_TABLE_SQL = _table_from_records(
+    f"""SELECT fields AS f, list_transform(fields, lambda x: coalesce(x, '')) AS content
+        FROM ({REPAIR_RECORDS_SQL})""",
+    18,
+    _PROVIDER_IMAGE,
+    PROVIDERS.key,
+)
+
+POLICY_FILES_TO_TABLE_SQL = _table_from_records(
+    f"SELECT f, line AS content FROM ({pipe_records('policy_lines', normalized)})",
+    2364,
+    "f[1185] AS policy_no, f[1186] AS term_no, f[1187:] AS attributes",
+    POLICIES.key,
+)
 
 MERGE_INTO_SNAPSHOT_SQL = claims_after("true")
 

@@ -24,7 +24,7 @@ MEMBERS = SourceTable(
 PROVIDERS = SourceTable(
     key=("provider_no", "site_no"), values=("name", "specialty", "state", "phone", "remark")
 )
-POLICY_KEY = ("policy_no", "term_no")
+POLICIES = SourceTable(key=("policy_no", "term_no"), values=("attributes",))
 
 KEY_COUNT = 2
 PROVIDER_WIDTH = 18

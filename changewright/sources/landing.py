@@ -92,7 +92,10 @@ class Directories(Landing):
         return self._data_lines(self._read(self.directories))
 
     def numbered_lines(self) -> DataFrame:
-        """Numbering takes a shuffle, so its result is stored for the steps that follow."""
+        """Numbering takes a shuffle, so its result is stored for the steps that follow.
+
+        The generated ids only order the lines of one split, which a retried task reads alike.
+        """
         placed = self._data_lines(
             self._read(self._distinct_directories()),
             F.col("_metadata.file_block_start").alias("split_start"),

@@ -42,7 +42,7 @@ def initial(spark, unload):
 def test_current_rows_take_one_pre_aggregated_shuffle(log, unload, changes, initial):
     rows = replay.current_rows(changes, ITEMS, initial)
     plan = physical_plan(rows)
-    assert plan.count("Exchange") == 1 and "partial_max_by" in plan and "Window" not in plan
+    assert plan.count("Exchange") == 1 and "partial_max" in plan and "Window" not in plan
     assert bag(rows) == bag(logs.final_rows(log, unload))
 
 

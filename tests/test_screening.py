@@ -87,6 +87,20 @@ def test_files_become_a_table_and_a_rerun_changes_nothing(spark, tmp_path):
         )
 
 
+def test_repairing_first_saves_broken_changes(spark, tmp_path):
+    lines = [f"{AT}|1|I|etl|||1|Ida", f'{AT}|2|U|etl|1|Ida|1|"Ida', 'a|b"', f"{AT}|3|D|etl|1"]
+    write_files(tmp_path, {"in/a.csv": lines})
+    table = files_to_table_job(spark, [tmp_path / "in"], str(tmp_path / "out"), TABLE, repair=True)
+    assert bag(table.read()) == bag([("1", "Ida a|b", 2, md5("1"))])
+    assert bag(table.read(QUARANTINE).select("line_no", "reason")) == bag([(4, "width")])
+
+
+def test_unnamed_fields_of_a_wide_table_stay_in_an_array(spark, tmp_path):
+    write_files(tmp_path, {"in/a.csv": ['t|1|I|etl|||||1|" a"|""|c']})
+    table = files_to_table_job(spark, [tmp_path / "in"], str(tmp_path / "out"), TABLE, width=12)
+    assert bag(table.read()) == bag([("1", ["a", None, "c"], 1, md5("1"))])
+
+
 def test_duplicates_must_agree_in_order_and_repeats(spark, either_plan):
     long = [str(number) for number in range(200)]
     files = {
