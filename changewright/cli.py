@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -122,7 +123,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(arguments.pop("master"))
     try:
         result = job(spark, **arguments)
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"changewright: {error}\n")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewright.filesystem import require_absent
-from changewright.functions.delimited import positional_names
 from changewright.jobs.report import describe
 from changewright.layout import Mode, RecordLayout
 from changewright.operators.records import PK_HASH, cleanse_table, post_image, with_pk_hash
 from changewright.operators.wide import WIDE_ABOVE, keyed_arrays, unpack
 from changewright.sinks.files import check_format, write_array_csv, write_table
 from changewright.sources.landing import Inputs, Landing, open_landing
-from changewright.sources.records import FILE_NAME, infer_width, read_records, require_unused
-from changewright.sources.sidecars import read_row_sidecar
+from changewright.sources.readers import pipe_field_names
+from changewright.sources.records import FILE_NAME, read_records, require_unused
 
 
 @dataclass(frozen=True)
@@ -55,13 +54,8 @@ def open_feed(
 ) -> PipeFeed:
     """Take the field names from `sidecar`, else number `width` of them, else infer the width."""
     landing = open_landing(spark, inputs, sidecar)
-    if sidecar is None:
-        names = positional_names(infer_width(landing.lines()) if width is None else width)
-    else:
-        names = read_row_sidecar(landing, sidecar)
-        require_unused(names, [FILE_NAME, PK_HASH])
-        if width not in (None, len(names)):
-            raise ValueError(f"sidecar {sidecar} names {len(names)} fields, not {width}")
+    names = pipe_field_names(landing, width, sidecar)
+    require_unused(names, [FILE_NAME, PK_HASH])
     return PipeFeed(landing, names, RecordLayout(len(names), mode=mode, key_count=key_count))
 
 

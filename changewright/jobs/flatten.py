@@ -11,7 +11,7 @@ from changewright.filesystem import require_absent
 from changewright.functions.delimited import COMMA
 from changewright.jobs.report import describe
 from changewright.layout import COMMA_METADATA_WIDTH, Mode, RecordLayout
-from changewright.operators.directories import find_layouts, flatten_directories, union_by_names
+from changewright.operators.directories import flatten_directories, union_by_names
 from changewright.operators.records import (
     DEFAULT_DELIMITER,
     PREVIEW_ROWS,
@@ -19,9 +19,10 @@ from changewright.operators.records import (
     post_image,
 )
 from changewright.sinks.files import write_table
-from changewright.sources.landing import LINE_SIDECAR, Inputs, Landing, open_landing
+from changewright.sources.landing import LINE_SIDECAR, Inputs, open_landing
+from changewright.sources.readers import comma_field_names
 from changewright.sources.records import read_records
-from changewright.sources.sidecars import checked_names, read_line_sidecar
+from changewright.sources.sidecars import find_layouts
 
 
 def flatten_job(
@@ -44,7 +45,7 @@ def flatten_job(
     are written there and returned as read back. `report` receives the schema and a few rows.
     """
     landing = open_landing(spark, inputs, sidecar)
-    names = field_names(landing, sidecar)
+    names = comma_field_names(landing, sidecar)
     flat = flatten_lines(landing.lines(), names, mode, delimiter, null_marker)
     describe(flat, report, PREVIEW_ROWS)
     if output is None:
@@ -68,19 +69,6 @@ def flatten_lines(
     )
 
 
-def field_names(landing: Landing, sidecar: str | None) -> list[str]:
-    """The names in `sidecar`, or the ones that the sidecars of all directories share."""
-    if sidecar is not None:
-        return read_line_sidecar(landing, sidecar)
-    layouts = find_layouts(landing)
-    if layouts.undescribed or not layouts.variants:
-        raise FileNotFoundError(f"not every input directory has data files and a {LINE_SIDECAR}")
-    if len(layouts.variants) > 1:
-        raise ValueError(f"the sidecars in {' and '.join(layouts.variants)} disagree")
-    ((directory, names),) = layouts.variants.items()
-    return checked_names(names, f"in {directory}")
-
-
 def flatten_directories_job(
     spark: SparkSession,
     inputs: Inputs,

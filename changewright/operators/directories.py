@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,40 +12,8 @@ from changewright.functions.paths import directory_of
 from changewright.layout import COMMA_METADATA_WIDTH, RecordLayout
 from changewright.operators.records import DEFAULT_DELIMITER, MONOLITH
 from changewright.plans.skew import lookup
-from changewright.sources.landing import LINE_SIDECAR, Landing
 from changewright.sources.records import FILE_NAME, filled_lines, require_unused, with_file_name
-from changewright.sources.sidecars import checked_names, directory_names
-
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class DirectoryLayouts:
-    """The field names of each directory.
-
-    `names` has one row per sidecar. `variants` holds each distinct list of names that some data
-    file uses, under the first directory that has it. `undescribed` counts the directories that
-    hold data but no sidecar.
-    """
-
-    names: DataFrame
-    variants: dict[str, list[str]]
-    undescribed: int
-
-
-def find_layouts(landing: Landing, sidecar_name: str = LINE_SIDECAR) -> DirectoryLayouts:
-    """Read the sidecar beside each directory's files, and warn of directories without one."""
-    names = directory_names(landing.sidecars_named(sidecar_name))
-    in_use = landing.files().select(directory_of("path").alias("directory")).distinct()
-    described = in_use.join(names, "directory", "left")
-    found = described.groupBy("names").agg(F.min("directory"), F.count("*")).collect()
-
-    variants = {directory: listed for listed, directory, _ in found if listed is not None}
-    undescribed = sum(count for listed, _, count in found if listed is None)
-    if undescribed:
-        for row in described.where(F.col("names").isNull()).toLocalIterator():
-            log.warning("skipping %s: it has no %s", row.directory, sidecar_name)
-    return DirectoryLayouts(names, dict(sorted(variants.items())), undescribed)
+from changewright.sources.sidecars import DirectoryLayouts, checked_names
 
 
 def flatten_directories(

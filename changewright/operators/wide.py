@@ -22,8 +22,8 @@ from changewright.operators.records import PK_HASH
 from changewright.plans.skew import spread
 from changewright.sources.records import FILE_NAME, filled_lines, split_full_lines, with_file_name
 
-# Spark generates whole-stage code for at most this many columns.
-WIDE_ABOVE = 100
+# Past this many fields, one expression per field makes a method too long for the JVM to compile.
+WIDE_ABOVE = 40
 
 # 2^12 buckets give a standard error of 1.6%; up to a few hundred values are counted exactly.
 SKETCH_PRECISION = 12

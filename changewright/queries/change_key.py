@@ -21,8 +21,8 @@ from changewright.queries.warehouse import (
     PROVIDER_WIDTH,
     Warehouse,
 )
-from changewright.sources.records import FILE_NAME, read_records
-from changewright.sources.sidecars import read_row_sidecar
+from changewright.sources.readers import read_pipe_files
+from changewright.sources.records import FILE_NAME
 from changewright.streaming import files as streams
 
 FIRST_RUN_AT = "2024-02-01"
@@ -89,7 +89,7 @@ def multi_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_pipe_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw provider records under the names of their sidecar."""
     providers = Warehouse(spark, data_dir).files("provider")
-    return read_records(providers.lines(), read_row_sidecar(providers, PROVIDER_SIDECAR))
+    return read_pipe_files(spark, providers, sidecar=PROVIDER_SIDECAR)
 
 
 def stream_change_key_job(spark: SparkSession, data_dir: str) -> DataFrame:

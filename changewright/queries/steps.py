@@ -16,6 +16,7 @@ from changewright.queries.warehouse import (
 )
 from changewright.sinks.files import write_table
 from changewright.sources import records as reading
+from changewright.sources.readers import read_pipe_files
 
 # The after key, the operation, the log position and the new phone number of a provider record.
 PHONE_EXTRACT = (11, 12, 2, 1, 16)
@@ -107,8 +108,7 @@ def sink_orc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = Warehouse(spark, data_dir).files("provider").lines()
-    return reading.read_records(lines, PROVIDER_WIDTH)
+    return read_pipe_files(spark, Warehouse(spark, data_dir).files("provider"), PROVIDER_WIDTH)
 
 
 def _stored_providers(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:

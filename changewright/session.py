@@ -6,17 +6,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The JVM only interprets longer methods, which cleansing dozens of columns can generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str | int] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies.
 
-    The library needs no special settings, so any other session serves as well.
+    No result depends on these settings, so any other session serves as well.
     """
-    builder = SparkSession.builder.appName("changewright").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("changewright")
     if master:
         builder = builder.master(master)
-    for name, value in (settings or {}).items():
+    for name, value in {**DEFAULT_SETTINGS, **(settings or {})}.items():
         builder = builder.config(name, str(value))
     return builder.getOrCreate()

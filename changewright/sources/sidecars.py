@@ -6,8 +6,10 @@ then one pipe-separated line per field, name first. Blank lines don't count in e
 
 from __future__ import annotations
 
+import logging
 import string
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,9 @@ from changewright.functions.cleansing import empty_to_null, strip
 from changewright.functions.columns import ColumnOrName, column
 from changewright.functions.delimited import COMMA, PIPE, is_blank, split_fields
 from changewright.functions.paths import directory_of
-from changewright.sources.landing import Landing
+from changewright.sources.landing import LINE_SIDECAR, Landing
+
+log = logging.getLogger(__name__)
 
 # Names become a schema, so they are fetched. A longer file is data that was taken for a sidecar.
 MAX_FIELDS = 100_000
@@ -27,6 +31,20 @@ ROW_SIDECAR_SUFFIX = ".csv"
 _FOLD_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+@dataclass(frozen=True)
+class DirectoryLayouts:
+    """The field names of each directory.
+
+    `names` has one row per sidecar. `variants` holds each distinct list of names that some data
+    file uses, under the first directory that has it. `undescribed` counts the directories that
+    hold data but no sidecar.
+    """
+
+    names: DataFrame
+    variants: dict[str, list[str]]
+    undescribed: int
+
+
 def read_line_sidecar(landing: Landing, path: str) -> list[str]:
     """The trimmed names in a line sidecar. Fails if it is missing or a name is unusable."""
     first = _filled(landing.sidecar(path)).orderBy("line_no").select(_listed_names("line")).first()
@@ -63,6 +81,24 @@ def directory_names(sidecar_lines: DataFrame) -> DataFrame:
     return by_directory.agg(_listed_names(F.min_by("line", "line_no")).alias("names"))
 
 
+def find_layouts(landing: Landing, sidecar_name: str = LINE_SIDECAR) -> DirectoryLayouts:
+    """Read the sidecar beside each directory's files, and warn of directories without one.
+
+    One row is fetched per distinct layout, however many directories share it.
+    """
+    names = directory_names(landing.sidecars_named(sidecar_name))
+    in_use = landing.files().select(directory_of("path").alias("directory")).distinct()
+    described = in_use.join(names, "directory", "left")
+    found = described.groupBy("names").agg(F.min("directory"), F.count("*")).collect()
+
+    variants = {directory: listed for listed, directory, _ in found if listed is not None}
+    undescribed = sum(count for listed, _, count in found if listed is None)
+    if undescribed:
+        for row in described.where(F.col("names").isNull()).toLocalIterator():
+            log.warning("skipping %s: it has no %s", row.directory, sidecar_name)
+    return DirectoryLayouts(names, dict(sorted(variants.items())), undescribed)
+
+
 def declared_fields(sidecar_lines: DataFrame) -> DataFrame:
     """Every field that a sidecar of either kind declares, and the `problem` with its name.
 

@@ -6,10 +6,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from changewright.jobs.change_key import open_feed
-from changewright.jobs.flatten import field_names, flatten_lines
+from changewright.jobs.flatten import flatten_lines
 from changewright.layout import Mode
 from changewright.operators.records import DEFAULT_DELIMITER
 from changewright.sources.landing import Inputs, open_landing
+from changewright.sources.readers import comma_field_names
 from changewright.streaming.runner import append_to_folder
 
 
@@ -45,6 +46,6 @@ def stream_flatten_job(
 ) -> StreamingQuery:
     """Flatten each new comma file in `inputs` to text. The sidecar is read once, at the start."""
     landing = open_landing(spark, inputs, sidecar)
-    names = field_names(landing, sidecar)
+    names = comma_field_names(landing, sidecar)
     flat = flatten_lines(landing.stream(), names, mode, delimiter, null_marker)
     return append_to_folder(flat, output, "text", interval)

@@ -89,7 +89,7 @@ def test_an_existing_output_is_left_alone(spark, tmp_path, inputs, job):
 @pytest.mark.parametrize("mode", list(Mode))
 @pytest.mark.parametrize("width", [12, WIDE_ABOVE + 2])
 def test_the_wide_job_writes_the_same_files(spark, tmp_path, inputs, width, mode):
-    long_lines = ["|".join([UPDATE, INSERT] * 6), "|".join([INSERT] * 8)]
+    long_lines = ["|".join([UPDATE, INSERT] * 6), "|".join([INSERT] * 3)]
     write_files(tmp_path, {"in2/long.csv": long_lines})
     columns = change_key_job(spark, inputs, str(tmp_path / "columns"), 2, width, mode=mode)
     arrays = wide_change_key_job(spark, inputs, str(tmp_path / "arrays"), 2, width, mode=mode)

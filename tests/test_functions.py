@@ -39,11 +39,17 @@ def test_cleansing_equals_plain_python_and_is_idempotent(spark):
     padding = "".join(map(chr, range(0x21)))
     expected = [text.replace('"', "").replace("\f", "").strip(padding) for text in texts]
     assert evaluate(spark, cleansing.cleanse("x"), texts) == expected
-    assert evaluate(spark, F.expr(cleansing.cleanse_sql("x")), texts) == expected
     assert evaluate(spark, cleansing.cleanse(cleansing.cleanse("x")), texts) == expected
     assert evaluate(spark, cleansing.cleanse_to_null("x"), texts) == [e or None for e in expected]
 
 
+@pytest.mark.parametrize("padding", [cleansing.PADDING, cleansing.ASCII_WHITESPACE, " é", "\t"])
+def test_the_rule_as_sql_text_is_the_same(spark, padding):
+    texts = [None, *all_texts('"\f \t\x00!é', 4)]
+    expected = evaluate(spark, cleansing.cleanse("x", padding), texts)
+    assert evaluate(spark, F.expr(cleansing.cleanse_sql("x", padding)), texts) == expected
+
+
 def test_key_text_spells_out_nulls_and_escapes_nothing(spark):
     parts = [("3", "é"), ("5", None), ("5", "null"), (None, None), ("a~b", "c"), ("", "")]
     texts = ["3~é", "5~null", "5~null", "null~null", "a~b~c", "~"]

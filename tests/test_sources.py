@@ -7,6 +7,7 @@ import pytest
 from changewright.functions.delimited import COMMA
 from changewright.jobs.archive import archive_files_job
 from changewright.sources.landing import Directories
+from changewright.sources.readers import read_comma_files, read_pipe_files
 from changewright.sources.records import infer_width, read_records
 from changewright.sources.sidecars import read_line_sidecar, read_row_sidecar
 from tests.support import bag, configured, numbered_lines, physical_plan, write_files
@@ -87,6 +88,26 @@ def test_comma_records_lose_quotes_and_keep_spaces(spark):
     )
 
 
+def test_files_are_read_under_stated_sidecar_or_numbered_names(spark, tmp_path):
+    write_files(
+        tmp_path,
+        {
+            "pipe/a.csv": ['"1"|x', "2|"],
+            "pipe/fields": ["column", "no", "name"],
+            "comma/a.csv": ['"1",x'],
+            "comma/meta.dat": ["no, name"],
+        },
+    )
+    pipe, sidecar, comma = (str(tmp_path / name) for name in ("pipe", "pipe/fields", "comma"))
+    named = read_pipe_files(spark, pipe, sidecar=sidecar)
+    assert named.columns == read_comma_files(spark, comma).columns == ["no", "name", "fileName"]
+    assert bag(named) == bag([('"1"', "x", "a.csv"), ("2", None, "a.csv")])
+    assert bag(read_comma_files(spark, comma, ["only"])) == bag([("1", "a.csv")])
+    assert read_pipe_files(spark, pipe, 3).columns == ["_c0", "_c1", "_c2", "fileName"]
+    with pytest.raises(ValueError, match="names 2 fields, not 3"):
+        read_pipe_files(spark, pipe, 3, sidecar)
+
+
 def test_a_field_may_not_hide_the_file_name(spark):
     with pytest.raises(ValueError, match="must not be called fileName"):
         read_records(numbered_lines(spark, {}), ["a", "FILENAME"])
