@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from changewright.functions.times import Instant, instant
 from changewright.layout import SourceTable, after, before
-from changewright.operators.monitoring import with_landing_time
 from changewright.operators.records import cleanse_table
 from changewright.operators.replay import (
     EXISTED,
@@ -20,6 +19,7 @@ from changewright.operators.replay import (
     unload_rows,
 )
 from changewright.plans.scratch import materialize
+from changewright.plans.skew import lookup
 from changewright.sinks.versioned import ROWS, VersionedTable
 
 # The initial load counts as this batch, so batches of changes are numbered from 1.
@@ -119,7 +119,8 @@ def merge_landing_batches_job(
         for batch, cutoff in enumerate(cutoffs, start=1)
     )
     needed = changes.select("seq", "op", "file_id", *before(table.key), *after(table.columns))
-    landed = with_landing_time(needed, landing_log, "left")
+    times = landing_log.select("file_id", "landed_at")
+    landed = lookup(needed, times, ["file_id"], "left", may_drop_copies=True)
     numbered = landed.withColumn("batch_no", F.coalesce(*in_time, F.lit(last)))
     events = replica.events_of(numbered.where(F.col("batch_no") >= pending[0]), per=["batch_no"])
     backlog = materialize(events, "backlog", partition_by=["batch_no"])

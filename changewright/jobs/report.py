@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import redirect_stdout
 from typing import TextIO
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ def describe(rows: DataFrame, report: TextIO | None, preview_rows: int = 0) -> N
     """Print the schema and, if asked, some untruncated rows. Without a `report`, do nothing."""
     if report is None:
         return
-    with redirect_stdout(report):
-        rows.printSchema()
-        if preview_rows:
-            rows.show(preview_rows, truncate=False)
+    print(rows.schema.treeString(), file=report)
+    if preview_rows:
+        for row in [rows.columns, *rows.take(preview_rows)]:
+            print(*row, sep="\t", file=report)

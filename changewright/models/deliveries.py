@@ -70,16 +70,15 @@ def flag_files(
 ) -> DataFrame:
     """Add `score`, the most spreads that any measure is off, and the `reasons` past `threshold`.
 
-    A share is never held to less than the noise of a sample of the file's size, so a small file
-    is not flagged for what chance explains.
+    A share is never held to less than the noise in a sample of the usual size, or of the file's
+    own if that is smaller, so no file is flagged for what chance explains.
     """
-    rows = F.greatest("loaded_rows", F.lit(1))
+    usual_rows = F.expm1(F.lit(norms["size"].center).cast("double"))
+    sampling_noise = 0.5 / F.sqrt(F.least("loaded_rows", usual_rows) + 0.5)
     distances = {}
     for name, value in _measures().items():
         center = F.lit(norms[name].center).cast("double")
-        noise = F.lit(MIN_LOG_SPREAD)
-        if name in SHARES:
-            noise = F.sqrt(F.greatest(center * (1 - center), 1 / rows) / rows)
+        noise = sampling_noise if name in SHARES else F.lit(MIN_LOG_SPREAD)
         spread = F.greatest(F.lit(norms[name].spread).cast("double"), noise)
         distances[name] = F.abs(value - center) / spread
     reasons = names_where((name, distance > threshold) for name, distance in distances.items())
@@ -94,9 +93,13 @@ def unusual_files(changes: DataFrame, table: SourceTable, landing_log: DataFrame
 
 
 def _measures() -> dict[str, Column]:
-    delay = F.col("delay_seconds")
+    """Each measure on a scale where its spread does not depend on its level.
+
+    For shares that is Anscombe's arcsine transform, which also holds up for rare events.
+    """
+    rows, delay = F.col("loaded_rows"), F.col("delay_seconds")
     return {
-        "size": F.log1p("loaded_rows"),
-        **{name: F.col(name) for name in SHARES},
+        "size": F.log1p(rows),
+        **{name: F.asin(F.sqrt((F.col(name) * rows + 3 / 8) / (rows + 3 / 4))) for name in SHARES},
         "delay": F.signum(delay) * F.log1p(F.abs(delay)),
     }

@@ -32,8 +32,10 @@ log = logging.getLogger(__name__)
 FEATURE_COUNT = 1 << 13
 # The first and the last hour of a working day, in the feed's own time.
 OFFICE_HOURS = (6, 18)
-# Shrinks the standardized weights, so that a trait seen a few times cannot decide alone.
-REGULARIZATION = 0.01
+# A normal prior on each weight, so that a trait seen only a few times cannot decide alone.
+PRIOR_VARIANCE = 1.0
+# The ranking settles long before the weights of rare traits do.
+MAX_ITERATIONS = 20
 # Cleansing deletes double quotes, so no trait holds one.
 TRAIT_SEPARATOR = '"'
 
@@ -96,11 +98,16 @@ def train(updates: DataFrame, verdicts: DataFrame) -> LogisticRegressionModel:
     """
     counted = _with_verdicts(updates, verdicts).groupBy("traits", "label").count()
     patterns = materialize(counted.sortWithinPartitions("traits", "label"), "trait-patterns")
-    if patterns.select("label").distinct().count() < 2:
+    totals = _per_verdict(patterns)
+    if len(totals) < 2:
+        totals = {0: 1, 1: 1}
         patterns = updates.sparkSession.range(2, numPartitions=1).select(
             F.lit("").alias("traits"), F.col("id").alias("label"), F.lit(1).alias("count")
         )
-    regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4)
+    penalty = 1 / (PRIOR_VARIANCE * sum(totals.values()))
+    regression = LogisticRegression(
+        weightCol="count", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS
+    )
     return regression.fit(_with_features(patterns))
 
 
@@ -113,7 +120,7 @@ def score(updates: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 def evaluate(scores: DataFrame, verdicts: DataFrame) -> Quality:
     counted = _with_verdicts(scores, verdicts).groupBy("score", "label").count()
     judged = materialize(counted, "judged-scores")
-    totals = dict(judged.groupBy("label").sum("count").collect())
+    totals = _per_verdict(judged)
     area = None
     if len(totals) == 2:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count")
@@ -152,6 +159,10 @@ def _with_verdicts(updates: DataFrame, verdicts: DataFrame) -> DataFrame:
     return updates.join(verdicts.select("seq", label), "seq")
 
 
+def _per_verdict(counted: DataFrame) -> dict[int, int]:
+    return dict(counted.groupBy("label").sum("count").collect())
+
+
 def _with_features(updates: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="_listed", outputCol="features", numFeatures=FEATURE_COUNT)
     return hashing.transform(updates.withColumn("_listed", F.split("traits", TRAIT_SEPARATOR)))

@@ -20,7 +20,7 @@ from changewright.operators.change_log import change_key_text
 from changewright.operators.records import KEY_TEXT, PK_HASH
 from changewright.plans.ordered import max_before, scan_in_order
 from changewright.plans.scratch import materialize
-from changewright.plans.skew import lookup
+from changewright.plans.skew import lookup, measure_skew
 
 ALL_OPERATIONS = "all"
 LAG_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -30,11 +30,6 @@ LAG_ACCURACY = 1000
 KEY_SKETCH_PRECISION = 14
 
 
-def with_landing_time(rows: DataFrame, landing_log: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `landed_at` by `file_id`. By default the rows of unlisted files are left out."""
-    return lookup(rows, landing_log.select("file_id", "landed_at"), ["file_id"], how)
-
-
 def daily_operation_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Control totals per feed, day and operation, plus an 'all' row per feed and day."""
     rows = reduce(
@@ -102,16 +97,17 @@ def late_records(changes: DataFrame, table: SourceTable, landing_log: DataFrame)
     key and landing time; only the few arrivals that were overtaken are joined back.
     """
     keyed = changes.select("seq", change_key_text(table).alias(KEY_TEXT), "file_id")
-    landed = with_landing_time(keyed, landing_log)
+    landed = materialize(_landed_records(keyed, landing_log), "landed-records")
+    clock = seconds_between(instant("1970-01-01"), "landed_at")
     arrivals = landed.groupBy(KEY_TEXT, "landed_at").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
-    clock = seconds_between(instant("1970-01-01"), "landed_at")
     scanned = scan_in_order(
-        materialize(arrivals, "arrivals").withColumn("clock", clock),
+        arrivals.withColumn("clock", clock),
         [KEY_TEXT],
         ["clock", "landed_at"],
         {"overtaken_by": max_before("last_seq")},
+        measure_skew(landed, [KEY_TEXT], clock),
     )
     overtaken = scanned.where(F.col("overtaken_by") > F.col("first_seq"))
     overtaken = materialize(overtaken.select(KEY_TEXT, "landed_at", "overtaken_by"), "overtaken")
@@ -119,7 +115,6 @@ def late_records(changes: DataFrame, table: SourceTable, landing_log: DataFrame)
         lookup(landed, overtaken, [KEY_TEXT, "landed_at"], "inner")
         .where(F.col("overtaken_by") > F.col("seq"))
         .select("seq", fingerprint(KEY_TEXT).alias(PK_HASH), "file_id", "landed_at", "overtaken_by")
-        .distinct()
     )
 
 
@@ -141,9 +136,7 @@ def approx_changed_keys(changes: DataFrame, table: SourceTable, window_days: int
 
 def replication_lag(changes: DataFrame, landing_log: DataFrame) -> DataFrame:
     """Per day, the exact greatest and the estimated quantiles of seconds from commit to landing."""
-    records = changes.select("seq", "changed_at", "file_id")
-    times = landing_log.select("file_id", "landed_at")
-    landed = lookup(records.distinct(), times, ["file_id"], "inner", measured_on=records)
+    landed = _landed_records(changes.select("seq", "changed_at", "file_id"), landing_log)
     lag = seconds_between("changed_at", "landed_at")
     daily = landed.groupBy(day_of("changed_at").alias("change_day")).agg(
         F.count("*").alias("records"),
@@ -170,3 +163,9 @@ def reconcile_manifest(changes: DataFrame, landing_log: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return files.fillna(0, ["loaded_rows", "records"]).withColumn("verdict", verdict)
+
+
+def _landed_records(rows: DataFrame, landing_log: DataFrame) -> DataFrame:
+    """Each record of a listed file once, with its `landed_at`."""
+    times = landing_log.select("file_id", "landed_at")
+    return lookup(rows.distinct(), times, ["file_id"], "inner", measured_on=rows)

@@ -47,10 +47,8 @@ def measure_skew(
     rows: DataFrame, key: Sequence[ColumnOrName], order: ColumnOrName | None = None
 ) -> Skew:
     """Sketch a sample of the key, and of the numeric column `order` if given."""
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    slices = min(SLICES_PER_PARTITION * _sql_settings(rows).numShufflePartitions(), MAX_SLICES)
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / max(min_rows, 1))
     if _estimated_bytes(rows) > LARGE_INPUT_BYTES:
         fraction = min(fraction, MAX_SAMPLED_ROWS / max(rows.count(), 1))
@@ -76,12 +74,17 @@ def lookup(
     key: Sequence[str],
     how: str = "left",
     measured_on: DataFrame | None = None,
+    *,
+    may_drop_copies: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, however the keys of `rows` are skewed.
 
     A table within Spark's broadcast threshold needs nothing special. Beyond it, the rows of hot
     keys are salted by their content and only their partners in `table` are replicated. If `rows`
     are costly to compute twice, hot keys can be `measured_on` a table that they derive from.
+
+    Identical rows get the same salt. Where they may come in bulk, drop them beforehand, or allow
+    the lookup to do so if it finds a hot key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -95,7 +98,7 @@ def lookup(
     salt = F.when(skew.is_hot(key), F.pmod(F.hash(*map(column, rows.columns)), skew.slices))
     table_key = [column(name).cast(rows.schema[name].dataType) for name in key]
     last_salt = F.when(skew.is_hot(table_key), skew.slices - 1).otherwise(0)
-    salted = rows.withColumn(_SALT, salt.otherwise(0))
+    salted = (rows.distinct() if may_drop_copies else rows).withColumn(_SALT, salt.otherwise(0))
     replicated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(replicated, [*key, _SALT], how).drop(_SALT)
 

@@ -103,6 +103,14 @@ def test_a_lookup_spreads_a_hot_key_unless_the_table_is_small(spark, skewed):
         lookup(skewed, table, ["key"], "full")
 
 
+def test_a_lookup_may_merge_the_copies_of_a_hot_row(spark, split_hot_keys):
+    rows = frame(spark, [(1, "copy")] * 500 + [(1, "other"), (2, "other")], "key int, text string")
+    table = frame(spark, [(1, "one")], "key int, name string")
+    assert bag(lookup(rows, table, ["key"], may_drop_copies=True)) == bag(
+        [(1, "copy", "one"), (1, "other", "one"), (2, "other", None)]
+    )
+
+
 def test_per_key_aggregates(spark, either_plan):
     listed = [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), ("b", None, "z")]
     rows = frame(spark, listed, "k string, at int, v string")
