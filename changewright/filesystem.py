@@ -58,6 +58,7 @@ class RemotePath:
 
     def remove_folder(self) -> None:
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)

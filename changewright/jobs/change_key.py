@@ -6,7 +6,7 @@ are not applied to anything; `jobs.replica` does that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import TextIO
 
@@ -70,17 +70,19 @@ def change_key_job(
     sidecar: str | None = None,
     file_format: str = "csv",
     single_file: bool = False,
+    options: Mapping[str, str] | None = None,
     report: TextIO | None = None,
 ) -> DataFrame:
     """Slice, cleanse and key the records in `inputs`, write them and return them as read back.
 
     `inputs` are directories, as a list or one whitespace-separated string. CSV is comma-separated
-    and has no header, so `report` receives the schema. `output` must not exist.
+    and has no header, so `report` receives the schema. `output` must not exist; see `write_table`
+    for `single_file` and `options`.
     """
     require_absent(spark, output)
     feed = open_feed(spark, inputs, key_count, width, mode, sidecar)
     keyed = feed.keyed(feed.landing.lines())
-    written = write_table(keyed, output, file_format, single_file=single_file)
+    written = write_table(keyed, output, file_format, single_file=single_file, options=options)
     describe(written, report)
     return written
 

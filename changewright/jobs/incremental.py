@@ -33,8 +33,10 @@ def incremental_change_key_job(
 
     A run's rows and the paths they came from are committed together, so a run that stops midway
     has taken nothing. A run without new files writes nothing. Rows are tagged with `run_no`, by
-    default one more than the last. `ready_files`, if given, holds the `path`s that may be taken,
-    such as those that a landing log has confirmed. Returns the rows of all runs so far.
+    default one more than the last. Returns the rows of all runs so far.
+
+    Where files can be seen before they are complete, pass `ready_files` with the `path`s that may
+    be taken, spelled as in `Landing.files`.
     """
     if width is None and sidecar is None:
         raise ValueError("state the width or a sidecar, so that all runs agree on it")

@@ -1,7 +1,7 @@
 """Following rows across changes of their primary key.
 
-Chains can be of any length, so the operators iterate. Each pass at least doubles the distance
-covered and ends in a table in the shared folder, which keeps plans short and survives the loss of
+Chains can be of any length, so the operators iterate, about halving what is left of a chain in each
+pass. A pass ends in a table in the shared folder, which keeps plans short and survives the loss of
 an executor.
 """
 
@@ -29,15 +29,13 @@ def number_lineage(changes: DataFrame, key: str) -> DataFrame:
     """For each renumbering, the `final_no` and `final_seq` at the end of its chain, and its `hops`.
 
     The successor of a renumbering is the next one away from its new number. Chains are followed
-    by pointer jumping: every open link takes over the progress of the link it points to. Links
-    that have reached their end are not written again.
+    by pointer jumping: every open link takes over the progress of the link it points to.
     """
-    moves = materialize(renumberings(changes, key), "renumberings")
-    links = materialize(_first_links(moves), "links")
+    state = LoopState("links")
+    links = state.save(_first_links(materialize(renumberings(changes, key), "renumberings")))
     is_open = F.col("next_seq").isNotNull()
-    ended = links.where(~is_open)
     while not (open_links := links.where(is_open)).isEmpty():
-        targets = ended.unionByName(open_links).select(
+        targets = links.select(
             F.col("seq").alias("next_seq"),
             F.struct("final_no", "final_seq", "hops", "next_seq").alias("target"),
         )
@@ -50,9 +48,8 @@ def number_lineage(changes: DataFrame, key: str) -> DataFrame:
             (F.col("hops") + F.col("target.hops")).alias("hops"),
             "target.next_seq",
         )
-        links = materialize(advanced, "links")
-        ended = ended.unionByName(links.where(~is_open))
-    return ended.drop("next_seq")
+        links = state.save(links.where(~is_open).unionByName(advanced))
+    return links.drop("next_seq")
 
 
 def trace_references(references: DataFrame, changes: DataFrame, table: SourceTable) -> DataFrame:

@@ -40,7 +40,7 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 
 
 class LoopState:
-    """The table that a loop carries from pass to pass. Only the latest copy takes up space."""
+    """A table that a loop or a stream writes anew in each pass. Only the latest takes up space."""
 
     def __init__(self, label: str):
         self._label = label

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from changewright.filesystem import require_absent
 from changewright.functions.columns import column
@@ -14,6 +13,7 @@ from changewright.functions.delimited import CSV_PARSING, split_outside_quotes
 
 # CSV follows RFC 4180 and keeps padding. Null is an empty field and '' is written as "". Reading
 # names a null marker that no field can hold, because the default one would turn "" into null too.
+# CSV and text are read back line by line, which suits a feed: its fields hold no line breaks.
 WRITE_OPTIONS = {
     "csv": {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     "text": {},
@@ -39,19 +39,23 @@ def write_table(
     *,
     single_file: bool = False,
     partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write `rows` and return them as read back, lazily.
 
     `single_file` is for receivers that accept nothing else. The rows are still computed in
-    parallel, but one task has to write them all.
+    parallel, but one task has to write them all. `options` are Spark's for the format, such as
+    `compression`, or `emptyValue` for a receiver that wants '' written like null.
     """
     check_format(file_format)
     require_absent(rows.sparkSession, path)
     writer = (rows.repartition(1) if single_file else rows).write.format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.options(**WRITE_OPTIONS[file_format]).save(path)
-    written = read_table(rows.sparkSession, path, rows.schema, file_format)
+    options = options or {}
+    writer.options(**{**WRITE_OPTIONS[file_format], **options}).save(path)
+    reader = rows.sparkSession.read.format(file_format).schema(rows.schema)
+    written = reader.options(**{**READ_OPTIONS[file_format], **options}).load(path)
     return written.select(*map(column, rows.columns)) if partition_by else written
 
 
@@ -70,17 +74,6 @@ def write_with_quarantine(rows: DataFrame, path: str, rejected: Column) -> DataF
     return write_table(rows.withColumn(OUTCOME, outcome), path, partition_by=[OUTCOME])
 
 
-def read_table(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
-) -> DataFrame:
-    """Read an output folder so that null, '' and padding come back as they were written.
-
-    CSV and text are read line by line, which suits the fields of a feed: they hold no line breaks.
-    """
-    reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
-    return reader.schema(schema).load(path)
-
-
 def write_array_csv(records: DataFrame, path: str) -> DataFrame:
     """Write the array column `fields` as CSV, one column per element, and return it read back.
 

@@ -20,7 +20,7 @@ from changewright.operators.records import cleanse_table
 from changewright.operators.replay import EXISTED, PRESENT, key_events, newest_events
 from changewright.operators.totals import add_up, contribution, net_contributions
 from changewright.plans.ordered import following, scan_in_order
-from changewright.plans.scratch import materialize
+from changewright.plans.scratch import LoopState
 from changewright.plans.skew import lookup
 from changewright.sinks.versioned import ROWS, VersionedTable
 from changewright.streaming.runner import apply_to_table
@@ -129,6 +129,7 @@ class LiveHistory(LiveTable):
     def __init__(self, spark: SparkSession, path: str, table: SourceTable):
         self._table = table
         self.store = VersionedTable(spark, path)
+        self._timeline, self._touched_keys = LoopState("timeline"), LoopState("touched-keys")
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         cleansed = cleanse_table(changes, empty_as_null=True)
@@ -141,7 +142,7 @@ class LiveHistory(LiveTable):
             F.min("to_seq").alias("to_seq"), F.max("_stored").alias("_stored")
         )
         scanned = scan_in_order(
-            materialize(merged, "timeline"), self._table.key, ["seq"], {"_next": following("seq")}
+            self._timeline.save(merged), self._table.key, ["seq"], {"_next": following("seq")}
         )
         to_seq = F.least("to_seq", "_next")
         altered = scanned.where(~F.col("_stored") | ~to_seq.eqNullSafe(F.col("to_seq")))
@@ -158,7 +159,7 @@ class LiveHistory(LiveTable):
         """The stored intervals that reach past the earliest new event of their key."""
         key = self._table.key
         earliest = events.groupBy(*key).agg(F.min("seq").alias("_earliest"))
-        touched = lookup(self.store.read(), materialize(earliest, "touched-keys"), key, "inner")
+        touched = lookup(self.store.read(), self._touched_keys.save(earliest), key, "inner")
         reaches = F.col("to_seq").isNull() | (F.col("to_seq") > F.col("_earliest"))
         affected = _shortest_intervals(touched).where(reaches)
         return affected.drop("_earliest").withColumn("_stored", F.lit(True))

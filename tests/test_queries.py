@@ -1,5 +1,7 @@
 """Every warehouse query against its SQL: on the supplied data, on odd rows and on no rows."""
 
+from pathlib import Path
+
 import pytest
 
 from changewright.queries import flatten, flatten_sql
@@ -55,6 +57,11 @@ def test_queries_without_sql_survive_odd_and_no_rows(spark, odd_warehouse, empty
     assert len(on_odd.collect()) >= max(len(on_empty.collect()), 1)
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
+
+
 def test_preview_is_twenty_whole_records(spark, odd_warehouse):
     shown = bag(flatten.preview_records(spark, odd_warehouse))
     assert shown.total() == 20

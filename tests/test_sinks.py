@@ -35,6 +35,14 @@ def test_csv_has_no_header_and_tells_null_from_empty(spark, tmp_path):
     assert written_lines(tmp_path / "o") == ['a,,"","x,y", p ,"q""r"']
 
 
+def test_format_options_are_passed_on(spark, tmp_path):
+    rows = frame(spark, [("a,b", "", None)], "a string, b string, c string")
+    options = {"sep": ";", "emptyValue": ""}
+    written = write_table(rows, str(tmp_path / "o"), "csv", options=options)
+    assert written_lines(tmp_path / "o") == ["a,b;;"]
+    assert bag(written) == bag([("a,b", None, None)])
+
+
 def test_array_csv_equals_column_csv(spark, tmp_path):
     rows = frame(spark, [("x", value, value) for value in AWKWARD], "a string, b string, c string")
     arrays = rows.select(F.array("*").alias("fields"))

@@ -9,7 +9,7 @@ from changewright.jobs.archive import archive_files_job
 from changewright.sources.landing import Directories
 from changewright.sources.readers import read_comma_files, read_pipe_files
 from changewright.sources.records import infer_width, read_records
-from changewright.sources.sidecars import read_line_sidecar, read_row_sidecar
+from changewright.sources.sidecars import find_layouts, read_line_sidecar, read_row_sidecar
 from tests.support import bag, configured, numbered_lines, physical_plan, write_files
 
 
@@ -57,6 +57,13 @@ def test_line_ends_and_compression(spark, tmp_path):
     assert names_and_lines(lines) == bag([("x", "a.csv"), ("y", "a.csv"), ("z", "b.csv.gz")])
 
 
+def test_listing_files_and_reading_sidecars_opens_no_data(spark, tmp_path):
+    write_files(tmp_path, {"meta.dat": ["a,b"], "unreadable.csv.gz": ["not compressed"]})
+    landing = Directories(spark, [tmp_path])
+    assert landing.files().count() == 1
+    assert list(find_layouts(landing).variants.values()) == [["a", "b"]]
+
+
 def test_no_directory_is_an_error(spark):
     with pytest.raises(ValueError, match="no input directory"):
         Directories(spark, " ")
