@@ -24,9 +24,7 @@ from changewright.sinks.files import FORMATS, write_table
 from changewright.streaming import files as streams
 
 
-def run_feeds(
-    spark: SparkSession, settings: str, output: str, file_format: str = "parquet"
-) -> None:
+def run_feeds(spark: SparkSession, settings: str, output: str, file_format: str = "csv") -> None:
     """Run the change-key job for every feed in a JSON list of settings."""
     feeds = [change_key.FeedSettings(**feed) for feed in json.loads(Path(settings).read_text())]
     change_key.multi_feed_job(spark, feeds, output, file_format)

@@ -34,6 +34,15 @@ def key_hash(parts: Iterable[ColumnOrName]) -> Column:
     return fingerprint(key_text(parts))
 
 
+def content_digest(values: Iterable[ColumnOrName]) -> Column:
+    """Sixteen bytes that stand in for cleansed values where these are only compared.
+
+    No cleansed value holds a double quote, so joining by one confuses nothing but null and ''.
+    """
+    joined = F.concat_ws('"', *(F.coalesce(column(value), F.lit("")) for value in values))
+    return F.unhex(fingerprint(joined))
+
+
 def key_of_operation(
     op: ColumnOrName, insert_key: Iterable[ColumnOrName], other_key: Iterable[ColumnOrName]
 ) -> list[Column]:

@@ -125,11 +125,12 @@ class FeedSettings:
 
 
 def multi_feed_job(
-    spark: SparkSession, feeds: Sequence[FeedSettings], output: str, file_format: str = "parquet"
+    spark: SparkSession, feeds: Sequence[FeedSettings], output: str, file_format: str = "csv"
 ) -> dict[str, DataFrame]:
     """Run the change-key job for each feed into `output`/name, with its sidecar's column names.
 
-    Every feed is checked before the first is written, so a mistake in the settings costs nothing.
+    In CSV the names are a header in each file. Every feed is checked before the first is written,
+    so a mistake in the settings costs nothing.
     """
     check_format(file_format)
     opened: dict[str, PipeFeed] = {}
@@ -141,6 +142,8 @@ def multi_feed_job(
             spark, settings.inputs, settings.key_count, mode=settings.mode, sidecar=settings.sidecar
         )
     keyed = {name: feed.keyed(feed.landing.lines()) for name, feed in opened.items()}
+    options = {"header": "true"} if file_format == "csv" else {}
     return {
-        name: write_table(rows, f"{output}/{name}", file_format) for name, rows in keyed.items()
+        name: write_table(rows, f"{output}/{name}", file_format, options=options)
+        for name, rows in keyed.items()
     }

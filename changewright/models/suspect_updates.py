@@ -96,7 +96,9 @@ def train(updates: DataFrame, verdicts: DataFrame) -> LogisticRegressionModel:
 
     Unless both verdicts occur there is nothing to learn, and the model scores all updates 0.5.
     """
-    counted = _with_verdicts(updates, verdicts).groupBy("traits", "label").count()
+    # Unlike the inner join, a semi join can move ahead of the work of describing an update.
+    reviewed = updates.join(verdicts, "seq", "left_semi")
+    counted = _with_verdicts(reviewed, verdicts).groupBy("traits", "label").count()
     patterns = materialize(counted.sortWithinPartitions("traits", "label"), "trait-patterns")
     totals = _per_verdict(patterns)
     if len(totals) < 2:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewright.functions.columns import all_equal, any_null, column
+from changewright.functions.keys import content_digest
 from changewright.functions.times import Instant, day_of, instant
 from changewright.layout import DELETE, INSERT, UPDATE, SourceTable, after, before
 from changewright.plans.grouping import newest_per_key
@@ -190,23 +191,31 @@ def replay_conflicts(
     """The records that do not fit the table they meet, a sign of lost or misordered changes.
 
     `conflict` is 'insert_exists', 'missing_row' or 'stale_before'. A record in conflict is still
-    applied, so one lost change is reported once.
+    applied, so one lost change is reported once. Images are only compared, so they are shuffled as
+    digests.
     """
-    claimed = before(table.values)
-    events = key_events(changes, table, ["seq", "op", *claimed], keep_null_keys=True)
+    digests = SourceTable(table.key, ("_digest",))
+    digested = changes.withColumns(
+        {
+            "_claimed": content_digest(before(table.values)),
+            "post__digest": content_digest(after(table.values)),
+        }
+    )
+    if unload is not None:
+        unload = unload.withColumn("_digest", content_digest(table.values))
+    events = key_events(digested, digests, ["seq", "op", "_claimed"], keep_null_keys=True)
     scanned = scan_in_order(
-        with_unload(events.distinct(), unload, table),
+        with_unload(events.distinct(), unload, digests),
         table.key,
         ["seq"],
-        {"_met": previous(F.struct(PRESENT, *table.values))},
+        {"_met": previous(F.struct(PRESENT, "_digest"))},
         measure_skew(events, table.key, "seq"),
     )
     met = F.col("_met")
     found = ~any_null(table.key) & met[PRESENT].eqNullSafe(True)
-    as_claimed = all_equal(claimed, [met[name] for name in table.values])
     conflict = (
         F.when((F.col("op") == INSERT) & found, "insert_exists")
         .when(F.col(EXISTED) & ~found, "missing_row")
-        .when(F.col(EXISTED) & ~as_claimed, "stale_before")
+        .when(F.col(EXISTED) & (F.col("_claimed") != met["_digest"]), "stale_before")
     )
     return scanned.select("seq", conflict.alias("conflict"), *table.key).dropna(subset="conflict")

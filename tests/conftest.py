@@ -12,8 +12,9 @@ from tests.support import SPLIT_HOT_KEYS, configured
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving time shows up any code that depends on the session's zone.
+    # As on a cluster, a task that fails gets another attempt.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.session.timeZone": "America/New_York",

@@ -119,8 +119,8 @@ def test_several_feeds_are_all_checked_before_any_is_written(spark, tmp_path, in
     assert not output.exists()
 
     multi_feed_job(spark, [people, tiny(1)], str(output))
-    assert spark.read.parquet(f"{output}/people").count() == 3
-    assert spark.read.parquet(f"{output}/tiny").first().asDict() == {
+    assert spark.read.csv(f"{output}/people", header=True).count() == 3
+    assert spark.read.csv(f"{output}/tiny", header=True).first().asDict() == {
         **dict(zip("abcdf", ["t", "1", "I", "etl", "9"])),
         "fileName": "t.csv",
         "pk_hash": md5("9"),

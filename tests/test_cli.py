@@ -45,7 +45,8 @@ def test_change_key_commands_write_csv(tmp_path, command):
 def test_feeds_come_from_a_settings_file(spark, tmp_path):
     feed = {"inputs": [f"{tmp_path}/pipe"], "sidecar": f"{tmp_path}/pipe/meta.csv", "key_count": 1}
     (tmp_path / "feeds.json").write_text(json.dumps([{"name": "people", **feed}]))
-    main(["feeds", f"{tmp_path}/feeds.json", "--output", f"{tmp_path}/out"])
+    parquet = ["--file-format", "parquet"]
+    main(["feeds", f"{tmp_path}/feeds.json", "--output", f"{tmp_path}/out", *parquet])
     assert spark.read.parquet(f"{tmp_path}/out/people").first().h == "Ida"
 
 
