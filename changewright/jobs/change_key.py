@@ -17,7 +17,7 @@ from changewright.filesystem import require_absent
 from changewright.jobs.report import describe
 from changewright.layout import Mode, RecordLayout
 from changewright.operators.records import PK_HASH, cleanse_table, post_image, with_pk_hash
-from changewright.operators.wide import WIDE_ABOVE, keyed_arrays, unpack
+from changewright.operators.wide import WIDE_ABOVE, keyed_arrays, pack, unpack
 from changewright.sinks.files import check_format, write_array_csv, write_table
 from changewright.sources.landing import Inputs, Landing, open_landing
 from changewright.sources.readers import pipe_field_names
@@ -43,6 +43,22 @@ class PipeFeed:
             .transform(post_image, self.layout)
         )
 
+    def write_csv_from_arrays(self, output: str, *, header: bool = False) -> DataFrame:
+        """Write what `keyed` gives as CSV, without ever making a column of each field.
+
+        The rows come back with the fields in the arrays `metadata` and `kept`.
+        """
+        layout = self.layout
+        names = [*(self.names[position] for position in layout.kept_positions), FILE_NAME, PK_HASH]
+        fields = F.concat("metadata", "kept", F.array(FILE_NAME, PK_HASH)).alias("fields")
+        records = keyed_arrays(self.landing.lines(), layout).select(fields)
+        return write_array_csv(records, output, names if header else None).select(
+            F.slice("fields", 1, layout.metadata_width).alias("metadata"),
+            F.slice("fields", layout.metadata_width + 1, layout.slice_width).alias("kept"),
+            F.element_at("fields", -2).alias(FILE_NAME),
+            F.element_at("fields", -1).alias(PK_HASH),
+        )
+
 
 def open_feed(
     spark: SparkSession,
@@ -102,14 +118,12 @@ def wide_change_key_job(
     """
     require_absent(spark, output)
     feed = open_feed(spark, inputs, key_count, width, mode)
-    layout = feed.layout
-    fields = F.concat("metadata", "kept", F.array(FILE_NAME, PK_HASH)).alias("fields")
-    written = write_array_csv(keyed_arrays(feed.landing.lines(), layout).select(fields), output)
-    return written.select(
-        *(F.get("fields", at).alias(feed.names[at]) for at in range(layout.metadata_width)),
-        F.slice("fields", layout.metadata_width + 1, layout.slice_width).alias("kept"),
-        F.element_at("fields", -2).alias(FILE_NAME),
-        F.element_at("fields", -1).alias(PK_HASH),
+    metadata = feed.names[: feed.layout.metadata_width]
+    return feed.write_csv_from_arrays(output).select(
+        *(F.get("metadata", at).alias(name) for at, name in enumerate(metadata)),
+        "kept",
+        FILE_NAME,
+        PK_HASH,
     )
 
 
@@ -130,7 +144,8 @@ def multi_feed_job(
     """Run the change-key job for each feed into `output`/name, with its sidecar's column names.
 
     In CSV the names are a header in each file. Every feed is checked before the first is written,
-    so a mistake in the settings costs nothing.
+    so a mistake in the settings costs nothing. Each feed's rows are returned as read back, with
+    their fields in the arrays `metadata` and `kept`, so that feeds of any width can be combined.
     """
     check_format(file_format)
     opened: dict[str, PipeFeed] = {}
@@ -141,9 +156,14 @@ def multi_feed_job(
         opened[settings.name] = open_feed(
             spark, settings.inputs, settings.key_count, mode=settings.mode, sidecar=settings.sidecar
         )
-    keyed = {name: feed.keyed(feed.landing.lines()) for name, feed in opened.items()}
-    options = {"header": "true"} if file_format == "csv" else {}
     return {
-        name: write_table(rows, f"{output}/{name}", file_format, options=options)
-        for name, rows in keyed.items()
+        name: _write_named(feed, f"{output}/{name}", file_format) for name, feed in opened.items()
     }
+
+
+def _write_named(feed: PipeFeed, output: str, file_format: str) -> DataFrame:
+    if file_format == "csv" and feed.layout.width > WIDE_ABOVE:
+        return feed.write_csv_from_arrays(output, header=True)
+    options = {"header": "true"} if file_format == "csv" else {}
+    written = write_table(feed.keyed(feed.landing.lines()), output, file_format, options=options)
+    return pack(written, feed.layout.metadata_width)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from changewright.functions.times import instant
 from changewright.jobs import change_key as jobs
 from changewright.jobs import incremental, screening
-from changewright.layout import PIPE_METADATA_WIDTH, Mode
+from changewright.layout import Mode
 from changewright.operators.records import PK_HASH
-from changewright.operators.wide import pack
 from changewright.queries.warehouse import (
     KEY_COUNT,
     POLICY_SIDECAR,
@@ -80,7 +79,7 @@ def multi_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs.FeedSettings("policy", warehouse.files("policy"), POLICY_SIDECAR, KEY_COUNT),
     ]
     providers, policies = (
-        pack(written, PIPE_METADATA_WIDTH).select(F.lit(feed).alias("feed"), "*")
+        written.select(F.lit(feed).alias("feed"), "*")
         for feed, written in jobs.multi_feed_job(spark, feeds, warehouse.output("feeds")).items()
     )
     return providers.unionByName(policies).withColumnRenamed("kept", "after_image")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,9 @@ READ_OPTIONS = {
     "orc": {},
 }
 FORMATS = tuple(WRITE_OPTIONS)
+# Only the CSV writer can open each file with a header. With line breaks for its special characters,
+# it passes a single column of finished lines, and that column's name, through unchanged.
+LINES_UNDER_A_HEADER = {"header": "true", "sep": "\n", "quote": "\r", "escape": "\r"}
 
 OUTCOME = "outcome"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -74,7 +79,9 @@ def write_with_quarantine(rows: DataFrame, path: str, rejected: Column) -> DataF
     return write_table(rows.withColumn(OUTCOME, outcome), path, partition_by=[OUTCOME])
 
 
-def write_array_csv(records: DataFrame, path: str) -> DataFrame:
+def write_array_csv(
+    records: DataFrame, path: str, header: Sequence[str] | None = None
+) -> DataFrame:
     """Write the array column `fields` as CSV, one column per element, and return it read back.
 
     The files equal those of `write_table`, but the plan has one column instead of thousands.
@@ -90,7 +97,13 @@ def write_array_csv(records: DataFrame, path: str) -> DataFrame:
         return F.when(field.startswith('"'), inner).when(field != "", field)
 
     lines = records.select(F.array_join(F.transform("fields", encode), ",", "").alias("line"))
-    written = write_table(lines, path, "text")
+    if header is None:
+        written = write_table(lines, path, "text")
+    else:
+        header_line = io.StringIO()
+        csv.writer(header_line, lineterminator="").writerow(header)
+        named = lines.toDF(header_line.getvalue())
+        written = write_table(named, path, "csv", options=LINES_UNDER_A_HEADER).toDF("line")
     return written.select(F.transform(split_outside_quotes("line", ","), decode).alias("fields"))
 
 

@@ -127,6 +127,20 @@ def test_several_feeds_are_all_checked_before_any_is_written(spark, tmp_path, in
     }
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_wide_feed_is_written_under_its_names(spark, tmp_path, file_format):
+    names = [f"f{position}" for position in range(WIDE_ABOVE + 2)]
+    write_files(tmp_path, {"in/meta.csv": ["column", *names], "in/a.csv": ["|".join(names)]})
+    feed = FeedSettings("wide", [tmp_path / "in"], f"{tmp_path}/in/meta.csv", 1)
+    returned = multi_feed_job(spark, [feed], f"{tmp_path}/out", file_format)["wide"]
+
+    image = names[(len(names) + 4) // 2 :]
+    assert bag(returned) == bag([(names[:4], image, "a.csv", md5("f4"))])
+    stored = spark.read.load(f"{tmp_path}/out/wide", file_format, header=True)
+    assert stored.columns == [*names[:4], *image, "fileName", "pk_hash"]
+    assert bag(stored) == bag([(*names[:4], *image, "a.csv", md5("f4"))])
+
+
 def test_incremental_runs_take_each_file_once(spark, tmp_path, inputs, monkeypatch):
     output = tmp_path / "out"
 

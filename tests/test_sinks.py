@@ -43,11 +43,13 @@ def test_format_options_are_passed_on(spark, tmp_path):
     assert bag(written) == bag([("a,b", None, None)])
 
 
-def test_array_csv_equals_column_csv(spark, tmp_path):
+@pytest.mark.parametrize("header", [None, [" a", "b.1", 'c,"d"']])
+def test_array_csv_equals_column_csv(spark, tmp_path, header):
     rows = frame(spark, [("x", value, value) for value in AWKWARD], "a string, b string, c string")
     arrays = rows.select(F.array("*").alias("fields"))
-    assert bag(write_array_csv(arrays, str(tmp_path / "arrays"))) == bag(arrays)
-    write_table(rows, str(tmp_path / "columns"), "csv")
+    assert bag(write_array_csv(arrays, str(tmp_path / "arrays"), header)) == bag(arrays)
+    named, options = (rows.toDF(*header), {"header": "true"}) if header else (rows, {})
+    write_table(named, str(tmp_path / "columns"), "csv", options=options)
     assert written_lines(tmp_path / "arrays") == written_lines(tmp_path / "columns")
 
 
