@@ -28,7 +28,7 @@ from changewright.sinks.files import (
 )
 from changewright.sinks.versioned import ROWS, VersionedTable
 from changewright.sources.landing import Inputs, open_landing
-from changewright.sources.records import filled_lines
+from changewright.sources.records import filled_lines, require_unused
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ def validated_change_key_job(
     """
     require_absent(spark, output)
     feed = open_feed(spark, inputs, key_count, width, Mode.IMAGES, sidecar)
+    require_unused(feed.names, [OUTCOME])
     intake = Observation()
     lines = filled_lines(feed.landing.lines()).observe(intake, F.count("*").alias("lines"))
     verdicts = validate_lines(lines, feed.layout, feed.names)

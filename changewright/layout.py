@@ -21,6 +21,9 @@ TIME_POSITION, SEQ_POSITION, OP_POSITION = 0, 1, 2
 # A comma record opens with just the log position and the operation code.
 COMMA_METADATA_WIDTH = 2
 
+# What change records and unloads hold besides the columns of their table.
+BOOKKEEPING_COLUMNS = (*PIPE_METADATA, "file_id", "row_id")
+
 INSERT, UPDATE, DELETE = "I", "U", "D"
 OPERATIONS = (INSERT, UPDATE, DELETE)
 
@@ -124,6 +127,13 @@ class SourceTable:
     key: tuple[str, ...]
     values: tuple[str, ...]
 
+    def __post_init__(self) -> None:
+        if not self.key:
+            raise ValueError("a replicated table needs a key")
+        clashing = sorted({name.lower() for name in self.columns} & set(BOOKKEEPING_COLUMNS))
+        if clashing:
+            raise ValueError(f"rename {clashing}: records and unloads have such columns themselves")
+
     @property
     def columns(self) -> tuple[str, ...]:
         return self.key + self.values

@@ -45,6 +45,12 @@ def test_a_key_may_reach_the_last_field():
     assert RecordLayout(18, mode=Mode.IMAGES, key_count=7).insert_key_positions[-1] == 17
 
 
+@pytest.mark.parametrize(("key", "values"), [((), ("a",)), (("id",), ("Seq",)), (("row_id",), ())])
+def test_a_table_needs_a_key_and_names_of_its_own(key, values):
+    with pytest.raises(ValueError):
+        SourceTable(key, values)
+
+
 def test_narrowing_a_table():
     table = SourceTable(("id",), ("a", "b"))
     assert table.only("b").columns == ("id", "b")

@@ -1,5 +1,7 @@
 """Validation, repair and audits. The lines are made up and corrupted on purpose."""
 
+import pytest
+
 from changewright.jobs.screening import (
     QUARANTINE,
     drop_resent_job,
@@ -36,6 +38,15 @@ def test_every_line_is_accepted_or_quarantined(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("name", ["line", "reason", "outcome", "pk_hash"])
+def test_a_field_may_not_hide_a_column_of_the_verdict(spark, tmp_path, name):
+    write_files(tmp_path, {"in/meta.csv": ["column", *"abcde", name]})
+    with pytest.raises(ValueError, match=f"must not be called {name}"):
+        validated_change_key_job(
+            spark, [tmp_path / "in"], f"{tmp_path}/out", 1, sidecar=f"{tmp_path}/in/meta.csv"
+        )
+
+
 def test_broken_records_are_rejoined_within_their_file(spark, tmp_path, either_plan):
     write_files(
         tmp_path,
