@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from changewright.plans.grouping import newest_per_key, with_group_totals
 from changewright.plans.ordered import count_before, following, max_before, previous, scan_in_order
 from changewright.plans.scratch import SHARED_FOLDER_SETTING, LoopState, shared_folder
-from changewright.plans.skew import lookup, measure_skew, spread
+from changewright.plans.skew import MAX_SLICES, lookup, measure_skew, spread
 from tests.support import bag, configured, frame, physical_plan
 
 ROWS = 300_000
@@ -42,6 +42,16 @@ def test_only_large_and_frequent_keys_are_hot(skewed):
     assert measure_skew(skewed.limit(0), ["key"], "at").hot_hashes == ()
 
 
+def test_a_large_input_is_sampled_thinly_and_still_shows_its_hot_key(skewed, monkeypatch):
+    monkeypatch.setattr("changewright.plans.skew.LARGE_INPUT_BYTES", 0)
+    monkeypatch.setattr("changewright.plans.skew.MAX_SAMPLED_ROWS", 200)
+    with configured(skewed.sparkSession, {"spark.sql.shuffle.partitions": 100_000}):
+        skew = measure_skew(skewed, ["key"], "at")
+    assert skew.slices == MAX_SLICES
+    assert len(skew.hot_hashes) == 1
+    assert 100 < len(skew.cuts) < 300
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_lookarounds_equal_a_loop(spark, either_plan, seed):
     rng = random.Random(seed)
