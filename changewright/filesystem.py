@@ -22,6 +22,10 @@ class RemotePath:
     def __truediv__(self, name: str) -> RemotePath:
         return RemotePath(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, percent-escaped."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -46,11 +50,14 @@ class RemotePath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create this file in one step, so that readers see all of it or nothing."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):

@@ -120,7 +120,7 @@ def merge_landing_batches_job(
     )
     needed = changes.select("seq", "op", "file_id", *before(table.key), *after(table.columns))
     times = landing_log.select("file_id", "landed_at")
-    landed = lookup(needed, times, ["file_id"], "left", may_drop_copies=True)
+    landed = lookup(needed, times, ["file_id"], "left")
     numbered = landed.withColumn("batch_no", F.coalesce(*in_time, F.lit(last)))
     events = replica.events_of(numbered.where(F.col("batch_no") >= pending[0]), per=["batch_no"])
     backlog = materialize(events, "backlog", partition_by=["batch_no"])

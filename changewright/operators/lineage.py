@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from changewright.layout import UPDATE, SourceTable, after, before
 from changewright.operators.replay import current_rows
+from changewright.plans.components import connected_components
 from changewright.plans.grouping import newest_per_key
 from changewright.plans.ordered import previous, scan_in_order
 from changewright.plans.scratch import LoopState, materialize
@@ -96,20 +97,6 @@ def identity_groups(changes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Reduce edges from a `node` to a `smaller` one until each points to its component's least.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). A neighbourhood is only ever reduced to its minimum, never
-    gathered, and the number of edges never grows.
-    """
-    state = LoopState("components")
-    edges = state.save(edges.distinct())
-    while not _is_forest_of_stars(edges):
-        edges = state.save(_small_star(_large_star(edges), measured_on=edges))
-    return edges
-
-
 def _first_links(moves: DataFrame) -> DataFrame:
     """Point each renumbering at its successor, by walking each number's timeline backwards."""
     visits = moves.withColumn("number", F.explode(F.array("old_no", "new_no"))).withColumn(
@@ -126,32 +113,3 @@ def _first_links(moves: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("hops"),
         "next_seq",
     )
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("smaller").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's smaller end on to that end's own least neighbour."""
-    least = _least_neighbours(edges).withColumnRenamed("node", "smaller")
-    return lookup(edges, least, ["smaller"], "left").select(
-        "node", F.coalesce("least", "smaller").alias("smaller")
-    )
-
-
-def _small_star(edges: DataFrame, measured_on: DataFrame) -> DataFrame:
-    """Tie a node and all its smaller neighbours to the least of them."""
-    joined = lookup(edges, _least_neighbours(edges), ["node"], "inner", measured_on)
-    is_least = F.col("smaller") == F.col("least")
-    return joined.select(
-        F.when(is_least, F.col("node")).otherwise(F.col("smaller")).alias("node"),
-        F.col("least").alias("smaller"),
-    ).distinct()
-
-
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether every node either has one edge out and none in, or no edge out."""
-    ends = edges.select(F.posexplode(F.array("smaller", "node")).alias("outgoing", "end"))
-    roles = ends.groupBy("end").agg(F.sum("outgoing").alias("out"), F.count("*").alias("degree"))
-    return roles.where((F.col("out") > 0) & (F.col("degree") > 1)).isEmpty()

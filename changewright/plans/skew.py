@@ -74,17 +74,12 @@ def lookup(
     key: Sequence[str],
     how: str = "left",
     measured_on: DataFrame | None = None,
-    *,
-    may_drop_copies: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, however the keys of `rows` are skewed.
 
     A table within Spark's broadcast threshold needs nothing special. Beyond it, the rows of hot
-    keys are salted by their content and only their partners in `table` are replicated. If `rows`
-    are costly to compute twice, hot keys can be `measured_on` a table that they derive from.
-
-    Identical rows get the same salt. Where they may come in bulk, drop them beforehand, or allow
-    the lookup to do so if it finds a hot key.
+    keys are salted and only their partners in `table` are replicated. If `rows` are costly to
+    compute twice, hot keys can be `measured_on` a table that they derive from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -95,10 +90,10 @@ def lookup(
     if not skew.hot_hashes:
         return rows.join(table, key, how)
 
-    salt = F.when(skew.is_hot(key), F.pmod(F.hash(*map(column, rows.columns)), skew.slices))
+    salt = F.when(skew.is_hot(key), F.pmod(_scatter(rows), skew.slices))
     table_key = [column(name).cast(rows.schema[name].dataType) for name in key]
     last_salt = F.when(skew.is_hot(table_key), skew.slices - 1).otherwise(0)
-    salted = (rows.distinct() if may_drop_copies else rows).withColumn(_SALT, salt.otherwise(0))
+    salted = rows.withColumn(_SALT, salt.otherwise(0))
     replicated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(replicated, [*key, _SALT], how).drop(_SALT)
 
@@ -114,6 +109,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(spark.sparkContext.defaultParallelism, MAX_SPREAD))
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A number that differs between rows and stays the same when a task is run again.
+
+    The partition number parts identical rows. Maps and variants cannot be hashed.
+    """
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.hash(F.spark_partition_id(), *map(column, hashable))
+
+
 def _hash_of(key: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*map(column, key))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from changewright.plans.grouping import newest_per_key, with_group_totals
 from changewright.plans.ordered import count_before, following, max_before, previous, scan_in_order
 from changewright.plans.scratch import SHARED_FOLDER_SETTING, LoopState, shared_folder
+from changewright.plans.scratch import materialize
 from changewright.plans.skew import MAX_SLICES, lookup, measure_skew, spread
 from tests.support import bag, configured, frame, physical_plan
 
@@ -113,12 +114,15 @@ def test_a_lookup_spreads_a_hot_key_unless_the_table_is_small(spark, skewed):
         lookup(skewed, table, ["key"], "full")
 
 
-def test_a_lookup_may_merge_the_copies_of_a_hot_row(spark, split_hot_keys):
-    rows = frame(spark, [(1, "copy")] * 500 + [(1, "other"), (2, "other")], "key int, text string")
-    table = frame(spark, [(1, "one")], "key int, name string")
-    assert bag(lookup(rows, table, ["key"], may_drop_copies=True)) == bag(
-        [(1, "copy", "one"), (1, "other", "one"), (2, "other", None)]
+def test_a_lookup_keeps_and_spreads_the_copies_of_a_hot_row(spark, split_hot_keys):
+    copies = spark.range(4000, numPartitions=40).select(
+        F.lit(1).alias("key"), F.create_map(F.lit("a"), F.lit("b")).alias("tags")
     )
+    table = frame(spark, [(1, "one")], "key int, name string")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(materialize(copies, "copies"), table, ["key"])
+        assert joined.count() == 4000
+        assert largest_share(joined) < 0.6
 
 
 def test_per_key_aggregates(spark, either_plan):
