@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 from itertools import islice, product
@@ -19,6 +20,8 @@ WORDS_PER_CALL = 4096
 
 # Every way in which these can meet is tried before a tokenizer is trusted with single words.
 _PROBE_PARTS = ("the", "A", "7", " ", "\n", ".", ",", "'s", "é")
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 # The last but one byte of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 
@@ -55,10 +58,11 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.id_type = np.dtype("H" if self.tokenizer.get_vocab_size() <= 2**16 else "I")
         self._memo: dict[bytes, bytes] = {}
+        self._spelling = self._learn_spelling()
         probe = "".join(map("".join, product(_PROBE_PARTS, repeat=3)))
         self.splits_at_words = True
         by_word, _ = self.encode(pa.array([probe]))
-        self.splits_at_words = by_word.tobytes() == self._ask([probe.encode()])[0]
+        self.splits_at_words = by_word.tobytes() == self._ask([probe])[0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in a row, and the bounds of each text's ids within them."""
@@ -82,17 +86,45 @@ class WordEncoder:
         missing = [place for place, ids in enumerate(found) if ids is None]
         for start in range(0, len(missing), WORDS_PER_CALL):
             places = missing[start : start + WORDS_PER_CALL]
-            for place, ids in zip(places, self._ask([words[place] for place in places])):
+            for place, ids in zip(places, self._encode_new([words[place] for place in places])):
                 found[place] = ids
                 if len(words[place]) <= LONGEST_MEMO_WORD:
                     self._memo[words[place]] = ids
         return found
 
-    def _ask(self, words: list[bytes]) -> list[bytes]:
+    def _encode_new(self, words: list[bytes]) -> list[bytes]:
+        """Plain words go straight to the model, which is four times as fast as the whole library."""
         texts = [word.decode(errors="replace") for word in words]
+        if not (self.splits_at_words and self._spelling):
+            return self._ask(texts)
+        plain = list(map(_PLAIN_WORD.fullmatch, texts))
+        others = iter(self._ask([text for text, match in zip(texts, plain) if not match]))
+        tokenize, code = self.tokenizer.model.tokenize, self.id_type.char
+        return [
+            array(code, [token.id for token in tokenize(text.translate(self._spelling))]).tobytes()
+            if match
+            else next(others)
+            for text, match in zip(texts, plain)
+        ]
+
+    def _ask(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        code = self.id_type.char
-        return [array(code, encoding.ids).tobytes() for encoding in encodings]
+        return [array(self.id_type.char, encoding.ids).tobytes() for encoding in encodings]
+
+    def _learn_spelling(self) -> dict[int, str]:
+        """What the model is given for each letter of a plain word, and for the space before it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        if splitter is None or any(_PLAIN_WORD.fullmatch(content) for content in added):
+            return {}
+
+        def spelled(text: str) -> list[str]:
+            normalized = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
+
+        spelling = {ord(letter): "".join(spelled(letter)) for letter in _LETTERS}
+        spelling[ord(" ")] = "".join(spelled(" a")).removesuffix(spelling[ord("a")])
+        return spelling if spelled(f" {_LETTERS}") == [f" {_LETTERS}".translate(spelling)] else {}
 
 
 @lru_cache(maxsize=1)
