@@ -98,7 +98,9 @@ def drop_boilerplate(
     cleaned = F.when(dropped > 0, F.array_join("kept", "\n")).otherwise(F.col(text))
     columns = {name: cleaned if alias == text else F.col(alias) for alias, name in numbered.items()}
     if dropped_column:
-        columns = {name: old for name, old in columns.items() if name.lower() != dropped_column.lower()}
+        columns = {
+            name: old for name, old in columns.items() if name.lower() != dropped_column.lower()
+        }
         columns[dropped_column] = dropped.cast("bigint")
     return filtered.select(*(value.alias(name) for name, value in columns.items()))
 

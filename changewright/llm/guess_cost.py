@@ -88,6 +88,8 @@ class GuessModel:
             for word, disguise in ((lower, 0.0), *((word, log10(4)) for word in spellings)):
                 if word in self._costs:
                     yield Piece("word", start, end, self._costs[word] + disguise + _casing(part))
+            if not part[0].isdigit():
+                continue
             if _BARE_YEAR.fullmatch(part):
                 yield Piece("date", start, end, log10(YEARS))
             elif _DATE.fullmatch(part):

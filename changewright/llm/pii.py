@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from changewright.llm import semi_crf
 from changewright.llm.documents import doc_id, whole_text
-from changewright.llm.pii_segments import ANCHOR, lattice_of, passes_luhn, stretches
+from changewright.llm.pii_segments import ANCHOR, lattice_parts, passes_luhn, stretches
+from changewright.llm.semi_crf import Lattice
 from changewright.llm.workers import ship_library, text_function
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -109,7 +110,7 @@ def tagged_spans(text: str, tagger: np.ndarray) -> list[Span]:
     """The entities of the most likely labelling."""
     spans = []
     for tokens in stretches(text):
-        lattice = lattice_of(text, tokens)
+        lattice = Lattice.joined([part.promising(tagger) for part in lattice_parts(text, tokens)])
         for candidate, kind in semi_crf.best_segments(lattice, tagger):
             first, last = tokens[lattice.starts[candidate]], tokens[lattice.ends[candidate] - 1]
             spans.append((KINDS[kind], first.start, last.end))
@@ -122,7 +123,9 @@ def scan(text: str, tagger: np.ndarray) -> list[tuple[str, int, int, bool]]:
     for _, start, end, _ in found:
         covered[start:end] = b"\1" * (end - start)
     tagged = tagged_spans(text, tagger)
-    found += [(kind, start, end, False) for kind, start, end in tagged if not any(covered[start:end])]
+    found += [
+        (kind, start, end, False) for kind, start, end in tagged if not any(covered[start:end])
+    ]
     return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 
@@ -131,7 +134,7 @@ def _digits(text: str) -> str:
 
 
 def _mail_addresses(text: str) -> Iterator[tuple[int, int]]:
-    """Found from the at sign outwards, since trying every start takes quadratic time on long words."""
+    """Found from the at sign outwards, as trying every start is quadratic in a long word."""
     taken = 0
     while domain := _MAIL_DOMAIN.search(text, taken):
         start = taken + len(text[taken : domain.start()].rstrip(_MAILBOX))
@@ -144,15 +147,17 @@ def _mail_addresses(text: str) -> Iterator[tuple[int, int]]:
 
 def _labelled_lattices(
     text: str, spans: list[dict] | None
-) -> Iterator[tuple[semi_crf.Lattice, list[tuple[int, int]]]]:
+) -> Iterator[tuple[Lattice, list[tuple[int, int]]]]:
     kinds = {
         (span["start"], span["end"]): KINDS.index(span["kind"])
         for span in spans or ()
         if span and span["kind"] in KINDS
     }
     for tokens in stretches(text):
-        lattice = lattice_of(text, tokens)
-        places = [(tokens[i].start, tokens[j - 1].end) for i, j in zip(lattice.starts, lattice.ends)]
+        lattice = Lattice.joined(list(lattice_parts(text, tokens)))
+        places = [
+            (tokens[i].start, tokens[j - 1].end) for i, j in zip(lattice.starts, lattice.ends)
+        ]
         if places:
             yield lattice, [(n, kinds[place]) for n, place in enumerate(places) if place in kinds]
 

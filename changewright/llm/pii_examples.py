@@ -17,22 +17,24 @@ from changewright.llm.pii_segments import passes_luhn
 from changewright.llm.workers import ship_library
 
 _FILLERS = "the of is at by us a to and in for on with number way".split()
-# In a form, # is a digit, % one but zero, ~ a word, ^ a capitalised word and & a capital.
+# In a form, # is a digit, % one but zero, ~ a word, ^ a capitalised word, & a capital,
+# ? a run of hex digits and ! one of capitals and digits.
 _PHONES = (
-    "+% (%##) ###-####|+%# %## ### ####|+%# %# #### ####|+%##########|+%-%##-###-####|(%##) ###-####"
-    "|%##-###-####|%##.###.####|1-%##-###-####|0%# #### ####|0% ## ## ## ##|+%# % ## ## ## ##"
+    "+% (%##) ###-####|+%# %## ### ####|+%# %# #### ####|+%##########|+%-%##-###-####"
+    "|(%##) ###-####|%##-###-####|%##.###.####|1-%##-###-####|0%# #### ####|0% ## ## ## ##"
+    "|+%# % ## ## ## ##"
 ).split("|")
 _CARDS = ("%###############", "%### #### #### ####", "%###-####-####-####", "3### ###### #####")
 _MAILBOXES = ("~", "~.~", "~.%#", "~_~%#", "~+~", "^.^", "~%")
 _DOMAINS = ("~.com", "~.org", "~%.~.com", "mail.~.net", "~-~.~", "~.~.~")
-_SPELLED_MAILS = ("~ at ~ dot com", "~.~ at ~ dot org", "~ [at] ~ [dot] net", "~(at)~(dot)com")
+_SPELLED_HOSTS = (" at ~ dot ", " at ~ dot ~ dot ", " [at] ~ [dot] ", "(at)~(dot)")
 _STREETS = "Street St Road Rd Avenue Ave Lane Drive Boulevard Way".split()
 _DECOYS = (
-    "%.#|%.#.|version %.#.#|^ License, Version %.#|version %.|&& &&-&& %.#.|v%.#.%#.###|%##|%|%#|19##"
-    "|20##-0%-1#|1#/0%/20##|1#:3#:4#|$%,###.##|%#%|%,###,###|ISBN 978-#-###-#####-#|order %#########"
-    "|id %##-##|page %#-%##|3##.4##.%#.%|%.#.#.#.#|@~|~ @ %#|a dot in the ~|the dot com ~|%# ^ ^"
-    "|%# ~ ~|name of the ~|Contact us|Dear Sir|the patient is ~|Signed ~ ~|invoice %###-####"
-    "|%#########|%####|%.######|%# %# %# %#|~=?|~ = \"?\"|?|&&&&!|Miss the ~|~%#"
+    "%.#|%.#.|version %.#.#|^ License, Version %.#|version %.|&& &&-&& %.#.|v%.#.%#.###|%##|%|%#"
+    "|19##|20##-0%-1#|1#/0%/20##|1#:3#:4#|$%,###.##|%#%|%,###,###|ISBN 978-#-###-#####-#"
+    "|order %#########|id %##-##|page %#-%##|3##.4##.%#.%|%.#.#.#.#|@~|~ @ %#|a dot in the ~"
+    "|the dot com ~|%# ^ ^|%# ~ ~|name of the ~|Contact us|Dear Sir|the patient is ~|Signed ~ ~"
+    '|invoice %###-####|%#########|%####|%.######|%# %# %# %#|~=?|~ = "?"|?|&&&&!|Miss the ~|~%#'
 ).split("|")
 
 
@@ -105,8 +107,9 @@ def _card(random: Random, valid: bool = True) -> str:
 
 
 def _email(random: Random) -> str:
-    plain = f"{random.choice(_MAILBOXES)}@{random.choice(_DOMAINS)}"
-    return _fill(random, random.choice([plain, plain, random.choice(_SPELLED_MAILS)]))
+    spelled = random.choice(_SPELLED_HOSTS) + random.choice(["com", "org", "net", "edu"])
+    host = spelled if random.random() < 0.4 else f"@{random.choice(_DOMAINS)}"
+    return _fill(random, random.choice(_MAILBOXES) + host)
 
 
 def _ip(random: Random) -> str:
@@ -114,7 +117,7 @@ def _ip(random: Random) -> str:
 
 
 def _address(random: Random) -> str:
-    return _fill(random, random.choice(["% ^ ", "%# ^ ", "%## ^ ^ ", "%### ^ "])) + random.choice(_STREETS)
+    return _one_of("% ^ ", "%# ^ ", "%## ^ ^ ", "%### ^ ")(random) + random.choice(_STREETS)
 
 
 def _decoy(random: Random) -> str:

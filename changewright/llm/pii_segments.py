@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,13 @@ from changewright.llm.semi_crf import FEATURE_BUCKETS, Lattice
 
 LONGEST_ENTITY = 14
 CONTEXT = 3
+N_FEATURES = 20
+# Candidates are made for so many tokens at a time, since a table of numbers is one long stretch.
+TOKENS_PER_PART = 512
 # Words that announce a name.
-CUES = "Mr Mrs Ms Miss Dr Prof Dear Regards Sincerely Name name Patient patient Contact Signed".split()
+CUES = (
+    "Mr Mrs Ms Miss Dr Prof Dear Regards Sincerely Name name Patient patient Contact Signed"
+).split()
 ANCHOR = rf"[0-9@]|\b(?:dot|{'|'.join(CUES)})\b"
 # Words that are features themselves. Of all others, only the shape counts.
 KEYWORDS = frozenset(map(str.lower, CUES)) | frozenset(
@@ -72,38 +78,53 @@ def stretches(text: str) -> Iterator[list[Token]]:
         yield tokens
 
 
-def lattice_of(text: str, tokens: list[Token]) -> Lattice:
-    """Every run of up to `LONGEST_ENTITY` tokens within a line that an anchor makes a candidate."""
+def lattice_parts(text: str, tokens: list[Token]) -> Iterator[Lattice]:
+    """The candidates among `tokens` with their features, a bounded number at a time."""
     shapes = [""] * CONTEXT + [token.shape for token in tokens] + [""] * CONTEXT
     gaps = [token.gap for token in tokens] + ["\n"]
-    announced = [
-        token.shape == "Xx" and any(t.is_anchor and not t.digits for t in tokens[max(i - 3, 0) : i])
-        for i, token in enumerate(tokens)
-    ]
-    starts, ends, features = [], [], []
-    for last, closing in enumerate(tokens):
-        if not closing.shape[0].isalnum():
-            continue
-        after, beyond = None, shapes[last + CONTEXT : last + CONTEXT + 3]
-        pattern, digits, plain_words, anchored = "", 0, 0, False
-        for first in range(last, max(last - LONGEST_ENTITY, -1), -1):
-            token = tokens[first]
-            pattern = token.shape + (gaps[first + 1] + pattern if pattern else "")
-            digits, anchored = digits + token.digits, anchored or token.is_anchor
-            plain_words += token.gap != "" and token.shape == "x"
-            if plain_words > 3:
-                break
-            if (anchored or announced[first]) and (token.shape[0].isalnum() or token.shape in "+("):
-                after = after or _edge_features(">", gaps[last + 1], *beyond)
-                before = _edge_features("<", token.gap, *shapes[first : first + CONTEXT + 1][::-1])
-                check = _check(text[token.start : closing.end], digits)
+    for lasts in batched(range(len(tokens)), TOKENS_PER_PART):
+        starts, ends, features = [], [], []
+        for last in lasts:
+            after = None
+            for first, pattern, digits in _candidates(tokens, last):
+                outwards = shapes[first : first + CONTEXT + 1][::-1]
+                before = _edge_features("<", gaps[first], *outwards)
+                after = after or _edge_features(
+                    ">", gaps[last + 1], *shapes[last + CONTEXT : last + 2 * CONTEXT]
+                )
+                check = _check(text[tokens[first].start : tokens[last].end], digits)
                 starts.append(first)
                 ends.append(last + 1)
                 features.append(before + after + _span_features(pattern, min(digits, 21), check))
-            if token.gap == "\n":
-                break
-    matrix = np.array(features, np.int32) if features else np.empty((0, 1), np.int32)
-    return Lattice(len(tokens), starts, ends, matrix)
+        matrix = np.array(features, np.int32).reshape(len(starts), N_FEATURES)
+        yield Lattice(len(tokens), starts, ends, matrix)
+
+
+def _candidates(tokens: list[Token], last: int) -> Iterator[tuple[int, str, int]]:
+    """First token, shapes and number of digits of each candidate that ends in the token `last`.
+
+    A candidate lies within a line, has at most `LONGEST_ENTITY` tokens and few plain words, and
+    either holds an anchor or is a capitalised word soon after one.
+    """
+    if not tokens[last].shape[0].isalnum():
+        return
+    pattern, digits, plain_words, anchored = "", 0, 0, False
+    for first in range(last, max(last - LONGEST_ENTITY, -1), -1):
+        token = tokens[first]
+        pattern = token.shape + (tokens[first + 1].gap + pattern if pattern else "")
+        digits, anchored = digits + token.digits, anchored or token.is_anchor
+        plain_words += token.gap != "" and token.shape == "x"
+        if plain_words > 3:
+            return
+        if anchored:
+            if token.shape[0].isalnum() or token.shape in "+(":
+                yield first, pattern, digits
+        elif token.shape == "Xx":
+            leading = tokens[max(first - CONTEXT, 0) : first]
+            if any(cue.is_anchor and not cue.digits for cue in leading):
+                yield first, pattern, digits
+        if token.gap == "\n":
+            return
 
 
 def _rewind(text: str, position: int, n_tokens: int) -> int:

@@ -95,7 +95,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = table(spark, sf_dir, "documents")
     scored = toxicity.score_toxicity(documents, toxicity_lexicon(spark, documents, sf_dir))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,7 +34,9 @@ _ASSIGN = re.compile(
 )
 _KEYS = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f]{24,}")}
 
-_NAMES = r"pass(?:word|wd|phrase|code)|pwd|secret|token|credential|(?:api|access|auth|private)[ _-]?key"
+_NAMES = (
+    r"pass(?:word|wd|phrase|code)|pwd|secret|token|credential|(?:api|access|auth|private)[ _-]?key"
+)
 _CONTEXTS = re.compile(
     rf"""(?:(?:{_NAMES})(?:[_-][a-z_-]{{1,20}}+|s)?["']?(?:[ \t]*+(?:=>|:=|[:=])|[ ]is:?(?=[ ]))
          |--(?:{_NAMES})(?=[ ])|\bbearer(?=[ ]))

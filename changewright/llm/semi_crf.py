@@ -32,19 +32,33 @@ class Lattice:
         """One row per candidate and one column per type."""
         return weights[self.features].sum(axis=1)
 
+    def promising(self, weights: np.ndarray) -> Lattice:
+        """Without the candidates that no best labelling can hold, as outside tokens score more."""
+        kept = np.flatnonzero(self.scores(weights).max(axis=1) > 0).tolist()
+        starts, ends = [self.starts[n] for n in kept], [self.ends[n] for n in kept]
+        return Lattice(self.length, starts, ends, self.features[kept])
+
+    @staticmethod
+    def joined(parts: Sequence[Lattice]) -> Lattice:
+        """One lattice from `parts` that follow each other in the same tokens."""
+        return Lattice(
+            parts[-1].length,
+            [start for part in parts for start in part.starts],
+            [end for part in parts for end in part.ends],
+            np.concatenate([part.features for part in parts]),
+        )
+
 
 def best_segments(lattice: Lattice, weights: np.ndarray) -> list[tuple[int, int]]:
     """Candidate and type of the entities in the labelling with the highest score."""
     scores = lattice.scores(weights)
-    gains = scores.max(axis=1, initial=0.0)
     totals: list[float] = [0.0]
     chosen: list[int | None] = [None]
-    # A candidate that scores no more than outside tokens cannot improve any labelling.
-    for candidate in np.flatnonzero(gains > 0).tolist():
+    for candidate, gain in enumerate(scores.max(axis=1).tolist()):
         start, end = lattice.starts[candidate], lattice.ends[candidate]
         chosen += [None] * (end + 1 - len(totals))
         totals += totals[-1:] * (end + 1 - len(totals))
-        if (total := totals[start] + gains[candidate]) > totals[end]:
+        if (total := totals[start] + gain) > totals[end]:
             totals[end], chosen[end] = total, candidate
     segments, position = [], len(totals) - 1
     while position:
@@ -62,8 +76,8 @@ def marginals(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
     any_type = np.logaddexp.reduce(scores, axis=1).tolist()
     size, spans = lattice.length, list(zip(lattice.starts, lattice.ends, any_type))
     forward = _log_sums(size, spans)
-    mirrored = sorted(((size - end, size - start, s) for start, end, s in spans), key=lambda m: m[1])
-    backward = _log_sums(size, mirrored)[::-1]
+    mirrored = [(size - end, size - start, score) for start, end, score in spans]
+    backward = _log_sums(size, sorted(mirrored, key=lambda span: span[1]))[::-1]
     around = forward[lattice.starts] + backward[lattice.ends] - forward[size]
     return np.exp(scores + around[:, None])
 

@@ -101,7 +101,7 @@ class Segment:
 
 
 def segments_for(max_distance: int, count: int) -> list[Segment]:
-    """Radii that add up, each plus one, to more than `max_distance`, so no pair escapes them all."""
+    """The radii, each plus one, add up to more than `max_distance`, so no pair escapes all."""
     radius, extra = divmod(max_distance, count)
     edges = [BITS * number // count for number in range(count + 1)]
     segments = [
@@ -155,12 +155,16 @@ def near_pairs(
         completions = (
             probes.join(crowds, key, "left_semi")
             .withColumn("rest", F.explode(rests[F.col("segment")]))
-            .select(own, kept_bits.bitwiseXOR(F.col("rest")).bitwiseOR(F.col("value")).alias("other"))
+            .select(
+                own, kept_bits.bitwiseXOR(F.col("rest")).bitwiseOR(F.col("value")).alias("other")
+            )
             .where(is_near)
         )
         present = fingerprints.select(own.alias("other"))
         pairs = pairs.unionByName(completions.join(present, "other", "left_semi"))
-    return pairs.select(F.greatest(own, "other").alias("node"), F.least(own, "other").alias("smaller"))
+    return pairs.select(
+        F.greatest(own, "other").alias("node"), F.least(own, "other").alias("smaller")
+    )
 
 
 def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:

@@ -82,7 +82,12 @@ def write_token_records(
     totals = entries.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     starts = totals.select("shard", F.zeroifnull(F.sum("total").over(earlier)).alias("before"))
     index = entries.join(starts, "shard").select(
-        "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "file", "offset", "size"
+        "doc_id",
+        (F.col("before") + F.col("start")).alias("start"),
+        "n_tokens",
+        "file",
+        "offset",
+        "size",
     )
     index.sortWithinPartitions("start").write.parquet(f"{folder}/index")
     return read_index(spark, folder)

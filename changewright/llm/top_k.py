@@ -142,7 +142,9 @@ def _search_pass(
     first, width = 0, 4 * k
     while first < len(right.ids):
         strip = np.arange(first, min(first + width, len(right.ids)))
-        new_places, others, new_scores = surviving_pairs(left, members, right, strip, blocks, floors)
+        new_places, others, new_scores = surviving_pairs(
+            left, members, right, strip, blocks, floors
+        )
         foreign = left.ids[members[new_places]] != right.ids[others]
         places = np.append(places, new_places[foreign])
         ids = np.append(ids, right.ids[others[foreign]])

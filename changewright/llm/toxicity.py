@@ -192,7 +192,9 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     labelled = documents.select(doc_id(), whole_text().alias("text")).join(
         F.broadcast(marks), "doc_id"
     )
-    one_per_id = labelled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.max("text").alias("text"))
+    one_per_id = labelled.groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic"), F.max("text").alias("text")
+    )
     distinct = one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
     return materialize(distinct.withColumn("key", F.xxhash64("text")), "examples")
 

@@ -167,9 +167,13 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
     rules = materialize(rules, "rules")
     deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    parsed = addresses.select("address", host_of("address").alias("host"), path_of("address").alias("path"))
+    parsed = addresses.select(
+        "address", host_of("address").alias("host"), path_of("address").alias("path")
+    )
     domains = F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1)))
-    candidates = parsed.select("address", "path", F.explode(F.array_distinct(domains)).alias("domain"))
+    candidates = parsed.select(
+        "address", "path", F.explode(F.array_distinct(domains)).alias("domain")
+    )
     fitting = lookup(candidates, rules, ["domain"], "inner").where(
         F.col("path").startswith(F.col("prefix"))
     )

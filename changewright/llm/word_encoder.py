@@ -93,7 +93,7 @@ class WordEncoder:
         return found
 
     def _encode_new(self, words: list[bytes]) -> list[bytes]:
-        """Plain words go straight to the model, which is four times as fast as the whole library."""
+        """Plain words go straight to the model, four times as fast as the general way."""
         texts = [word.decode(errors="replace") for word in words]
         if not (self.splits_at_words and self._spelling):
             return self._ask(texts)
