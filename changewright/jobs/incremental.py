@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from changewright.jobs.change_key import open_feed
 from changewright.layout import Mode
+from changewright.plans.scratch import materialize
 from changewright.sinks.versioned import ROWS, VersionedTable
 from changewright.sources.landing import Inputs
 
 log = logging.getLogger(__name__)
 
 TAKEN_FILES = "taken_files"
+FILES_PER_COMMIT = 50_000
 
 
 def incremental_change_key_job(
@@ -28,12 +30,14 @@ def incremental_change_key_job(
     sidecar: str | None = None,
     run_no: int | None = None,
     ready_files: DataFrame | None = None,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> DataFrame:
     """Add the files that no finished run has taken to the versioned table at `output`.
 
-    A run's rows and the paths they came from are committed together, so a run that stops midway
-    has taken nothing. A run without new files writes nothing. Rows are tagged with `run_no`, by
-    default one more than the last. Returns the rows of all runs so far.
+    Files are taken `files_per_commit` at a time until none is left. Their rows and paths are
+    committed together, so a run that stops midway loses and doubles nothing. A run without new
+    files writes nothing, and one with another width, mode or key count is refused. Rows are tagged
+    with `run_no`, by default one more than the highest. Returns the rows of all runs so far.
 
     Where files can be seen before they are complete, pass `ready_files` with the `path`s that may
     be taken, spelled as in `Landing.files`.
@@ -42,23 +46,28 @@ def incremental_change_key_job(
         raise ValueError("state the width or a sidecar, so that all runs agree on it")
     feed = open_feed(spark, inputs, key_count, width, mode, sidecar)
     table = VersionedTable(spark, output)
+    table.require(width=feed.layout.width, mode=feed.layout.mode.value, key_count=key_count)
     if run_no is None:
-        run_no = (table.latest.batch or 0) + 1
+        run_no = (table.highest_batch() or 0) + 1
 
     new_files = feed.landing.files()
     if ready_files is not None:
         new_files = new_files.join(ready_files, "path", "left_semi")
     if table.exists():
         new_files = new_files.join(table.read(TAKEN_FILES), "path", "left_anti")
-    run = F.lit(run_no).alias("run_no")
-    if new_files.isEmpty():
-        log.info("run %d found no new files", run_no)
-        if table.exists():
-            return table.read()
+    waiting = materialize(new_files, "new-files")
+    run, count = F.lit(run_no).alias("run_no"), waiting.count()
+    log.info("run %d found %d new files", run_no, count)
+    if not count and not table.exists():
         return feed.keyed(feed.landing.lines().limit(0)).select(run, "*")
 
-    taken = table.stage(new_files.select("path", run))
-    rows = feed.keyed(feed.landing.lines_of(taken.rows)).select(run, "*")
-    table.commit(append={ROWS: rows, TAKEN_FILES: taken}, batch=run_no)
-    table.compact(TAKEN_FILES)
+    for still_waiting in range(count, 0, -files_per_commit):
+        first_files = waiting.orderBy("path").limit(files_per_commit)
+        taken = table.stage(first_files.select("path", run), TAKEN_FILES)
+        rows = feed.keyed(feed.landing.lines_of(taken.rows)).select(run, "*")
+        table.commit(append={ROWS: rows, TAKEN_FILES: taken}, batch=run_no)
+        table.compact(ROWS)
+        table.compact(TAKEN_FILES)
+        if still_waiting > files_per_commit:
+            waiting = waiting.where(F.col("path") > taken.rows.agg(F.max("path")).first()[0])
     return table.read()

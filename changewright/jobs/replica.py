@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewright.functions.times import Instant, instant
@@ -25,6 +25,9 @@ from changewright.sinks.versioned import ROWS, VersionedTable
 # The initial load counts as this batch, so batches of changes are numbered from 1.
 INITIAL_BATCH = 0
 
+MERGED_FILES = "merged_files"
+WITHDRAWN_FILES = "withdrawn_files"
+
 
 class Replica:
     """A table that stays right whatever order, and however often, its changes arrive.
@@ -33,11 +36,14 @@ class Replica:
     record can neither overwrite a newer image nor revive a row. A merge writes only the keys that
     it touches, as a new layer; reads take the newest event across layers, and layers are folded
     together as they pile up. The cost of a merge thus follows the batch, not the table.
+    Records of files that were backed out (see `jobs.back_out`) are never merged again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: SourceTable):
+    def __init__(
+        self, spark: SparkSession, path: str, table: SourceTable, part: Column | None = None
+    ):
         self.table = table
-        self.store = VersionedTable(spark, path)
+        self.store = VersionedTable(spark, path, part)
 
     def create(self, unload: DataFrame) -> None:
         """Store the raw initial load, unless the table has been started already."""
@@ -47,11 +53,8 @@ class Replica:
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply raw change records, all or none. A `batch` that was applied before is skipped."""
         if batch is None or not self.store.has_applied(batch):
-            self.merge_events(self.events_of(changes), batch)
-
-    def merge_events(self, events: DataFrame, batch: int | None = None) -> None:
-        self.store.commit(append={ROWS: events}, batch=batch)
-        self.compact()
+            self.store.commit(append={ROWS: self.events_of(changes)}, batch=batch)
+            self.compact()
 
     def compact(self) -> None:
         self.store.compact(ROWS, self._newest)
@@ -59,7 +62,9 @@ class Replica:
     def rows(self, after_batch: int | None = None) -> DataFrame:
         """The rows with the `last_seq` that set them, now or as an earlier batch left them."""
         version = None if after_batch is None else self.store.version_after(after_batch)
-        return present_rows(self.store.read(ROWS, version, self._newest), self.table)
+        return present_rows(
+            self.store.read_by_key(self.table.key, self._newest, version), self.table
+        )
 
     def initial_events(self, unload: DataFrame) -> DataFrame:
         rows = unload_rows(cleanse_table(unload, empty_as_null=True), self.table)
@@ -68,6 +73,8 @@ class Replica:
 
     def events_of(self, changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """The newest event of each key in raw change records, apart for each value of `per`."""
+        if self.store.holds(WITHDRAWN_FILES):
+            changes = lookup(changes, self.store.read(WITHDRAWN_FILES), ["file_id"], "left_anti")
         cleansed = cleanse_table(changes, empty_as_null=True)
         events = key_events(cleansed, self.table, ["seq", *per]).drop(EXISTED)
         return newest_events(events, self.table, per=per)
@@ -100,30 +107,45 @@ def merge_landing_batches_job(
     cutoffs: Sequence[Instant],
     unload: DataFrame | None = None,
 ) -> Replica:
-    """Merge a backlog in the batches that it landed in, resuming after the last finished one.
+    """Merge the files that the replica lacks, in the batches that they landed in.
 
     Batch n holds the files that landed before the n-th of the ascending `cutoffs` and are in no
-    earlier batch. A final batch holds the rest, with the files that the log does not list. The
-    backlog is read once and set aside by batch, so no merge reads the records of another.
+    earlier batch. A final batch holds the rest, with the files that the log does not list. Each
+    batch is committed with its files, so a run after a stop, on a grown backlog or under other
+    cutoffs merges exactly those that are missing. The backlog is read once and set aside by batch,
+    so no merge reads the records of another.
     """
     replica = Replica(spark, path, table)
     if unload is not None:
         replica.create(unload)
-    last = len(cutoffs) + 1
-    pending = [batch for batch in range(1, last + 1) if not replica.store.has_applied(batch)]
-    if not pending:
-        return replica
-
+    store, last = replica.store, len(cutoffs) + 1
+    files = changes.select("file_id").distinct()
+    if store.holds(MERGED_FILES):
+        files = files.join(store.read(MERGED_FILES), "file_id", "left_anti")
     in_time = (
         F.when(F.col("landed_at") < instant(cutoff), batch)
         for batch, cutoff in enumerate(cutoffs, start=1)
     )
+    files = files.join(landing_log.select("file_id", "landed_at"), "file_id", "left").select(
+        "file_id", F.coalesce(*in_time, F.lit(last)).alias("batch_no")
+    )
+    files = materialize(files, "new-files")
+    unnamed = dict(files.groupBy("batch_no").agg(F.count_if(F.isnull("file_id"))).collect())
+    if any(unnamed.values()):
+        raise ValueError("every record needs a file_id, or it could not be merged exactly once")
+    pending = [n for n in range(1, last + 1) if n in unnamed or not store.has_applied(n)]
+    if not pending:
+        return replica
+
     needed = changes.select("seq", "op", "file_id", *before(table.key), *after(table.columns))
-    times = landing_log.select("file_id", "landed_at")
-    landed = lookup(needed, times, ["file_id"], "left")
-    numbered = landed.withColumn("batch_no", F.coalesce(*in_time, F.lit(last)))
-    events = replica.events_of(numbered.where(F.col("batch_no") >= pending[0]), per=["batch_no"])
+    events = replica.events_of(lookup(needed, files, ["file_id"], "inner"), per=["batch_no"])
     backlog = materialize(events, "backlog", partition_by=["batch_no"])
     for batch in pending:
-        replica.merge_events(backlog.where(F.col("batch_no") == batch).drop("batch_no"), batch)
+        in_batch = F.col("batch_no") == batch
+        layers = {
+            ROWS: backlog.where(in_batch).drop("batch_no"), MERGED_FILES: files.where(in_batch)
+        }
+        store.commit(append=layers, batch=batch)
+        replica.compact()
+        store.compact(MERGED_FILES)
     return replica

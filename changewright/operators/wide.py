@@ -19,7 +19,6 @@ from changewright.functions.delimited import cleansed_slice, field_at, split_fie
 from changewright.functions.keys import key_hash, key_of_operation
 from changewright.layout import INSERT, OP_POSITION, UPDATE, RecordLayout
 from changewright.operators.records import PK_HASH
-from changewright.plans.skew import spread
 from changewright.sources.records import FILE_NAME, filled_lines, split_full_lines, with_file_name
 
 # Past this many fields, one expression per field makes a method too long for the JVM to compile.
@@ -44,7 +43,7 @@ def keyed_arrays(lines: DataFrame, layout: RecordLayout) -> DataFrame:
         map(field, layout.insert_key_positions),
         map(field, layout.other_key_positions),
     )
-    split = with_file_name(spread(filled_lines(lines))).withColumn("fields", split_fields("line"))
+    split = with_file_name(filled_lines(lines)).withColumn("fields", split_fields("line"))
     return split.select(
         cleansed_slice("fields", 0, layout.metadata_width).alias("metadata"),
         cleansed_slice("fields", layout.slice_start, layout.slice_width).alias("kept"),
@@ -188,7 +187,7 @@ def for_every_position(figures: DataFrame, count: int) -> DataFrame:
 def records_with_op(lines: DataFrame, width: int, *operations: str) -> DataFrame:
     """The full lines with one of these codes, and their raw `fields`. No other line is split."""
     wanted = lines.where(cleanse(field_at("line", OP_POSITION)).isin(*operations))
-    return split_full_lines(spread(wanted) if width > WIDE_ABOVE else wanted, width)
+    return split_full_lines(wanted, width)
 
 
 def _after_images(lines: DataFrame, layout: RecordLayout) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,15 @@ DEFAULT_MIN_HOT_ROWS = 50_000
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 4096
+# A large input gets more slices than that, so that none has more rows than a task takes in stride.
+ROWS_PER_TASK = 8_000_000
 SAMPLED_ROWS_PER_HOT_KEY = 1000
 SKETCH_ENTRIES_PER_SLICE = 16
+# The most that Spark's sketch of frequent items can hold.
+MAX_SKETCH_ENTRIES = 1_000_000
 # One task merges the sketches, so an input that may be this large is counted to bound its sample.
 LARGE_INPUT_BYTES = 16 * 1024**3
 MAX_SAMPLED_ROWS = 4_000_000
-MAX_SPREAD = 64
 
 _SALT = "_salt"
 
@@ -31,17 +35,31 @@ class Skew:
     """The hot keys of a table, and how to split them.
 
     A key is hot if it holds more than 1/`slices` of all rows, so there are fewer than `slices` of
-    them however large the table is. `cuts` are quantiles of the column that orders the rows.
-    These figures only steer the partitioning: results are exact even if they are off.
+    them. `shares` gives each one's share of the rows, by its hash. `cuts` are quantiles of the
+    column that orders the rows. These figures only steer the partitioning: results are exact even
+    if they are off.
     """
 
-    hot_hashes: tuple[int, ...]
+    shares: Mapping[int, float]
     slices: int
     cuts: tuple[float, ...] = ()
 
+    @property
+    def hot_hashes(self) -> tuple[int, ...]:
+        return tuple(sorted(self.shares))
+
     def is_hot(self, key: Sequence[ColumnOrName]) -> Column:
         return _hash_of(key).isin(*self.hot_hashes)
 
+    def salts(self, key: Sequence[ColumnOrName]) -> Column:
+        """In how many parts to split a key: a power of two that follows its share, or else 1."""
+        by_count: dict[int, list[int]] = {}
+        for key_hash, share in self.shares.items():
+            count = 2 ** math.ceil(math.log2(2 * share * self.slices))
+            by_count.setdefault(count, []).append(key_hash)
+        tiers = (F.when(_hash_of(key).isin(*hashes), count) for count, hashes in by_count.items())
+        return F.coalesce(*tiers, F.lit(1))
+
 
 def measure_skew(
     rows: DataFrame, key: Sequence[ColumnOrName], order: ColumnOrName | None = None
@@ -51,21 +69,27 @@ def measure_skew(
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / max(min_rows, 1))
     if _estimated_bytes(rows) > LARGE_INPUT_BYTES:
-        fraction = min(fraction, MAX_SAMPLED_ROWS / max(rows.count(), 1))
+        count = max(rows.count(), 1)
+        fraction = min(fraction, MAX_SAMPLED_ROWS / count)
+        slices = min(max(slices, math.ceil(count / ROWS_PER_TASK)), MAX_SKETCH_ENTRIES // 2)
 
-    tracked = F.lit(SKETCH_ENTRIES_PER_SLICE * slices)
+    tracked = F.lit(min(SKETCH_ENTRIES_PER_SLICE * slices, MAX_SKETCH_ENTRIES))
     sketches = [
         F.count("*").alias("sampled"),
         F.call_function("approx_top_k", _hash_of(key), F.lit(slices), tracked).alias("frequent"),
     ]
     if order is not None:
-        ranks = [index / slices for index in range(1, slices)]
+        ranks = F.expr(f"array({', '.join(f'{index / slices}D' for index in range(1, slices))})")
         sketches.append(F.percentile_approx(column(order).cast("double"), ranks).alias("cuts"))
     summary = rows.sample(fraction, seed=0).agg(*sketches).first().asDict()
 
     limit = max(summary["sampled"] / slices, min_rows * fraction)
-    hot = [entry["item"] for entry in summary["frequent"] or () if entry["count"] > limit]
-    return Skew(tuple(sorted(hot)), slices, tuple(sorted(set(summary.get("cuts") or ()))))
+    shares = {
+        entry["item"]: entry["count"] / summary["sampled"]
+        for entry in summary["frequent"] or ()
+        if entry["count"] > limit
+    }
+    return Skew(shares, slices, tuple(sorted(set(summary.get("cuts") or ()))))
 
 
 def lookup(
@@ -84,29 +108,21 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     key = list(key)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(table, key, how)
     skew = measure_skew(rows if measured_on is None else measured_on, key)
     if not skew.hot_hashes:
         return rows.join(table, key, how)
 
-    salt = F.when(skew.is_hot(key), F.pmod(_scatter(rows), skew.slices))
     table_key = [column(name).cast(rows.schema[name].dataType) for name in key]
-    last_salt = F.when(skew.is_hot(table_key), skew.slices - 1).otherwise(0)
-    salted = rows.withColumn(_SALT, salt.otherwise(0))
-    replicated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = rows.withColumn(_SALT, F.pmod(_scatter(rows), skew.salts(key)))
+    replicated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), skew.salts(table_key) - 1)))
     return salted.join(replicated, [*key, _SALT], how).drop(_SALT)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that fits one split but is costly per row.
-
-    Larger inputs have splits enough and are not shuffled.
-    """
-    spark = rows.sparkSession
-    if rows.isStreaming or _estimated_bytes(rows) > _sql_settings(rows).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(min(spark.sparkContext.defaultParallelism, MAX_SPREAD))
+def fits_broadcast(table: DataFrame) -> bool:
+    """The planner's own size check for a broadcast join, asked ahead of time."""
+    return _estimated_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
 
 
 def _scatter(rows: DataFrame) -> Column:
@@ -122,11 +138,6 @@ def _hash_of(key: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*map(column, key))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """The planner's own size check for a broadcast join, asked ahead of time."""
-    return _estimated_bytes(table) <= _sql_settings(table).autoBroadcastJoinThreshold()
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -9,29 +9,37 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changewright.filesystem import RemotePath
+from changewright.plans.skew import fits_broadcast
 
 ROWS = "rows"
 MAX_LAYERS = 8
 
+_PART = "_part"
+
 # Settles the rows of several layers into what a single layer would hold.
 Reducer = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One manifest: the layers and schema of each dataset, and the last batch that they include."""
+    """One manifest: the layers and schema of each dataset, and the batches that they include.
+
+    `batch` was applied last. `applied` lists them all, as runs of first and last number.
+    """
 
     number: int = 0
     batch: int | None = None
     layers: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    applied: list[list[int]] = field(default_factory=list)
+    settings: dict[str, str | int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -43,26 +51,48 @@ class Layer:
 
 
 class VersionedTable:
-    """One or more named datasets, such as rows and their totals, that are committed together."""
+    """One or more named datasets, such as rows and their totals, that are committed together.
 
-    def __init__(self, spark: SparkSession, path: str):
+    `part` is an integer that follows from a row of the dataset `rows`. Each value gets a folder of
+    its own in every layer, so that `read_near` can leave the others unread.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._part = part
         self._root = RemotePath(spark, self.path)
         self.latest = next(self.history(), Version())
+        self._settings = dict(self.latest.settings)
 
     def exists(self) -> bool:
         return self.latest.number > 0
 
+    def holds(self, dataset: str) -> bool:
+        return dataset in self.latest.layers
+
     def has_applied(self, batch: int) -> bool:
-        return self.latest.batch is not None and batch <= self.latest.batch
+        return any(first <= batch <= last for first, last in self.latest.applied)
+
+    def highest_batch(self) -> int | None:
+        return self.latest.applied[-1][1] if self.latest.applied else None
+
+    def require(self, **settings: str | int) -> None:
+        """Fail if the table was written under other `settings`. The next commit records them."""
+        for name, value in settings.items():
+            if (stored := self._settings.setdefault(name, value)) != value:
+                raise ValueError(f"{self.path} was written with {name} {stored}, not {value}")
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
         folder = self._root / "versions"
         for name in sorted(folder.names(), reverse=True):
             if name.endswith(".json"):
-                yield Version(**json.loads((folder / name).read_text()))
+                manifest = json.loads((folder / name).read_text())
+                if "applied" not in manifest and manifest["batch"] is not None:
+                    # Earlier manifests named only the last of batches that came in order.
+                    manifest["applied"] = [[0, manifest["batch"]]]
+                yield Version(**manifest)
 
     def version_after(self, batch: int) -> Version:
         """The table as it stood when `batch` was the last one applied."""
@@ -82,12 +112,44 @@ class VersionedTable:
         rows = self._read_layers(layers, version.schemas[dataset])
         return reduce(rows) if reduce and len(layers) > 1 else rows
 
-    def stage(self, rows: DataFrame | Layer) -> Layer:
+    def read_by_key(
+        self, key: Sequence[str], reduce: Reducer, version: Version | None = None
+    ) -> DataFrame:
+        """`read` for rows whose layers each hold a `key` at most once.
+
+        While the keys of the newer layers fit a broadcast, the rest of the oldest layer passes by
+        `reduce` and its shuffle.
+        """
+        version = version or self.latest
+        if len(layers := version.layers.get(ROWS, ())) > 1:
+            oldest = self._read_layers(layers[:1], version.schemas[ROWS])
+            newer = self._read_layers(layers[1:], version.schemas[ROWS])
+            if fits_broadcast(touched := newer.select(*key)):
+                rivals = oldest.join(touched, list(key), "left_semi").unionByName(newer)
+                return oldest.join(touched, list(key), "left_anti").unionByName(reduce(rivals))
+        return self.read(ROWS, version, reduce)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those parts that any of `rows` belong to, not reduced."""
+        wanted = {f"{_PART}={part}" for (part,) in rows.select(self._part).distinct().collect()}
+        folders = [
+            f"{layer}/{name}"
+            for layer in self.latest.layers[ROWS]
+            for name in (self._root / layer).names()
+            if name in wanted or name.endswith(".parquet")
+        ]
+        return self._read_layers(folders, self.latest.schemas[ROWS])
+
+    def stage(self, rows: DataFrame | Layer, dataset: str = ROWS) -> Layer:
         """Write a layer ahead of its commit, so that other parts of that commit can build on it."""
         if isinstance(rows, Layer):
             return rows
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        if dataset == ROWS and self._part is not None:
+            parted = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
+            parted.write.parquet(f"{self.path}/{folder}", partitionBy=_PART)
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
         return Layer(folder, self._read_layers([folder], rows.schema.jsonValue()))
 
     def commit(
@@ -100,15 +162,15 @@ class VersionedTable:
         """Add a layer to some datasets, replace others and record `batch`, all or nothing."""
         layers, schemas = dict(self.latest.layers), dict(self.latest.schemas)
         for dataset, rows in (append or {}).items():
-            layer = self.stage(rows)
+            layer = self.stage(rows, dataset)
             self._check_columns(dataset, layer.rows)
             layers[dataset] = [*layers.get(dataset, []), layer.folder]
             schemas[dataset] = layer.rows.schema.jsonValue()
         for dataset, rows in (replace or {}).items():
-            layer = self.stage(rows)
+            layer = self.stage(rows, dataset)
             layers[dataset] = [layer.folder]
             schemas[dataset] = layer.rows.schema.jsonValue()
-        return self._publish(layers, schemas, self.latest.batch if batch is None else batch)
+        return self._publish(layers, schemas, batch)
 
     def compact(self, dataset: str = ROWS, reduce: Reducer | None = None) -> None:
         """Once a dataset has too many layers, rewrite the newest ones as one, through `reduce`.
@@ -124,10 +186,9 @@ class VersionedTable:
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
         newest = self._read_layers(layers[start:], self.latest.schemas[dataset])
-        folded = [*layers[:start], self.stage(reduce(newest) if reduce else newest).folder]
-        self._publish(
-            {**self.latest.layers, dataset: folded}, self.latest.schemas, self.latest.batch
-        )
+        folded = self.stage(reduce(newest) if reduce else newest, dataset)
+        kept = {**self.latest.layers, dataset: [*layers[:start], folded.folder]}
+        self._publish(kept, self.latest.schemas, None)
 
     def unused_layers(self) -> list[str]:
         """Folders that the latest version does not need, for a retention policy to remove."""
@@ -144,11 +205,27 @@ class VersionedTable:
 
     def _read_layers(self, layers: list[str], schema: dict) -> DataFrame:
         paths = [f"{self.path}/{layer}" for layer in layers]
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _publish(self, layers: dict, schemas: dict, batch: int | None) -> Version:
-        version = Version(self.latest.number + 1, batch, layers, schemas)
+        last, applied = self.latest.batch, self.latest.applied
+        if batch is not None:
+            last, applied = batch, _with_batch(applied, batch)
+        version = Version(
+            self.latest.number + 1, last, layers, schemas, applied, {**self._settings}
+        )
         manifest = self._root / f"versions/{version.number:012d}.json"
         manifest.publish_text(json.dumps(asdict(version)))
         self.latest = version
         return version
+
+
+def _with_batch(applied: list[list[int]], batch: int) -> list[list[int]]:
+    runs: list[list[int]] = []
+    for first, last in sorted([*applied, [batch, batch]]):
+        if runs and first <= runs[-1][1] + 1:
+            runs[-1][1] = max(runs[-1][1], last)
+        else:
+            runs.append([first, last])
+    return runs

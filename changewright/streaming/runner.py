@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changewright.filesystem import RemotePath
 from changewright.sinks.files import WRITE_OPTIONS, check_format
 from changewright.sinks.versioned import VersionedTable
 
@@ -32,13 +34,17 @@ def apply_to_table(
     """Call `apply(batch_rows, batch)` for each micro-batch; it must commit once, with that number.
 
     Batches are numbered from 1. After a stop Spark repeats the last batch that it did not see
-    finish, and that one is skipped if the table has it already.
+    finish, and that one is skipped if the table has it already. The table remembers the id in the
+    checkpoint, so a stream that has started afresh fails rather than skip its new batches.
     """
+    identity = RemotePath(table.spark, f"{table.path}/{CHECKPOINT_FOLDER}/metadata")
 
     def apply_once(batch_rows: DataFrame, batch_id: int) -> None:
-        batch = batch_id + 1
-        if table.has_applied(batch + 1):
+        batch, stream = batch_id + 1, json.loads(identity.read_text())["id"]
+        own = table.latest.settings.get("stream") == stream
+        if (table.highest_batch() or 0) > (batch if own else batch_id):
             raise RuntimeError(f"{table.path} is ahead of its stream; was the checkpoint removed?")
+        table.require(stream=stream)
         if not table.has_applied(batch):
             apply(batch_rows, batch)
 

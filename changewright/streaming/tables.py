@@ -2,13 +2,14 @@
 
 The stored table is the only state. Each micro-batch is aggregated first and then committed in one
 step, so hot keys and copies shrink before any shuffle and a restart loses or doubles nothing.
+Tables that a batch has to consult are stored in parts, and it reads only those that it touches.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +27,10 @@ from changewright.sinks.versioned import ROWS, VersionedTable
 from changewright.streaming.runner import apply_to_table
 
 TOTALS = "totals"
+# Keys are hashed into so many parts. A large table is best given thousands when it is created.
+KEY_BUCKETS = 16
+# Log positions per part.
+SEQ_SPAN = 1 << 24
 
 
 class LiveTable(ABC):
@@ -79,10 +84,12 @@ class LiveTotals(LiveTable):
         group: str,
         amount: str,
         unload: DataFrame | None = None,
+        buckets: int = KEY_BUCKETS,
     ):
         self._group, self._amount = group, amount
-        self._replica = Replica(spark, path, table.only(group, amount))
+        self._replica = Replica(spark, path, table.only(group, amount), _bucket(table, buckets))
         self.store = self._replica.store
+        self.store.require(buckets=buckets)
         if unload is not None and not self.store.exists():
             self._commit(self._replica.initial_events(unload), INITIAL_BATCH)
 
@@ -110,7 +117,7 @@ class LiveTotals(LiveTable):
         """The events that are newer than what is stored, each with the `old` event it replaces."""
         table = self._replica.table
         key = list(table.key)
-        touched = self.store.read().join(events.select(*key), key, "left_semi")
+        touched = self.store.read_near(events).join(events.select(*key), key, "left_semi")
         stored = newest_events(touched, table).select(
             *key, F.struct("seq", PRESENT, *table.values).alias("old")
         )
@@ -126,9 +133,12 @@ class LiveHistory(LiveTable):
     intervals it shortens, and of several stored copies of an interval the shortest is right.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: SourceTable):
+    def __init__(
+        self, spark: SparkSession, path: str, table: SourceTable, buckets: int = KEY_BUCKETS
+    ):
         self._table = table
-        self.store = VersionedTable(spark, path)
+        self.store = VersionedTable(spark, path, _bucket(table, buckets))
+        self.store.require(buckets=buckets)
         self._timeline, self._touched_keys = LoopState("timeline"), LoopState("touched-keys")
 
     def apply(self, changes: DataFrame, batch: int) -> None:
@@ -158,8 +168,10 @@ class LiveHistory(LiveTable):
     def _affected_by(self, events: DataFrame) -> DataFrame:
         """The stored intervals that reach past the earliest new event of their key."""
         key = self._table.key
-        earliest = events.groupBy(*key).agg(F.min("seq").alias("_earliest"))
-        touched = lookup(self.store.read(), self._touched_keys.save(earliest), key, "inner")
+        earliest = self._touched_keys.save(
+            events.groupBy(*key).agg(F.min("seq").alias("_earliest"))
+        )
+        touched = lookup(self.store.read_near(earliest), earliest, key, "inner")
         reaches = F.col("to_seq").isNull() | (F.col("to_seq") > F.col("_earliest"))
         affected = _shortest_intervals(touched).where(reaches)
         return affected.drop("_earliest").withColumn("_stored", F.lit(True))
@@ -168,22 +180,21 @@ class LiveHistory(LiveTable):
 class FirstDeliveries(LiveTable):
     """Each change once, as a keyed after image, however far apart its copies arrive.
 
-    The output itself remembers what has been seen. A batch looks only at the stored `seq` values
-    within its own range, which Parquet statistics narrow to the most recent files.
+    The output itself remembers what has been seen. It is stored in parts of `span` log positions,
+    so a batch reads the newest part, and an older one only for a late record that falls into it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: SourceTable):
+    def __init__(self, spark: SparkSession, path: str, table: SourceTable, span: int = SEQ_SPAN):
         self._table = table
-        self.store = VersionedTable(spark, path)
+        self.store = VersionedTable(spark, path, F.expr(f"seq div {span:d}"))
+        self.store.require(span=span)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         fresh = keyed_after_images(
             cleanse_table(changes), self._table, ["seq", "changed_at", "op"], ["file_id"]
         ).distinct()
         if self.store.exists():
-            low, high = changes.agg(F.min("seq"), F.max("seq")).first()
-            seen = self.store.read().select("seq").where(F.col("seq").between(low, high))
-            fresh = fresh.join(seen, "seq", "left_anti")
+            fresh = fresh.join(self.store.read_near(changes).select("seq"), "seq", "left_anti")
         self.store.commit(append={ROWS: fresh}, batch=batch)
         self.store.compact()
 
@@ -205,6 +216,10 @@ class HourlyCounts(LiveTable):
         self.store.commit(replace={ROWS: counts}, batch=batch)
 
 
+def _bucket(table: SourceTable, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*table.key), buckets)
+
+
 def _shortest_intervals(copies: DataFrame) -> DataFrame:
     identity = [name for name in copies.columns if name != "to_seq"]
     return copies.groupBy(*identity).agg(F.min("to_seq").alias("to_seq"))

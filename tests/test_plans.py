@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from changewright.plans.grouping import newest_per_key, with_group_totals
 from changewright.plans.ordered import count_before, following, max_before, previous, scan_in_order
-from changewright.plans.scratch import SHARED_FOLDER_SETTING, LoopState, shared_folder
-from changewright.plans.scratch import materialize
-from changewright.plans.skew import MAX_SLICES, lookup, measure_skew, spread
+from changewright.plans.scratch import SHARED_FOLDER_SETTING, LoopState, materialize, shared_folder
+from changewright.plans.skew import MAX_SLICES, lookup, measure_skew
 from tests.support import bag, configured, frame, physical_plan
 
 ROWS = 300_000
@@ -134,9 +133,12 @@ def test_per_key_aggregates(spark, either_plan):
     assert bag(sized.select("k", "size")) == bag([("a", 3)] * 3 + [("b", 1)])
 
 
-def test_only_small_inputs_are_spread(spark):
-    assert "Exchange" in physical_plan(spread(spark.range(10)))
-    assert "Exchange" not in physical_plan(spread(spark.range(10**12)))
+def test_slices_follow_the_size_of_a_large_input_and_salts_the_share_of_a_key(skewed, monkeypatch):
+    monkeypatch.setattr("changewright.plans.skew.LARGE_INPUT_BYTES", 0)
+    monkeypatch.setattr("changewright.plans.skew.ROWS_PER_TASK", 50)
+    skew = measure_skew(skewed, ["key"])
+    assert skew.slices == ROWS // 50 > MAX_SLICES
+    assert bag(skewed.select(skew.salts(["key"])).distinct()) <= bag([(1,), (4096,), (8192,)])
 
 
 def test_a_loop_keeps_only_its_latest_table(spark):

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from changewright.jobs.archive import compact_log_job, export_after_images_job
-from changewright.jobs.replica import Replica, merge_job, merge_landing_batches_job
+from changewright.jobs.back_out import back_out_job
+from changewright.jobs.replica import WITHDRAWN_FILES, Replica, merge_job, merge_landing_batches_job
 from changewright.sinks.versioned import MAX_LAYERS, ROWS, VersionedTable
 from tests import logs
 from tests.logs import ITEMS, START, change_frame, unload_frame
-from tests.support import bag, frame
+from tests.support import bag, configured, frame, physical_plan
 
 LOG = logs.random_log(3)
 UNLOAD = logs.random_unload(3)
@@ -49,6 +50,78 @@ def test_a_numbered_batch_is_applied_once(spark, tmp_path):
     assert replica.store.latest.number == 1
 
 
+def test_a_lower_batch_may_come_later(spark, tmp_path):
+    Replica(spark, str(tmp_path), ITEMS).merge(change_frame(spark, LOG[:200]), batch=2)
+    replica = Replica(spark, str(tmp_path), ITEMS)
+    assert not replica.store.has_applied(1)
+    replica.merge(change_frame(spark, LOG[200:]), batch=1)
+    assert bag(replica.rows()) == bag(logs.final_rows(LOG))
+    assert replica.store.latest.applied == [[1, 2]]
+
+
+def test_untouched_rows_of_the_initial_load_pass_no_shuffle(spark, tmp_path):
+    unload = [(row_id, f"order {row_id}", "1", "new", "1") for row_id in range(5000)]
+    changes = [logs.Change(1, START, "D", ("order 7", "1", "new", "1"), logs.NO_IMAGE, 1), *LOG[:9]]
+    replica = merge_job(
+        spark, str(tmp_path), ITEMS, change_frame(spark, changes), unload_frame(spark, unload)
+    )
+    rows = replica.rows()
+    assert bag(rows) == bag(logs.final_rows(changes, unload))
+    plan = physical_plan(rows).partition("== Initial Plan ==")[0]
+    untouched = plan[: plan.index("LeftAnti")]
+    assert "BroadcastHashJoin" in untouched and "Shuffle" not in untouched
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert bag(replica.rows()) == bag(logs.final_rows(changes, unload))
+
+
+@pytest.mark.parametrize("later_cutoffs", [(4,), (4, 8), (), (2, 9, 20)])
+def test_a_grown_backlog_is_merged_whole(spark, tmp_path, later_cutoffs):
+    def run(last_file, cutoffs):
+        landings = [(file_id, START + timedelta(days=file_id)) for file_id in range(1, 12)]
+        landed = [change for change in LOG if change.file_id <= last_file and change.file_id != 2]
+        return merge_landing_batches_job(
+            spark,
+            str(tmp_path),
+            ITEMS,
+            change_frame(spark, LOG if last_file == 12 else landed),
+            frame(spark, landings, "file_id bigint, landed_at timestamp_ntz"),
+            [START + timedelta(days=days) for days in cutoffs],
+        )
+
+    run(5, (4,))
+    grown = run(12, later_cutoffs)
+    assert bag(grown.rows()) == bag(logs.final_rows(LOG))
+    assert run(12, later_cutoffs).store.latest == grown.store.latest
+
+
+def test_backing_files_out_equals_never_merging_them(spark, tmp_path, monkeypatch):
+    changes, unload = change_frame(spark, LOG), unload_frame(spark, UNLOAD)
+    replica = merge_job(spark, str(tmp_path), ITEMS, changes, unload)
+
+    def back_out(*file_ids):
+        files = frame(spark, [(file_id,) for file_id in file_ids], "file_id bigint")
+        return back_out_job(replica, files, changes, unload).collect()
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(VersionedTable, "_publish", lambda *_: 1 / 0)
+        back_out(1)
+    assert bag(Replica(spark, str(tmp_path), ITEMS).rows()) == bag(logs.final_rows(LOG, UNLOAD))
+
+    back_out(1, 2, 3)
+    corrections, version = back_out(3, 4, 5, 6), replica.store.latest
+    assert back_out(1, 6) == corrections and replica.store.latest == version
+    assert replica.store.read(WITHDRAWN_FILES).count() == 6
+
+    sound = [change for change in LOG if change.file_id > 6]
+    downstream = {row[:2]: row[2:4] for row in logs.final_rows(LOG, UNLOAD)}
+    for row in sorted(corrections, key=lambda row: row.version):
+        assert (row.op == "I") == (downstream.pop(row[:2], None) is None)
+        downstream |= {} if row.op == "D" else {row[:2]: (row.status, row.amount)}
+    assert downstream == {row[:2]: row[2:4] for row in logs.final_rows(sound, UNLOAD)}
+    replica.merge(changes)
+    assert bag(replica.rows()) == bag(logs.final_rows(sound, UNLOAD))
+
+
 def test_landing_batches_resume_after_a_stop(spark, tmp_path, monkeypatch):
     # Files 11 and 12 are not listed, and no file lands between the second and third cutoff.
     landings = [(file_id, START + timedelta(days=file_id)) for file_id in range(1, 11)]

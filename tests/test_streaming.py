@@ -1,5 +1,6 @@
 """Streams over several batches and restarts, with made-up records that come late and twice."""
 
+import shutil
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -133,6 +134,56 @@ def test_a_table_ahead_of_its_stream_is_refused(spark, tmp_path):
         catch_up(spark, counts, tmp_path / "source")
 
 
+def test_a_checkpoint_that_is_lost_after_one_batch_is_noticed(spark, tmp_path):
+    deliver(tmp_path / "source", 0, LOG[:100])
+    catch_up(spark, HourlyCounts(spark, str(tmp_path / "table")), tmp_path / "source")
+    shutil.copytree(tmp_path / "table", tmp_path / "copy", ignore=shutil.ignore_patterns("_check*"))
+    deliver(tmp_path / "other", 1, LOG[100:])
+    with pytest.raises(StreamingQueryException, match="was the checkpoint removed"):
+        catch_up(spark, HourlyCounts(spark, str(tmp_path / "copy")), tmp_path / "other")
+
+
+PARTED_TABLES = {
+    "totals": lambda spark, path: LiveTotals(spark, path, ITEMS, "status", "amount", buckets=24),
+    "history": lambda spark, path: LiveHistory(spark, path, ITEMS, buckets=24),
+    "deliveries": lambda spark, path: FirstDeliveries(spark, path, ITEMS, span=20),
+}
+
+
+@pytest.mark.parametrize("kind", PARTED_TABLES)
+def test_a_small_batch_with_a_late_record_reads_few_stored_files(
+    spark, tmp_path, monkeypatch, kind
+):
+    def insert(seq, order):
+        return logs.Change(
+            seq, logs.START, "I", logs.NO_IMAGE, (f"order {order}", "1", "new", "1"), 1
+        )
+
+    table = PARTED_TABLES[kind](spark, str(tmp_path))
+    for batch in range(1, 5):
+        seqs = range(100 * batch, 100 * batch + 99)
+        table.apply(change_frame(spark, [insert(seq, seq) for seq in seqs]), batch)
+    stored, opened = set(table.store.read().inputFiles()), set()
+    read_layers = table.store._read_layers
+
+    def watched(*arguments):
+        rows = read_layers(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(table.store, "_read_layers", watched)
+    table.apply(change_frame(spark, [insert(499, 498), insert(199, 150), insert(150, 150)]), 5)
+    assert 0 < len(opened & stored) <= len(stored) / 6
+    rows = table.rows()
+    assert rows.first().row_count == 396 if kind == "totals" else rows.count() == 398
+
+
+def test_a_table_keeps_its_number_of_parts(spark, tmp_path):
+    LiveHistory(spark, str(tmp_path), ITEMS, buckets=2).apply(change_frame(spark, LOG[:5]), 1)
+    with pytest.raises(ValueError, match="written with buckets 2, not 3"):
+        LiveHistory(spark, str(tmp_path), ITEMS, buckets=3)
+
+
 def test_pipe_files_are_keyed_once_across_restarts(spark, tmp_path):
     inputs, output = [tmp_path / "in1", tmp_path / "in2"], str(tmp_path / "out")
     deliveries = [
