@@ -81,9 +81,9 @@ def join_current(
     """The current child rows with the values of their current parent.
 
     The child refers to its parent by columns named like the parent's key. It is an `orphan` if
-    these are filled and no such parent exists.
+    these are filled and no such parent exists. `last_seq` is the record that last set the child.
     """
-    children = current_rows(child_changes, child, child_unload).drop("last_seq")
+    children = current_rows(child_changes, child, child_unload)
     parents = current_rows(parent_changes, parent).withColumnRenamed("last_seq", "_parent_seq")
     references = key_events(child_changes, child).select(*parent.key)
     if child_unload is not None:
@@ -92,7 +92,7 @@ def join_current(
     orphan = F.col("_parent_seq").isNull()
     for name in parent.key:
         orphan &= F.col(name).isNotNull()
-    return joined.select(*child.columns, *parent.values, orphan.alias("orphan"))
+    return joined.select(*child.columns, *parent.values, orphan.alias("orphan"), "last_seq")
 
 
 def _next_event() -> Lookaround:

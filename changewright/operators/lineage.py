@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewright.layout import UPDATE, SourceTable, after, before
-from changewright.operators.replay import current_rows
+from changewright.layout import DELETE, UPDATE, SourceTable, after, before
 from changewright.plans.components import connected_components
-from changewright.plans.grouping import newest_per_key
 from changewright.plans.ordered import previous, scan_in_order
 from changewright.plans.scratch import LoopState, materialize
 from changewright.plans.skew import lookup
 
+_END_OF_LOG = 2**63 - 1
+
 
 def renumberings(changes: DataFrame, key: str) -> DataFrame:
     """`seq`, `old_no` and `new_no` of the updates that change the column `key`, once each."""
@@ -32,43 +32,48 @@ def number_lineage(changes: DataFrame, key: str) -> DataFrame:
     The successor of a renumbering is the next one away from its new number. Chains are followed
     by pointer jumping: every open link takes over the progress of the link it points to.
     """
-    state = LoopState("links")
-    links = state.save(_first_links(materialize(renumberings(changes, key), "renumberings")))
-    is_open = F.col("next_seq").isNotNull()
-    while not (open_links := links.where(is_open)).isEmpty():
-        targets = links.select(
-            F.col("seq").alias("next_seq"),
-            F.struct("final_no", "final_seq", "hops", "next_seq").alias("target"),
-        )
-        advanced = lookup(open_links, targets, ["next_seq"], "inner").select(
-            "seq",
-            "old_no",
-            "new_no",
-            "target.final_no",
-            "target.final_seq",
-            (F.col("hops") + F.col("target.hops")).alias("hops"),
-            "target.next_seq",
-        )
-        links = state.save(links.where(~is_open).unionByName(advanced))
-    return links.drop("next_seq")
+    return _follow(renumberings(changes, key))
 
 
 def trace_references(references: DataFrame, changes: DataFrame, table: SourceTable) -> DataFrame:
-    """For rows that refer to a key which is gone from `table`, where that key went.
+    """For rows that refer to a key which is gone from `table`, where its owner went.
 
-    `final_no` ends the chain of the last renumbering away from the key. `fate` is 'renumbered' if
-    the table holds that number now, 'deleted' if it does not, and 'unknown' without a renumbering.
+    A number can be reused, so a row means whoever held it at the row's `last_seq`, which is null
+    for the start of the log. That owner left by the first renumbering or delete after it. If there
+    is none, the number was outdated already and its last owner is meant. `fate` is 'renumbered',
+    with the present number as `final_no`, or 'deleted', or 'unknown' if nobody ever left it.
     """
     (key,) = table.key
-    last_moves = newest_per_key(number_lineage(changes, key), ["old_no"], ["seq"])
-    present = current_rows(changes, table.only()).select(
-        F.col(key).alias("final_no"), F.lit("renumbered").alias("fate")
+    (old,), (new,) = before([key]), after([key])
+    op = F.col("op")
+    new_no = F.when(op == UPDATE, F.col(new))
+    leaves = op.isin(UPDATE, DELETE) & F.col(old).isNotNull() & ~F.col(old).eqNullSafe(new_no)
+    moves = changes.where(leaves).select("seq", F.col(old).alias("old_no"), new_no.alias("new_no"))
+    departures = _follow(moves.distinct()).select(
+        F.col("old_no").alias(key),
+        F.col("seq").alias("_at"),
+        F.struct("final_no").alias("_outcome"),
+    )
+    last_departures = departures.groupBy(key).agg(
+        F.lit(_END_OF_LOG).alias("_at"), F.max_by("_outcome", "_at").alias("_outcome")
+    )
+    timeline = (
+        references.withColumn("_at", F.coalesce("last_seq", F.lit(~_END_OF_LOG)))
+        .unionByName(departures.unionByName(last_departures), allowMissingColumns=True)
+        .withColumns({"_backwards": F.bitwise_not("_at"), "_leaves": F.isnotnull("_outcome")})
+    )
+    scanned = scan_in_order(
+        materialize(timeline, "timeline"),
+        [key],
+        ["_backwards", "_leaves"],
+        {"_next": previous("_outcome")},
     )
-    forwarding = lookup(last_moves, present, ["final_no"], "left").select(
-        F.col("old_no").alias(key), "final_no", F.coalesce("fate", F.lit("deleted")).alias("fate")
+    final_no = F.col("_next.final_no")
+    known = F.when(final_no.isNull(), "deleted").otherwise("renumbered")
+    fate = F.when(F.isnull("_next"), "unknown").otherwise(known)
+    return scanned.where(~F.col("_leaves")).select(
+        *references.columns, final_no, fate.alias("fate")
     )
-    traced = lookup(references, materialize(forwarding, "forwarding"), [key], "left")
-    return traced.select(*references.columns, "final_no", "fate").fillna({"fate": "unknown"})
 
 
 def identity_groups(changes: DataFrame, key: str) -> DataFrame:
@@ -97,14 +102,39 @@ def identity_groups(changes: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _follow(moves: DataFrame) -> DataFrame:
+    state = LoopState("links")
+    links = state.save(_first_links(materialize(moves, "moves")))
+    is_open = F.col("next_seq").isNotNull()
+    while not (open_links := links.where(is_open)).isEmpty():
+        targets = links.select(
+            F.col("seq").alias("next_seq"),
+            F.struct("final_no", "final_seq", "hops", "next_seq").alias("target"),
+        )
+        advanced = lookup(open_links, targets, ["next_seq"], "inner").select(
+            "seq",
+            "old_no",
+            "new_no",
+            "target.final_no",
+            "target.final_seq",
+            (F.col("hops") + F.col("target.hops")).alias("hops"),
+            "target.next_seq",
+        )
+        links = state.save(links.where(~is_open).unionByName(advanced))
+    return links.drop("next_seq")
+
+
 def _first_links(moves: DataFrame) -> DataFrame:
-    """Point each renumbering at its successor, by walking each number's timeline backwards."""
+    """Point each move at its successor, by walking each number's timeline backwards.
+
+    A move to null is a delete, which ends its chain.
+    """
     visits = moves.withColumn("number", F.explode(F.array("old_no", "new_no"))).withColumn(
         "backwards", F.bitwise_not("seq")
     )
     departure = F.when(F.col("number") == F.col("old_no"), F.col("seq"))
     scanned = scan_in_order(visits, ["number"], ["backwards"], {"next_seq": previous(departure)})
-    return scanned.where(F.col("number") == F.col("new_no")).select(
+    return scanned.where(F.col("number").eqNullSafe(F.col("new_no"))).select(
         "seq",
         "old_no",
         "new_no",

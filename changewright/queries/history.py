@@ -60,7 +60,8 @@ def orphan_claim_members(spark: SparkSession, data_dir: str) -> DataFrame:
         MEMBERS.only(),
         warehouse.normalized("claim_base"),
     )
-    return lineage.trace_references(claims.where("orphan").drop("orphan"), members, MEMBERS)
+    orphans = claims.where("orphan").drop("orphan")
+    return lineage.trace_references(orphans, members, MEMBERS).drop("last_seq")
 
 
 def member_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from changewright.queries.change_log_sql import CLAIM_RECORDS
 from changewright.queries.replica_sql import (
-    CURRENT_CLAIMS_WITH_MEMBERS_SQL,
     INITIAL_CLAIMS,
     MEMBER_RECORDS,
+    MERGE_INTO_SNAPSHOT_SQL,
     STREAM_UPSERT_SQL,
 )
 from changewright.queries.sql_parts import in_replay_order, listed, replay_steps
@@ -76,15 +76,34 @@ MEMBER_NUMBER_LINEAGE_SQL = f"""
     WHERE final_seq NOT IN (SELECT seq FROM successors)"""
 
 ORPHAN_CLAIM_MEMBERS_SQL = f"""
-    WITH forwarding AS (
-        SELECT old_no AS member_no, arg_max(final_no, seq) AS final_no
-        FROM ({MEMBER_NUMBER_LINEAGE_SQL}) GROUP BY old_no
+    WITH RECURSIVE departures AS (
+        SELECT seq, pre_member_no AS old_no, CASE WHEN op = 'U' THEN post_member_no END AS new_no
+        FROM ({MEMBER_RECORDS}) WHERE op IN ('U', 'D') AND old_no IS DISTINCT FROM new_no
+    ),
+    successors AS (
+        SELECT move.seq, min(later.seq) AS next_seq
+        FROM departures AS move
+        JOIN departures AS later ON later.old_no = move.new_no AND later.seq > move.seq
+        GROUP BY move.seq
+    ),
+    orphans AS (
+        SELECT claim_no, item_no, member_no,
+               coalesce(min(seq) FILTER (last_seq IS NULL OR seq > last_seq), max(seq)) AS seq
+        FROM ({MERGE_INTO_SNAPSHOT_SQL}) LEFT JOIN departures ON old_no = member_no
+        WHERE member_no IS NOT NULL
+          AND member_no NOT IN (SELECT member_no FROM ({STREAM_UPSERT_SQL}))
+        GROUP BY ALL
+    ),
+    walks AS (
+        FROM orphans
+        UNION ALL
+        SELECT claim_no, item_no, member_no, next_seq FROM walks JOIN successors USING (seq)
     )
-    SELECT claim_no, item_no, member_no, final_no,
-           CASE WHEN final_no IS NULL THEN 'unknown'
-                WHEN final_no IN (SELECT member_no FROM ({STREAM_UPSERT_SQL})) THEN 'renumbered'
-                ELSE 'deleted' END AS fate
-    FROM ({CURRENT_CLAIMS_WITH_MEMBERS_SQL}) LEFT JOIN forwarding USING (member_no) WHERE orphan"""
+    SELECT claim_no, item_no, member_no, new_no AS final_no,
+           CASE WHEN seq IS NULL THEN 'unknown' WHEN new_no IS NULL THEN 'deleted'
+                ELSE 'renumbered' END AS fate
+    FROM (SELECT claim_no, item_no, member_no, max(seq) AS seq FROM walks GROUP BY ALL)
+    LEFT JOIN departures USING (seq)"""
 
 MEMBER_IDENTITY_GROUPS_SQL = f"""
     WITH RECURSIVE moves AS ({_RENUMBERINGS}),

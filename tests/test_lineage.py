@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from changewright.operators.lineage import identity_groups, number_lineage
+from changewright.layout import SourceTable
+from changewright.operators.lineage import identity_groups, number_lineage, trace_references
 from tests.support import bag, frame
 
 SCHEMA = "seq bigint, op string, pre_no string, post_no string"
@@ -55,3 +56,49 @@ def test_identity_groups_are_the_connected_numbers(spark, either_plan, seed):
         groups.update(dict.fromkeys(merged, merged))
     expected = [(number, min(group), len(group)) for number, group in groups.items()]
     assert bag(identity_groups(frame(spark, rows, SCHEMA), "no")) == bag(expected)
+
+
+def traced(spark, references, rows):
+    listed = frame(spark, references, "no string, last_seq bigint")
+    return bag(trace_references(listed, frame(spark, rows, SCHEMA), SourceTable(("no",), ())))
+
+
+def test_a_reference_means_the_owner_of_its_time(spark):
+    rows = [(10, "U", "A", "B"), (20, "I", None, "A"), (30, "U", "A", "C"), (40, "D", "X", None)]
+    rows += [(50, "U", "P", "Q"), (60, "D", "Q", None), (70, "I", None, "Q"), (80, "U", "Q", "R")]
+    expected = [
+        ("A", None, "B", "renumbered"),
+        ("A", 5, "B", "renumbered"),
+        ("A", 25, "C", "renumbered"),
+        ("A", 35, "C", "renumbered"),
+        ("X", 5, None, "deleted"),
+        ("P", 5, None, "deleted"),
+        ("never seen", 5, None, "unknown"),
+    ]
+    assert traced(spark, [row[:2] for row in expected], rows) == bag(expected)
+
+
+def test_tracing_equals_following_each_owner_through_the_log(spark, either_plan):
+    rng, numbers = random.Random(0), ["hot"] * 9 + [f"n{number}" for number in range(25)]
+    rows = [
+        (seq, rng.choice("UUUUUDI"), rng.choice(numbers), rng.choice([*numbers, None]))
+        for seq in range(0, 300, 2)
+    ]
+    references = [(rng.choice(numbers), rng.choice([None, *range(1, 320, 8)])) for _ in range(200)]
+    leaving = [
+        (seq, old, new if op == "U" else None)
+        for seq, op, old, new in rows
+        if op == "D" or (op == "U" and old != new)
+    ]
+    expected = []
+    for number, set_at in references:
+        own = [seq for seq, old, _ in leaving if old == number]
+        start = next(
+            (seq for seq in own if set_at is None or seq > set_at), own[-1] if own else None
+        )
+        held = number if own else None
+        for seq, old, new in leaving:
+            held = new if old == held and seq >= start else held
+        fate = "renumbered" if held else "deleted" if own else "unknown"
+        expected.append((number, set_at, held, fate))
+    assert traced(spark, references, rows * 2) == bag(expected)
