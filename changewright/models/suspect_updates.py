@@ -34,8 +34,8 @@ FEATURE_COUNT = 1 << 13
 OFFICE_HOURS = (6, 18)
 # A normal prior on each weight, so that a trait seen only a few times cannot decide alone.
 PRIOR_VARIANCE = 1.0
-# The ranking settles long before the weights of rare traits do.
-MAX_ITERATIONS = 20
+# The fit ends once the loss falls by less than this share, however many steps that takes.
+TOLERANCE = 1e-5
 # Cleansing deletes double quotes, so no trait holds one.
 TRAIT_SEPARATOR = '"'
 
@@ -84,7 +84,6 @@ def describe_updates(changes: DataFrame, table: SourceTable, status: str, amount
         F.when(scale != 0, trait("amount scaled", scale.cast("string"))),
         F.when(scale > 0, trait("amount inflated")),
         F.when(F.col("flipped"), trait("amount sign flipped")),
-        trait("actor", actor),
         F.when(~F.hour("changed_at").between(*OFFICE_HOURS), trait("after hours", actor)),
     ]
     listed = F.concat_ws(TRAIT_SEPARATOR, *traits).alias("traits")
@@ -108,7 +107,7 @@ def train(updates: DataFrame, verdicts: DataFrame) -> LogisticRegressionModel:
         )
     penalty = 1 / (PRIOR_VARIANCE * sum(totals.values()))
     regression = LogisticRegression(
-        weightCol="count", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS
+        weightCol="count", regParam=penalty, standardization=False, tol=TOLERANCE, maxIter=2**31 - 1
     )
     return regression.fit(_with_features(patterns))
 
