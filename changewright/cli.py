@@ -14,13 +14,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from changewright.jobs import archive, change_key, flatten, incremental, screening
+from changewright.jobs import archive, change_key, evolving, flatten, incremental, screening
 from changewright.jobs.report import describe
 from changewright.layout import Mode
 from changewright.operators.records import PREVIEW_ROWS
 from changewright.queries.catalog import all_queries
 from changewright.session import build_session
 from changewright.sinks.files import FORMATS, write_table
+from changewright.sources.landing import Directories
 from changewright.streaming import files as streams
 
 
@@ -53,6 +54,7 @@ COMMANDS: dict[str, Callable] = {
     "change-key-validated": screening.validated_change_key_job,
     "change-key-incremental": incremental.incremental_change_key_job,
     "feeds": run_feeds,
+    "merge-layouts": evolving.merge_layouts_job,
     "repair": screening.repair_job,
     "drop-resent": screening.drop_resent_job,
     "archive": archive.archive_files_job,
@@ -77,12 +79,22 @@ OPTIONS = {
     "mode": {"choices": [mode.value for mode in Mode], "help": "how to slice and key a record"},
     "delimiter": {"help": "text between the flattened fields"},
     "null_marker": {"help": "text for a null field, which is otherwise skipped"},
+    "escape": {"help": "character before a quote within quotes; by default another quote"},
+    "legacy_form": {"action": "store_true", "help": "null and '' alike, file names escaped"},
+    "key": {"nargs": "+", "help": "names of the primary-key columns"},
+    "renames": {"type": json.loads, "help": "JSON object of other names and the columns they mean"},
+    "files_per_commit": {"type": int, "help": "number of files to commit together"},
     "file_format": {"choices": FORMATS, "help": "format of the output"},
     "single_file": {"action": "store_true", "help": "write one file, through one task"},
     "keep_accepted_lines": {"action": "store_true", "help": "store accepted lines raw as well"},
     "run_no": {"type": int, "help": "number to tag this run's rows with"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
+# How to read the directories, for every job that has some.
+READING = {
+    "recursive": "read the files in subdirectories too",
+    "escaped_names": "keep file names percent-escaped, as in a%%20b.csv",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -103,6 +115,11 @@ def build_parser() -> argparse.ArgumentParser:
                 flag = "--" + name.replace("_", "-")
                 required = parameter.default is parameter.empty
                 arguments.add_argument(flag, required=required, **OPTIONS[name])
+        if "inputs" in inspect.signature(job).parameters:
+            for name, purpose in READING.items():
+                arguments.add_argument(
+                    "--" + name.replace("_", "-"), action="store_true", help=purpose
+                )
     return parser
 
 
@@ -120,6 +137,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session(arguments.pop("master"))
     try:
+        if reading := {name: arguments.pop(name) for name in READING if name in arguments}:
+            arguments["inputs"] = Directories(spark, arguments["inputs"], **reading)
         result = job(spark, **arguments)
     except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"changewright: {error}\n")

@@ -63,6 +63,9 @@ class RemotePath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self} already exists")
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def remove_folder(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from changewright.functions.cleansing import PADDING, cleanse
 from changewright.functions.columns import ColumnOrName, column
 
-# Spark's CSV parser gives up on a line with more fields than this, instead of cutting it.
+# Spark's CSV parser gives up on a line with more fields than this, so such a line is cut first.
 MAX_CSV_FIELDS = 1 << 20
 # Quoting as in RFC 4180. The parser would swallow NUL inside quotes as a second escape character,
 # so that role goes to the line feed, which it never sees.
@@ -24,10 +24,25 @@ CSV_PARSING = {
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a feed separates its fields. Only in a `quoted` one do quotes protect a separator."""
+    """How a feed separates its fields. Only in a `quoted` one do quotes protect a separator.
+
+    Within quotes, `escape` makes the quote or the escape that follows it plain text.
+    """
 
     separator: str
     quoted: bool
+    escape: str = '"'
+
+    def __post_init__(self) -> None:
+        if len(self.escape) != 1 or self.escape == self.separator:
+            raise ValueError(f"{self.escape!r} cannot be the escape character")
+
+    @property
+    def field_pattern(self) -> str:
+        """One field: wholly in quotes, or else all up to the next separator."""
+        separator, escape = re.escape(self.separator), re.escape(self.escape)
+        escaped = '""' if self.escape == '"' else f"{escape}(?s:.)"
+        return rf'(?>"(?:[^"{escape}]++|{escaped})*+"(?={separator}|\z)|[^{separator}]*+)'
 
 
 PIPE = Dialect("|", quoted=False)
@@ -72,10 +87,35 @@ def split_outside_quotes(line: ColumnOrName, separator: str = PIPE.separator) ->
     )
 
 
+def quoted_fields(line: ColumnOrName, dialect: Dialect = COMMA) -> Column:
+    """The raw fields, with their quotes. One that is wholly in quotes may hold separators."""
+    opened = F.concat(F.lit(dialect.separator), column(line))
+    pattern = f"{re.escape(dialect.separator)}({dialect.field_pattern})"
+    return F.regexp_extract_all(opened, F.lit(pattern), 1)
+
+
 def parse_csv(line: ColumnOrName, width: int, separator: str = COMMA.separator) -> Column:
     """A struct `_c0`, `_c1`, ... of exactly `width` fields. Backslashes are ordinary text."""
+    line, field = column(line), Dialect(separator, quoted=True).field_pattern
+    leading = rf"\A{field}(?:{re.escape(separator)}{field}){{0,{width - 1}}}+"
+    too_many = (F.octet_length(line) >= MAX_CSV_FIELDS) & (
+        field_count(line, separator) >= MAX_CSV_FIELDS
+    )
+    cut = F.when(too_many, F.regexp_extract(line, leading, 0)).otherwise(line)
     schema = ", ".join(f"{name} string" for name in positional_names(width))
-    return F.from_csv(column(line), schema, {"sep": separator, **CSV_PARSING})
+    return F.from_csv(cut, schema, {"sep": separator, **CSV_PARSING})
+
+
+def parse_escaped(line: ColumnOrName, dialect: Dialect) -> Column:
+    """The values of a line whose escape is not the quote itself. An empty field is ''."""
+    escape = re.escape(dialect.escape)
+
+    def value(raw: Column) -> Column:
+        inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
+        plain = F.regexp_replace(inner, f'{escape}(["{escape}])', "$1")
+        return F.when(raw.startswith('"') & raw.endswith('"') & (raw != '"'), plain).otherwise(raw)
+
+    return F.transform(quoted_fields(line, dialect), value)
 
 
 def positional_names(width: int) -> list[str]:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from changewright.functions.columns import ColumnOrName, column
 
+# Spaces, control characters and the signs that RFC 2396 excludes from a path.
+UNFIT_FOR_URI = r"""[\p{Z}\p{Cc}"#%<>?\[\\\]^`{|}]"""
+
 
 def file_name(path: ColumnOrName) -> Column:
     """What follows the last slash."""
@@ -22,3 +25,15 @@ def unescaped(uri: ColumnOrName) -> Column:
     """Undo the percent escapes in the paths that Spark reports. A plus sign stands for itself."""
     decoded = F.url_decode(F.replace(column(uri), F.lit("+"), F.lit("%2B")))
     return F.when(column(uri).contains("%"), decoded).otherwise(column(uri))
+
+
+def escaped(name: ColumnOrName) -> Column:
+    """Percent-escape what a URI's path cannot hold, as Hadoop does. Letters of any script stay."""
+
+    def escape(character: Column) -> Column:
+        percents = F.regexp_replace(F.hex(character), "..", "%$0")
+        return F.when(character.rlike(UNFIT_FOR_URI), percents).otherwise(character)
+
+    characters = F.regexp_extract_all(column(name), F.lit("(?s)."), 0)
+    spelled = F.array_join(F.transform(characters, escape), "")
+    return F.when(column(name).rlike(UNFIT_FOR_URI), spelled).otherwise(column(name))

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewright.filesystem import require_absent
+from changewright.functions.paths import escaped
 from changewright.jobs.report import describe
 from changewright.layout import Mode, RecordLayout
 from changewright.operators.records import PK_HASH, cleanse_table, post_image, with_pk_hash
 from changewright.operators.wide import WIDE_ABOVE, keyed_arrays, pack, unpack
-from changewright.sinks.files import check_format, write_array_csv, write_table
+from changewright.sinks.files import check_format, write_array_csv, write_legacy_csv, write_table
 from changewright.sources.landing import Inputs, Landing, open_landing
 from changewright.sources.readers import pipe_field_names
 from changewright.sources.records import FILE_NAME, read_records, require_unused
@@ -87,6 +88,7 @@ def change_key_job(
     file_format: str = "csv",
     single_file: bool = False,
     options: Mapping[str, str] | None = None,
+    legacy_form: bool = False,
     report: TextIO | None = None,
 ) -> DataFrame:
     """Slice, cleanse and key the records in `inputs`, write them and return them as read back.
@@ -94,13 +96,22 @@ def change_key_job(
     `inputs` are directories, as a list or one whitespace-separated string. CSV is comma-separated
     and has no header, so `report` receives the schema. `output` must not exist; see `write_table`
     for `single_file` and `options`.
+
+    `legacy_form` is for consumers of the CSV that Spark 2.2 wrote: file names are percent-escaped
+    and null and '' look alike. As the two cannot be told apart again, each `line` is returned.
     """
+    if legacy_form and (file_format != "csv" or options):
+        raise ValueError("the legacy form is CSV and takes no options")
     require_absent(spark, output)
     feed = open_feed(spark, inputs, key_count, width, mode, sidecar)
     keyed = feed.keyed(feed.landing.lines())
-    written = write_table(keyed, output, file_format, single_file=single_file, options=options)
-    describe(written, report)
-    return written
+    describe(keyed, report)
+    if legacy_form:
+        named = keyed.withColumn(FILE_NAME, escaped(FILE_NAME))
+        return write_legacy_csv(named, output, single_file=single_file)
+    return write_table(
+        keyed, output, file_format, single_file=single_file, options=options, from_lines=True
+    )
 
 
 def wide_change_key_job(
@@ -165,5 +176,6 @@ def _write_named(feed: PipeFeed, output: str, file_format: str) -> DataFrame:
     if file_format == "csv" and feed.layout.width > WIDE_ABOVE:
         return feed.write_csv_from_arrays(output, header=True)
     options = {"header": "true"} if file_format == "csv" else {}
-    written = write_table(feed.keyed(feed.landing.lines()), output, file_format, options=options)
+    keyed = feed.keyed(feed.landing.lines())
+    written = write_table(keyed, output, file_format, options=options, from_lines=True)
     return pack(written, feed.layout.metadata_width)

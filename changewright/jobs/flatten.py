@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ def flatten_job(
     mode: Mode = Mode.MIDPOINT,
     delimiter: str = DEFAULT_DELIMITER,
     null_marker: str | None = None,
+    escape: str = COMMA.escape,
     output: str | None = None,
     file_format: str = "text",
     single_file: bool = False,
@@ -43,14 +45,15 @@ def flatten_job(
     `inputs` are directories, as a list or one whitespace-separated string. `sidecar` names their
     fields; without it, the `meta.dat` files beside the data must all agree. With `output` the lines
     are written there and returned as read back. `report` receives the schema and a few rows.
+    `escape` is what stands before a quote within quotes: another quote, or say a backslash.
     """
     landing = open_landing(spark, inputs, sidecar)
     names = comma_field_names(landing, sidecar)
-    flat = flatten_lines(landing.lines(), names, mode, delimiter, null_marker)
+    flat = flatten_lines(landing.lines(), names, mode, delimiter, null_marker, escape)
     describe(flat, report, PREVIEW_ROWS)
     if output is None:
         return flat
-    return write_table(flat, output, file_format, single_file=single_file)
+    return write_table(flat, output, file_format, single_file=single_file, from_lines=True)
 
 
 def flatten_lines(
@@ -59,11 +62,12 @@ def flatten_lines(
     mode: Mode = Mode.MIDPOINT,
     delimiter: str = DEFAULT_DELIMITER,
     null_marker: str | None = None,
+    escape: str = COMMA.escape,
 ) -> DataFrame:
     """The steps of the flatten job, on a batch or a stream of lines."""
     layout = RecordLayout(len(names), COMMA_METADATA_WIDTH, mode)
     return (
-        read_records(lines, names, COMMA)
+        read_records(lines, names, replace(COMMA, escape=escape))
         .transform(post_image, layout)
         .transform(flatten_record, delimiter, null_marker)
     )
@@ -84,9 +88,9 @@ def flatten_directories_job(
     A directory without a sidecar is skipped, with a warning in the log.
     """
     require_absent(spark, output)
-    landing = open_landing(spark, inputs, sidecar_name)
+    landing = open_landing(spark, inputs, sidecar_name=sidecar_name)
     flat = flatten_directories(landing.lines(), find_layouts(landing, sidecar_name), delimiter)
-    return write_table(flat, output, file_format, single_file=single_file)
+    return write_table(flat, output, file_format, single_file=single_file, from_lines=True)
 
 
 def read_drifted_directories(
@@ -97,5 +101,5 @@ def read_drifted_directories(
     sidecar_name: str = LINE_SIDECAR,
 ) -> DataFrame:
     """Read directories of different layouts as one table, matching fields by name."""
-    landing = open_landing(spark, inputs, sidecar_name)
+    landing = open_landing(spark, inputs, sidecar_name=sidecar_name)
     return union_by_names(landing.lines(), find_layouts(landing, sidecar_name), columns)

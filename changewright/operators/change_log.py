@@ -45,12 +45,11 @@ def keyed_after_images(
 def latest_change_per_hash(changes: DataFrame, table: SourceTable) -> DataFrame:
     """The newest record of each `pk_hash`, deletes included, and how many `records` it has.
 
-    Only the count has to see through copies, and it does so on the key and `seq` alone.
+    Copies are merged first, by key and `seq`, which also spreads a hot key over all tasks.
     """
     key = change_key_text(table).alias(KEY_TEXT)
-    images = changes.select(key, "seq", "changed_at", "op", *after_image(table))
-    counts = images.groupBy(KEY_TEXT).agg(F.count_distinct("seq").alias("records"))
-    latest = newest_per_key(images, [KEY_TEXT], ["seq"]).join(counts, KEY_TEXT)
+    images = changes.select(key, "seq", "changed_at", "op", *after_image(table)).distinct()
+    latest = newest_per_key(images, [KEY_TEXT], ["seq"], records=F.count("*"))
     return latest.select(fingerprint(KEY_TEXT).alias(PK_HASH), *latest.columns[1:])
 
 

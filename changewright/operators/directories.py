@@ -64,7 +64,8 @@ def layout_drift(lines: DataFrame, names: DataFrame, expected: Sequence[str]) ->
 
     The `drift` is 'moved' for a name that belongs elsewhere, 'new' for an unknown one and 'missing'
     past the end of the directory's layout. `records` counts the lines that a read under the
-    expected names would get wrong there.
+    expected names would get wrong there. A directory without a sidecar has nothing to compare and
+    is left out; `find_layouts` warns of those.
     """
     counts = filled_lines(lines).groupBy(directory_of("path").alias("directory")).count()
     wanted = F.lit(list(expected))

@@ -66,19 +66,25 @@ def drop_resent(lines: DataFrame, width: int) -> DataFrame:
     """The first copy of each `seq` among the full lines, by path and then line number.
 
     `copies` and `files` say how often it came, and `conflicting` whether the copies differ once
-    cleansed. Files are counted apart from the rest, so the text is shuffled only once.
+    cleansed. Lines are reduced per file first, so the input is read once and nothing is joined.
     """
     seq = to_log_position(cleanse(field_at("line", SEQ_POSITION)))
     numbered = full_lines(lines, width).withColumn("seq", seq).dropna(subset="seq")
     fields = F.transform(split_fields("line"), lambda field: cleanse(field))
     digested = numbered.withColumn("content", F.md5(F.array_join(fields, "|")))
-    firsts = digested.groupBy("seq").agg(
+    per_file = digested.groupBy("seq", "path").agg(
         F.min(F.struct("path", "line_no", "line")).alias("first"),
         F.count("*").alias("copies"),
-        (F.min("content") != F.max("content")).alias("conflicting"),
+        F.min("content").alias("least"),
+        F.max("content").alias("greatest"),
     )
-    files = numbered.groupBy("seq").agg(F.count_distinct("path").alias("files"))
-    return firsts.join(files, "seq").select("seq", "first.*", "copies", "files", "conflicting")
+    firsts = per_file.groupBy("seq").agg(
+        F.min("first").alias("first"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("files"),
+        (F.min("least") != F.max("greatest")).alias("conflicting"),
+    )
+    return firsts.select("seq", "first.*", "copies", "files", "conflicting")
 
 
 def repair_records(lines: DataFrame, width: int) -> DataFrame:

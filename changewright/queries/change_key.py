@@ -37,6 +37,15 @@ def change_key_job_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return _provider_csv(Warehouse(spark, data_dir), Mode.IMAGES)
 
 
+def original_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of `change_key_job` in the form that its long-standing consumers expect."""
+    warehouse = Warehouse(spark, data_dir)
+    providers, output = warehouse.files("provider"), warehouse.output("providers")
+    return jobs.change_key_job(
+        spark, providers, output, KEY_COUNT, PROVIDER_WIDTH, legacy_form=True
+    )
+
+
 def wide_change_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy records of 2,364 fields at the midpoint positions, as written to CSV."""
     warehouse = Warehouse(spark, data_dir)

@@ -81,3 +81,24 @@ NAMED_PIPE_SCAN_SQL = f"""
     SELECT {", ".join(f"f[{at}] AS {name}" for at, name in enumerate(_PROVIDER_NAMES, start=1))},
            fileName
     FROM ({RAW_PROVIDERS})"""
+
+_ESCAPED_NAME = r"""
+    array_to_string(
+        list_transform(
+            regexp_extract_all(fileName, '(?s).'),
+            lambda c: CASE WHEN regexp_matches(c, '[\p{Z}\p{Cc}"#%<>?\[\\\]^`{|}]')
+                           THEN regexp_replace(hex(c), '..', '%\0', 'g') ELSE c END
+        ),
+        ''
+    )"""
+
+ORIGINAL_CSV_DELIVERY_SQL = rf"""
+    SELECT array_to_string(
+               list_transform(
+                   [*COLUMNS('^_c'), {_ESCAPED_NAME}, pk_hash],
+                   lambda x: CASE WHEN contains(x, ',') THEN '"' || replace(x, '\', '\\') || '"'
+                                  ELSE coalesce(x, '') END
+               ),
+               ','
+           ) AS line
+    FROM ({CHANGE_KEY_JOB_SQL})"""

@@ -10,6 +10,12 @@ from changewright.queries.sql_parts import (
     stripped,
 )
 
+SIDECAR_NAMES = f"""
+    SELECT {DIRECTORY} AS directory,
+           list_transform(string_split(arg_min(line, line_no), ','), lambda x: {stripped("x")})
+               AS names
+    FROM sidecar_lines WHERE {FILLED} AND {FILE_NAME} = 'meta.dat' GROUP BY path"""
+
 # Roster records, with their fields in the list `f`, and the names in each `meta.dat`.
 ROSTER = f"""
     records AS (
@@ -20,12 +26,7 @@ ROSTER = f"""
                ) AS f
         FROM roster_lines WHERE {FILLED}
     ),
-    sidecars AS (
-        SELECT {DIRECTORY} AS directory,
-               list_transform(string_split(arg_min(line, line_no), ','), lambda x: {stripped("x")})
-                   AS names
-        FROM sidecar_lines WHERE {FILLED} AND {FILE_NAME} = 'meta.dat' GROUP BY path
-    ),
+    sidecars AS ({SIDECAR_NAMES}),
     under_main_sidecar AS (
         SELECT *, (SELECT len(names) FROM sidecars WHERE directory = 'roster') AS n FROM records
     ),

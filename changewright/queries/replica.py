@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewright.jobs.back_out import back_out_job, miscounted_files
+from changewright.jobs.evolving import merge_layouts_job
 from changewright.jobs.replica import merge_job, merge_landing_batches_job
 from changewright.jobs.screening import files_to_table_job
 from changewright.operators import history, replay
@@ -17,6 +19,7 @@ from changewright.queries.warehouse import (
     POLICIES,
     POLICY_WIDTH,
     PROVIDERS,
+    ROSTER,
     Warehouse,
 )
 from changewright.sinks.files import write_table
@@ -74,6 +77,26 @@ def merge_landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, states)
 
 
+def back_out_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections to the claim replica when files with a wrong record count are withdrawn."""
+    warehouse = Warehouse(spark, data_dir)
+    changes, unload = warehouse.raw("claim_changes"), warehouse.raw("claim_base")
+    replica = merge_job(spark, warehouse.output("claims"), CLAIMS, changes, unload)
+    faulty = miscounted_files(changes, warehouse.raw("landed_files"))
+    return back_out_job(replica, faulty, changes, unload).drop("version")
+
+
+def merge_evolving_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current roster from directories that add, rename and reorder its columns."""
+    warehouse = Warehouse(spark, data_dir)
+    roster, output = warehouse.files("roster"), warehouse.output("roster")
+    rows = merge_layouts_job(spark, roster, output, ROSTER.key, {"academy": "school"}).read()
+    unseen = {
+        name: F.lit(None).cast("string") for name in ROSTER.values if name not in rows.columns
+    }
+    return rows.withColumns(unseen).select(*ROSTER.columns, "last_seq")
+
+
 def snapshot_as_of(spark: SparkSession, data_dir: str, moment: str = SNAPSHOT_AT) -> DataFrame:
     """The claims as they stood at `moment`."""
     warehouse = Warehouse(spark, data_dir)
@@ -114,7 +137,7 @@ def current_claims_with_members(spark: SparkSession, data_dir: str) -> DataFrame
         MEMBERS.only("full_name", "state", "plan_code"),
         warehouse.normalized("claim_base"),
     )
-    return write_table(joined, warehouse.output("claims-with-members"))
+    return write_table(joined.drop("last_seq"), warehouse.output("claims-with-members"))
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from changewright.layout import before
 from changewright.queries.audits_sql import REPAIR_RECORDS_SQL
 from changewright.queries.change_key_sql import NORMALIZED_PROVIDERS
 from changewright.queries.change_log_sql import CLAIM_RECORDS
+from changewright.queries.flatten_sql import SIDECAR_NAMES
 from changewright.queries.sql_parts import (
+    DIRECTORY,
     change_rows,
     complete,
     hashed,
@@ -17,7 +19,7 @@ from changewright.queries.sql_parts import (
     unload_table,
     valid_amount,
 )
-from changewright.queries.warehouse import CLAIMS, MEMBERS, POLICIES, PROVIDERS
+from changewright.queries.warehouse import CLAIMS, MEMBERS, POLICIES, PROVIDERS, ROSTER
 
 MEMBER_RECORDS = f"SELECT DISTINCT * FROM ({change_rows('member_changes', MEMBERS, normalized)})"
 INITIAL_CLAIMS = unload_table("claim_base", CLAIMS)
@@ -86,6 +88,62 @@ MERGE_LANDING_BATCHES_SQL = f"""
     UNION ALL SELECT 2, * FROM ({claims_after(_landed_before("2024-02-10"))})
     UNION ALL SELECT 3, * FROM ({claims_after("true")})"""
 
+_MISCOUNTED = """
+    SELECT file_id FROM landed_files AS listed
+    WHERE declared_rows <> (
+        SELECT count(DISTINCT seq) FROM claim_changes WHERE file_id = listed.file_id
+    )"""
+
+BACK_OUT_FILES_SQL = f"""
+    SELECT claim_no, item_no,
+           CASE WHEN was.here IS NULL THEN 'I' WHEN now.here IS NULL THEN 'D' ELSE 'U' END AS op,
+           {listed("now.{0}", CLAIMS.values)}
+    FROM (SELECT true AS here, * FROM ({MERGE_INTO_SNAPSHOT_SQL})) AS was
+    FULL JOIN (
+        SELECT true AS here, * FROM ({claims_after(f"file_id NOT IN ({_MISCOUNTED})")})
+    ) AS now USING (claim_no, item_no)
+    WHERE (was.here, {listed("was.{0}", CLAIMS.values)})
+          IS DISTINCT FROM (now.here, {listed("now.{0}", CLAIMS.values)})"""
+
+_ROSTER_FIELD = "f[list_position(names, '{0}')]"
+# A run of steps begins with a step that does not carry stored values over.
+_LAST_STATED = """(arg_max([f[list_position(names, 'post_{0}')]], place)
+    FILTER (list_contains(names, 'post_{0}')))[1] AS {0}"""
+
+MERGE_EVOLVING_LAYOUTS_SQL = f"""
+    WITH sidecars AS ({SIDECAR_NAMES}),
+    lines AS (
+        SELECT path, line_no,
+               list_transform(names, lambda x: replace(x, 'post_academy', 'post_school')) AS names,
+               list_transform(
+                   regexp_extract_all(',' || line, ',("[^"]*"|[^,]*)', 1),
+                   lambda x: {normalized("x")}
+               ) AS f
+        FROM roster_lines JOIN sidecars ON directory = {DIRECTORY}
+    ),
+    records AS (
+        SELECT *, {listed(_ROSTER_FIELD + " AS {0}", ["op", "pre_person_no", "post_person_no"])},
+               try_cast({_ROSTER_FIELD.format("seq")} AS BIGINT) AS seq,
+               op = 'U' AND pre_person_no IS NOT DISTINCT FROM post_person_no AS stays
+        FROM lines
+        WHERE len(f) = len(names)
+          AND regexp_full_match({_ROSTER_FIELD.format("seq")}, '[0-9]{{1,18}}')
+    ),
+    steps AS (
+        SELECT *, row_number() OVER in_order AS place, count_if(NOT stays) OVER in_order AS run
+        FROM (
+            SELECT *, 1 AS step, pre_person_no AS person_no FROM records
+            WHERE op IN ('U', 'D') AND NOT stays
+            UNION ALL
+            SELECT *, 2, post_person_no FROM records WHERE op IN ('I', 'U')
+        )
+        WHERE person_no IS NOT NULL
+        WINDOW in_order AS (PARTITION BY person_no ORDER BY seq, path, line_no, step)
+    )
+    SELECT person_no, {listed(_LAST_STATED, ROSTER.values)}, max(seq) AS last_seq
+    FROM (FROM steps QUALIFY run = max(run) OVER (PARTITION BY person_no))
+    WHERE step = 2 GROUP BY person_no"""
+
 SNAPSHOT_AS_OF_SQL = claims_after("changed_at < '2024-02-10'")
 
 SOFT_DELETE_TABLE_SQL = f"""

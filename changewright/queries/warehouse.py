@@ -24,6 +24,10 @@ MEMBERS = SourceTable(
 PROVIDERS = SourceTable(
     key=("provider_no", "site_no"), values=("name", "specialty", "state", "phone", "remark")
 )
+ROSTER = SourceTable(
+    key=("person_no",),
+    values=("full_name", "state", "country", "degree", "school", "badge", "road", "house_no"),
+)
 POLICIES = SourceTable(key=("policy_no", "term_no"), values=("attributes",))
 
 KEY_COUNT = 2

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from changewright.filesystem import require_absent
 from changewright.functions.columns import column
 from changewright.functions.delimited import CSV_PARSING, split_outside_quotes
+from changewright.plans.filters import keep_where
 
 # CSV follows RFC 4180 and keeps padding. Null is an empty field and '' is written as "". Reading
 # names a null marker that no field can hold, because the default one would turn "" into null too.
-# CSV and text are read back line by line, which suits a feed: its fields hold no line breaks.
+# CSV and text are read back line by line, so their values must hold no line breaks.
 WRITE_OPTIONS = {
     "csv": {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     "text": {},
@@ -45,15 +46,21 @@ def write_table(
     single_file: bool = False,
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
+    from_lines: bool = False,
 ) -> DataFrame:
     """Write `rows` and return them as read back, lazily.
 
     `single_file` is for receivers that accept nothing else. The rows are still computed in
     parallel, but one task has to write them all. `options` are Spark's for the format, such as
     `compression`, or `emptyValue` for a receiver that wants '' written like null.
+
+    CSV and text hold one row per line, so a value with a line break fails the write. Values that
+    come `from_lines` cannot have one and are not checked.
     """
     check_format(file_format)
     require_absent(rows.sparkSession, path)
+    if file_format in ("csv", "text") and not from_lines:
+        rows = _refusing_line_breaks(rows)
     writer = (rows.repartition(1) if single_file else rows).write.format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -98,15 +105,37 @@ def write_array_csv(
 
     lines = records.select(F.array_join(F.transform("fields", encode), ",", "").alias("line"))
     if header is None:
-        written = write_table(lines, path, "text")
+        written = write_table(lines, path, "text", from_lines=True)
     else:
         header_line = io.StringIO()
         csv.writer(header_line, lineterminator="").writerow(header)
         named = lines.toDF(header_line.getvalue())
-        written = write_table(named, path, "csv", options=LINES_UNDER_A_HEADER).toDF("line")
+        written = write_table(named, path, "csv", options=LINES_UNDER_A_HEADER, from_lines=True)
+        written = written.toDF("line")
     return written.select(F.transform(split_outside_quotes("line", ","), decode).alias("fields"))
 
 
+def write_legacy_csv(records: DataFrame, path: str, *, single_file: bool = False) -> DataFrame:
+    """Write cleansed records as Spark 2.2 wrote CSV, and return each `line` as read back.
+
+    Null and '' are both written as nothing. Only a value with a comma is quoted, and within the
+    quotes a backslash is doubled.
+    """
+
+    def encode(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit("\\"), F.lit("\\\\")), F.lit('"'))
+        return F.when(field.contains(","), quoted).otherwise(field)
+
+    lines = records.select(F.array_join(F.transform(F.array("*"), encode), ",", "").alias("line"))
+    return write_table(lines, path, "text", single_file=single_file, from_lines=True)
+
+
 def check_format(file_format: str) -> None:
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose one of {', '.join(FORMATS)}")
+
+
+def _refusing_line_breaks(rows: DataFrame) -> DataFrame:
+    texts = F.concat_ws("", *(column(name) for name, kind in rows.dtypes if kind == "string"))
+    refusal = F.raise_error("a value holds a line break; write Parquet or ORC instead")
+    return keep_where(rows, F.when(texts.rlike("[\r\n]"), refusal).otherwise(True))

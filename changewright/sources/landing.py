@@ -6,10 +6,12 @@ archived ones.
 
 from __future__ import annotations
 
+import copy
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +69,8 @@ class Directories(Landing):
     """Text files in any number of directories, read in one scan.
 
     Files called one of `sidecar_names` are never data. Spark reports paths with percent escapes;
-    they are undone unless `escaped_names` asks for `a%20b.csv` rather than `a b.csv`.
+    they are undone unless `escaped_names` asks for `a%20b.csv` rather than `a b.csv`. Like every
+    Spark reader, this one skips files whose names begin with an underscore or a dot.
     """
 
     def __init__(
@@ -85,9 +88,23 @@ class Directories(Landing):
         if not self.directories:
             raise ValueError("no input directory was given")
         self._sidecar_names = sorted({LINE_SIDECAR, ROW_SIDECAR, *sidecar_names})
+        self._sidecar_paths: list[str] = []
         self._options = {"recursiveFileLookup": recursive}
         self._escaped_names = escaped_names
 
+    def without(self, sidecar: str | None, sidecar_name: str | None) -> Directories:
+        """The same directories, but for the one file `sidecar` and all files of `sidecar_name`."""
+        others = copy.copy(self)
+        if sidecar is not None:
+            scheme, host, path, _, _ = urlsplit(RemotePath(self.spark, sidecar).uri())
+            # An empty host may be written or left out.
+            origins = [f"{scheme}://{host}", *([] if host else [f"{scheme}:"])]
+            spellings = [origin + unquote(path) for origin in origins]
+            others._sidecar_paths = [*self._sidecar_paths, *spellings]
+        if sidecar_name is not None:
+            others._sidecar_names = [*self._sidecar_names, sidecar_name]
+        return others
+
     def lines(self) -> DataFrame:
         return self._data_lines(self._read(self.directories))
 
@@ -119,7 +136,7 @@ class Directories(Landing):
         return listing.select(self._path().alias("path"))
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        """Spark plans a scan from a list of paths, so the names, and only they, are fetched."""
+        """Spark plans a scan from a list of paths, so `files` must be few enough to be fetched."""
         path = unescaped("path") if self._escaped_names else F.col("path")
         paths = [_without_wildcards(row[0]) for row in files.select(path).toLocalIterator()]
         return self._data_lines(self._read(paths)) if paths else self.lines().limit(0)
@@ -144,7 +161,10 @@ class Directories(Landing):
         return path if self._escaped_names else unescaped(path)
 
     def _is_data(self) -> Column:
-        return ~unescaped(F.col("_metadata.file_name")).isin(self._sidecar_names)
+        is_data = ~unescaped(F.col("_metadata.file_name")).isin(self._sidecar_names)
+        if self._sidecar_paths:
+            is_data &= ~unescaped(F.col("_metadata.file_path")).isin(self._sidecar_paths)
+        return is_data
 
     def _data_lines(self, text: DataFrame, *extras: Column) -> DataFrame:
         return text.where(self._is_data()).select(
@@ -180,8 +200,10 @@ class LineArchive(Landing):
         return self.numbered_lines().select("path").distinct()
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        chosen = lookup(self.numbered_lines(), files.select("path"), ["path"], "left_semi")
-        return chosen.select("path", "line")
+        """The range of their paths lets Parquet skip the parts of the archive that lie outside."""
+        first, last = files.agg(F.min("path"), F.max("path")).first()
+        in_range = self.numbered_lines().where(F.col("path").between(first, last))
+        return lookup(in_range, files.select("path"), ["path"], "left_semi").select("path", "line")
 
     def sidecar(self, path: str) -> DataFrame:
         return self._sidecars().where(F.col("path") == path)
@@ -198,14 +220,15 @@ class LineArchive(Landing):
 Inputs = Landing | str | Sequence[str]
 
 
-def open_landing(spark: SparkSession, inputs: Inputs, sidecar: str | None = None) -> Landing:
+def open_landing(
+    spark: SparkSession, inputs: Inputs, sidecar: str | None = None, sidecar_name: str | None = None
+) -> Landing:
     """Accept directories as a list or as one whitespace-separated string, or a ready `Landing`.
 
-    Files with the same name as `sidecar` are kept out of the data.
+    The file at the path `sidecar`, and all that are called `sidecar_name`, are no data.
     """
-    if isinstance(inputs, Landing):
-        return inputs
-    return Directories(spark, inputs, [sidecar.rsplit("/", 1)[-1]] if sidecar else [])
+    landing = inputs if isinstance(inputs, Landing) else Directories(spark, inputs)
+    return landing.without(sidecar, sidecar_name) if isinstance(landing, Directories) else landing
 
 
 def _without_wildcards(path: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +34,12 @@ def read_comma_files(
     inputs: Inputs,
     names: Sequence[str] | None = None,
     sidecar: str | None = None,
+    escape: str = COMMA.escape,
 ) -> DataFrame:
     """The records of comma files, under `names` or else those of a sidecar, with `fileName`."""
     landing = open_landing(spark, inputs, sidecar)
-    return read_records(landing.lines(), names or comma_field_names(landing, sidecar), COMMA)
+    names = names or comma_field_names(landing, sidecar)
+    return read_records(landing.lines(), names, replace(COMMA, escape=escape))
 
 
 def pipe_field_names(landing: Landing, width: int | None, sidecar: str | None) -> list[str]:

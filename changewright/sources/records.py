@@ -13,6 +13,7 @@ from changewright.functions.delimited import (
     field_count,
     is_blank,
     parse_csv,
+    parse_escaped,
     positional_names,
     split_fields,
 )
@@ -55,11 +56,15 @@ def read_records(
     """
     names = positional_names(columns) if isinstance(columns, int) else list(columns)
     require_unused(names, keep)
-    if dialect.quoted:
+    if dialect.quoted and dialect.escape == '"':
         parsed = parse_csv("line", len(names), dialect.separator)
         fields = ["fields.*"]
     else:
-        parsed = split_fields("line", dialect.separator)
+        parsed = (
+            parse_escaped("line", dialect)
+            if dialect.quoted
+            else split_fields("line", dialect.separator)
+        )
         fields = [f"nullif(get(fields, {position}), '')" for position in range(len(names))]
     split = with_file_name(filled_lines(lines)).withColumn("fields", parsed)
     return split.selectExpr(*fields, *keep).toDF(*names, *keep)

@@ -18,12 +18,15 @@ from changewright.functions.cleansing import empty_to_null, strip
 from changewright.functions.columns import ColumnOrName, column
 from changewright.functions.delimited import COMMA, PIPE, is_blank, split_fields
 from changewright.functions.paths import directory_of
+from changewright.plans.scratch import materialize
 from changewright.sources.landing import LINE_SIDECAR, Landing
 
 log = logging.getLogger(__name__)
 
 # Names become a schema, so they are fetched. A longer file is data that was taken for a sidecar.
 MAX_FIELDS = 100_000
+# A warning names at most so many directories.
+NAMED_IN_WARNING = 20
 
 LINE_SIDECAR_SUFFIX = ".dat"
 ROW_SIDECAR_SUFFIX = ".csv"
@@ -84,9 +87,10 @@ def directory_names(sidecar_lines: DataFrame) -> DataFrame:
 def find_layouts(landing: Landing, sidecar_name: str = LINE_SIDECAR) -> DirectoryLayouts:
     """Read the sidecar beside each directory's files, and warn of directories without one.
 
-    One row is fetched per distinct layout, however many directories share it.
+    One row is fetched per distinct layout, however many directories share it. The names are
+    stored, or the planner would take them to be as large as the data that they lie among.
     """
-    names = directory_names(landing.sidecars_named(sidecar_name))
+    names = materialize(directory_names(landing.sidecars_named(sidecar_name)), "layouts")
     in_use = landing.files().select(directory_of("path").alias("directory")).distinct()
     described = in_use.join(names, "directory", "left")
     found = described.groupBy("names").agg(F.min("directory"), F.count("*")).collect()
@@ -94,8 +98,11 @@ def find_layouts(landing: Landing, sidecar_name: str = LINE_SIDECAR) -> Director
     variants = {directory: listed for listed, directory, _ in found if listed is not None}
     undescribed = sum(count for listed, _, count in found if listed is None)
     if undescribed:
-        for row in described.where(F.col("names").isNull()).toLocalIterator():
+        skipped = described.where(F.col("names").isNull()).orderBy("directory")
+        for row in skipped.take(NAMED_IN_WARNING):
             log.warning("skipping %s: it has no %s", row.directory, sidecar_name)
+        if undescribed > NAMED_IN_WARNING:
+            log.warning("skipping %d more directories", undescribed - NAMED_IN_WARNING)
     return DirectoryLayouts(names, dict(sorted(variants.items())), undescribed)
 
 

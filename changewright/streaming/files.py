@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from changewright.functions.delimited import COMMA
 from changewright.jobs.change_key import open_feed
 from changewright.jobs.flatten import flatten_lines
 from changewright.layout import Mode
@@ -42,10 +43,11 @@ def stream_flatten_job(
     mode: Mode = Mode.MIDPOINT,
     delimiter: str = DEFAULT_DELIMITER,
     null_marker: str | None = None,
+    escape: str = COMMA.escape,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Flatten each new comma file in `inputs` to text. The sidecar is read once, at the start."""
     landing = open_landing(spark, inputs, sidecar)
     names = comma_field_names(landing, sidecar)
-    flat = flatten_lines(landing.stream(), names, mode, delimiter, null_marker)
+    flat = flatten_lines(landing.stream(), names, mode, delimiter, null_marker, escape)
     return append_to_folder(flat, output, "text", interval)

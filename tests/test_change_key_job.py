@@ -15,7 +15,8 @@ from changewright.jobs.change_key import (
 from changewright.layout import Mode
 from changewright.operators.records import select_by_position
 from changewright.operators.wide import WIDE_ABOVE
-from changewright.sinks.versioned import VersionedTable
+from changewright.sinks.versioned import MAX_LAYERS, VersionedTable
+from changewright.sources.landing import Directories
 from tests.support import bag, md5, physical_plan, write_files, written_lines
 
 INSERT = '"2024-01-01"|"1"|" I "|"etl"|||||"3"|" Ida "|""|"a,b"'
@@ -164,3 +165,46 @@ def test_incremental_runs_take_each_file_once(spark, tmp_path, inputs, monkeypat
 
     assert run() == run() == first + bag([(2, "U", "a.csv")] * 2)
     assert VersionedTable(spark, str(output)).read(incremental.TAKEN_FILES).count() == 4
+
+
+@pytest.mark.parametrize("changed", [{"key_count": 2}, {"mode": Mode.MIDPOINT}, {"width": 14}])
+def test_an_incremental_table_keeps_its_way_of_hashing(spark, tmp_path, inputs, changed):
+    settings = {"output": str(tmp_path / "out"), "key_count": 1, "width": 12}
+    incremental.incremental_change_key_job(spark, inputs, **settings)
+    with pytest.raises(ValueError, match=f"written with {next(iter(changed))}"):
+        incremental.incremental_change_key_job(spark, inputs, **settings | changed)
+
+
+def test_a_backlog_is_taken_in_bounded_commits_and_layers(spark, tmp_path, monkeypatch):
+    write_files(tmp_path, {f"in/{number}.csv": [INSERT] for number in range(39)})
+    lists, read = [], Directories._read
+    monkeypatch.setattr(Directories, "_read", lambda *a, **k: lists.append(a[1]) or read(*a, **k))
+    rows = incremental.incremental_change_key_job(
+        spark, [tmp_path / "in"], f"{tmp_path}/out", 1, 12, files_per_commit=2
+    )
+    assert bag(rows.select("run_no", "fileName")) == bag((1, f"{n}.csv") for n in range(39))
+    assert len(lists) == 20 and max(map(len, lists)) == 2
+    assert max(
+        map(len, VersionedTable(spark, f"{tmp_path}/out").latest.layers.values())
+    ) <= MAX_LAYERS
+
+
+def test_the_legacy_form(spark, tmp_path):
+    record = r't|1|I|||||| a\b |""|"x,\y"|#'
+    write_files(tmp_path, {"in/é 100%[1].csv": [record]})
+    written = change_key_job(
+        spark, [tmp_path / "in"], f"{tmp_path}/out", 1, 12, mode=Mode.IMAGES, legacy_form=True
+    )
+    key_hash = md5(r"a\b")
+    line = rf't,1,I,,a\b,,"x,\\y",#,é%20100%25%5B1%5D.csv,{key_hash}'
+    assert written_lines(tmp_path / "out") == [line] == [row.line for row in written.collect()]
+
+
+def test_only_the_sidecar_itself_is_kept_out_of_the_data(spark, tmp_path):
+    sidecar = ["column", *NAMES]
+    write_files(tmp_path, {"a b/own.csv": sidecar, "a b/x.csv": [DELETE], "in/own.csv": [INSERT]})
+    inputs = [tmp_path / "a b", tmp_path / "in"]
+    written = change_key_job(
+        spark, inputs, f"{tmp_path}/out", 1, sidecar=f"{tmp_path}/in/../a b/own.csv"
+    )
+    assert bag(written.select("op", "fileName")) == bag([("D", "x.csv"), ("I", "own.csv")])

@@ -59,3 +59,20 @@ def test_bad_settings_give_a_short_message(tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["change-key", f"{tmp_path}/pipe", "--output", f"{tmp_path}/out", "--key-count", "1"])
     assert "would overlap the metadata" in capsys.readouterr().err
+
+
+def test_reading_and_writing_in_the_legacy_way(tmp_path):
+    write_files(tmp_path, {"deep/er/a b.csv": ['t|1|I|""|||"7"|Ida']})
+    command = [
+        "change-key", f"{tmp_path}/deep", "--key-count", "1", "--mode", "images", "--recursive"
+    ]
+    main([*command, "--output", f"{tmp_path}/legacy", "--legacy-form"])
+    main([*command, "--output", f"{tmp_path}/escaped", "--escaped-names"])
+    assert written_lines(tmp_path / "legacy") == [f"t,1,I,,7,Ida,a%20b.csv,{md5('7')}"]
+    assert written_lines(tmp_path / "escaped") == [f't,1,I,"",7,Ida,a%20b.csv,{md5("7")}']
+
+
+def test_flatten_takes_an_escape_character(tmp_path, capsys):
+    write_files(tmp_path, {"comma/a.csv": [r'1,I,,,"say \"a,b\"",y']})
+    main(["flatten", f"{tmp_path}/comma", "--escape", "\\"])
+    assert '1|I|say "a,b"|y|a.csv' in capsys.readouterr().out

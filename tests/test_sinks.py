@@ -35,6 +35,13 @@ def test_csv_has_no_header_and_tells_null_from_empty(spark, tmp_path):
     assert written_lines(tmp_path / "o") == ['a,,"","x,y", p ,"q""r"']
 
 
+@pytest.mark.parametrize("file_format", ["csv", "text"])
+@pytest.mark.parametrize("value", ["a\nb", "a\r"])
+def test_line_formats_refuse_a_line_break(spark, tmp_path, file_format, value):
+    with pytest.raises(Exception, match="holds a line break"):
+        write_table(frame(spark, [("fine",), (value,)], "a string"), f"{tmp_path}/o", file_format)
+
+
 def test_format_options_are_passed_on(spark, tmp_path):
     rows = frame(spark, [("a,b", "", None)], "a string, b string, c string")
     options = {"sep": ";", "emptyValue": ""}
