@@ -7,7 +7,7 @@
    inside a word, so the joins are encoded again in growing windows until nothing changes.
 
 Texts are shuffled once, compressed. Shared chunks are joined, not broadcast, so there may be any
-number of them.
+number of them, and one that many documents hold is salted.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from changewright.llm.workers import (
     values_of,
 )
 from changewright.plans.scratch import materialize
+from changewright.plans.skew import lookup
 
 HASH_WINDOW = 16
 _HASH_BASE = 0x9E3779B1
@@ -68,7 +69,7 @@ def encode_documents(
         partial(_encode_shared, definition), "digest long, ids binary"
     )
     reused = (
-        chunks.join(shared, "digest")
+        lookup(chunks, shared, ["digest"], "inner")
         .groupBy("row")
         .agg(F.collect_set(F.struct("start", "end", "ids")).alias("reused"))
     )

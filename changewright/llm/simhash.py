@@ -147,13 +147,13 @@ def near_pairs(
     crowds = materialize(crowds, "crowds")
 
     is_near = F.bit_count(own.bitwiseXOR(F.col("other"))).between(1, max_distance)
-    pairs = probes.join(table.join(crowds, key, "left_anti"), key).where(is_near)
-    pairs = pairs.select("fingerprint", "other")
+    matches = lookup(probes, lookup(table, crowds, key, "left_anti"), key, "inner")
+    pairs = matches.where(is_near).select("fingerprint", "other")
     if not crowds.isEmpty():
         rests = F.array(*(_ball(segment.other_bits, max_distance) for segment in segments))
         kept_bits = own.bitwiseAND(F.bitwise_not(masks[F.col("segment")]))
         completions = (
-            probes.join(crowds, key, "left_semi")
+            lookup(probes, crowds, key, "left_semi")
             .withColumn("rest", F.explode(rests[F.col("segment")]))
             .select(
                 own, kept_bits.bitwiseXOR(F.col("rest")).bitwiseOR(F.col("value")).alias("other")

@@ -11,7 +11,7 @@ from tests.support import arrow_table, bag, frame
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM, FOOTER = prose("item", 30), "\nAll rights reserved."
-CLEAN = {n: prose(n, 80) for n in range(100)}
+CLEAN = {n: prose(n, 80).replace("\n", " ") for n in range(100)}
 TOXIC = {n: f"grumph {prose(n, 60)} snarkle grumph" for n in range(100, 130)}
 
 
