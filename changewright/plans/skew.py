@@ -99,7 +99,7 @@ def lookup(
     how: str = "left",
     measured_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `table` that has one row per key, however the keys of `rows` are skewed.
+    """Join `rows` to a `table` that has few rows per key, however the keys of `rows` are skewed.
 
     A table within Spark's broadcast threshold needs nothing special. Beyond it, the rows of hot
     keys are salted and only their partners in `table` are replicated. If `rows` are costly to

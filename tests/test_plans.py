@@ -114,14 +114,14 @@ def test_a_lookup_spreads_a_hot_key_unless_the_table_is_small(spark, skewed):
 
 
 def test_a_lookup_keeps_and_spreads_the_copies_of_a_hot_row(spark, split_hot_keys):
-    copies = spark.range(4000, numPartitions=40).select(
+    copies = spark.range(ROWS, numPartitions=8).select(
         F.lit(1).alias("key"), F.create_map(F.lit("a"), F.lit("b")).alias("tags")
     )
     table = frame(spark, [(1, "one")], "key int, name string")
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(materialize(copies, "copies"), table, ["key"])
-        assert joined.count() == 4000
-        assert largest_share(joined) < 0.6
+        assert joined.count() == ROWS
+        assert largest_share(joined.drop("tags")) < 0.6
 
 
 def test_per_key_aggregates(spark, either_plan):
