@@ -60,11 +60,25 @@ def drop_near_duplicates(
 
     The smallest `doc_id` stays. Null comes last, a hash of the text decides between equal ids, and
     of rows that are equal in both any one stays.
+
+    The texts are joined only to the keys of the surplus rows, so they are not shuffled while those
+    keys fit a broadcast.
     """
-    members = _members(_fingerprinted(documents, shingle_words), max_distance)
-    keepers = _leaders(members).select("first.row", F.zeroifnull("first.doc_id").alias("id"))
-    rows = set_aside(documents, row=row_hash(), id=F.zeroifnull(F.col("doc_id").cast("bigint")))
-    return restore(rows.dropDuplicates(["row", "id"]).join(keepers, ["row", "id"], "left_semi"))
+    key, own_id = ["row", "id"], F.zeroifnull(F.col("doc_id").cast("bigint"))
+    fingerprinted = _fingerprinted(documents, shingle_words)
+    leaders = _leaders(_members(fingerprinted, max_distance)).select("first.*")
+    keepers = leaders.select("row", own_id.alias("id"), F.lit(True).alias("stays"))
+    keys = fingerprinted.select("row", own_id.alias("id"))
+    judged = keys.groupBy(*key).count().join(keepers, key, "left")
+    surplus = materialize(judged.where(F.isnull("stays") | (F.col("count") > 1)), "surplus")
+
+    rows = set_aside(documents, row=row_hash(), id=own_id)
+    kept = lookup(rows, surplus.select(*key), key, "left_anti", measured_on=keys)
+    repeated_keepers = surplus.where("stays").select(*key)
+    if not repeated_keepers.isEmpty():
+        copies = lookup(rows, repeated_keepers, key, "left_semi", measured_on=keys)
+        kept = kept.unionByName(copies.dropDuplicates(key))
+    return restore(kept)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -11,7 +11,7 @@ import xxhash
 from changewright.llm import simhash
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 ALL_BITS = 2**64 - 1
 
@@ -75,7 +75,7 @@ def test_groups_are_the_components_of_all_links(spark, either_plan):
     assert bag(found) == bag((a, plain_fingerprint(b), c) for (a, b), c in zip(rows, components))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_plan):
     first, second, third = (prose(n, 30) for n in range(3))
     rows = [(5, first), (3, first.replace(" ", "\t ")), (None, first), (7, second), (7, second)]
     rows += [(7, third), (None, "alone"), (9, None), (8, ""), (10, " \n")]
@@ -85,5 +85,13 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept.select("doc_id")) == bag([(3,), (7,), (7,), (None,), (8,)])
 
 
+def test_near_copies_go_without_a_shuffle_of_the_texts(spark):
+    rows = near_copies()
+    kept = simhash.drop_near_duplicates(frame(spark, rows, "doc_id bigint, text string"))
+    assert bag(kept) == bag(row for row, first in zip(rows, plain_groups(rows)) if row[0] == first)
+    assert "hashpartitioning" not in physical_plan(kept)
+
+
 def test_no_rows(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
+    assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
