@@ -118,13 +118,14 @@ class VersionedTable:
         """`read` for rows whose layers each hold a `key` at most once.
 
         While the keys of the newer layers fit a broadcast, the rest of the oldest layer passes by
-        `reduce` and its shuffle.
+        `reduce` and its shuffle. That reads it twice, which pays only if it is the larger part.
         """
         version = version or self.latest
         if len(layers := version.layers.get(ROWS, ())) > 1:
             oldest = self._read_layers(layers[:1], version.schemas[ROWS])
             newer = self._read_layers(layers[1:], version.schemas[ROWS])
-            if fits_broadcast(touched := newer.select(*key)):
+            oldest_size, *newer_sizes = ((self._root / layer).size() for layer in layers)
+            if oldest_size > sum(newer_sizes) and fits_broadcast(touched := newer.select(*key)):
                 rivals = oldest.join(touched, list(key), "left_semi").unionByName(newer)
                 return oldest.join(touched, list(key), "left_anti").unionByName(reduce(rivals))
         return self.read(ROWS, version, reduce)
