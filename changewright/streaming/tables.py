@@ -29,7 +29,7 @@ from changewright.streaming.runner import apply_to_table
 TOTALS = "totals"
 # Keys are hashed into so many parts. A large table is best given thousands when it is created.
 KEY_BUCKETS = 16
-# Log positions per part.
+# So many consecutive log positions share a part.
 SEQ_SPAN = 1 << 24
 
 
@@ -180,14 +180,22 @@ class LiveHistory(LiveTable):
 class FirstDeliveries(LiveTable):
     """Each change once, as a keyed after image, however far apart its copies arrive.
 
-    The output itself remembers what has been seen. It is stored in parts of `span` log positions,
-    so a batch reads the newest part, and an older one only for a late record that falls into it.
+    The output itself remembers what has been seen. Ranges of `span` log positions are dealt in
+    turn to `buckets` parts, and a batch reads only the parts that its records fall into. Positions
+    may lie far apart, so a part for each range could mean a file for each record.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: SourceTable, span: int = SEQ_SPAN):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        table: SourceTable,
+        span: int = SEQ_SPAN,
+        buckets: int = KEY_BUCKETS,
+    ):
         self._table = table
-        self.store = VersionedTable(spark, path, F.expr(f"seq div {span:d}"))
-        self.store.require(span=span)
+        self.store = VersionedTable(spark, path, F.pmod(F.expr(f"seq div {span:d}"), buckets))
+        self.store.require(span=span, buckets=buckets)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         fresh = keyed_after_images(
