@@ -31,6 +31,8 @@ TOTALS = "totals"
 KEY_BUCKETS = 16
 # So many consecutive log positions share a part.
 SEQ_SPAN = 1 << 24
+# Ranges that far apart share a part again. It also bounds the files that one batch writes.
+SEQ_BUCKETS = 64
 
 
 class LiveTable(ABC):
@@ -191,7 +193,7 @@ class FirstDeliveries(LiveTable):
         path: str,
         table: SourceTable,
         span: int = SEQ_SPAN,
-        buckets: int = KEY_BUCKETS,
+        buckets: int = SEQ_BUCKETS,
     ):
         self._table = table
         self.store = VersionedTable(spark, path, F.pmod(F.expr(f"seq div {span:d}"), buckets))
