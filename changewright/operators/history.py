@@ -10,11 +10,22 @@ from pyspark.sql import functions as F
 from changewright.layout import SourceTable
 from changewright.operators.replay import EXISTED, PRESENT, current_rows, key_events, with_unload
 from changewright.plans.ordered import Lookaround, count_before, following, previous, scan_in_order
-from changewright.plans.skew import lookup, measure_skew
+from changewright.plans.skew import Skew, lookup, measure_skew
+
+
+def log_skew(changes: DataFrame, table: SourceTable) -> Skew:
+    """The hot keys of a log. Histories measure them anew unless they are handed this result.
+
+    It only steers the partitioning, so one measurement serves several histories and later runs.
+    """
+    return measure_skew(key_events(changes, table.only()), table.key, "seq", sized_like=changes)
 
 
 def version_history(
-    changes: DataFrame, table: SourceTable, unload: DataFrame | None = None
+    changes: DataFrame,
+    table: SourceTable,
+    unload: DataFrame | None = None,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Every image that a key has had, numbered by `version`, with the interval it was valid for.
 
@@ -26,16 +37,18 @@ def version_history(
         table.key,
         ["seq"],
         {"_next": _next_event(), "_older": count_before(F.col(PRESENT))},
-        measure_skew(events, table.key, "seq"),
+        skew or log_skew(changes, table),
     )
     version = (F.col("_older") + 1).cast("int").alias("version")
     return scanned.where(PRESENT).select(*table.key, version, *table.values, *_interval())
 
 
-def tracked_history(changes: DataFrame, table: SourceTable, tracked: Sequence[str]) -> DataFrame:
+def tracked_history(
+    changes: DataFrame, table: SourceTable, tracked: Sequence[str], skew: Skew | None = None
+) -> DataFrame:
     """One row per unbroken period in which a key is present with the same `tracked` values."""
     events = key_events(changes, table.only(*tracked), ["seq", "changed_at"]).drop(EXISTED)
-    skew = measure_skew(events, table.key, "seq")
+    skew = skew or log_skew(changes, table)
     state = F.struct(PRESENT, *tracked)
     compared = scan_in_order(events.distinct(), table.key, ["seq"], {"_was": previous(state)}, skew)
     turning_points = compared.where(~state.eqNullSafe(F.col("_was"))).drop("_was")

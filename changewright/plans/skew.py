@@ -62,14 +62,22 @@ class Skew:
 
 
 def measure_skew(
-    rows: DataFrame, key: Sequence[ColumnOrName], order: ColumnOrName | None = None
+    rows: DataFrame,
+    key: Sequence[ColumnOrName],
+    order: ColumnOrName | None = None,
+    sized_like: DataFrame | None = None,
 ) -> Skew:
-    """Sketch a sample of the key, and of the numeric column `order` if given."""
+    """Sketch a sample of the key, and of the numeric column `order` if given.
+
+    A large input is counted first. `sized_like` names a table of about as many rows to count
+    instead: a Parquet table or a projection of one answers from its footers, without reading rows.
+    """
+    sized_like = rows if sized_like is None else sized_like
     slices = min(SLICES_PER_PARTITION * _sql_settings(rows).numShufflePartitions(), MAX_SLICES)
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / max(min_rows, 1))
-    if _estimated_bytes(rows) > LARGE_INPUT_BYTES:
-        count = max(rows.count(), 1)
+    if _estimated_bytes(sized_like) > LARGE_INPUT_BYTES:
+        count = max(sized_like.count(), 1)
         fraction = min(fraction, MAX_SAMPLED_ROWS / count)
         slices = min(max(slices, math.ceil(count / ROWS_PER_TASK)), MAX_SKETCH_ENTRIES // 2)
 

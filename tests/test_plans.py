@@ -52,6 +52,15 @@ def test_a_large_input_is_sampled_thinly_and_still_shows_its_hot_key(skewed, mon
     assert 100 < len(skew.cuts) < 300
 
 
+def test_a_sample_can_be_sized_by_a_table_that_is_cheap_to_count(spark, skewed, monkeypatch):
+    monkeypatch.setattr("changewright.plans.skew.LARGE_INPUT_BYTES", 0)
+    monkeypatch.setattr("changewright.plans.skew.ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(skewed, "count", lambda: pytest.fail("the rows were counted"))
+    skew = measure_skew(skewed, ["key"], "at", sized_like=spark.range(200_000))
+    assert skew.slices == 200
+    assert len(skew.hot_hashes) == 1
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_lookarounds_equal_a_loop(spark, either_plan, seed):
     rng = random.Random(seed)

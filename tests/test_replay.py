@@ -46,6 +46,20 @@ def test_current_rows_take_one_pre_aggregated_shuffle(log, unload, changes, init
     assert bag(rows) == bag(logs.final_rows(log, unload))
 
 
+def test_histories_take_hot_keys_measured_on_another_log(
+    spark, split_hot_keys, changes, initial, monkeypatch
+):
+    tracked = ITEMS.values[:1]
+    versions = bag(history.version_history(changes, ITEMS, initial))
+    periods = bag(history.tracked_history(changes, ITEMS, tracked))
+    skew = history.log_skew(change_frame(spark, logs.random_log(7)), ITEMS)
+    assert skew.hot_hashes
+
+    monkeypatch.delattr(history, "measure_skew")
+    assert bag(history.version_history(changes, ITEMS, initial, skew)) == versions
+    assert bag(history.tracked_history(changes, ITEMS, tracked, skew)) == periods
+
+
 def test_a_snapshot_sees_only_earlier_commits(log, unload, changes, initial):
     earlier = [change for change in log if change.changed_at < MIDDLE]
     snapshot = replay.snapshot_as_of(changes, ITEMS, MIDDLE, initial)
