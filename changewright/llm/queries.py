@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from changewright.llm import bpe, pii, secret_scan, token_records, top_k, toxicity, url_filter
 from changewright.llm.boilerplate import drop_boilerplate
 from changewright.llm.decontamination import find_leaks
+from changewright.llm.packing import pack_documents
 from changewright.llm.pii_examples import example_table
 from changewright.llm.simhash import near_duplicate_groups
 from changewright.plans.scratch import fresh_path
@@ -22,6 +23,7 @@ from changewright.plans.scratch import fresh_path
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+END_OF_PACKED_DOCUMENT = 0
 URL_RULES = (
     (url_filter.BLOCK, "net/"),
     (url_filter.ALLOW, "example.net/en/"),
@@ -144,6 +146,22 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into sequences, and give each piece's place and checksum within them."""
+    documents, tokenizer = table(spark, sf_dir, "documents"), tokenizer_file(BYTE_TOKENIZER)
+    sequences = pack_documents(documents, tokenizer, END_OF_PACKED_DOCUMENT, packed=True)
+    own_ids = F.substring("ids", 4 * F.col("offset") + 1, 4 * F.col("length"))
+    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32(own_ids).alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def _span_summary(spans: Column, by_pattern: Column, kinds: Sequence[str]) -> list[Column]:
     def count(kind: str) -> Column:
         return F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("bigint")

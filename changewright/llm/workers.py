@@ -41,18 +41,26 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
-def slices(rows: pa.Array | pa.RecordBatch, measured: pa.Array) -> Iterator:
-    """Runs of `rows` with about `SLICE_BYTES` of the column `measured`. No value is ever cut."""
-    sizes = pc.binary_length(measured).to_numpy(zero_copy_only=False).astype(np.int64)
-    slice_numbers = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+def slices(
+    rows: pa.Array | pa.RecordBatch, measured: pa.Array, limit: int = SLICE_BYTES
+) -> Iterator:
+    """Runs of `rows` with about `limit` bytes or list elements of the column `measured`.
+
+    No value is ever cut.
+    """
+    measure = pc.list_value_length if pa.types.is_list(measured.type) else pc.binary_length
+    sizes = measure(measured).to_numpy(zero_copy_only=False).astype(np.int64)
+    slice_numbers = (np.cumsum(sizes) - sizes) // limit
     starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(rows)]):
         yield rows.slice(start, end - start)
 
 
-def sliced_batches(batches: Iterator[pa.RecordBatch], measured: str) -> Iterator[pa.RecordBatch]:
+def sliced_batches(
+    batches: Iterator[pa.RecordBatch], measured: str, limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from slices(batch, batch[measured])
+        yield from slices(batch, batch[measured], limit)
 
 
 def values_of(array: pa.Array) -> list:

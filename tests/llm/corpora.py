@@ -11,8 +11,9 @@ SYLLABLES = "ka lo mi ten ur sha bel or in été ßu ño qua zi ped".split()
 # Names that the operators use for their own columns and results.
 CLASHING = (
     "row id original score leaks lines kept shelves site_key column_0 fingerprint count ids start "
-    "toxic _salt"
+    "toxic _salt worker tokens digest path fault turns repair pieces wave"
 ).split()
+TURN_SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 
 def prose(seed, n_words: int) -> str:
@@ -49,6 +50,10 @@ def documents(spark, rows):
     return frame(spark, rows, "doc_id bigint, text string").repartition(3)
 
 
+def turn_table(spark, rows):
+    return frame(spark, rows, TURN_SCHEMA).repartition(3)
+
+
 def with_clashing_columns(rows):
     """Further columns of awkward names and types, which filters must hand back as they are."""
     awkward = {"a.b": F.create_map(F.lit("k"), F.lit(1))}

@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -62,6 +63,22 @@ def test_record_checksums(spark, folder, rows):
     )
 
 
+def test_packed_pieces(spark, folder, rows):
+    lists = library_ids(byte_tokenizer(), [text for _, text in rows])
+    ids = {doc_id: np.array([*listed, 0], "<u4") for (doc_id, _), listed in zip(rows, lists)}
+    pieces = queries.packed_pieces(spark, folder).collect()
+    covered, filled = Counter(), Counter()
+    for doc_id, start, length, checksum, doc_tokens, _, _ in sorted(pieces):
+        assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(ids[doc_id][start : start + length])
+        covered[doc_id] += length
+    assert covered == {doc_id: len(listed) for doc_id, listed in ids.items()}
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) == 1024 and filled.total() > 0.98 * 1024 * len(filled)
+
+
 def test_simhash_groups(spark, folder, rows):
     assert bag(queries.simhash_groups(spark, folder)) == bag(
         (doc_id, f"{test_simhash.plain_fingerprint(text):016x}", component)
