@@ -55,6 +55,23 @@ class LoopState:
         return saved
 
 
+class Pile:
+    """The results of many passes, each stored when it is added, and read back in one scan."""
+
+    def __init__(self, spark: SparkSession, label: str, schema: str):
+        self._spark, self._label, self._schema = spark, label, schema
+        self._folders: list[str] = []
+
+    def __len__(self) -> int:
+        return len(self._folders)
+
+    def add(self, rows: DataFrame) -> None:
+        self._folders.append(str(_write_scratch(rows, self._label)[1]))
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*self._folders)
+
+
 def _write_scratch(
     rows: DataFrame, label: str, partition_by: Sequence[str] = ()
 ) -> tuple[DataFrame, RemotePath]:
