@@ -1,44 +1,44 @@
-"""Exact top-k search by inner product, with branch and bound over columns.
-
-Queries and candidates are dealt into blocks, and each pair of blocks is one bounded task. A task
-stores its candidates vertically, one row per dimension, and adds up the scores a few dimensions at
-a time. What the remaining dimensions can still add is at most the product of the two remaining
-norms. Candidates that cannot reach a query's k-th best score even so are dropped, and the survivors
-are packed together before the next dimensions are read (de Vries et al., "Efficient k-NN Search on
-Vertically Decomposed Data", 2002). Scores are integers, so the result is exact.
+"""Exact top-k search by inner product.
+
+The candidates are stored once and scanned where they lie, by `branch_and_bound`, for one broadcast
+block of queries after another. Only a task's winners are shuffled. So that these do not grow with
+the number of tasks, the candidates come in waves: random shares that grow sixteenfold. The k-th
+best match of the earlier waves is the floor for the next, in which about 16 k candidates beat it.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from changewright.functions.columns import ColumnOrName, column
-from changewright.llm.workers import ship_library
-from changewright.plans.scratch import materialize
+from changewright.llm.blocks import bounded_blocks
+from changewright.llm.branch_and_bound import Search
+from changewright.llm.workers import ship_library, sliced_batches
+from changewright.plans.scratch import LoopState, Pile, materialize
+
+# Components in one block of queries. Each of a query's k matches counts as `MATCH_CELLS` more.
+BLOCK_CELLS = 2**22
+MATCH_CELLS = 3
+WAVE_GROWTH = 16
 
-# Components in one block of queries or candidates.
-BLOCK_CELLS = 2**20
-DIMENSION_BLOCKS = 8
-QUERIES_PER_PASS = 128
-LONGEST_STRIP = 4096
-# Below this share of survivors, listing them is cheaper than a matrix product over all.
-SPARSE_SHARE = 0.02
-# Vectors of a smaller squared norm have inner products that fit 64 bits.
-MAX_SQUARED_NORM = 2.0**62
+_WINNERS = "query_id long, vec_id long, score long"
+_RANKED = "query_id long, rank int, vec_id long, score long"
 
-_NO_SCORE = np.iinfo(np.int64).min
+Batches = Iterator[pa.RecordBatch]
 
 
-def quantize(vector: ColumnOrName, scale: int) -> Column:
-    """`floor(scale * x)` for every component. Null if one is null, not finite or beyond 2^31."""
+def quantize(vector: ColumnOrName, scale: int = 1) -> Column:
+    """`floor(scale * x)` for every component, as a double, which holds it exactly at any size."""
     scaled = F.transform(column(vector), lambda x: x.cast("double") * scale)
-    usable = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < 2.0**31, F.lit(False)))
-    return F.when(usable, F.transform(scaled, lambda x: F.floor(x)))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x)).otherwise(x))
 
 
 def top_k(
@@ -46,161 +46,72 @@ def top_k(
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's `k` highest inner products.
 
-    Both tables have a `vec_id` and an integer array `vector`. A query is not matched with its own
-    id, ties go to the smaller `vec_id`, and there are fewer rows if there are fewer candidates.
-    Shorter vectors are padded with zeros. Of rows that share an id, the greatest vector counts.
-    Rows with a null id, vector or component take no part, nor do those with a norm of 2^31 or
-    more, whose scores could overflow.
+    Both tables have a `vec_id` and a `vector` of whole numbers of any size; fractions are rounded
+    down. A query is not matched with its own id, ties go to the smaller `vec_id`, and there are
+    fewer rows if there are fewer candidates. Vectors may differ in length and count as padded with
+    zeros, but a long one adds only its own work. Rows with a null id or vector, or with a null or
+    non-finite component, take no part. Of rows that share an id, the greatest vector counts. The
+    search fails only if a score that belongs in the result does not fit a long.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(queries.sparkSession)
-    queries, query_blocks = _in_blocks(queries, "query_block", block_cells)
-    candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_cells)
-
-    def for_each(rows: DataFrame, name: str, count: int) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-
-    def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        return search_block(query_block, candidate_block, k)
-
-    tile = ["query_block", "candidate_block"]
-    best_of_tiles = (
-        for_each(queries, "candidate_block", candidate_blocks)
-        .groupBy(*tile)
-        .cogroup(for_each(candidates, "query_block", query_blocks).groupBy(*tile))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = best_of_tiles.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-class Columns:
-    """Vectors in vertical layout, longest first, with the norm left before each dimension block."""
-
-    def __init__(self, ids: np.ndarray, vertical: np.ndarray, blocks: list[slice]):
-        squares = [np.square(vertical[block], dtype=np.float64).sum(axis=0) for block in blocks]
-        remaining = np.cumsum([np.zeros(len(ids)), *reversed(squares)], axis=0)[::-1]
-        order = np.argsort(-remaining[0], kind="stable")
-        self.ids, self.values = ids[order], vertical[:, order]
-        # Rounded up, so that floating point never makes a bound too tight.
-        self.mass = np.sqrt(remaining[:, order]) * (1 + 1e-9)
-
-
-def search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The best `k` candidates of one block for each query of another."""
-    found = [(np.empty(0, np.int64),) * 3]
-    if len(queries) and len(candidates):
-        left, right, blocks = _lay_out(queries, candidates)
-        for first in range(0, len(left.ids), QUERIES_PER_PASS):
-            members = np.arange(first, min(first + QUERIES_PER_PASS, len(left.ids)))
-            found.append(_search_pass(left, members, right, blocks, k))
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
-
-
-def surviving_pairs(
-    left: Columns,
-    members: np.ndarray,
-    right: Columns,
-    strip: np.ndarray,
-    blocks: list[slice],
-    floors: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place in `members`, candidate and score of the pairs that reach their query's floor."""
-    scores = np.zeros((len(members), len(strip)), left.values.dtype)
-    for step in range(len(blocks) + 1):
-        reach = np.outer(left.mass[step, members], right.mass[step, strip])
-        alive = _may_reach(scores, reach, floors[:, None])
-        if step == len(blocks) or np.count_nonzero(alive) < SPARSE_SHARE * alive.size:
-            break
-        if not (wanted := alive.any(axis=0)).all():
-            strip, scores = strip[wanted], scores[:, wanted]
-        scores += left.values[blocks[step], members].T @ right.values[blocks[step], strip]
-
-    places, columns = np.nonzero(alive)
-    others, scores = strip[columns], scores[places, columns]
-    for step, block in enumerate(blocks[step:], start=step + 1):
-        scores += (left.values[block, members[places]] * right.values[block, others]).sum(axis=0)
-        reach = left.mass[step, members[places]] * right.mass[step, others]
-        alive = _may_reach(scores, reach, floors[places])
-        places, others, scores = places[alive], others[alive], scores[alive]
-    return places, others, scores.astype(np.int64)
-
-
-def _may_reach(scores: np.ndarray, reach: np.ndarray, floors: np.ndarray) -> np.ndarray:
-    """Ties stay in. Integer scores are compared as integers, as floats would round them."""
-    return scores + np.ceil(reach).astype(scores.dtype, copy=False) >= floors
-
-
-def _search_pass(
-    left: Columns, members: np.ndarray, right: Columns, blocks: list[slice], k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Go through the candidates in growing strips, raising each query's floor after each."""
-    places = ids = scores = np.empty(0, np.int64)
-    floors = np.full(len(members), _NO_SCORE)
-    first, width = 0, 4 * k
-    while first < len(right.ids):
-        strip = np.arange(first, min(first + width, len(right.ids)))
-        new_places, others, new_scores = surviving_pairs(
-            left, members, right, strip, blocks, floors
-        )
-        foreign = left.ids[members[new_places]] != right.ids[others]
-        places = np.append(places, new_places[foreign])
-        ids = np.append(ids, right.ids[others[foreign]])
-        scores = np.append(scores, new_scores[foreign])
-
-        order = np.lexsort((ids, -scores, places))
-        ranks = np.arange(len(order)) - np.searchsorted(places[order], places[order])
-        last, best = order[ranks == k - 1], order[ranks < k]
-        floors[places[last]] = scores[last]
-        places, ids, scores = places[best], ids[best], scores[best]
-        first, width = first + width, min(2 * width, LONGEST_STRIP)
-    return left.ids[members[places]], ids, scores
-
-
-def _lay_out(queries: pa.Table, candidates: pa.Table) -> tuple[Columns, Columns, list[slice]]:
-    """Dimensions that carry the most mass come first, so that the bounds tighten early."""
-    left, right = _vertical(queries), _vertical(candidates)
-    shared = min(len(left), len(right))
-    left, right = left[:shared], right[:shared]
-    left_squares, right_squares = np.square(left, dtype=float), np.square(right, dtype=float)
-    order = np.argsort(-left_squares.sum(axis=1) * right_squares.sum(axis=1), kind="stable")
-    # Floats multiply much faster, and hold every integer below 2^53 exactly.
-    exact_as_float = left_squares.sum(axis=0).max() * right_squares.sum(axis=0).max() < 2.0**102
-    number_type = np.float64 if exact_as_float else np.int64
-    step = max(math.ceil(shared / DIMENSION_BLOCKS), 1)
-    blocks = [slice(first, first + step) for first in range(0, shared, step)]
+    spark = queries.sparkSession
+    ship_library(spark)
+    waves = _in_waves(_usable(candidates), block_cells // WAVE_GROWTH)
+    queries, found = materialize(_usable(queries), "queries"), Pile(spark, "matches", _RANKED)
+    too_low = F.raise_error(F.format_string("a score of query %d fits no long", "query_id"))
+    state = LoopState("leaders")
+    for block in bounded_blocks(queries, ["vec_id"], F.col("cells") + MATCH_CELLS * k, block_cells):
+        shared = [spark.sparkContext.broadcast(block)]
+        best = _ranked(waves[0].mapInArrow(partial(_search, k, *shared, None), _WINNERS), k)
+        for wave in waves[1:]:
+            best = state.save(best)
+            floors = best.where((F.col("rank") == k) & F.isnotnull("score")).toArrow()
+            shared.append(spark.sparkContext.broadcast(floors.sort_by("query_id").combine_chunks()))
+            winners = wave.mapInArrow(partial(_search, k, shared[0], shared[-1]), _WINNERS)
+            best = _ranked(winners.unionByName(best.drop("rank")), k)
+        found.add(best.withColumn("score", F.coalesce("score", too_low)))
+        for broadcast in shared:
+            broadcast.destroy()
+    return found.read()
+
+
+def _search(k: int, queries: Broadcast, floors: Broadcast | None, batches: Batches) -> Batches:
+    search = Search(queries.value, floors and floors.value, k)
+    for batch in sliced_batches(batches, "vector"):
+        search.scan(batch)
+    yield search.winners()
+
+
+def _ranked(winners: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc_nulls_last("score"), "vec_id")
+    ranked = winners.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    """`vec_id`, `vector` and its number of `cells`, once for each id that takes part."""
+    rows = rows.select(F.col("vec_id").cast("bigint"), "vector").dropna()
+    is_whole = isinstance(rows.schema[1].dataType.elementType, IntegralType)
+    is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < float("inf"))
     return (
-        Columns(queries["vec_id"].to_numpy(), left[order].astype(number_type), blocks),
-        Columns(candidates["vec_id"].to_numpy(), right[order].astype(number_type), blocks),
-        blocks,
-    )
-
-
-def _vertical(rows: pa.Table) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix.T
-
-
-def _in_blocks(rows: DataFrame, name: str, block_cells: int) -> tuple[DataFrame, int]:
-    """The usable rows with a block number, and the number of blocks. Ids spread evenly."""
-    vector = F.col("vector").cast("array<bigint>")
-    squared_norm = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = (
-        rows.where(F.col("vec_id").isNotNull())
-        .select(
-            F.col("vec_id").cast("bigint"),
-            F.when(squared_norm < MAX_SQUARED_NORM, vector).alias("vector"),
-        )
+        rows.where(is_finite)
         .groupBy("vec_id")
         .agg(F.max("vector").alias("vector"))
-        .dropna()
+        .withColumn("vector", F.col("vector") if is_whole else quantize("vector"))
+        .withColumn("cells", F.size("vector").cast("bigint"))
     )
-    usable = materialize(usable, "vectors")
-    count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = max(math.ceil(count * max(width or 0, 1) / block_cells), 1)
-    return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), blocks).cast("int")), blocks
+
+
+def _in_waves(candidates: DataFrame, first_cells: int) -> list[DataFrame]:
+    """A wave holds the ids whose hash has so many hex digits. The smallest waves are taken as one.
+
+    That one has no floors yet, so it gets only as many tasks as keep its winners few.
+    """
+    dealt = candidates.withColumn("wave", F.length(F.hex(F.xxhash64("vec_id"))))
+    stored = materialize(dealt, "candidates", partition_by=["wave"])
+    sizes = dict(sorted(stored.groupBy("wave").agg(F.sum("cells")).collect()))
+    totals = zip(sizes, accumulate(sizes.values()))
+    later = [wave for wave, total in totals if total > first_cells and wave != min(sizes)]
+    first = stored.where(~F.col("wave").isin(later)).coalesce(WAVE_GROWTH)
+    return [first, *(stored.where(F.col("wave") == wave) for wave in later)]

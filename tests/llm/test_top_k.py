@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from changewright.llm import top_k
+from changewright.llm import branch_and_bound, top_k
+from changewright.llm.branch_and_bound import Search
 from tests.llm import corpora
 from tests.support import bag, frame, physical_plan
 
@@ -17,7 +18,9 @@ SCHEMA = "vec_id bigint, vector array<bigint>"
 def by_all_pairs(queries, candidates, k):
     for query_id, query in queries:
         scored = (
-            (-sum(a * b for a, b in zip(query, v)), n) for n, v in candidates if n != query_id
+            (-sum(int(a) * int(b) for a, b in zip(query, v)), n)
+            for n, v in candidates
+            if n != query_id
         )
         for rank, (score, vec_id) in enumerate(sorted(scored)[:k], start=1):
             yield query_id, rank, vec_id, -score
@@ -27,6 +30,24 @@ def block(rows):
     return pa.table(dict(zip(("vec_id", "vector"), zip(*rows))))
 
 
+def searched(queries, candidates, k, batch_rows=400):
+    search = Search(block(queries), None, k)
+    for batch in block(candidates).to_batches(batch_rows):
+        search.scan(batch)
+    return bag(row.values() for row in search.winners().to_pylist())
+
+
+def unranked(matches):
+    return bag((query_id, vec_id, score) for query_id, _, vec_id, score in matches)
+
+
+def watch(monkeypatch, module, name, measure):
+    """Note a `measure` of the first argument of each call."""
+    noted, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *a: noted.append(measure(a[0])) or function(*a))
+    return noted
+
+
 @pytest.mark.parametrize("largest", [1, 1000, 2**28])
 def test_a_block_with_ties_or_huge_scores(largest):
     rng = Random(largest)
@@ -34,28 +55,61 @@ def test_a_block_with_ties_or_huge_scores(largest):
         (n, [rng.randint(-largest, largest) >> at // 4 for at in range(19)]) for n in range(1500)
     ]
     rows += [(n, rows[0][1]) for n in range(2000, 2300)] + [(-1, [0] * 19)]
-    found = top_k.search_block(block(rows[::12]), block(rows), 5).to_pylist()
-    expected = [(a, c, d) for a, _, c, d in by_all_pairs(rows[::12], rows, 5)]
-    assert bag(row.values() for row in found) == bag(expected)
+    assert searched(rows[::12], rows, 5) == unranked(by_all_pairs(rows[::12], rows, 5))
+
 
+@pytest.mark.parametrize("huge", [2**62 + 1, 2.0**100, 2.0**1000])
+def test_huge_components_that_cancel_hide_no_small_difference(huge):
+    rng, number = Random(0), type(huge)
+    queries = [(-n, [huge, number(n), huge]) for n in range(1, 4)]
+    candidates = [(n, [huge, number(rng.randint(-99, 99)), -huge]) for n in range(500)]
+    assert searched(queries, candidates, 3) == unranked(by_all_pairs(queries, candidates, 3))
 
-def test_bounds_spare_most_of_the_arithmetic(monkeypatch):
-    rng, examined, may_reach = np.random.default_rng(0), [], top_k._may_reach
-    vectors = (rng.normal(size=(20_000, 64)) * 1000 / np.arange(1, 65)).astype(int).tolist()
-    monkeypatch.setattr(top_k, "_may_reach", lambda *a: examined.append(a[0].size) or may_reach(*a))
-    top_k.search_block(block(enumerate(vectors[:20])), block(enumerate(vectors)), 10)
-    assert sum(examined) < 0.3 * 20 * 20_000 * top_k.DIMENSION_BLOCKS
 
+def test_floors_outlast_a_batch_and_spare_most_of_the_arithmetic(monkeypatch):
+    rng = np.random.default_rng(0)
+    rows = list(enumerate((rng.normal(size=(20_000, 64)) * 1000 / np.arange(1, 65)).round()))
+    examined = watch(monkeypatch, branch_and_bound, "_may_reach", np.size)
+    searched(rows[:20], rows, 10, batch_rows=100)
+    assert sum(examined) < 0.3 * 20 * 20_000 * branch_and_bound.DIMENSION_BLOCKS
 
-@pytest.mark.parametrize("block_cells", [top_k.BLOCK_CELLS, 300])
-def test_any_blocking_gives_the_same_rows(spark, block_cells):
+
+def test_one_long_vector_adds_only_its_own_work(monkeypatch):
+    rows = [(n, [n % 7, n % 5, -n % 3]) for n in range(1, 3000)] + [(0, [1] * 100_000)]
+    laid_out = watch(monkeypatch, branch_and_bound, "Columns", lambda some: some.values.size)
+    assert searched(rows[-30:], rows, 2, 3000) == unranked(by_all_pairs(rows[-30:], rows, 2))
+    assert max(laid_out) == 100_000
+
+
+@pytest.mark.parametrize(("block_cells", "least_blocks"), [(top_k.BLOCK_CELLS, 1), (220, 8)])
+def test_any_blocking_gives_the_same_rows(spark, monkeypatch, block_cells, least_blocks):
     rng = Random(1)
     rows = [(n, [rng.randint(-3, 3) for _ in range(rng.choice([0, 5, 8, 8]))]) for n in range(160)]
-    unusable = [(None, [1]), (200, None), (204, [1, None]), (208, [2**40]), (4, None), (8, [])]
+    rows[1] = (1, [2**40])
+    unusable = [(None, [1]), (200, None), (204, [1, None]), (4, None), (8, [])]
     table = corpora.with_clashing_columns(frame(spark, rows + rows[:9] + unusable, SCHEMA))
+    plans = watch(monkeypatch, top_k, "_ranked", physical_plan)
     found = top_k.top_k(table.where("vec_id % 2 = 0"), table, 4, block_cells)
     assert bag(found) == bag(by_all_pairs(rows[::2], rows, 4))
-    assert "Join" not in physical_plan(found) and "Cartesian" not in physical_plan(found)
+    assert sum("Union" not in plan for plan in plans) >= least_blocks
+    assert not any(step in plan for plan in plans for step in ("Exchange", "Join", "Generate"))
+
+
+def test_the_winners_do_not_grow_with_the_number_of_tasks(spark, monkeypatch):
+    components = F.array(*(F.hash("id", F.lit(place)) % 100 for place in range(6)))
+    copied = F.when(F.col("id") % 3 == 0, F.lit([99] * 6)).otherwise(components)
+    table = spark.range(3000).select(F.col("id").alias("vec_id"), copied.alias("vector"))
+    in_waves = top_k._in_waves
+
+    def in_many_tasks(*arguments):
+        *earlier, last = in_waves(*arguments)
+        return [*earlier, last.repartition(48)]
+
+    monkeypatch.setattr(top_k, "_in_waves", in_many_tasks)
+    shuffled = watch(monkeypatch, top_k, "_ranked", lambda winners: winners.count())
+    found, rows = top_k.top_k(table.where("vec_id < 50"), table, 3, 32_000), table.collect()
+    assert bag(found) == bag(by_all_pairs(rows[:50], rows, 3))
+    assert len(shuffled) == 2 and shuffled[-1] < 50 * 3 * 1.5 * top_k.WAVE_GROWTH
 
 
 def test_few_candidates_and_none(spark):
@@ -64,8 +118,21 @@ def test_few_candidates_and_none(spark):
     assert top_k.top_k(two, none).collect() == top_k.top_k(none, two).collect() == []
 
 
-def test_quantizing_rounds_down_and_refuses_what_is_no_number(spark):
-    vectors = [[0.5, -0.0001], [], None, [None], [float("nan")], [float("-inf")], [3e38]]
-    rows = frame(spark, list(enumerate(vectors)), "n int, embedding array<float>")
-    quantized = rows.select("n", top_k.quantize(F.col("embedding"), 1024))
-    assert bag(quantized) == bag([(0, [512, -1]), (1, []), *((n, None) for n in range(2, 7))])
+def test_every_finite_vector_takes_part_and_is_rounded_down(spark):
+    finite = [[1, 0], [3e6, 0], [1.6e6, 1.6e6], [0.5, 3e38], [-0.0001], [-3e38]]
+    vectors = [*finite, None, [None], [float("nan")], [float("inf")]]
+    rows = frame(spark, list(enumerate(vectors)), "vec_id int, embedding array<float>")
+    table = rows.withColumn("vector", top_k.quantize("embedding", 1024))
+    scores = [3_000_000 << 20, 1_600_000 << 20, 1 << 19, -1024]
+    assert bag(top_k.top_k(table.where("vec_id = 0"), table, 4)) == bag(
+        (0, n, n, score) for n, score in enumerate(scores, start=1)
+    )
+    with pytest.raises(Exception, match="a score of query 0 fits no long"):
+        top_k.top_k(table.where("vec_id = 0"), table, 5)
+
+
+def test_scores_may_span_all_longs_but_no_more():
+    candidates = [(1, [2**63 - 1, 0]), (2, [-(2**63), -1]), (3, [-(2**63), 0])]
+    assert searched([(0, [1, 1])], candidates, 2) == bag([(0, 1, 2**63 - 1), (0, 3, -(2**63))])
+    with pytest.raises(OverflowError, match="a score of query 0 fits no long"):
+        searched([(0, [2, 0])], candidates, 1)
