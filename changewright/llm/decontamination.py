@@ -7,9 +7,10 @@ Items are partitioned by their number of shingles, and each keeps a MinHash sket
 shingle hashes. A partition's sketches are longer than the number of shingles that its largest item
 may lack, so no document that reaches the threshold can miss a whole sketch. A document probes only
 the partitions whose items it is long enough to contain, and only with hashes small enough to be
-in their sketches. Candidates are then verified on the words themselves.
+in their sketches. Candidates are then verified on the words themselves. Items with fewer words than
+a shingle have partitions of their own, whose shingles are as wide as they are.
 
-The corpus is never shuffled. The benchmark is broadcast in blocks of a checked size.
+The corpus is searched where it lies, and the benchmark is broadcast in blocks of a checked size.
 """
 
 from __future__ import annotations
@@ -17,10 +18,8 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +27,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changewright.llm.blocks import bounded_blocks
 from changewright.llm.documents import doc_id, restore, set_aside, whole_text
 from changewright.llm.workers import text_function, values_of
-from changewright.plans.scratch import LoopState, materialize
+from changewright.plans.scratch import Pile, materialize
+from changewright.plans.skew import lookup
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -39,8 +40,12 @@ BLOCK_BYTES = 16 * 1024**2
 SPARE_HASHES = 2
 
 _LEAKS = "array<struct<item_id: bigint, containment: double>>"
-_SKETCHED = "struct<words: binary, n_shingles: bigint, sketch: array<bigint>>"
+_SKETCHED = "struct<words: binary, width: int, n_shingles: bigint, sketch: array<bigint>>"
 _WIDE_SEPARATORS = re.compile(r"[^\w\x00-\x7f]")
+# Scripts without spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+"
+)
 _ASCII_SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -54,8 +59,9 @@ def find_leaks(
     """`doc_id` and `leaks` of every row: `item_id` and `containment` of each item that it holds.
 
     `benchmark` has an integer `item_id` and a `text`. An item has leaked if its containment is
-    `threshold` or more. Words are runs of letters and digits, in any case. A text with fewer words
-    than a shingle has one shingle of them all, so a very short item matches only its own copies.
+    `threshold` or more. Words are runs of letters and digits, in any case; in scripts without
+    spaces each character is one. An item with fewer words than a shingle has leaked wherever they
+    all stand in a row, so take items such as 'yes' out of the benchmark if they should not count.
     A null or wordless text matches nothing. Repeated items count once, and `leaks` is sorted.
     """
     rows = documents.select(doc_id(), whole_text().alias("text"))
@@ -77,40 +83,45 @@ def drop_contaminated(
 
 
 def spaced_words(text: str) -> bytes:
-    """The text in lower case and UTF-8, with spaces for all that is no letter or digit."""
+    """The words of a text in lower case and UTF-8, with one or more spaces between them."""
     if not text.isascii():
         text = _WIDE_SEPARATORS.sub(" ", unicodedata.normalize("NFKC", text))
+        text = _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", text)
     return text.casefold().encode().translate(_ASCII_SEPARATORS)
 
 
 def shingle_set(spaced: bytes, width: int) -> set[tuple[bytes, ...]]:
     words = spaced.split()
-    return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
-
-
-def shingle_hashes(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every shingle of the `spaced_words` of some texts, and the text it belongs to."""
-    data = np.frombuffer(b" " + b" ".join(texts) + b" " * 8, np.uint8)
-    in_word = data != 32
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-
-    # A word is hashed by its length and its first and last eight bytes.
-    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    taken = np.minimum(ends - starts, 8)
-    unused_bits = (64 - 8 * taken).astype(np.uint64)
-    heads = _mix((eights[starts] << unused_bits) + (ends - starts).astype(np.uint64))
-    words = np.append(heads ^ (eights[ends - taken] << unused_bits), np.zeros(width, np.uint64))
-
-    first_words = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]) + 1)
-    n_words = np.diff(first_words)
-    owners = np.repeat(np.arange(len(texts)), n_words)
-    words_left = first_words[1:][owners] - np.arange(len(starts))
-    hashes = np.zeros(len(starts), np.uint64)
-    for shift in range(width):
-        hashes = _mix(hashes) ^ (words[shift : shift + len(starts)] * (words_left > shift))
-    complete = words_left >= np.minimum(n_words, width)[owners]
-    return _mix(hashes[complete]).view(np.int64), owners[complete]
+    return set(zip(*(words[shift:] for shift in range(width))))
+
+
+class HashedWords:
+    """The `spaced_words` of some texts, each hashed by its length and its outer eight bytes."""
+
+    def __init__(self, texts: list[bytes]):
+        data = np.frombuffer(b" " + b" ".join(texts) + b" " * 8, np.uint8)
+        in_word = data != 32
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+
+        eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+        taken = np.minimum(ends - starts, 8)
+        unused_bits = (64 - 8 * taken).astype(np.uint64)
+        heads = _mix((eights[starts] << unused_bits) + (ends - starts).astype(np.uint64))
+        self._words = heads ^ (eights[ends - taken] << unused_bits)
+
+        firsts = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]) + 1)
+        self.counts = np.diff(firsts)
+        self._owners = np.repeat(np.arange(len(texts)), self.counts)
+        self._words_left = firsts[1:][self._owners] - np.arange(len(starts))
+
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash for every run of `width` words within a text, and the text that it is from."""
+        hashes = np.zeros(len(self._words), np.uint64)
+        for shift in range(width):
+            hashes = _mix(hashes ^ np.roll(self._words, -shift))
+        complete = self._words_left >= width
+        return _mix(hashes[complete]).view(np.int64), self._owners[complete]
 
 
 @dataclass(frozen=True)
@@ -137,8 +148,8 @@ class SizePartition:
 class ItemIndex:
     """One block of the benchmark, ready to be searched."""
 
-    def __init__(self, items: pa.Table, threshold: float, width: int):
-        self._width = width
+    def __init__(self, items: pa.Table, threshold: float):
+        self._widths = items["width"].to_numpy()
         self._ids = items["item_id"].to_pylist()
         self._words = items["words"].to_pylist()
         self._sizes = items["n_shingles"].to_numpy()
@@ -151,31 +162,33 @@ class ItemIndex:
         order = np.argsort(hashes)
         hashes, owners = hashes[order], np.repeat(np.arange(len(items)), lengths)[order]
         limits = np.array([_size_limit(size) for size in self._sizes.tolist()])
-        self._partitions = []
-        for limit in np.unique(limits):
-            inside = limits[owners] == limit
-            fewest = self._needed[limits == limit].min()
-            self._partitions.append(SizePartition(fewest, hashes[inside], owners[inside]))
+        self._partitions: dict[int, list[SizePartition]] = {}
+        for width, limit in set(zip(self._widths.tolist(), limits.tolist())):
+            members = (self._widths == width) & (limits == limit)
+            inside = members[owners]
+            partition = SizePartition(self._needed[members].min(), hashes[inside], owners[inside])
+            self._partitions.setdefault(width, []).append(partition)
 
     def search(self, texts: list[bytes]) -> list[list[dict]]:
         leaks: list[list[dict]] = [[] for _ in texts]
-        current, shingles = None, set()
+        current = None
         for text, item in zip(*self._candidates(texts)):
             if text != current:
-                current, shingles = text, shingle_set(texts[text], self._width)
-            shared = len(shingle_set(self._words[item], self._width) & shingles)
+                current, shingles = text, cache(partial(shingle_set, texts[text]))
+            width = self._widths[item]
+            shared = len(shingle_set(self._words[item], width) & shingles(width))
             if shared >= self._needed[item]:
                 containment = shared / int(self._sizes[item])
                 leaks[text].append({"item_id": self._ids[item], "containment": containment})
         return leaks
 
     def _candidates(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        hashes, owners = shingle_hashes(texts, self._width)
-        text_sizes = np.bincount(owners, minlength=len(texts))
-        hits = []
-        for partition in self._partitions:
-            able = (text_sizes >= partition.fewest_shared)[owners]
-            hits.append(partition.hits(hashes[able], owners[able], len(self._ids)))
+        words, hits = HashedWords(texts), []
+        for width, partitions in self._partitions.items():
+            hashes, owners = words.shingles(width)
+            for partition in partitions:
+                able = (words.counts - width + 1 >= partition.fewest_shared)[owners]
+                hits.append(partition.hits(hashes[able], owners[able], len(self._ids)))
         pairs, counts = np.unique(np.concatenate(hits), return_counts=True)
         enough = counts >= self._needed_hits[pairs % len(self._ids)]
         return np.divmod(pairs[enough], len(self._ids))
@@ -184,7 +197,10 @@ class ItemIndex:
 def _with_leaks(
     rows: DataFrame, benchmark: DataFrame, threshold: float, width: int, block_bytes: int
 ) -> DataFrame:
-    """One pass over `rows` per block. Between passes they are stored, and the block is let go."""
+    """One pass over `rows` per block. All but the last store only their hits, by the text's digest.
+
+    So a benchmark of one block needs no join, and a larger one needs a single one.
+    """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     spark = rows.sparkSession
@@ -195,44 +211,38 @@ def _with_leaks(
         .where(F.col("n_shingles") > 0)
         .distinct()
     )
-    rows = rows.withColumn("leaks", F.array().cast(_LEAKS))
-    state, index = LoopState("searched"), None
-    for block in _blocks(materialize(items, "items"), block_bytes):
+    size = F.octet_length("words") + 8 * F.size("sketch") + 16
+    digest, none = F.unhex(F.sha2("text", 256)).alias("digest"), F.array().cast(_LEAKS)
+    hits, index, leaks = Pile(spark, "hits", f"digest binary, leaks {_LEAKS}"), None, none
+    for block in bounded_blocks(materialize(items, "items"), ["item_id", "words"], size, block_bytes):
         if index is not None:
-            rows = state.save(rows)
+            hits.add(rows.select(digest, leaks.alias("leaks")).where(F.size("leaks") > 0))
             index.destroy()
-        index = spark.sparkContext.broadcast(ItemIndex(block, threshold, width))
-        search = text_function(spark, partial(_search, index), _LEAKS)
-        rows = rows.withColumn("leaks", F.concat("leaks", search(F.col("text"))))
-    return rows
+        index = spark.sparkContext.broadcast(ItemIndex(block, threshold))
+        leaks = text_function(spark, partial(_search, index), _LEAKS)(F.col("text"))
+    searched = rows.withColumn("leaks", leaks)
+    if not hits:
+        return searched
 
+    of_all_passes = F.flatten(F.collect_list("leaks")).alias("earlier")
+    earlier = materialize(hits.read().distinct().groupBy("digest").agg(of_all_passes), "leaks")
+    keyed = searched.withColumn("digest", digest).drop("text")
+    joined = lookup(keyed, earlier, ["digest"], measured_on=rows.select(digest))
+    return joined.withColumn("leaks", F.concat("leaks", F.coalesce("earlier", none)))
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """Parts of `items` that either have at most `block_bytes` or are a single item."""
-    size = F.octet_length("words") + 8 * F.size("sketch") + 16
-    count = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / block_bytes)
-    while count:
-        block = F.pmod(F.xxhash64("item_id", "words"), count)
-        sizes = items.groupBy(block).agg(F.sum(size).alias("bytes"), F.count("*").alias("items"))
-        if sizes.where((F.col("bytes") > block_bytes) & (F.col("items") > 1)).isEmpty():
-            break
-        count *= 2
-    for number in range(count):
-        if len(table := items.where(block == number).toArrow()):
-            yield table
-
-
-def _sketch_items(threshold: float, width: int, texts: pa.Array) -> list[dict]:
+
+def _sketch_items(threshold: float, widest: int, texts: pa.Array) -> list[tuple]:
     spaced = [spaced_words(text) for text in values_of(texts)]
-    hashes, owners = shingle_hashes(spaced, width)
-    bounds = np.searchsorted(owners, np.arange(len(spaced) + 1))
-    items = []
-    for words, (first, last) in zip(spaced, pairwise(bounds)):
+    hashed, items = HashedWords(spaced), []
+    shingles = cache(hashed.shingles)
+    for place, words in enumerate(spaced):
+        width = min(int(hashed.counts[place]), widest)
+        hashes, owners = shingles(width)
         size = len(shingle_set(words, width))
         limit = _size_limit(size)
         length = limit - _needed(limit, threshold) + 1 + SPARE_HASHES
-        sketch = np.unique(hashes[first:last])[:length].tolist()
-        items.append({"words": b" ".join(words.split()), "n_shingles": size, "sketch": sketch})
+        sketch = np.unique(hashes[slice(*np.searchsorted(owners, [place, place + 1]))])[:length]
+        items.append((b" ".join(words.split()), width, size, sketch.tolist()))
     return items
 
 

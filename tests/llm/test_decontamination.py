@@ -1,13 +1,14 @@
 """The sketch search against containment computed for every pair."""
 
-import re
 import unicodedata
 from fractions import Fraction
+from functools import cache, partial
 from random import Random
 
 import pytest
 
 from changewright.llm.decontamination import drop_contaminated, find_leaks
+from changewright.plans import scratch
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 from tests.support import bag, frame, physical_plan
@@ -19,16 +20,28 @@ def benchmark(spark, items):
     return frame(spark, items, "item_id bigint, text string")
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", unicodedata.normalize("NFKC", text or "").casefold())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+@cache
+def spaced(character):
+    scripts = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "TIBETAN", "MYANMAR", "KHMER")
+    if not character.isalnum():
+        return " "
+    return f" {character} " if unicodedata.name(character).startswith(scripts) else character
+
+
+def words_of(text):
+    return "".join(map(spaced, unicodedata.normalize("NFKC", text or ""))).casefold().split()
+
+
+def phrases(words, length):
+    return {" ".join(words[at : at + length]) for at in range(len(words) - length + 1)}
 
 
 def by_all_pairs(rows, items, threshold):
-    parts = [(item, shingles(text)) for item, text in set(items) if shingles(text)]
+    listed = [(item, words, min(len(words), 5)) for item, t in set(items) if (words := words_of(t))]
+    parts = [(item, phrases(words, length), length) for item, words, length in listed]
     for doc_id, text in rows:
-        whole = shingles(text)
-        shares = ((item, Fraction(len(part & whole), len(part))) for item, part in parts)
+        held = cache(partial(phrases, words_of(text)))
+        shares = ((item, Fraction(len(part & held(n)), len(part))) for item, part, n in parts)
         yield doc_id, [
             (item, float(share)) for item, share in shares if share >= Fraction(str(threshold))
         ]
@@ -60,6 +73,33 @@ def test_every_leak_is_found_and_no_other(spark, threshold, block_bytes):
     assert as_bag(found.collect()) == as_bag(expected)
 
 
+def test_short_items_and_those_without_spaces_are_found_in_long_documents(spark):
+    chinese, thai = "床前明月光疑是地上霜举头望明月低头思故乡是谁写的诗句呢", "ใครเป็นคนเขียนหนังสือเล่มนี้"
+    items = list(enumerate(["Who wrote Moby Dick?", "moby dick", "Ishmael", chinese, thai, "東京"]))
+    quotes = ["WHO wrote 'Moby-Dick'", "who read moby dick", "moby, or dick", "Call me Ishmael."]
+    quotes += [f"他问{chinese}我不知道", chinese[:-2] + "啊", chinese[:12], f"เขา{thai}นะ", "で東京に"]
+    rows = [(n, f"{prose(n, 300)} {quote} {prose(-n, 300)}") for n, quote in enumerate(quotes)]
+    rows += [(20, "who wrote moby"), (21, "dick"), (22, "ishmael")]
+    found = find_leaks(documents(spark, rows), benchmark(spark, items)).collect()
+    assert as_bag(found) == as_bag(by_all_pairs(rows, items, 0.8))
+    assert {n: [leak.item_id for leak in leaks] for n, leaks in found if leaks} == {
+        0: [0, 1], 1: [1], 3: [2], 4: [3], 5: [3], 7: [4], 8: [5], 22: [2]
+    }
+
+
+def test_further_blocks_store_hits_but_never_the_corpus(spark, split_hot_keys, monkeypatch):
+    rows = [(n, prose(n, 50)) for n in range(200)] + [(None, ITEMS[9][1])] * 100 + ITEMS
+    source = corpora.with_clashing_columns(documents(spark, rows))
+    stored, write = set(), scratch._write_scratch
+    monkeypatch.setattr(
+        scratch, "_write_scratch", lambda *a: stored.update(a[0].columns) or write(*a)
+    )
+    kept = drop_contaminated(source, benchmark(spark, ITEMS), block_bytes=6000)
+    corpora.assert_passed_through(kept, source)
+    assert bag(kept.select("doc_id", "text")) == bag(rows[:200])
+    assert "digest" in stored and not stored & {"text", "original"}
+
+
 def test_words_that_hash_alike_are_told_apart(spark):
     item, other = (f"a b c d 12345678{middle}12345678" for middle in ("left", "lift"))
     found = find_leaks(documents(spark, [(1, item), (2, other)]), benchmark(spark, [(7, item)]))
