@@ -1,27 +1,44 @@
 """How many guesses a password takes, by its cheapest split into patterns that guessers try first.
 
 The idea is that of Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (2016). Costs are
-decimal logarithms of guesses, so the cost of a split is the sum of its pieces.
+decimal logarithms of guesses, so the cost of a split is the sum of its pieces. Any stretch of a
+value, of any length, can be a piece of these kinds:
+
+- `word`: in the dictionary as it is, reversed, or with digits and signs for letters.
+- `date`: a year, or a day in one of the usual orders.
+- `walk`, `sequence`: three or more neighbouring keys, or characters that count up or down.
+- `repeat`: more of what precedes it. Where a unit stands twice or more in a row, all that follows
+  its first copy costs only the factor by which it lengthens the repetition.
+- `brute force`: anything.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from math import comb, inf, log10
+from operator import attrgetter
 from typing import NamedTuple
 
+import ahocorasick
+
+from changewright.llm.repeats import maximal_repeats
+
 # Passwords and placeholders that are tried before any ordinary word, most common first.
 COMMON_PASSWORDS = (
     "password qwerty letmein welcome admin changeme secret iloveyou monkey dragon login master "
     "default example sample dummy test token passwd placeholder redacted null none true false "
     "your my here key api root user guest"
 ).split()
-LONGEST_WORD = 20
-LONGEST_REPEATED_UNIT = 12
 YEARS = 140
-# The guesser must also choose where a piece ends and which kind comes next.
+# The guesser must also choose where a piece ends and which kind comes next. A repeat only draws
+# out what is there and is spared this.
 PIECE_COST = 0.5
+DISGUISE_COST = log10(4)
 
 _KEYBOARD_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _UNSHIFTED = str.maketrans('!@#$%^&*()_+{}:"<>?', "1234567890-=[];',./")
@@ -37,7 +54,10 @@ _DATE = re.compile(
     re.ASCII,
 )
 _BARE_YEAR = re.compile(_YEAR, re.ASCII)
-_REPEAT = re.compile(rf"(.{{1,{LONGEST_REPEATED_UNIT}}}?)\1++", re.DOTALL)
+_DATE_STRETCH = re.compile(r"[0-9][-./_0-9]{3,}")
+_DATE_LENGTHS = range(len("1987"), len("24.12.1987") + 1)
+# Costs that differ by less are equal but for rounding.
+_ROUNDING = 1e-9
 
 
 class Piece(NamedTuple):
@@ -56,22 +76,24 @@ class GuessModel:
 
     def cost(self, value: str) -> float:
         pieces = self.split(value)
-        return sum(piece.cost for piece in pieces) + PIECE_COST * max(len(pieces) - 1, 0)
+        joins = sum(piece.kind != "repeat" for piece in pieces[1:])
+        return sum(piece.cost for piece in pieces) + PIECE_COST * joins
 
     def split(self, value: str) -> list[Piece]:
-        """The cheapest pieces that cover `value`, in time proportional to its length."""
+        """The cheapest pieces that cover `value`, in a time that grows about with its length."""
         best, last = [0.0] + [inf] * len(value), [None] * (len(value) + 1)
-        long_pieces: dict[int, list[Piece]] = {}
-        for piece in (*self._repeats(value), *_walks(value)):
-            long_pieces.setdefault(piece.end, []).append(piece)
-        forced = Piece("brute force", 0, 0, 0.0)
-        for end, character in enumerate(value, start=1):
-            # A brute-force span either goes on or begins at this character.
-            if best[end - 1] < best[forced.start] + forced.cost:
-                forced = forced._replace(start=end - 1, cost=0.0)
-            forced = forced._replace(end=end, cost=forced.cost + log10(_alphabet(character)))
-            for piece in (*self._short_pieces(value, end), *long_pieces.get(end, ()), forced):
-                if (total := best[piece.start] + piece.cost + PIECE_COST) < best[end]:
+        fixed = heapq.merge(_dates(value), *self._word_searches(value), key=attrgetter("end"))
+        upcoming = next(fixed, None)
+        # Each of these reads `best` up to an end, and then gives its cheapest piece to that end.
+        growing = zip(_repeats(value, best), *_walk_searches(value, best), _brute_force(value, best))
+        for end, offered in enumerate(growing, start=1):
+            pieces = []
+            while upcoming and upcoming.end == end:
+                pieces.append(upcoming)
+                upcoming = next(fixed, None)
+            for piece in filter(None, (*pieces, *offered)):
+                total = best[piece.start] + piece.cost + PIECE_COST * (piece.kind != "repeat")
+                if total < best[end]:
                     best[end], last[end] = total, piece
         pieces, end = [], len(value)
         while end:
@@ -79,44 +101,114 @@ class GuessModel:
             end = last[end].start
         return pieces[::-1]
 
-    def _short_pieces(self, value: str, end: int) -> Iterator[Piece]:
-        """The words and dates that stop at `end`."""
-        for start in range(max(end - LONGEST_WORD, 0), end - 1):
-            part = value[start:end]
-            lower = part.lower()
-            spellings = {lower[::-1], *(lower.translate(table) for table in _UNLEET)} - {lower}
-            for word, disguise in ((lower, 0.0), *((word, log10(4)) for word in spellings)):
-                if word in self._costs:
-                    yield Piece("word", start, end, self._costs[word] + disguise + _casing(part))
-            if not part[0].isdigit():
-                continue
-            if _BARE_YEAR.fullmatch(part):
-                yield Piece("date", start, end, log10(YEARS))
-            elif _DATE.fullmatch(part):
-                yield Piece("date", start, end, log10(YEARS * 365 * (1 if part.isdigit() else 4)))
-
-    def _repeats(self, value: str) -> Iterator[Piece]:
-        for match in _REPEAT.finditer(value):
-            times = len(match[0]) // len(match[1])
-            yield Piece("repeat", *match.span(), self.cost(match[1]) + log10(times))
-
-
-def _walks(value: str) -> Iterator[Piece]:
-    """Runs of three or more neighbouring keys, or of letters or digits that count up or down."""
-    keys = [_KEYS.get(character.lower().translate(_UNSHIFTED)) for character in value]
-    moves = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in zip(keys, keys[1:])]
-    counts = [a.isalnum() and ord(b) - ord(a) for a, b in zip(value, value[1:])]
-    for kind, steps, allowed in (("walk", moves, _NEIGHBOURS), ("sequence", counts, {-1, 1})):
-        start = turns = 0
-        for place, step in enumerate(steps):
-            if step not in allowed:
-                start, turns = place + 1, 0
-                continue
-            turns += place == start or step != steps[place - 1]
-            if place > start:
-                length = place + 2 - start
-                cost = log10(len(_KEYS) * length) + turns * log10(2 * len(allowed))
-                yield Piece(kind, start, place + 2, cost)
+    @cached_property
+    def _trie(self) -> ahocorasick.Automaton:
+        """Every word and its reverse, with its length and what it costs read either way."""
+        trie = ahocorasick.Automaton()
+        for word in self._costs:
+            for key in (word, word[::-1]):
+                backwards = self._costs.get(key[::-1], inf) + DISGUISE_COST
+                trie.add_word(key, (len(key), self._costs.get(key, inf), backwards))
+        trie.make_automaton()
+        return trie
+
+    def _word_searches(self, value: str) -> list[Iterator[Piece]]:
+        """For each way to read the value, its words in the order of their ends."""
+        plain = "".join(character.lower()[0] for character in value)
+
+        def words(reading: str) -> Iterator[Piece]:
+            for last, (length, forwards, backwards) in self._trie.iter(reading):
+                cost = min(forwards, backwards) if reading is plain else forwards + DISGUISE_COST
+                if cost < inf:
+                    start = last + 1 - length
+                    yield Piece("word", start, last + 1, cost + _casing(value[start : last + 1]))
+
+        disguised = {plain.translate(table) for table in _UNLEET} - {plain}
+        return [words(reading) for reading in (plain, *sorted(disguised))]
+
+
+def _dates(value: str) -> Iterator[Piece]:
+    """All dates, in the order of their ends."""
+    for stretch in _DATE_STRETCH.finditer(value):
+        for end in range(stretch.start(), stretch.end() + 1):
+            for start in (end - n for n in _DATE_LENGTHS if end - n >= stretch.start()):
+                if _BARE_YEAR.fullmatch(value, start, end):
+                    yield Piece("date", start, end, log10(YEARS))
+                elif _DATE.fullmatch(value, start, end):
+                    separators = 1 if value[start:end].isdigit() else 4
+                    yield Piece("date", start, end, log10(YEARS * 365 * separators))
+
+
+def _brute_force(value: str, best: list[float]) -> Iterator[Piece]:
+    """A span either goes on or begins anew at each character."""
+    start, cost = 0, 0.0
+    for place, character in enumerate(value):
+        if best[place] < best[start] + cost:
+            start, cost = place, 0.0
+        cost += log10(_alphabet(character))
+        yield Piece("brute force", start, place + 1, cost)
+
+
+@dataclass
+class _Repetition:
+    """A maximal repeat, and the best place so far from which to draw it out."""
+
+    start: int
+    end: int
+    period: int
+    entry: int = 0
+    entry_cost: float = inf
+
+
+def _repeats(value: str, best: list[float]) -> Iterator[Piece | None]:
+    """The cost is a difference of logarithms, so one entry is the best for all later ends."""
+    waiting: dict[int, list[_Repetition]] = {}
+    for start, end, period in maximal_repeats(value):
+        waiting.setdefault(start + period, []).append(_Repetition(start, end, period))
+    running: list[_Repetition] = []
+    for place in range(len(value)):
+        running = [one for one in running if place < one.end] + waiting.pop(place, [])
+        cheapest, least = None, inf
+        for one in running:
+            if (cost := best[place] - log10(place - one.start)) < one.entry_cost - _ROUNDING:
+                one.entry, one.entry_cost = place, cost
+            length = place + 1 - one.start
+            if length >= 2 * one.period and (total := one.entry_cost + log10(length)) < least:
+                factor = length / (one.entry - one.start)
+                cheapest, least = Piece("repeat", one.entry, place + 1, log10(factor)), total
+        yield cheapest
+
+
+def _walk_searches(value: str, best: list[float]) -> list[Iterator[Piece | None]]:
+    keys = (_KEYS.get(character.lower().translate(_UNSHIFTED)) for character in value)
+    moves = (a and b and (b[0] - a[0], b[1] - a[1]) for a, b in pairwise(keys))
+    counts = (a.isalnum() and b.isalnum() and ord(b) - ord(a) for a, b in pairwise(value))
+    return [_walks("walk", moves, _NEIGHBOURS, best), _walks("sequence", counts, {-1, 1}, best)]
+
+
+def _walks(kind: str, steps: Iterator, allowed: set, best: list[float]) -> Iterator[Piece | None]:
+    """A walk costs its first key, its length and each choice of a direction.
+
+    Of the places where one may have begun, only those are kept that can still be the cheapest.
+    """
+    turn_cost, turned = log10(2 * len(allowed)), 0.0
+    entries: list[tuple[int, float]] = []
+    yield from (None, None)
+    for end, (earlier, step) in enumerate(pairwise(steps), start=3):
+        if earlier not in allowed or step not in allowed:
+            entries = []
+            yield None
+            continue
+        newest = best[end - 3] - turned
+        rivals = [*(entry for entry in entries if entry[1] < newest), (end - 3, newest)]
+        turned += turn_cost * (step != earlier)
+        # A later start gains less with every step, so once it is behind it stays behind.
+        entries, least = [], inf
+        for start, base in rivals:
+            if (total := base + log10(end - start)) < least:
+                entries, least = [*entries, (start, base)], total
+        start = entries[-1][0]
+        yield Piece(kind, start, end, least - best[start] + turned + turn_cost + log10(len(_KEYS)))
 
 
 def _alphabet(character: str) -> int:

@@ -1,20 +1,23 @@
 """Secret patterns and guess costs. Every credential here is made up for the tests."""
 
 import re
+import time
 from functools import cache
-from math import log10
+from itertools import pairwise, product
+from math import comb, inf, log10
 from random import Random
 
 import pytest
 
-from changewright.llm import guess_cost
-from changewright.llm.guess_cost import PIECE_COST, GuessModel
+from changewright.llm.guess_cost import COMMON_PASSWORDS, GuessModel
+from changewright.llm.repeats import maximal_repeats
 from changewright.llm.secret_scan import dictionary_of, find_secrets, scan
 from tests.llm import corpora
 from tests.llm.corpora import documents, word_tokenizer
-from tests.support import bag
+from tests.support import all_texts, bag
 
-MODEL = GuessModel(["correct", "horse", "required", "battery"])
+WORDS = ["correct", "horse", "required", "battery", "antidisestablishmentarianism", "lil"]
+MODEL = GuessModel(WORDS)
 ASSIGN = (
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -45,7 +48,9 @@ def test_patterns_equal_their_plain_statement(spark):
         ("C0rrectHorse", ["word", "word"]),
         ("esroh1987", ["word", "date"]),
         ("24.12.1987", ["date"]),
-        ("xyxyxyxyxy", ["repeat"]),
+        ("xyxyxyxyxy", ["brute force", "repeat"]),
+        ("ehorsehorse", ["brute force", "word", "repeat"]),
+        ("Antidisestablishmentarianism", ["word"]),
         ("zxcvbn", ["walk"]),
         ("hijklmnop", ["sequence"]),
         ("horse#K7~xP", ["word", "brute force"]),
@@ -56,23 +61,104 @@ def test_the_cheapest_split(value, kinds):
     assert [piece.kind for piece in MODEL.split(value)] == kinds
 
 
-@pytest.mark.parametrize("seed", range(30))
-def test_no_other_split_is_cheaper(seed):
-    parts = ["horse", "H0rse", "1999", "asdf", "aaa", "345", "Z", "#", "é", "7"]
-    value = "".join(Random(seed).choices(parts, k=5))
-    pieces = [*MODEL._repeats(value), *guess_cost._walks(value)]
-    for end in range(1, len(value) + 1):
-        pieces += MODEL._short_pieces(value, end)
-        for start in range(end):
-            cost = sum(log10(guess_cost._alphabet(character)) for character in value[start:end])
-            pieces.append(guess_cost.Piece("brute force", start, end, cost))
-
+def is_periodic(text, period):
+    return len(text) >= 2 * period and text[period:] == text[:-period]
+
+
+def test_maximal_repeats_equal_their_definition():
+    for text in all_texts("ab", 11):
+        expected = {}
+        for start, end, period in product(range(len(text) + 1), repeat=3):
+            wider = [(start - 1, end)] * (start > 0) + [(start, end + 1)] * (end < len(text))
+            if period and is_periodic(text[start:end], period):
+                if not any(is_periodic(text[a:b], period) for a, b in wider):
+                    expected.setdefault((start, end), period)
+        assert bag(maximal_repeats(text)) == bag((*span, p) for span, p in expected.items())
+
+
+@cache
+def all_dates():
+    def numbers(last):
+        return {form % number for number in range(1, last + 1) for form in ("%d", "%02d")}
+
+    years, short_years = set(map(str, range(1900, 2040))), {f"{n:02d}" for n in range(100)}
+    orders = [
+        (years, numbers(12), numbers(31)),
+        (numbers(31), numbers(12), years | short_years),
+        (numbers(12), numbers(31), years | short_years),
+    ]
+    days = {
+        sign.join(parts): 140 * 365 * (4 if sign else 1)
+        for order in orders
+        for parts in product(*order)
+        for sign in ("", ".")
+    }
+    return days | dict.fromkeys(years, 140)
+
+
+def guesses(piece):
+    """The number of guesses for each kind of pattern that a whole piece is."""
+    sizes = (100 if c > "~" else 10 if c.isdigit() else 26 if c.isalpha() else 33 for c in piece)
+    yield 10 ** sum(map(log10, sizes))
+    yield all_dates().get(piece, inf)
+
+    lower, capitals = piece.lower(), sum(map(str.isupper, piece))
+    usual = piece.isupper() or (capitals == 1 and piece[0].isupper())
+    casings = 2 if usual else comb(sum(map(str.isalpha, piece)), capitals)
+    spelled = lower.translate(str.maketrans("03457@$!", "oeastasi"))
+    for rank, word in enumerate([*COMMON_PASSWORDS, *WORDS], start=2):
+        if word in (lower, lower[::-1], spelled.replace("1", "i"), spelled.replace("1", "l")):
+            yield rank * casings * (1 if word == lower else 4)
+
+    rows = ["1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./"]
+    places = {key: complex(x + y / 2, y) for y, row in enumerate(rows) for x, key in enumerate(row)}
+    keys = [places.get(key, complex(inf)) for key in lower.replace("#", "3")]
+    moves = [b - a for a, b in pairwise(keys)]
+    counts = [ord(b) - ord(a) for a, b in pairwise(piece)] if piece.isalnum() else []
+    for steps, choices in ((moves, 12), (counts, 4)):
+        if len(steps) > 1 and all(0 < abs(step) < 1.2 for step in steps):
+            yield 45 * len(piece) * choices ** (1 + sum(a != b for a, b in pairwise(steps)))
+
+
+def by_every_split(value):
     @cache
-    def cheapest(start):
-        rests = (p.cost + PIECE_COST + cheapest(p.end) for p in pieces if p.start == start)
-        return min(rests, default=0.0)
+    def cheapest(end):
+        totals = [log10(min(guesses(value[:end])))]
+        for cut in range(1, end):
+            totals.append(cheapest(cut) + 0.5 + log10(min(guesses(value[cut:end]))))
+            totals += [
+                cheapest(cut) + log10((end - start) / (cut - start))
+                for start in range(cut)
+                if any(is_periodic(value[start:end], unit) for unit in range(1, cut - start + 1))
+            ]
+        return min(totals)
+
+    return cheapest(len(value))
 
-    assert MODEL.cost(value) == pytest.approx(cheapest(0) - PIECE_COST)
+
+@pytest.mark.parametrize("seed", range(30))
+def test_no_other_split_is_cheaper(seed):
+    rng = Random(seed)
+    parts = "horse H0rse esroh 1i1 1999 2.3.04 asdf wsxcde ewq aaa 345 mlk Z # é 7 20".split()
+    for _ in range(8):
+        units = ("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(3))
+        value = "".join((unit * rng.randint(1, 3))[rng.randint(0, 1) :] for unit in units)[:36] + "x"
+        assert MODEL.cost(value) == pytest.approx(by_every_split(value)), value
+
+
+@pytest.mark.parametrize("unit", ["xxq#", "qxx#", "k9#Vq2!xLm7$w", Random(0).randbytes(400).hex()])
+def test_a_repeat_of_any_unit_costs_the_unit_and_the_count(unit):
+    assert MODEL.cost(unit * 8) == pytest.approx(MODEL.cost(unit) + log10(8))
+
+
+def test_long_repetitive_values_take_no_quadratic_time():
+    shorter, fibonacci = "a", "as"
+    while len(fibonacci) < 70_000:
+        shorter, fibonacci = fibonacci, fibonacci + shorter
+    began = time.process_time()
+    assert MODEL.cost("a" * 100_000) == pytest.approx(log10(26) + 5)
+    assert MODEL.cost(("a" * 30_000 + "k") * 3) < 10 and MODEL.cost(fibonacci) < 30
+    assert time.process_time() - began < 60
 
 
 @pytest.mark.parametrize(
