@@ -1,36 +1,124 @@
-"""Undoing the usual disguises of a word: look-alike letters, digits for letters, hidden marks."""
+"""Finding words through their usual disguises: look-alike letters, signs for letters, hidden marks.
+
+A digit, `@`, `$` or `!` may stand for a letter, as in `1d10t`, or only next to a word, as in
+`@idiot`. So a text has two readings. In the plain one, these signs part words like spaces. In the
+spelled one they are letters, but a word may still begin after one and end before one.
+"""
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterable, Iterator, Sequence
+
+import ahocorasick
+import numpy as np
 
 # Cyrillic and Greek letters, in lower case, and the Latin ones that they or their capitals mimic.
 _CYRILLIC = dict(zip("авеёіїјкмнорсѕтухԁһԛԝӏ", "abeeiijkmhopcstyxdhqwl"))
 _GREEK = dict(zip("αβεζηικμνορτυχω", "abeznikmvoptuxw"))
 _LATIN = dict(zip("ıɡɑł", "igal"))
 HOMOGLYPHS = _CYRILLIC | _GREEK | _LATIN
-# Digits and signs that stand for letters within a word.
-SUBSTITUTES = str.maketrans("01345789@$!", "oieastbgasi")
+# The letters that digits and signs may stand for, the more usual one first.
+SUBSTITUTES = dict(zip("01345789@$!", ["o", "il", "e", "a", "s", "t", "b", "g", "a", "s", "i"]))
+SIGNS = b"0123456789@$!"
+# Ends a phrase whose last word may go on.
+STEM = "*"
 
 _BEYOND_LATIN1_LETTERS = re.compile("[^\x00-\x7fß-öø-ÿ]")
-_SUBSTITUTE_RUNS = re.compile(r"[0-9@$!]+")
-# A 1 may stand for an i or an l, so the two letters are not told apart.
-_ASCII = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).replace(b"l", b"i")
+_BREAKS = b" " + SIGNS
+_WORDS_ONLY = bytes(b if b > 127 or chr(b).isalpha() or b in SIGNS else 32 for b in range(256))
+_PLAIN = bytes.maketrans(SIGNS, b" " * len(SIGNS))
+_USUAL = bytes(ord(SUBSTITUTES.get(chr(b), chr(b))[0]) for b in range(256))
+# Letters that share a sign look alike to the automaton, and are told apart after a match.
+_SKELETON = _USUAL.replace(b"l", b"i")
 
 
-def folded_words(text: str) -> list[bytes]:
-    """The words of a text in UTF-8, spelled so that a word and its disguises are equal.
+def fold(text: str) -> bytes:
+    """The runs of letters and signs in a text, in UTF-8, with one space between and around them.
 
     Case, width and style are dropped, invisible characters vanish and look-alikes become Latin.
-    Digits and signs become letters only where they touch one, so numbers stay as they are.
     Accents stay, as they tell words apart in many languages.
     """
     if text.isascii():
         text = text.lower()
     else:
         text = _BEYOND_LATIN1_LETTERS.sub(_unmask, unicodedata.normalize("NFKC", text).lower())
-    return _SUBSTITUTE_RUNS.sub(_spell_out, text).encode().translate(_ASCII).split()
+    return b" ".join([b"", *text.encode().translate(_WORDS_ONLY).split(), b""])
+
+
+def readable_words(folded: bytes) -> set[bytes]:
+    """The words of the plain reading, and the usual spelling of those that mix letters and signs."""
+    plain = set(folded.translate(_PLAIN).split())
+    mixed = (word for word in set(folded.split()) - plain if word.strip(SIGNS))
+    return plain | {word.rstrip(b"!").translate(_USUAL) for word in mixed}
+
+
+class PhraseMatcher:
+    """Finds `phrases` of one or more whole words in folded texts."""
+
+    def __init__(self, phrases: Sequence[str]):
+        self._spellings = [fold(phrase).strip() for phrase in phrases]
+        self._is_stem = [phrase.endswith(STEM) for phrase in phrases]
+        self._plain = _Patterns(
+            b" " + spelling + b" " * (not is_stem)
+            for spelling, is_stem in zip(self._spellings, self._is_stem)
+        )
+        self._spelled = _Patterns(spelling.translate(_SKELETON) for spelling in self._spellings)
+
+    def find(self, folded: bytes) -> set[tuple[int, int, int]]:
+        """Start, end and phrase of every match in either reading."""
+        plain = folded.translate(_PLAIN)
+        if plain == folded:
+            return set(self._plain_matches(plain))
+        characters = np.frombuffer(plain, np.uint8)
+        places = np.flatnonzero(np.append(True, (characters[1:] != 32) | (characters[:-1] != 32)))
+        return {*self._spelled_matches(folded)} | {
+            (int(places[start]), int(places[end - 1]) + 1, phrase)
+            for start, end, phrase in self._plain_matches(characters[places].tobytes())
+        }
+
+    def _plain_matches(self, spaced: bytes) -> Iterator[tuple[int, int, int]]:
+        for space, phrase in self._plain.find(spaced):
+            yield space + 1, space + 1 + len(self._spellings[phrase]), phrase
+
+    def _spelled_matches(self, folded: bytes) -> Iterator[tuple[int, int, int]]:
+        for start, phrase in self._spelled.find(folded.translate(_SKELETON)):
+            spelling = self._spellings[phrase]
+            end = start + len(spelling)
+            if (
+                folded[start - 1] in _BREAKS
+                and (self._is_stem[phrase] or folded[end] in _BREAKS)
+                and all(map(_spells, folded[start:end].split(), spelling.split()))
+            ):
+                yield start, end, phrase
+
+
+class _Patterns:
+    """An Aho-Corasick automaton over bytes. Blank patterns match nothing."""
+
+    def __init__(self, patterns: Iterable[bytes]):
+        self._automaton = ahocorasick.Automaton()
+        for number, pattern in enumerate(patterns):
+            if pattern.strip():
+                key = pattern.decode("latin-1")
+                self._automaton.add_word(key, [*self._automaton.get(key, ()), (len(key), number)])
+        self._automaton.make_automaton()
+
+    def find(self, text: bytes) -> Iterator[tuple[int, int]]:
+        """The start and the number of the pattern for each occurrence."""
+        if len(self._automaton):
+            for last, patterns in self._automaton.iter(text.decode("latin-1")):
+                for length, number in patterns:
+                    yield last + 1 - length, number
+
+
+def _spells(written: bytes, word: bytes) -> bool:
+    """Signs alone spell nothing, so numbers stay numbers."""
+    pairs = zip(written.decode("latin-1"), word.decode("latin-1"))
+    return written == word or (
+        bool(written.strip(SIGNS)) and all(a == b or b in SUBSTITUTES.get(a, "") for a, b in pairs)
+    )
 
 
 def _unmask(match: re.Match) -> str:
@@ -39,13 +127,3 @@ def _unmask(match: re.Match) -> str:
     if category == "Cf" or "\u0300" <= character <= "\u036f":
         return ""
     return HOMOGLYPHS.get(character, character) if category[0] in "LMN" else " "
-
-
-def _spell_out(match: re.Match) -> str:
-    text, (start, end) = match.string, match.span()
-    after_letter, before_letter = text[start - 1 : start].isalpha(), text[end : end + 1].isalpha()
-    if not (after_letter or before_letter):
-        return match[0]
-    # An exclamation mark that closes a word is just that.
-    run = match[0] if before_letter else match[0].rstrip("!")
-    return run.translate(SUBSTITUTES) + match[0][len(run) :]

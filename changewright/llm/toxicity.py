@@ -1,8 +1,8 @@
 """Scoring texts for toxicity with a weighted lexicon, and learning such a lexicon from labels.
 
-Texts and terms are folded (see `folding`), and one Aho-Corasick automaton finds all terms and all
-exception phrases in a single pass. A text's density is the weight of its matches per hundred
-words. The score is the logistic function of that density plus the lexicon's bias.
+Texts and terms are folded, and Aho-Corasick automata find all terms and all exception phrases in
+one pass over each reading of a text (see `folding`). A text's density is the weight of its matches
+per hundred words. The score is the logistic function of that density plus the lexicon's bias.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changewright.llm.documents import doc_id, restore, set_aside, whole_text
-from changewright.llm.folding import folded_words
+from changewright.llm.folding import STEM, PhraseMatcher, fold, readable_words
 from changewright.llm.workers import text_function, values_of
 from changewright.plans.scratch import materialize
 
@@ -41,10 +40,8 @@ EXCEPTIONS = (
 )
 # Added to every length, so that a single word does not decide a very short text.
 SMOOTHING_WORDS = 40
-STEM = "*"
 
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 2_000
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 # The log-likelihood ratio that a term needs to be considered at all.
 MIN_EVIDENCE = 4.0
@@ -64,20 +61,17 @@ class Lexicon:
 
     def densities(self, text: str) -> dict[int, float]:
         """Matches per hundred words, by the place of the term in `weights`."""
-        words = folded_words(text)
-        if not len(self._automaton):
+        folded, n_terms = fold(text), len(self.weights)
+        if not (matches := sorted(self._matcher.find(folded))):
             return {}
-        matches = list(self._automaton.iter(b" ".join([b"", *words, b""]).decode()))
-        excused = sorted((end - size, end) for end, (size, terms) in matches if not terms)
+        excused = [(start, end) for start, end, phrase in matches if phrase >= n_terms]
         starts = [start for start, _ in excused]
         reach = [-1, *accumulate((end for _, end in excused), max)]
         counts = Counter(
-            term
-            for end, (size, terms) in matches
-            if reach[bisect_right(starts, end - size)] < end
-            for term in terms
+            phrase for start, end, phrase in matches if reach[bisect_right(starts, start)] < end
         )
-        return {term: 100 * n / (len(words) + SMOOTHING_WORDS) for term, n in counts.items()}
+        length = folded.count(b" ") - 1 + SMOOTHING_WORDS
+        return {term: 100 * count / length for term, count in counts.items()}
 
     def score(self, text: str) -> float:
         density = sum(self._weights[term] * share for term, share in self.densities(text).items())
@@ -88,18 +82,8 @@ class Lexicon:
         return list(self.weights.values())
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Maps a pattern to its length and its terms. An exception is a pattern without terms."""
-        patterns: dict[str, list[int]] = {}
-        for place, term in enumerate(self.weights):
-            patterns.setdefault(_pattern(term), []).append(place)
-        patterns.update({_pattern(phrase): [] for phrase in self.exceptions})
-        automaton = ahocorasick.Automaton()
-        for pattern, terms in patterns.items():
-            if pattern.strip():
-                automaton.add_word(pattern, (len(pattern), terms))
-        automaton.make_automaton()
-        return automaton
+    def _matcher(self) -> PhraseMatcher:
+        return PhraseMatcher([*self.weights, *self.exceptions])
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -120,19 +104,18 @@ def learn_lexicon(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     exceptions: Iterable[str] = EXCEPTIONS,
 ) -> Lexicon:
     """Learn terms and weights from the documents that `labels` marks as `toxic` (1) or not (0).
 
-    It uses at most `max_examples` of them, chosen by a hash. Spark picks the `max_terms` words and
-    stems that lean most clearly towards toxic texts, and a logistic regression without negative
-    weights is fitted to their densities. Null labels are ignored, copies of a text count once, and
-    where labels disagree toxic wins. Without a telling term, no text reaches a score of 0.5.
+    It uses at most `max_examples` of them, chosen by a hash. Spark picks all their words and stems
+    that lean clearly towards toxic texts, and a logistic regression without negative weights is
+    fitted to their densities. Null labels are ignored, copies of a text count once, and where
+    labels disagree toxic wins. Without a telling term, no text reaches a score of 0.5.
     """
     spark, exceptions = documents.sparkSession, tuple(exceptions)
     examples = _examples(documents, labels, max_examples)
-    evidence = _telling_terms(examples, max_terms)
+    evidence = _telling_terms(examples)
     if not evidence:
         return Lexicon({}, exceptions=exceptions)
 
@@ -152,11 +135,6 @@ def learn_lexicon(
     return Lexicon(kept, bias, exceptions)
 
 
-def _pattern(term: str) -> str:
-    ending = b"" if term.endswith(STEM) else b" "
-    return (b" " + b" ".join(folded_words(term)) + ending).decode()
-
-
 def _logistic(value: float | np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * value))
 
@@ -176,7 +154,7 @@ def _densities(lexicon: Broadcast, texts: pa.Array) -> list[list[tuple[int, floa
 
 
 def _vocabularies(texts: pa.Array) -> list[str]:
-    return [b" ".join(set(folded_words(text))).decode() for text in values_of(texts)]
+    return [b" ".join(readable_words(fold(text))).decode() for text in values_of(texts)]
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -199,7 +177,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return materialize(distinct.withColumn("key", F.xxhash64("text")), "examples")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+def _telling_terms(examples: DataFrame) -> dict[str, float]:
     """Words and stems that mostly toxic texts hold, with the evidence that this is no chance."""
     vocabulary = text_function(examples.sparkSession, _vocabularies, "string")
     words = (
@@ -238,7 +216,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
         .select("term", evidence.alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
     )
-    return dict(telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
+    return dict(sorted(telling.collect()))
 
 
 def _fit(

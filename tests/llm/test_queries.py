@@ -1,6 +1,7 @@
 """The queries on the supplied tables, against SQL or against plain Python."""
 
 import hashlib
+import shutil
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ from changewright.llm import queries, queries_sql
 from tests.llm import test_decontamination, test_pii, test_secrets, test_simhash, test_token_records
 from tests.llm.corpora import byte_tokenizer
 from tests.llm.test_bpe import library_ids
-from tests.support import assert_matches_sql, bag
+from tests.support import arrow_table, assert_matches_sql, bag
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +127,15 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     )
     assert pairs[1, 1] / (pairs[1, 1] + pairs[0, 1]) > 0.95
     assert pairs[1, 1] / (pairs[1, 1] + pairs[1, 0]) > 0.9
+
+
+def test_held_out_labels_change_no_score(spark, folder, tmp_path):
+    flipped = [
+        (doc_id, toxic ^ (zlib.crc32(b"%d" % doc_id) % 5 == 0))
+        for doc_id, toxic in rows_of(folder, "labels", "doc_id", "toxic")
+    ]
+    pq.write_table(arrow_table(flipped, "doc_id bigint, toxic int"), tmp_path / "labels.parquet")
+    shutil.copy(f"{folder}/documents.parquet", tmp_path)
+    scored = queries.toxicity_scores(spark, folder).collect()
+    assert {row.predicted for row in scored} == {0, 1}
+    assert bag(queries.toxicity_scores(spark, str(tmp_path))) == bag(scored)

@@ -1,10 +1,12 @@
 """Folding, matching and learning. The insults and their disguises are made up for the tests."""
 
+import math
+import re
+from itertools import product
 from random import Random
 
 import pytest
 
-from changewright.llm.folding import folded_words
 from changewright.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
@@ -14,27 +16,72 @@ LEXICON = Lexicon({"idiot": 4.0, "trash": 3.0, "shut up": 2.0, "clown*": 1.0})
 LABELS = "doc_id bigint, toxic int"
 
 
+def plain_score(text, lexicon):
+    """By one regular expression for each term and reading, for texts without disguised letters."""
+    words = re.findall(r"(?:[^\W_]|[@$!])+", text.lower())
+    spaced, letter = " ".join(words), r"[^\W\d]"
+    signs = {"a": "4@", "b": "8", "e": "3", "g": "9", "i": "1!", "l": "1", "o": "0", "s": "5$"}
+    signs["t"] = "7"
+
+    def spans(term):
+        parts, ending = term.rstrip("*").split(), "" if "*" in term else f"(?!{letter})"
+        disguised = " ".join("".join(f"[{c}{signs.get(c, '')}]" for c in part) for part in parts)
+        return {
+            match.span(1)
+            for body in ("[ 0-9@$!]+".join(parts), disguised)
+            for match in re.finditer(f"(?<!{letter})(?=({body}){ending})", spaced)
+            if body != disguised or all(re.search(letter, part) for part in match[1].split())
+        }
+
+    excused = [span for phrase in lexicon.exceptions for span in spans(phrase)]
+    weight = sum(
+        weight
+        for term, weight in lexicon.weights.items()
+        for start, end in spans(term)
+        if not any(first <= start and end <= last for first, last in excused)
+    )
+    return 1 / (1 + math.exp(-lexicon.bias - 100 * weight / (len(words) + 40)))
+
+
+def matched(text, *terms):
+    """The terms that a text of a few words matches, once per match."""
+    shares = Lexicon(dict.fromkeys(terms, 1.0)).densities(text)
+    return [terms[n] for n in sorted(shares) for _ in range(round(shares[n] / 2.3))]
+
+
 @pytest.mark.parametrize(
-    "disguise", ["IDIOT", "1d10t", "!d!ot!", "іdіоt", "ｉｄｉｏｔ", "id​io­t", "“𝐢𝐝𝐢𝐨𝐭”", "i̶diot"]
+    "disguise",
+    ["IDIOT", "1d10t", "!d!ot!", "іdіоt", "ｉｄｉｏｔ", "id\u200bio\xadt", "“𝐢𝐝𝐢𝐨𝐭”", "i\u0336diot"]
+    + ["@idiot", "idiot1", "idiot!you", "@1d10t2", "so!1diot"],
 )
-def test_disguises_fold_to_the_plain_word(disguise):
-    assert folded_words(f"you {disguise}.") == folded_words("you idiot")
+def test_a_word_is_found_once_through_any_disguise(disguise):
+    assert matched(f"you {disguise}.", "idiot") == ["idiot"]
+
+
+def test_only_signs_are_ambiguous():
+    assert matched("hell ldlot", "heil", "idiot") == []
+    assert matched("he1l c1own!", "heil", "hell", "clown") == ["heil", "hell", "clown"]
 
 
 def test_numbers_and_accents_stay():
-    assert folded_words("455 $5 été, c1own!") == [
-        b"455", b"5", "été".encode(), *folded_words("clown")
-    ]
+    assert matched("455 $5 été", "ass", "ss", "ete", "été", "455") == ["été", "455"]
 
 
 def test_whole_words_stems_phrases_and_exceptions():
-    def counts(text):
-        scale = (len(folded_words(text)) + 40) / 100
-        return {term: round(share * scale) for term, share in LEXICON.densities(text).items()}
+    terms = list(LEXICON.weights)
+    assert matched("idiot idiot, idiotic trashy", *terms) == ["idiot"] * 2
+    assert matched("Shut!\n up, clowns and unclowns", *terms) == ["shut up", "clown*"]
+    assert matched("trash the tr4sh can; trash cannot. Idiot-proof clown fish", *terms) == [
+        "trash", "trash"
+    ]
 
-    assert counts("idiot idiot, idiotic trashy") == {0: 2}
-    assert counts("Shut\n up, clowns and unclowns") == {2: 1, 3: 1}
-    assert counts("trash the tr4sh can; trash cannot. Idiot-proof clown fish") == {1: 2}
+
+def test_scores_equal_those_of_regular_expressions():
+    rng, lexicon = Random(0), Lexicon({**LEXICON.weights, "ass": 0.5, "heil": 0.25, "up": 0.1})
+    parts = "idiot 1d10t Trash tr4$h can c4n shut 5hu7 up c1own fish a55 455 hell he1l é s".split()
+    parts += [" "] * 12 + [*"!@$12,\n"]
+    for text in ("".join(rng.choices(parts, k=20)) for _ in range(3000)):
+        assert lexicon.score(text) == pytest.approx(plain_score(text, lexicon)), text
 
 
 def test_length_dilutes_a_match():
@@ -45,7 +92,7 @@ def test_length_dilutes_a_match():
 def test_odd_rows_are_scored_by_their_text_alone(spark):
     rows = [*corpora.odd_rows(), (70, "you 1diot"), (71, corpora.LONG_TEXT + " trash" * 9000)]
     source = corpora.with_clashing_columns(documents(spark, rows))
-    scores = [(doc_id, LEXICON.score(text or "")) for doc_id, text in rows]
+    scores = [(doc_id, plain_score(text or "", LEXICON)) for doc_id, text in rows]
     assert bag(score_toxicity(source, LEXICON)) == bag(scores)
     kept = drop_toxic(source, LEXICON)
     corpora.assert_passed_through(kept, source)
@@ -73,6 +120,14 @@ def test_a_learned_lexicon_holds_on_unseen_documents(spark):
     assert lexicon.score("bl4rgnew GRUMPH") > 0.5 > lexicon.score("")
 
 
+def test_every_telling_term_is_learned(spark):
+    insults = ["".join(letters) for letters in product("bcdfghjkmnpqrs", repeat=3)]
+    rows = [(n, " ".join(insults[n % 50 :: 50]) + " ka" * (n // 50)) for n in range(250)]
+    rows += [(n, prose(n, 300)) for n in range(250, 600)]
+    labels = frame(spark, [(n, int(n < 250)) for n, _ in rows], LABELS)
+    assert set(learn_lexicon(documents(spark, rows), labels).weights) == set(insults)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)], [(1, 0), (2, 0)]])
 def test_labels_of_one_kind_teach_nothing(spark, labels):
     lexicon = learn_lexicon(
