@@ -15,7 +15,7 @@ from changewright.plans.scratch import materialize
 from changewright.plans.skew import lookup
 
 MAX_RATIO = 0.02
-MIN_PAGES = 3
+MIN_PAGES = 2
 # A site's line hashes are filed in so many lists, and a line is sought in only one of them.
 SHELVES = 64
 
@@ -28,24 +28,28 @@ def boilerplate_lines(
 ) -> DataFrame:
     """`site`, `line_hash`, `n_pages` and `ratio` of each line that is boilerplate on its site.
 
-    That is a line on more than `max_ratio` of the site's pages and on at least `min_pages`, which
-    protects small sites. A page counts once for a line however often it repeats it.
+    That is a line on more than `max_ratio` of the site's pages and on at least `min_pages`, as a
+    line that is not repeated is no boilerplate. A page counts once for a line however often it
+    repeats it. Pages of a site that have the same lines count as one, in its total too, so an
+    article does not become boilerplate by being copied.
     """
     if not 0 < max_ratio < 1:
         raise ValueError("max_ratio must lie between 0 and 1")
-    site_key = _site_key(site).alias("site_key")
-    hashes = F.array_distinct(F.transform(F.split(whole_text(), "\n"), _line_hash))
-    frequent = (
-        pages.select(site_key, F.explode(hashes).alias("line_hash"))
-        .where(F.col("line_hash").isNotNull())
+    hashes = F.array_compact(F.transform(F.split(whole_text(), "\n"), _line_hash))
+    distinct_pages = pages.select(
+        _site_key(site).alias("site_key"), F.sort_array(F.array_distinct(hashes)).alias("hashes")
+    ).distinct()
+    # Every page also counts for a null line, which gives the site's total in the same pass.
+    with_total = F.array_append("hashes", F.lit(None).cast("bigint"))
+    counts = (
+        distinct_pages.select("site_key", F.explode(with_total).alias("line_hash"))
         .groupBy("site_key", "line_hash")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
     )
-    totals = pages.groupBy(site_key).agg(F.count("*").alias("site_pages"))
-    compared = lookup(
-        materialize(frequent, "frequent-lines"), materialize(totals, "sites"), ["site_key"], "inner"
-    )
+    counts, is_total = materialize(counts, "frequent-lines"), F.isnull("line_hash")
+    totals = counts.where(is_total).select("site_key", F.col("n_pages").alias("site_pages"))
+    compared = lookup(counts.where(~is_total), materialize(totals, "sites"), ["site_key"], "inner")
     return compared.select(
         F.when(F.col("site_key") != "", F.substr("site_key", F.lit(2))).alias("site"),
         "line_hash",
@@ -65,8 +69,8 @@ def drop_boilerplate(
 
     Lines end at line feeds and are compared by a 64-bit hash, without the spaces, tabs and
     carriage returns around them. Blank lines stay. A null text stays null, and a page of nothing
-    but boilerplate becomes empty. Pages without a site form one site, repeated rows count as
-    pages, and a ratio of exactly `max_ratio` is no boilerplate. `dropped_column` names a column
+    but boilerplate becomes empty. Pages without a site form one site, repeated rows are all
+    kept, and a ratio of exactly `max_ratio` is no boilerplate. `dropped_column` names a column
     to add or replace, for the number of lines that went.
 
     A site's boilerplate has fewer lines than 1 / `max_ratio` of its average pages, however many

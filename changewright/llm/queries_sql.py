@@ -6,12 +6,17 @@ SITE_BOILERPLATE_REMOVAL_SQL = """
                trim(line, ' ' || chr(9) || chr(13)) AS content
         FROM (SELECT *, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
     ),
+    distinct_pages AS (
+        SELECT DISTINCT source, list_sort(list(DISTINCT content) FILTER (content <> '')) AS contents
+        FROM lines GROUP BY doc_id, source
+    ),
     boilerplate AS (
-        SELECT source, content, true AS goes FROM lines WHERE content <> '' GROUP BY source, content
-        HAVING count(DISTINCT doc_id) >= 3
-           AND count(DISTINCT doc_id) * 50 > (
-               SELECT count(*) FROM documents WHERE source IS NOT DISTINCT FROM lines.source
-           )
+        SELECT source, content, true AS goes
+        FROM (
+            SELECT source, unnest(contents) AS content, total
+            FROM (SELECT *, count(*) OVER (PARTITION BY source) AS total FROM distinct_pages)
+        )
+        GROUP BY source, content, total HAVING count(*) >= 2 AND count(*) * 50 > total
     ),
     cleaned AS (
         SELECT doc_id, count(goes) AS n_dropped_lines,

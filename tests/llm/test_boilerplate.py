@@ -15,12 +15,11 @@ def by_loop(rows, max_ratio, min_pages):
     def content(line):
         return line.strip(" \t\r")
 
-    totals = Counter(site for _, site, _ in rows)
-    pages = Counter(
-        (site, line)
-        for _, site, text in rows
-        for line in set(map(content, (text or "").split("\n")))
-    )
+    distinct = {
+        (site, frozenset(map(content, (text or "").split("\n"))) - {""}) for _, site, text in rows
+    }
+    totals = Counter(site for site, _ in distinct)
+    pages = Counter((site, line) for site, lines in distinct for line in lines)
     goes = {
         (site, line)
         for (site, line), count in pages.items()
@@ -42,7 +41,7 @@ def test_random_sites_equal_the_loop(spark, either_plan):
         for n in range(300)
     ]
     rows += [(doc_id, "hot", text) for doc_id, text in corpora.odd_rows()] + rows[:5]
-    rows += [(None, "tiny", "\n".join(f"row {n}" for n in range(30_000)))] * 3
+    rows += [(None, "tiny", "\n".join(f"row {n}" for n in range(30_000 + m))) for m in (0, 0, 1, 2)]
     cleaned = drop_boilerplate(frame(spark, rows, SCHEMA), "source", 0.1, 3, dropped_column="gone")
     assert bag(cleaned) == bag(by_loop(rows, 0.1, 3))
     assert "Python" not in physical_plan(cleaned)
@@ -56,6 +55,14 @@ def test_frequency_is_relative_to_the_host(spark):
     assert bag(found.drop("line_hash")) == bag([("small.org", 3, 1.0)])
 
 
+def test_copies_of_an_article_are_no_boilerplate_but_a_line_on_two_of_few_pages_is(spark):
+    articles = [f"own {n}" for n in range(97)] + ["title\nbody"] * 3
+    rows = [(n, "big", f"{article}\nfooter") for n, article in enumerate(articles)]
+    rows += [(100, "small", "menu\none"), (101, "small", "menu\ntwo")]
+    cleaned = drop_boilerplate(frame(spark, rows, SCHEMA)).select("text")
+    assert bag(cleaned) == bag((text,) for text in [*articles, "one", "two"])
+
+
 def test_other_columns_pass_through(spark, split_hot_keys):
     rows = [(n, "s", f"footer\nown {n}") for n in range(5)]
     source = corpora.with_clashing_columns(frame(spark, rows, SCHEMA))

@@ -34,6 +34,8 @@ def test_every_decision_takes_effect(spark, tmp_path):
     texts |= {
         200: CLEAN[0] + FOOTER, 201: CLEAN[2].replace(" ", "  "), 202: f"{prose(-1, 500)} {ITEM}"
     }
+    # Enough copies of an article to pass for boilerplate, were they counted as pages.
+    texts |= dict.fromkeys(range(300, 304), texts[5])
     result = corpus_pipeline.run(spark, write_tables(tmp_path, texts))
     lists = library_ids(byte_tokenizer(), list(CLEAN.values()))
     assert bag(result) == bag(
