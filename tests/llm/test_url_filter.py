@@ -1,5 +1,7 @@
 """Rules, aliases and their precedence, on made-up pages."""
 
+from random import Random
+
 import pytest
 
 from changewright.llm.queries import URL_RULES
@@ -66,6 +68,59 @@ def test_blocks_spread_to_aliases_unless_a_rule_allows_them(spark, either_plan):
     )
 
 
+def by_union_find(urls, links, actions):
+    """Each URL's verdict and the alias that blocks it, given what rules say about some URLs."""
+    leaders = {}
+
+    def find(url):
+        while leaders.setdefault(url, url) != url:
+            leaders[url] = url = leaders[leaders[url]]
+        return url
+
+    for url, target in links:
+        leaders[find(url)] = find(target)
+    blockers = {find(url): url for url in sorted(actions, reverse=True) if actions[url] == "block"}
+    for url in urls:
+        blocker = None if url in actions else blockers.get(find(url))
+        yield actions.get(url, "block" if blocker else "allow"), blocker and blocker[len("http") :]
+
+
+def test_random_graphs_equal_union_find(spark, either_plan):
+    rng = Random(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    sites = {"a.com/x": None, "b.net/x": "block", "c.org/fr": "allow"}
+    homes = rng.choices(list(sites), [90, 4, 6], k=900)
+    homes[500:700] = ["a.com/x"] * 100 + ["c.org/fr"] + ["a.com/x"] * 98 + ["b.net/x"]
+    urls = [f"http://{site}/{rng.random()}" for site in homes]
+    sparse = [(rng.randrange(400), rng.randrange(400)) for _ in range(230)]
+    cycles = [(n, n - n % 5 + (n + 1) % 5) for n in range(400, 500)]
+    chain = [(n, n + 1)[:: rng.choice([1, -1])] for n in range(500, 699)]
+    hub = [(n, 700) for n in range(700, 880)]
+    links = [(urls[a], urls[b]) for a, b in sparse + cycles + chain + hub + sparse[:20]]
+
+    # One URL in ten is no page. A page declares one of its links, and the rest are redirects.
+    pages = {url: n for n, url in enumerate(urls) if n % 10}
+    declared = {url: target for url, target in links if url in pages}
+    redirects = [link for link in links if declared.get(link[0]) != link[1]]
+    rows = [(n, url, canonical(declared.get(url, ""))) for url, n in pages.items()]
+    judged = judge_urls(
+        frame(spark, rows, SCHEMA),
+        rule_table(spark, URL_RULES),
+        frame(spark, redirects, "url string, target string"),
+    )
+    actions = {url: sites[site] for url, site in zip(urls, homes) if sites[site]}
+    expected = list(by_union_find(pages, links, actions))
+    assert 200 < sum(blocker is not None for _, blocker in expected) < 600
+    assert bag(judged.select("page_id", "verdict", "blocked_by")) == bag(
+        (n, *verdict) for n, verdict in zip(pages.values(), expected)
+    )
+
+
+def test_a_link_at_the_end_of_a_very_long_page_counts(spark):
+    clutter = "<p>text</p><!-- note --><meta name=x><link " * 40_000 + "<link " + "a " * 100_000
+    pages = frame(spark, [(1, "http://a.com/", f"{clutter}>{canonical('//b.net/')}")], SCHEMA)
+    assert judge_urls(pages, rule_table(spark, URL_RULES)).first().blocked_by == "://b.net/"
+
+
 def test_allow_wins_a_tie_and_pages_need_no_html(spark):
     rules = rule_table(spark, [("block", "a.com/x"), ("allow", "A.com/x"), ("block", "a.com")])
     pages = frame(spark, [(1, "http://a.com/x"), (2, "http://b.a.com")], "page_id int, url string")
