@@ -1,171 +1,200 @@
 """Finding personal data in texts.
 
 Fixed patterns with checks find well-formed mail addresses, IP addresses, card numbers and
-international phone numbers. A semi-Markov CRF adds what no pattern settles: national phone
-numbers, spelled-out mail addresses, numbers that run into each other, names and street addresses.
+international phone numbers. A semi-Markov CRF weighs every run of tokens of the whole text and adds
+what no pattern settles: names, street addresses, account and national phone numbers, spelled-out
+mail addresses, and numbers that run into each other.
 """
 
 from __future__ import annotations
 
-import re
-import string
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changewright.filesystem import RemotePath
 from changewright.llm import semi_crf
-from changewright.llm.documents import doc_id, whole_text
-from changewright.llm.pii_segments import ANCHOR, lattice_parts, passes_luhn, stretches
-from changewright.llm.semi_crf import Lattice
-from changewright.llm.workers import ship_library, text_function
-
-PATTERN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*PATTERN_KINDS, "ssn", "address", "person")
-MAX_EXAMPLES = 3600
-
-_MAILBOX = string.ascii_letters + string.digits + "._%+-"
-_MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
-_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+from changewright.llm.documents import doc_id, row_hash, whole_text
+from changewright.llm.pii_patterns import PATTERN_KINDS, PATTERN_SIGNS, Span, pattern_spans
+from changewright.llm.pii_segments import N_SPAN_TEMPLATES, N_TOKEN_TEMPLATES, Dictionary, Tokens
+from changewright.llm.workers import ship_library, text_function, values_of
+from changewright.plans.scratch import materialize
+
+KINDS = (*PATTERN_KINDS, "ssn", "iban", "address", "person")
+MAX_EXAMPLES = 10_000
+EXAMPLES_PER_STEP = 40
+# A word in so many examples gets features of its own.
+MIN_CUE_EXAMPLES = 8
+PASSAGE_WORDS = 30
+
+_SHAPE = (N_TOKEN_TEMPLATES + N_SPAN_TEMPLATES, semi_crf.FEATURES_PER_TEMPLATE, len(KINDS))
+_SPANS = "array<struct<kind: string, start: int, end: int>>"
 _FINDINGS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
-Span = tuple[str, int, int]
-
-
-def find_personal_data(documents: DataFrame, tagger: np.ndarray) -> DataFrame:
+Batches = Iterator[pa.RecordBatch]
+
+
+class Tagger:
+    """A CRF with the words that it knows. Its weights are zero but for the given `cells`."""
+
+    def __init__(
+        self,
+        dictionary: Dictionary,
+        cues: Sequence[str],
+        cells: Sequence[int] = (),
+        weights: Sequence[float] = (),
+    ):
+        self._dictionary, self._cues = dictionary, pa.array(cues, pa.large_string())
+        table = np.bincount(np.asarray(cells, int), weights, np.prod(_SHAPE)).reshape(_SHAPE)
+        self.model = semi_crf.Model(table, N_SPAN_TEMPLATES)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> Tagger:
+        stored = json.loads(RemotePath(spark, path).read_text())
+        dictionary = Dictionary(tuple(stored["ordinary"]), tuple(stored["proper"]))
+        return Tagger(dictionary, stored["cues"], stored["cells"], stored["weights"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one JSON file, which must not exist yet."""
+        (cells,) = np.nonzero(weights := self.model.weights.ravel())
+        stored = {
+            "ordinary": self._dictionary.ordinary,
+            "proper": self._dictionary.proper,
+            "cues": self._cues.to_pylist(),
+            "cells": cells.tolist(),
+            "weights": weights[cells].tolist(),
+        }
+        RemotePath(spark, path).publish_text(json.dumps(stored))
+
+    def tokens(self, texts: pa.Array) -> Tokens:
+        return Tokens(texts, self._dictionary, self._cues)
+
+    def tag(self, texts: pa.Array) -> list[list[Span]]:
+        """For each text, the entities of its most likely labelling."""
+        tokens, spans = self.tokens(texts), [[] for _ in range(len(texts))]
+        for first, beyond, kind in self.model.entities(tokens):
+            origin = tokens.text_starts[owner := tokens.owners[first]]
+            start, end = tokens.starts[first] - origin, tokens.ends[beyond - 1] - origin
+            spans[owner].append((KINDS[kind], int(start), int(end)))
+        return spans
+
+
+def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """`doc_id` and `personal_data` of every row: `kind`, `start`, `end` and `by_pattern` of each.
 
     All `pattern_spans` are reported, and those entities of the `tagger` that overlap none of them.
     Positions count code points, and the end is exclusive. Spans are sorted by kind as in `KINDS`,
-    then by start. A null or empty text has none.
+    then by start. A null or empty text has none. Time grows with the length of a text, whatever
+    it holds.
     """
     spark = documents.sparkSession
-    weights = spark.sparkContext.broadcast(tagger)
-    scan = text_function(spark, partial(_scan_all, weights), _FINDINGS)
-    return documents.select(doc_id(), scan(whole_text()).alias("personal_data"))
+    find = text_function(spark, partial(_scan, spark.sparkContext.broadcast(tagger)), _FINDINGS)
+    return documents.select(doc_id(), find(whole_text()).alias("personal_data"))
 
 
 def train_tagger(
-    examples: DataFrame, max_examples: int = MAX_EXAMPLES, shards: int = 4, epochs: int = 5
-) -> np.ndarray:
-    """The CRF's weights, from rows of `text` and `spans` (`kind`, `start` and `end` of each).
-
-    At most `max_examples` rows are used, chosen by a hash. Each of `shards` tasks fits its share
-    and the weights are averaged (Mann et al., 2009). Spans that are no candidates or of no known
-    kind are ignored, and without examples the tagger finds nothing.
+    examples: DataFrame,
+    dictionary: Dictionary = Dictionary(),
+    max_examples: int = MAX_EXAMPLES,
+    shards: int = 4,
+    epochs: int = 3,
+) -> Tagger:
+    """Fit a tagger to rows of `text` and `spans` (`kind`, `start` and `end` of each).
+
+    An optional column `kinds` lists the only kinds that a row is labelled for. At most
+    `max_examples` rows are used, chosen by a hash. Each of `shards` tasks fits an equal share and
+    the weights are averaged (Mann et al., 2009). Spans that are too long, part a token or are of no
+    known kind are ignored, and without examples the tagger finds nothing.
     """
     ship_library(examples.sparkSession)
-
-    def fit_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("order")
-        labelled = zip(rows["text"].to_pylist(), rows["spans"].to_pylist())
-        lattices = [pair for text, spans in labelled for pair in _labelled_lattices(text, spans)]
-        weights = semi_crf.fit(lattices, len(KINDS), epochs).ravel()
-        cells = np.flatnonzero(weights)
-        return pa.table({"cell": cells, "weight": weights[cells]})
-
-    sample = (
-        examples.select(whole_text().alias("text"), "spans", F.xxhash64("text").alias("order"))
-        .orderBy("order")
-        .limit(max_examples)
-        .withColumn("shard", F.pmod("order", shards).cast("int"))
-        # A stated number of partitions keeps Spark from merging the small shards into one task.
-        .repartition(4 * shards, "shard")
+    kinds = F.col("kinds") if "kinds" in examples.columns else F.lit(None)
+    rows = examples.select(
+        whole_text().alias("text"),
+        "spans",
+        F.coalesce(kinds, F.lit(list(KINDS))).alias("kinds"),
+        F.xxhash64("text").alias("order"),
     )
-    fitted = sample.groupBy("shard").applyInArrow(fit_shard, "cell long, weight double")
-    table = fitted.toArrow().sort_by([("cell", "ascending"), ("weight", "ascending")])
-    size = semi_crf.FEATURE_BUCKETS * len(KINDS)
-    summed = np.bincount(table["cell"].to_numpy(), table["weight"].to_numpy(), minlength=size)
-    return (summed / shards).reshape(-1, len(KINDS)).astype(np.float32)
+    sample = materialize(rows.orderBy("order").limit(max_examples), "examples")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|\p{Punct}"), 0)
+    counted = sample.select(F.explode(F.array_distinct(words))).groupBy("col").count()
+    cues = sorted(word for word, _ in counted.where(F.col("count") >= MIN_CUE_EXAMPLES).collect())
+
+    fit = partial(_fit_shard, examples.sparkSession.sparkContext.broadcast(dictionary), cues, epochs)
+    fitted = sample.repartition(shards).mapInArrow(fit, "cell long, weight double").toArrow()
+    fitted = fitted.sort_by([("cell", "ascending"), ("weight", "ascending")])
+    return Tagger(dictionary, cues, fitted["cell"].to_numpy(), fitted["weight"].to_numpy() / shards)
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """The leftmost non-overlapping matches of each pattern that pass its check.
+def labelled_by_patterns(documents: DataFrame, max_examples: int) -> DataFrame:
+    """At most `max_examples` passages of the corpus for `train_tagger`, with their `pattern_spans`.
 
-    The parts of an IP address are at most 255, a card has 16 to 19 digits that pass the Luhn
-    check, and a phone number has a plus and 8 to 15 digits.
+    They teach it the corpus's own look, and say nothing about the kinds that no pattern finds. They
+    come from about as many documents, chosen by a hash, and half of them hold digits or at signs.
     """
-    spans = [("email", *span) for span in _mail_addresses(text)]
-    for match in _IP.finditer(text):
-        parts = (part.lstrip("0") for part in match[0].split("."))
-        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
-            spans.append(("ip", *match.span()))
-    for match in _CARD.finditer(text):
-        if 16 <= len(digits := _digits(match[0])) <= 19 and passes_luhn(digits):
-            spans.append(("card", *match.span()))
-    for match in _PHONE.finditer(text):
-        if 8 <= len(_digits(match[0])) <= 15:
-            spans.append(("phone", *match.span()))
-    return spans
-
-
-def tagged_spans(text: str, tagger: np.ndarray) -> list[Span]:
-    """The entities of the most likely labelling."""
-    spans = []
-    for tokens in stretches(text):
-        lattice = Lattice.joined([part.promising(tagger) for part in lattice_parts(text, tokens)])
-        for candidate, kind in semi_crf.best_segments(lattice, tagger):
-            first, last = tokens[lattice.starts[candidate]], tokens[lattice.ends[candidate] - 1]
-            spans.append((KINDS[kind], first.start, last.end))
-    return spans
-
-
-def scan(text: str, tagger: np.ndarray) -> list[tuple[str, int, int, bool]]:
-    found = [(*span, True) for span in pattern_spans(text)]
-    covered = bytearray(len(text))
-    for _, start, end, _ in found:
-        covered[start:end] = b"\1" * (end - start)
-    tagged = tagged_spans(text, tagger)
-    found += [
-        (kind, start, end, False) for kind, start, end in tagged if not any(covered[start:end])
-    ]
-    return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
-
-
-def _digits(text: str) -> str:
-    return "".join(filter(str.isdigit, text))
-
-
-def _mail_addresses(text: str) -> Iterator[tuple[int, int]]:
-    """Found from the at sign outwards, as trying every start is quadratic in a long word."""
-    taken = 0
-    while domain := _MAIL_DOMAIN.search(text, taken):
-        start = taken + len(text[taken : domain.start()].rstrip(_MAILBOX))
-        if start < domain.start():
-            yield start, domain.end()
-            taken = domain.end()
-        else:
-            taken = domain.start() + 1
-
-
-def _labelled_lattices(
-    text: str, spans: list[dict] | None
-) -> Iterator[tuple[Lattice, list[tuple[int, int]]]]:
-    kinds = {
-        (span["start"], span["end"]): KINDS.index(span["kind"])
-        for span in spans or ()
-        if span and span["kind"] in KINDS
-    }
-    for tokens in stretches(text):
-        lattice = Lattice.joined(list(lattice_parts(text, tokens)))
-        places = [
-            (tokens[i].start, tokens[j - 1].end) for i, j in zip(lattice.starts, lattice.ends)
-        ]
-        if places:
-            yield lattice, [(n, kinds[place]) for n, place in enumerate(places) if place in kinds]
-
-
-def _scan_all(tagger: Broadcast, texts: pa.Array) -> list[list[tuple]]:
-    """Every pattern holds an anchor too, so a text without one is done."""
-    anchored = pc.match_substring_regex(texts, ANCHOR).to_pylist()
-    return [
-        scan(texts[place].as_py(), tagger.value) if wanted else []
-        for place, wanted in enumerate(anchored)
-    ]
+    one_in = max(documents.count() // max(max_examples, 1), 1)
+    cut = F.regexp_extract_all(whole_text(), F.lit(rf"(?:\S++\s*+){{1,{PASSAGE_WORDS}}}"), 0)
+    sampled = documents.where(F.pmod(row_hash(), one_in) == 0)
+    passages = materialize(sampled.select(F.explode(cut).alias("text")).distinct(), "passages")
+    has_signs = F.col("text").rlike(PATTERN_SIGNS)
+    with_signs, without = (
+        passages.where(wanted).orderBy(F.xxhash64("text")).limit(max_examples // 2)
+        for wanted in (has_signs, ~has_signs)
+    )
+    label = text_function(documents.sparkSession, _label, _SPANS)
+    return with_signs.union(without).select(
+        "text", label(F.col("text")).alias("spans"), F.lit(list(PATTERN_KINDS)).alias("kinds")
+    )
+
+
+def scan(texts: pa.Array, tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
+    findings = [[(*span, False) for span in spans] for spans in tagger.tag(texts)]
+    for place in pc.indices_nonzero(pc.match_substring_regex(texts, PATTERN_SIGNS)).to_pylist():
+        text = texts[place].as_py()
+        found, covered = [(*span, True) for span in pattern_spans(text)], bytearray(len(text))
+        for _, start, end, _ in found:
+            covered[start:end] = b"\1" * (end - start)
+        findings[place] = found + [s for s in findings[place] if not any(covered[s[1] : s[2]])]
+    return [sorted(found, key=lambda span: (KINDS.index(span[0]), span[1])) for found in findings]
+
+
+def _scan(tagger: Broadcast, texts: pa.Array) -> list[list[tuple]]:
+    return scan(texts, tagger.value)
+
+
+def _label(texts: pa.Array) -> list[list[Span]]:
+    return list(map(pattern_spans, values_of(texts)))
+
+
+def _fit_shard(dictionary: Broadcast, cues: list[str], epochs: int, batches: Batches) -> Batches:
+    tagger = Tagger(dictionary.value, cues)
+    rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda r: r["order"])
+    starts = range(0, len(rows), EXAMPLES_PER_STEP)
+    steps = [_labelled(tagger, rows[start : start + EXAMPLES_PER_STEP]) for start in starts]
+    semi_crf.fit(tagger.model, steps, epochs)
+    (cells,) = np.nonzero(weights := tagger.model.weights.ravel())
+    yield pa.record_batch({"cell": cells, "weight": weights[cells].astype(float)})
+
+
+def _labelled(tagger: Tagger, rows: list[dict]) -> semi_crf.Labelled:
+    tokens = tagger.tokens(pa.array([row["text"] for row in rows]))
+    places = np.flatnonzero(tokens.room)
+    firsts = dict(zip(tokens.starts[places].tolist(), places.tolist()))
+    beyonds = dict(zip(tokens.ends[places].tolist(), (places + 1).tolist()))
+    entities = set()
+    for row, origin in zip(rows, tokens.text_starts.tolist()):
+        for span in row["spans"] or ():
+            if span and span["kind"] in KINDS and None not in span.values():
+                first, beyond = firsts.get(origin + span["start"]), beyonds.get(origin + span["end"])
+                longest = min(tokens.room[first or 0], semi_crf.LONGEST_ENTITY)
+                if first and beyond and 0 < beyond - first <= longest:
+                    entities.add((first, beyond, KINDS.index(span["kind"])))
+    starts, ends, kinds = np.array(sorted(entities), int).reshape(-1, 3).T
+    known = np.array([np.isin(KINDS, row["kinds"]) for row in rows])[tokens.owners]
+    return semi_crf.Labelled(tokens, semi_crf.Lattice(starts, ends, np.eye(len(KINDS))[kinds]), known)

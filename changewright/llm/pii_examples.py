@@ -6,135 +6,187 @@ none, and teach the tagger what to leave alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from random import Random
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from changewright.llm.pii_segments import passes_luhn
+from changewright.llm.pii_patterns import passes_luhn
+from changewright.llm.pii_segments import GIVEN_NAMES, Dictionary
 from changewright.llm.workers import ship_library
 
-_FILLERS = "the of is at by us a to and in for on with number way".split()
-# In a form, # is a digit, % one but zero, ~ a word, ^ a capitalised word, & a capital,
-# ? a run of hex digits and ! one of capitals and digits.
+# In a form, # is a digit, % one but zero, ¤ a number below 256, & a capital, ? a run of hex digits
+# and ! one of capitals and digits. ~ is a word, * an ordinary one with a capital, ^ a proper name
+# and § a given name.
+_NAMES = "§ ^|§ ^|§ ^|§ ^|§ ^|§ &. ^|§ § ^|§ ^-^|§-§ ^|^ ^|§ van ^|§ de ^|§ O'^|§ Mc^"
+_STREETS = "Street St Road Rd Avenue Ave Lane Drive Boulevard Blvd Way Court Place Terrace".split()
+_HOUSES = ("% ^", "%# ^", "%## *", "%# *", "%## * ^", "%### ^", "%## ^", "%#& ^", "%### * *")
+_MAILBOXES = ("~", "~.~", "~.%#", "~_~%#", "~+~", "§.^", "~%")
+_MAIL_HOSTS = (
+    "@~.com|@~.org|@~%.~.com|@mail.~.net|@~-~.~|@~.~.~| at ~ dot com| at ~ dot org| at ~ dot ~ dot edu"
+    "| [at] ~ [dot] net|(at)~(dot)com| AT ~ DOT com"
+).split("|")
 _PHONES = (
-    "+% (%##) ###-####|+%# %## ### ####|+%# %# #### ####|+%##########|+%-%##-###-####"
+    "+% (%##) ###-####|+%# %## ### ####|+%# %# #### ####|+%##########|+%-%##-###-####|0%## #######"
     "|(%##) ###-####|%##-###-####|%##.###.####|1-%##-###-####|0%# #### ####|0% ## ## ## ##"
-    "|+%# % ## ## ## ##"
-).split("|")
-_CARDS = ("%###############", "%### #### #### ####", "%###-####-####-####", "3### ###### #####")
-_MAILBOXES = ("~", "~.~", "~.%#", "~_~%#", "~+~", "^.^", "~%")
-_DOMAINS = ("~.com", "~.org", "~%.~.com", "mail.~.net", "~-~.~", "~.~.~")
-_SPELLED_HOSTS = (" at ~ dot ", " at ~ dot ~ dot ", " [at] ~ [dot] ", "(at)~(dot)")
-_STREETS = "Street St Road Rd Avenue Ave Lane Drive Boulevard Way".split()
-_DECOYS = (
+    "|+%# % ## ## ## ##|0%### ######|(0%#) ### ####|0%#/#######"
+)
+_CARDS = ("###############", "### #### #### ####", "###-####-####-####", "### ###### #####")
+_IBANS = (
+    "&&## #### #### #### #### ##|&&## &&&& #### #### #### ##|&&####################"
+    "|&&## #### #### #### #### #### ###|&&## &&&& #### #### ##"
+)
+# A kind, its forms, and the settings that it stands in.
+_ENTITIES = (
+    (
+        "email",
+        "|".join(mailbox + host for mailbox in _MAILBOXES for host in _MAIL_HOSTS),
+        "{}|{}|{}|email {}|mail: {}|Contact {}|<{}>|write to {}|at {}|({})",
+    ),
+    ("ip", "¤.¤.¤.¤", "{}|{}|{}|ip {}|host: {}|from {}|{}:%###|[{}]"),
+    ("card", "", "{}|{}|{}|card {}|Visa: {}|card number {}"),
+    ("phone", _PHONES, "{}|{}|{}|call {}|Tel: {}|phone {}|fax {}|mobile: {}|on {}|at {}|Tel. {}"),
+    ("ssn", "###-##-####", "{}|SSN {}|ssn: {}|security number {}|is {}"),
+    ("iban", _IBANS, "{}|IBAN {}|IBAN: {}|account {}|to {}"),
+    (
+        "address",
+        "|".join(f"{house} {street}" for house in _HOUSES for street in _STREETS),
+        "{}|{}|at {}|lives at {}|to {}|Address: {}|{}, ^|\n{}\n^, && #####",
+    ),
+    (
+        "person",
+        f"{_NAMES}|&. ^|^|^|^|^|^|^|^|^|*",
+        "Mr. {}|Mrs. {}|Ms {}|Ms. {}|Mr {}|Miss {}|Dr. {}|DR. {}|Dr {}|Prof. {}|Herr {}|Mme {}",
+    ),
+    (
+        "person",
+        f"{_NAMES}|&. ^|§|§|§|§|§",
+        "Dear {},|Hi {},|Hello {}|Regards, {}|Sincerely,\n{}|Thanks, {}|Name: {}|my name is {}"
+        "|patient {}|Contact {}|From: {}|To: {}|Cc: {}|Author: {}|son {}|daughter {}|friend {}",
+    ),
+    (
+        "person",
+        _NAMES,
+        "{}|{}|{}|by {}|with {}|and {}|for {}|to {}|of {}|from {}|{} was|{} said|{} has|{} is"
+        "|{}'s|{}, %#,|{}, who|said {}|\n{}\n|. {} ~|. * {} ~|({})|{} and|. {} was|\n{} had"
+        "|\n{} ~|. {} will",
+    ),
+)
+_NUMBER_DECOYS = (
     "%.#|%.#.|version %.#.#|^ License, Version %.#|version %.|&& &&-&& %.#.|v%.#.%#.###|%##|%|%#"
-    "|19##|20##-0%-1#|1#/0%/20##|1#:3#:4#|$%,###.##|%#%|%,###,###|ISBN 978-#-###-#####-#"
+    "|19##|20##-0%-1#|1#/0%/20##|1#:3#:4#|$%,###.##|%,###,###|ISBN 978-#-###-#####-#|%#.0%.19##"
     "|order %#########|id %##-##|page %#-%##|3##.4##.%#.%|%.#.#.#.#|@~|~ @ %#|a dot in the ~"
-    "|the dot com ~|%# ^ ^|%# ~ ~|name of the ~|Contact us|Dear Sir|the patient is ~|Signed ~ ~"
-    '|invoice %###-####|%#########|%####|%.######|%# %# %# %#|~=?|~ = "?"|?|&&&&!|Miss the ~|~%#'
+    "|the dot com ~|%# * *|%# ~ ~|invoice %###-####|%#########|%####|%.######|%# %# %# %#|~=?"
+    '|~ = "?"|?|&&&&!|~%#|In 19## * Street|in 20## ^ Road|since 19## ^ Avenue|%# ^ 20##|19##-20##'
+    "|20##-0%-1# 1#:3#:4#|version %.#.#.%#|~.~.com|https://~.org/~/%#|&&-####-###|~ at ~"
+)
+_NAME_DECOYS = (
+    "* *|* *|* * *|* * * *|^|^|* ^|^ *|the ^ *|the * ^ *|the ^ ^ *|in ^|in ^ ^|in * ^|near ^ ^"
+    "|^ ^ Inc|^ Ltd|^ University|University of ^|^, ^ and ^|&&& *|&&& * * *|on ^|* of *|\n* * *\n"
+    "|Dear *,|Dear * *,|Dear Sir|Hi *|Hello *|Contact *|Contact * *|Contact us|Thanks, ~|Name: ~"
+    "|From: * *|To: *|name of the ~|the patient is ~|Miss the ~|the ^ River|Lake ^|San ^|^ City"
+)
+# These stand many times in a row, each time anew or all alike.
+_RUNS = ("^", "^", "^", "*", "~", "&.", "&&&&")
+_CELLS = (
+    "#|%#|%##|%###|####|###|%####|%#####|%########|#.##|%#.#|%##.###|-%#.#|¤|20##-0%-1#|%,###"
 ).split("|")
 
 
-def example_table(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
+def example_table(
+    spark: SparkSession, count: int, dictionary: Dictionary = Dictionary(), seed: int = 0
+) -> DataFrame:
     """`count` rows of `text` and `spans`, as `pii.train_tagger` takes them."""
     ship_library(spark)
+    shared = spark.sparkContext.broadcast(dictionary)
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = zip(*(example(f"{seed}-{n}") for n in batch["id"].to_pylist()))
+            writers = (Writer(f"{seed}-{n}", shared.value) for n in batch["id"].to_pylist())
+            texts, spans = zip(*(writer.example() for writer in writers))
             yield pa.record_batch({"text": texts, "spans": pa.array(spans, pa.list_(span))})
 
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     return spark.range(count).mapInArrow(make, schema)
 
 
-def example(seed: str) -> tuple[str, list[tuple[str, int, int]]]:
-    """A sentence or two, and kind, start and end of the personal data in it."""
-    random = Random(seed)
-    text, spans = _prose(random), []
-    for _ in range(random.randint(1, 3)):
-        if random.random() < 0.45:
-            text += _decoy(random)
-        else:
-            kind = random.choice(list(_ENTITIES))
-            make, cues = _ENTITIES[kind]
-            text += random.choice(cues)
-            value = make(random)
-            spans.append((kind, len(text), len(text) + len(value)))
-            text += value
-        ends_in_name = bool(spans) and spans[-1][0] == "person" and spans[-1][2] == len(text)
-        text += random.choice([", ", ". ", "\n", " ~ " if ends_in_name else " ", " ~ "])
-        text = text.replace("~", _word(random)) + _prose(random)
-    return text, spans
-
-
-def _word(random: Random) -> str:
-    return "".join(random.choices(ascii_lowercase, k=random.randint(4, 9)))
-
-
-def _prose(random: Random) -> str:
-    forms = ["~", "~", "~", "~,", "~.", "^", random.choice(_FILLERS)]
-    return "".join(f"{_fill(random, random.choice(forms))} " for _ in range(random.randint(0, 5)))
-
-
-def _fill(random: Random, form: str) -> str:
-    makers = {
-        "#": lambda: random.choice(digits),
-        "%": lambda: random.choice(digits[1:]),
-        "~": lambda: _word(random),
-        "^": lambda: _word(random).capitalize(),
-        "&": lambda: random.choice(ascii_uppercase),
-        "?": lambda: "".join(random.choices("0123456789abcdef", k=random.randint(12, 40))),
-        "!": lambda: "".join(random.choices(ascii_uppercase + digits, k=16)),
-    }
-    return "".join(makers[sign]() if sign in makers else sign for sign in form)
-
-
-def _one_of(*forms: str) -> Callable[[Random], str]:
-    return lambda random: _fill(random, random.choice(forms))
-
-
-def _card(random: Random, valid: bool = True) -> str:
-    form = random.choice(_CARDS)
-    while True:
-        number = _fill(random, form)
-        if passes_luhn("".join(filter(str.isdigit, number))) == valid:
-            return number
-
-
-def _email(random: Random) -> str:
-    spelled = random.choice(_SPELLED_HOSTS) + random.choice(["com", "org", "net", "edu"])
-    host = spelled if random.random() < 0.4 else f"@{random.choice(_DOMAINS)}"
-    return _fill(random, random.choice(_MAILBOXES) + host)
-
-
-def _ip(random: Random) -> str:
-    return ".".join(str(random.randrange(random.choice([10, 256, 256]))) for _ in range(4))
-
-
-def _address(random: Random) -> str:
-    return _one_of("% ^ ", "%# ^ ", "%## ^ ^ ", "%### ^ ")(random) + random.choice(_STREETS)
-
-
-def _decoy(random: Random) -> str:
-    return _card(random, valid=False) if random.random() < 0.1 else _one_of(*_DECOYS)(random)
-
-
-# How to make each kind, and what may stand before it.
-_ENTITIES = {
-    "email": (_email, ("", "", "", "email ", "mail: ", "Contact ")),
-    "ip": (_ip, ("", "", "", "ip ", "host: ")),
-    "card": (_card, ("", "", "", "card ", "Visa: ")),
-    "phone": (_one_of(*_PHONES), ("", "", "", "call ", "Tel: ", "phone ", "fax ", "mobile: ")),
-    "ssn": (_one_of("%##-##-####"), ("", "SSN ", "ssn: ", "security number ")),
-    "address": (_address, ("", "", "at ")),
-    "person": (
-        _one_of("^ ^", "^ ^", "^", "^ &. ^", "^ ^-^"),
-        "Mr. |Mrs. |Ms |Miss |Dr. |Prof. |Dear |Regards, |Sincerely,\n|Name: |my name is |patient "
-        "|Contact |Signed by ".split("|"),
-    ),
-}
+class Writer:
+    """Writes one example. Some are in a language of which the `dictionary` knows few words."""
+
+    def __init__(self, seed: str, dictionary: Dictionary):
+        self._random = random = Random(seed)
+        self._foreign = random.choice([0.05, 0.05, 0.7])
+        self._makers = {
+            "#": lambda: random.choice(digits),
+            "%": lambda: random.choice(digits[1:]),
+            "¤": lambda: str(random.randrange(random.choice([10, 256, 256]))),
+            "&": lambda: random.choice(ascii_uppercase),
+            "?": lambda: "".join(random.choices("0123456789abcdef", k=random.randint(12, 40))),
+            "!": lambda: "".join(random.choices(ascii_uppercase + digits, k=16)),
+            "~": lambda: self._word(dictionary.ordinary, self._foreign, by_rank=True),
+            "*": lambda: self._word(dictionary.ordinary, 0, by_rank=random.random() < 0.3).title(),
+            "^": lambda: self._word(dictionary.proper, 0.4).title(),
+            "§": lambda: self._word(random.choice([GIVEN_NAMES, dictionary.proper]), 0.25).title(),
+        }
+
+    def example(self) -> tuple[str, list[tuple[str, int, int]]]:
+        """A sentence or two, and kind, start and end of the personal data in it."""
+        random, spans = self._random, []
+        text = self._prose().capitalize() if random.random() < 0.8 else ""
+        for remaining in reversed(range(random.randint(1, 3))):
+            if random.random() < 0.5:
+                text += self._decoy()
+            else:
+                kind, forms, settings = random.choice([*_ENTITIES, _ENTITIES[-1]])
+                before, after = map(self._fill, random.choice(settings.split("|")).split("{}"))
+                before = before if text else before.lstrip(". \n")
+                value = self._one_of(forms) if forms else self._card(valid=True)
+                spans.append((kind, len(text + before), len(text + before + value)))
+                text += before + value + after
+            joint = self._one_of(", |. |.\n|\n| ~ | ~ " + "| " * text[-1].isdigit())
+            prose = self._prose()
+            if remaining or random.random() < 0.9:
+                text += joint + (prose.capitalize() if joint[0] in ".\n" else prose)
+        return text, spans
+
+    def _word(self, words: tuple[str, ...], invented: float, by_rank: bool = False) -> str:
+        random = self._random
+        if not words or random.random() < invented:
+            return "".join(random.choices(ascii_lowercase, k=random.randint(3, 9)))
+        return words[int(len(words) ** random.random()) - 1] if by_rank else random.choice(words)
+
+    def _fill(self, form: str) -> str:
+        return "".join(self._makers[sign]() if sign in self._makers else sign for sign in form)
+
+    def _one_of(self, forms: str) -> str:
+        return self._fill(self._random.choice(forms.split("|")))
+
+    def _prose(self) -> str:
+        count = self._random.randint(0, 6)
+        text = "".join(self._one_of("~ |" * 14 + "a |~, |~, |~. ~ |~. ~ |~. ^ ~ ") for _ in range(count))
+        first, *sentences = text.split(". ")
+        return ". ".join([first, *map(str.capitalize, sentences)])
+
+    def _card(self, valid: bool) -> str:
+        form = self._random.choice("34456") + self._random.choice(_CARDS)
+        while True:
+            number = self._fill(form)
+            if passes_luhn("".join(filter(str.isdigit, number))) == valid:
+                return number
+
+    def _decoy(self) -> str:
+        random, share = self._random, self._random.random()
+        if share < 0.15:
+            cells = "|".join(random.sample(_CELLS, random.randint(1, 4)))
+            separator = random.choice([" ", " ", " ", "\t", ", ", ",", " | ", "\n", ";"])
+            return separator.join(self._one_of(cells) for _ in range(random.randint(5, 16)))
+        if share < 0.22:
+            return self._card(valid=False)
+        if share < 0.28:
+            form = random.choice(_RUNS)
+            unit = random.choice([form, self._fill(form)])
+            return self._fill(" ".join([unit] * random.randint(5, 18)))
+        return self._one_of(_NUMBER_DECOYS if share < 0.6 else _NAME_DECOYS)

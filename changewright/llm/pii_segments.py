@@ -1,195 +1,258 @@
-"""The segments of a text that might be personal data, and their features.
+"""The tokens of texts, and the features by which a `semi_crf` judges any run of them.
 
-Personal data holds a digit, an at sign or a spelled-out dot, or follows a word that announces a
-name. Only segments with such an anchor are candidates. The rest of a text can have but one
-labelling, so the stretches around anchors are independent and the rest needs no work.
+A token is a run of letters and digits, or any other single character but white space. Nothing here
+decides what may be personal data; every choice is left to the weights.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import batched
-from typing import NamedTuple
+import json
+from dataclasses import dataclass
+from functools import cache, cached_property
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from changewright.llm.semi_crf import FEATURE_BUCKETS, Lattice
-
-LONGEST_ENTITY = 14
-CONTEXT = 3
-N_FEATURES = 20
-# Candidates are made for so many tokens at a time, since a table of numbers is one long stretch.
-TOKENS_PER_PART = 512
-# Words that announce a name.
-CUES = (
-    "Mr Mrs Ms Miss Dr Prof Dear Regards Sincerely Name name Patient patient Contact Signed"
-).split()
-ANCHOR = rf"[0-9@]|\b(?:dot|{'|'.join(CUES)})\b"
-# Words that are features themselves. Of all others, only the shape counts.
-KEYWORDS = frozenset(map(str.lower, CUES)) | frozenset(
-    "is at dot by us the of com org net edu call phone tel fax mobile ssn security number card "
-    "visa ip host email mail street st road rd avenue ave lane drive boulevard way version license "
-    "order invoice isbn id page sir madam".split()
+from changewright.llm.semi_crf import FEATURES_PER_TEMPLATE, Templates
+from changewright.llm.workers import cut_bytes, flat_bytes
+
+N_TOKEN_TEMPLATES, N_SPAN_TEMPLATES = 18, 5
+# Tokens beyond either end of a span that its features look at.
+CONTEXT = 2
+# Common given names of several languages.
+GIVEN_NAMES = """
+    adam ahmed aisha alan alex alexander ali alice amanda amy ana andrea andreas andrew angela ann
+    anna anne anthony antonio barbara ben benjamin brian carlos carmen carol catherine charles
+    charlotte chris christine christopher claire claudia daniel david deborah diego dmitri donald
+    edward elena elizabeth emily emma eric eva fatima francesco francisco gary george giovanni
+    hannah hans helen henry hiroshi ian isabel ivan jacob jacques james jan jane jason javier jean
+    jeffrey jennifer jessica john jonathan jorge jose joseph joshua juan julia julie karen karl kate
+    kenneth kevin klaus lars laura linda lisa luca lucas lucy luis manuel marco margaret maria marie
+    mario martin mary matthew mehmet melissa michael michel michelle miguel mohammed monica nancy
+    natalia nicholas nicolas nicole nina olga oliver olivia omar pablo patricia patrick paul pedro
+    peter philip pierre priya rachel rahul rebecca richard robert ruth ryan sam samuel sandra sara
+    sarah scott sergei simon sofia sophie stefan stephanie stephen steven susan thomas timothy tom
+    ursula victor wei william wolfgang yuki
+""".split()
+
+_UNKNOWN, _ORDINARY, _PROPER, _GIVEN = range(4)
+_SPACE, _SIGN, _WORD = range(3)
+_TOUCHING, _AFTER_SPACE, _AFTER_LINE = range(3)
+_SIGNS = "@.,-+()[]:;/_'\"#$%=<>|&"
+_LONGEST_NUMBER = 20
+
+# The shapes of tokens: none; a word by its case and class; one letter; letters and digits mixed; a
+# number by its length, with those from 256 to 999 apart; a sign.
+_WORDS, _LETTERS, _MIXED, _NO_OCTET, _ANY_SIGN = 1, 17, 19, 22, 23 + _LONGEST_NUMBER
+_N_SHAPES = _ANY_SIGN + 1 + len(_SIGNS)
+# Each shape without the class of a word and the length of a number.
+_OUTLINES = np.array(
+    [0, *np.repeat(range(_WORDS, _LETTERS, 4), 4), _WORDS, _LETTERS + 1, *[_MIXED] * 3, _NO_OCTET]
+    + [_NO_OCTET + (length <= 3) for length in range(1, _LONGEST_NUMBER + 1)]
+    + list(range(_ANY_SIGN, _N_SHAPES))
 )
+_ODD_FACTOR = 0x9E3779B97F4A7C15
+
+
+@dataclass(frozen=True)
+class Dictionary:
+    """What is known of words before training: which are `ordinary` and which `proper` names."""
+
+    ordinary: tuple[str, ...] = ()
+    proper: tuple[str, ...] = ()
+
+    @staticmethod
+    def of_tokenizer(tokenizer_file: str) -> Dictionary:
+        """The words of a byte-level BPE. Its ids go by frequency and so show a word's usual case."""
+        ids = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))["model"]["vocab"]
+        usual: dict[str, str] = {}
+        for token in sorted(ids, key=ids.get):
+            if token[0] == "Ġ" and len(word := token[1:]) > 1 and word.isascii() and word.isalpha():
+                usual.setdefault(word.lower(), word)
+        return Dictionary(
+            ordinary=tuple(word for word, written in usual.items() if written.islower()),
+            proper=tuple(word for word, written in usual.items() if written.istitle()),
+        )
+
+    def classes_of(self, words: pa.Array) -> np.ndarray:
+        listed, classes = self._listing
+        return classes[_places(words, listed)]
+
+    @cached_property
+    def _listing(self) -> tuple[pa.Array, np.ndarray]:
+        lists = {_GIVEN: GIVEN_NAMES, _ORDINARY: self.ordinary, _PROPER: self.proper}
+        listed = pa.array([word for words in lists.values() for word in words], pa.large_string())
+        return listed, np.repeat([_UNKNOWN, *lists], [1, *map(len, lists.values())])
+
 
-_ANCHOR = re.compile(ANCHOR, re.ASCII)
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_OCTETS = re.compile(r"(?:(?:25[0-5]|2[0-4]\d|[01]?\d?\d)(?:\.(?!$)|$)){4}", re.ASCII)
-_NO_DIGITS = re.compile(r"[^0-9]")
-_WORD_RUNS = re.compile(r"w(?:[._+-]w)+")
-
-
-class Token(NamedTuple):
-    """`gap` is '' if the token touches the one before, a line feed if one parts them, else ' '."""
-
-    start: int
-    end: int
-    gap: str
-    shape: str
-    digits: int
-    is_anchor: bool
-
-
-def passes_luhn(digits: str) -> bool:
-    doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
-    return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
-
-
-def stretches(text: str) -> Iterator[list[Token]]:
-    """The tokens around each group of anchors, as far as a candidate and its context can reach."""
-    reach, done = LONGEST_ENTITY + CONTEXT, 0
-    while anchor := _ANCHOR.search(text, done):
-        tokens: list[Token] = []
-        position = _rewind(text, anchor.start(), reach)
-        since_anchor = 0
-        for match in _TOKEN.finditer(text, position):
-            start, end = match.span()
-            gap = "\n" if start == 0 or "\n" in text[position:start] else " " * (start > position)
-            is_anchor = end > anchor.start() and _ANCHOR.search(text, start, end) is not None
-            tokens.append(Token(start, end, gap, *_describe(match[0]), is_anchor))
-            position, done = end, end if is_anchor else done
-            since_anchor = 0 if is_anchor or end <= anchor.start() else since_anchor + 1
-            if since_anchor > 2 * reach:
-                break
-        done = max(done, anchor.end())
-        yield tokens
-
-
-def lattice_parts(text: str, tokens: list[Token]) -> Iterator[Lattice]:
-    """The candidates among `tokens` with their features, a bounded number at a time."""
-    shapes = [""] * CONTEXT + [token.shape for token in tokens] + [""] * CONTEXT
-    gaps = [token.gap for token in tokens] + ["\n"]
-    for lasts in batched(range(len(tokens)), TOKENS_PER_PART):
-        starts, ends, features = [], [], []
-        for last in lasts:
-            after = None
-            for first, pattern, digits in _candidates(tokens, last):
-                outwards = shapes[first : first + CONTEXT + 1][::-1]
-                before = _edge_features("<", gaps[first], *outwards)
-                after = after or _edge_features(
-                    ">", gaps[last + 1], *shapes[last + CONTEXT : last + 2 * CONTEXT]
-                )
-                check = _check(text[tokens[first].start : tokens[last].end], digits)
-                starts.append(first)
-                ends.append(last + 1)
-                features.append(before + after + _span_features(pattern, min(digits, 21), check))
-        matrix = np.array(features, np.int32).reshape(len(starts), N_FEATURES)
-        yield Lattice(len(tokens), starts, ends, matrix)
-
-
-def _candidates(tokens: list[Token], last: int) -> Iterator[tuple[int, str, int]]:
-    """First token, shapes and number of digits of each candidate that ends in the token `last`.
-
-    A candidate lies within a line, has at most `LONGEST_ENTITY` tokens and few plain words, and
-    either holds an anchor or is a capitalised word soon after one.
+class Tokens:
+    """The tokens of some texts in a row, with `CONTEXT` empty places around those of each text.
+
+    `starts` and `ends` count the characters of all texts, and `owners` tells each token's text.
+    The lower-case words in `cues` are features themselves; of all others only the shape counts.
     """
-    if not tokens[last].shape[0].isalnum():
-        return
-    pattern, digits, plain_words, anchored = "", 0, 0, False
-    for first in range(last, max(last - LONGEST_ENTITY, -1), -1):
-        token = tokens[first]
-        pattern = token.shape + (tokens[first + 1].gap + pattern if pattern else "")
-        digits, anchored = digits + token.digits, anchored or token.is_anchor
-        plain_words += token.gap != "" and token.shape == "x"
-        if plain_words > 3:
-            return
-        if anchored:
-            if token.shape[0].isalnum() or token.shape in "+(":
-                yield first, pattern, digits
-        elif token.shape == "Xx":
-            leading = tokens[max(first - CONTEXT, 0) : first]
-            if any(cue.is_anchor and not cue.digits for cue in leading):
-                yield first, pattern, digits
-        if token.gap == "\n":
-            return
-
-
-def _rewind(text: str, position: int, n_tokens: int) -> int:
-    """The start of a token that lies `n_tokens` or more before `position`, or that of the text."""
-    distance = 8 * n_tokens
-    while position > distance:
-        starts = [match.start() for match in _TOKEN.finditer(text, position - distance, position)]
-        if len(starts) > n_tokens + 1:
-            return starts[-n_tokens - 1]
-        distance *= 4
-    return 0
-
-
-def _describe(token: str) -> tuple[str, int]:
-    """A token's shape and its number of digits."""
-    if token.isalpha():
-        if (lower := token.lower()) in KEYWORDS:
-            return lower, 0
-        return ("x" if token == lower else "X" if token.isupper() else "Xx"), 0
-    digits = len(_NO_DIGITS.sub("", token))
-    if digits == len(token):
-        return f"9{min(digits, 20):x}", digits
-    return (token, 0) if len(token) == 1 else ("x9" if len(token) < 12 else "X9", digits)
-
-
-def _check(span: str, digits: int) -> str:
-    """What the span's value, rather than its shape, says about it."""
-    if 13 <= digits <= 19:
-        return "luhn" if passes_luhn(_NO_DIGITS.sub("", span)) else "no luhn"
-    if 4 <= digits <= 12 and span.count(".") == 3:
-        return "octets" if _OCTETS.fullmatch(span) else "no octets"
-    return ""
-
-
-@lru_cache(maxsize=2**15)
-def _edge_features(side: str, gap: str, inner: str, *outer: str) -> tuple[int, ...]:
-    """The token at one end of a span, and those beyond it from near to far."""
-    return _hashed(
-        side,
-        ("inner", inner),
-        ("next", gap, outer[0]),
-        ("across", inner, gap, outer[0]),
-        ("next two", gap, *outer[:2]),
-        *(("near", shape) for shape in outer[1:]),
-        ("touching", gap, outer[0], outer[1][:1].isalnum()),
-    )
+
+    def __init__(self, texts: pa.Array, dictionary: Dictionary, cues: pa.Array):
+        data, byte_bounds = flat_bytes(texts)
+        self._codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        byte_at = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        self.text_starts = np.searchsorted(byte_at, byte_bounds)
+        starts, ends = _token_bounds(self._codes, self.text_starts)
+        cuts = byte_at[np.append(np.column_stack([starts, ends]), len(self._codes))]
+        written = cut_bytes(data, cuts).take(2 * np.arange(len(starts))).dictionary_encode()
+        distinct = written.dictionary.view(pa.large_string())
+        lower, numbers = pc.utf8_lower(distinct), written.indices.to_numpy()
+
+        firsts = np.searchsorted(starts, self.text_starts)
+        gaps = np.append(starts > np.roll(ends, 1), False).astype(np.int64)
+        gaps[np.searchsorted(starts, np.flatnonzero(self._codes == ord("\n")))] = _AFTER_LINE
+        gaps[firsts] = _AFTER_LINE
+        owners = np.repeat(np.arange(len(texts)), np.diff(firsts))
+        places = np.arange(len(starts)) + CONTEXT * (owners + 1)
+
+        def spread(values: np.ndarray) -> np.ndarray:
+            padded = np.zeros(len(starts) + CONTEXT * (len(texts) + 1), np.int64)
+            padded[places] = values
+            return padded
+
+        self.starts, self.ends, self.owners = spread(starts), spread(ends), spread(owners)
+        self.room = spread(firsts[1:][owners] - np.arange(len(starts)))
+        self._shapes = spread(_shapes_of(distinct, dictionary.classes_of(lower))[numbers])
+        self._gaps = spread(gaps[:-1])
+        words = spread((_places(lower, cues) % FEATURES_PER_TEMPLATE)[numbers])
+        echoes = spread((np.diff(numbers, prepend=-1) == 0) & (gaps[:-1] == _AFTER_SPACE))
+        self.token_features = _token_features(words, self._shapes, self._gaps, echoes)
+
+    def span_features(self, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        """Features of whole spans, which no tagger of single tokens could have."""
+        first, last, lengths = self._shapes[starts], self._shapes[ends - 1], ends - starts
+        pattern, outline, tallies = (sums[ends] - sums[starts + 1] for sums in self._running_sums)
+        unshift = _powers(pow(_ODD_FACTOR, -1, 2**64), len(self._shapes))[starts]
+        tallies = (tallies + _tally_table()[3 * first]).view(np.uint8).reshape(-1, 8)
+        at_signs, opened, closed, words, spaces, lines = tallies.T[:6]
+        n_digits, check = self._digit_checks(self.starts[starts], self.ends[ends - 1])
+        return [
+            _hashed(first, pattern * unshift, check > 0),
+            _hashed(_OUTLINES[first], outline * unshift),
+            _hashed(np.minimum(n_digits, 35), check, words > 0),
+            _hashed(at_signs, opened == closed, words > 0, np.minimum(spaces, 7), lines > 0),
+            _hashed(first, last, np.minimum(lengths, 5)),
+        ]
+
+    @cached_property
+    def _running_sums(self) -> list[np.ndarray]:
+        """Rolling hashes of the shapes and of their outlines, and tallies of what they are."""
+        exact, outlined = 3 * self._shapes + self._gaps, 3 * _OUTLINES[self._shapes] + self._gaps
+        powers = _powers(_ODD_FACTOR, len(exact))
+        terms = exact.view(np.uint64) * powers, outlined.view(np.uint64) * powers
+        return [np.cumulative_sum(x, include_initial=True) for x in (*terms, _tally_table()[exact])]
+
+    @cached_property
+    def _luhn_sums(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the digits are, their values, and running sums that double the even or odd ones."""
+        places = np.flatnonzero(self._codes - np.uint32(ord("0")) < 10)
+        digits = self._codes[places].astype(np.int64) - ord("0")
+        is_doubled = np.arange(len(digits)) % 2 == np.arange(2)[:, None]
+        terms = np.where(is_doubled, 2 * digits - 9 * (digits > 4), digits)
+        return places, np.append(digits, 0), np.cumulative_sum(terms, axis=1, include_initial=True)
+
+    def _digit_checks(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many digits lie between two places, and 1 + the first if they make a card number."""
+        places, digits, sums = self._luhn_sums
+        first, last = np.searchsorted(places, starts), np.searchsorted(places, ends)
+        passes_luhn = (sums[last % 2, last] - sums[last % 2, first]) % 10 == 0
+        is_card = passes_luhn & (last - first >= 13) & (last - first <= 19)
+        return last - first, is_card * (1 + digits[first])
 
 
-@lru_cache(maxsize=2**16)
-def _span_features(pattern: str, digits: int, check: str) -> tuple[int, ...]:
-    """Features of the whole span, which no tagger of single tokens could have."""
-    outline = _WORD_RUNS.sub("w", re.sub(r"\b(?!(?:at|dot)\b)\w+", "w", pattern))
-    classes = re.sub(r"\b9\w+", "9", pattern)
-    has_letters = any(map(str.isalpha, classes))
-    return _hashed(
-        "span",
-        ("bias",),
-        ("pattern", pattern),
-        ("classes", classes, check),
-        ("outline", outline, has_letters),
-        ("digits", digits, has_letters, check),
-        ("spaces", pattern.count(" "), has_letters, digits > 0),
-        ("signs", "".join(sorted(set(re.sub(r"\w", "", pattern)))), has_letters),
+def _token_bounds(codes: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    kinds = _character_kinds().take(codes)
+    breaks = np.ones(len(codes) + 1, bool)
+    breaks[1:-1] = (kinds[1:] != _WORD) | (kinds[:-1] != _WORD)
+    breaks[text_starts] = True
+    visible = kinds != _SPACE
+    return np.flatnonzero(breaks[:-1] & visible), np.flatnonzero(breaks[1:] & visible) + 1
+
+
+def _shapes_of(tokens: pa.Array, classes: np.ndarray) -> np.ndarray:
+    def holds(test: str) -> np.ndarray:
+        return pc.call_function(test, [tokens]).to_numpy(zero_copy_only=False)
+
+    lengths, is_upper = pc.utf8_length(tokens).to_numpy(), holds("utf8_is_upper")
+    is_number, is_word = holds("ascii_is_decimal"), holds("utf8_is_alpha")
+    case = np.select([holds("utf8_is_lower"), holds("utf8_is_title"), is_upper], [0, 1, 2], 3)
+    above_octet = (lengths == 3) & pc.greater(tokens, "255").to_numpy(zero_copy_only=False)
+    choices = [
+        (is_number, _NO_OCTET + np.minimum(lengths, _LONGEST_NUMBER) * ~above_octet),
+        (is_word & (lengths == 1), _LETTERS + is_upper),
+        (is_word, _WORDS + 4 * case + classes),
+        (lengths > 1, _MIXED + is_upper * (1 + (lengths > 14))),
+    ]
+    signs = _places(tokens, pa.array(list(_SIGNS), pa.large_string()))
+    return np.select(*zip(*choices), _ANY_SIGN + signs)
+
+
+def _token_features(
+    words: np.ndarray, shapes: np.ndarray, gaps: np.ndarray, echoes: np.ndarray
+) -> Templates:
+    """A joint is the gap before a token with the shapes, or their outlines, on both sides.
+
+    An echo is a token that repeats the one before.
+    """
+
+    def around(values: np.ndarray, *distances: int) -> list[np.ndarray]:
+        padded = np.pad(values, CONTEXT)
+        return [padded[CONTEXT + distance :][: len(values)] for distance in distances]
+
+    def joints_of(kinds: np.ndarray) -> np.ndarray:
+        return (np.where(echoes, _N_SHAPES, np.roll(kinds, 1)) * 3 + gaps) * _N_SHAPES + kinds
+
+    joints, outlined, placed = joints_of(shapes), joints_of(_OUTLINES[shapes]), 3 * shapes + gaps
+    return Templates(
+        first=[*around(words, 0, -1, -2), shapes, joints, *around(outlined, 0, -1)],
+        further=[words, placed, joints, outlined],
+        last=[*around(words, 0, 1, 2), shapes, *around(joints, 1), *around(outlined, 1, 2)],
     )
 
 
-def _hashed(group: str, *features: tuple) -> tuple[int, ...]:
-    return tuple(zlib.crc32(ascii((group, *f)).encode()) % FEATURE_BUCKETS for f in features)
+@cache
+def _character_kinds() -> np.ndarray:
+    characters = np.arange(0x110000, dtype=np.uint32).view("U1")
+    kinds = np.where(np.strings.isalnum(characters), _WORD, _SIGN).astype(np.uint8)
+    kinds[np.strings.isspace(characters)] = _SPACE
+    # Combining accents belong to their letter.
+    kinds[0x300:0x370] = _WORD
+    return kinds
+
+
+@cache
+def _tally_table() -> np.ndarray:
+    """For each shape and gap, one byte for each thing that is counted within a span."""
+    shapes, gaps = np.divmod(np.arange(3 * _N_SHAPES), 3)
+    counted = [shapes == _ANY_SIGN + 1 + _SIGNS.index(sign) for sign in "@()"]
+    counted += [shapes < _NO_OCTET, gaps == _AFTER_SPACE, gaps == _AFTER_LINE]
+    return np.pad(np.column_stack(counted), [(0, 0), (0, 2)]).view(np.uint64).ravel()
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return _rounded_powers(base, count.bit_length())[:count]
+
+
+@cache
+def _rounded_powers(base: int, bits: int) -> np.ndarray:
+    return np.cumprod(np.full(2**bits, base, np.uint64))
+
+
+def _places(values: pa.Array, listed: pa.Array) -> np.ndarray:
+    """Each value's place in `listed`, counted from 1; 0 if it has none."""
+    return pc.index_in(values, listed).fill_null(-1).to_numpy() + 1
+
+
+def _hashed(*parts: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(parts[0]), np.uint64)
+    for part in parts:
+        hashes += part.astype(np.uint64, copy=False)
+        hashes *= _ODD_FACTOR
+    return (hashes // (2**64 // FEATURES_PER_TEMPLATE)).view(np.int64)

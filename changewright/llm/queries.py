@@ -17,6 +17,8 @@ from changewright.llm.boilerplate import drop_boilerplate
 from changewright.llm.decontamination import find_leaks
 from changewright.llm.packing import pack_documents
 from changewright.llm.pii_examples import example_table
+from changewright.llm.pii_patterns import PATTERN_KINDS
+from changewright.llm.pii_segments import Dictionary
 from changewright.llm.simhash import near_duplicate_groups
 from changewright.plans.scratch import fresh_path
 
@@ -32,6 +34,7 @@ URL_RULES = (
 )
 VECTOR_SCALE = 1024
 QUERY_EVERY = 100
+MADE_UP_EXAMPLES, CORPUS_EXAMPLES = 9000, 1000
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -51,6 +54,15 @@ def toxicity_lexicon(spark: SparkSession, documents: DataFrame, sf_dir: str) ->
     return toxicity.learn_lexicon(documents, table(spark, sf_dir, "labels").where(~is_held_out()))
 
 
+def personal_data_tagger(spark: SparkSession, documents: DataFrame) -> pii.Tagger:
+    """Trained on made-up sentences, and on passages of `documents` that the patterns label."""
+    dictionary = Dictionary.of_tokenizer(tokenizer_file(BYTE_TOKENIZER))
+    examples = example_table(spark, MADE_UP_EXAMPLES, dictionary).unionByName(
+        pii.labelled_by_patterns(documents, CORPUS_EXAMPLES), allowMissingColumns=True
+    )
+    return pii.train_tagger(examples, dictionary)
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     documents = table(spark, sf_dir, "documents")
@@ -138,12 +150,10 @@ def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what patterns find, and all spans."""
-    tagger = pii.train_tagger(example_table(spark, pii.MAX_EXAMPLES))
-    found = pii.find_personal_data(table(spark, sf_dir, "documents"), tagger)
+    documents = table(spark, sf_dir, "documents")
+    found = pii.find_personal_data(documents, personal_data_tagger(spark, documents))
     by_pattern = F.filter("personal_data", lambda span: span["by_pattern"])
-    return found.select(
-        "doc_id", *_span_summary(F.col("personal_data"), by_pattern, pii.PATTERN_KINDS)
-    )
+    return found.select("doc_id", *_span_summary(F.col("personal_data"), by_pattern, PATTERN_KINDS))
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,115 +1,238 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over candidate segments.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004).
 
-A labelling parts a token sequence into entities and single outside tokens. An entity's score is
-the sum of the weights of its features for its type, an outside token scores zero, and a labelling
-is as likely as the exponential of its total. Entities are of bounded length, so both the best
-labelling and the sum over all labellings take one pass over the candidates.
+A labelling parts a text's tokens into entities of at most `LONGEST_ENTITY` tokens and single
+outside tokens. It is as likely as the exponential of its total score. An outside token scores zero.
+An entity adds up the weights, for its type, of the features of its first token, of each further
+one, of its last token, and of the span as a whole.
+
+Every segment may be an entity. But the features of a whole span can add no more than the greatest
+weight of each of their templates. A segment that stays below zero even with that much is in no best
+labelling, so they are computed only for the others.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
-from dataclasses import dataclass
 from math import exp, log1p
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
-FEATURE_BUCKETS = 2**17
-LEARNING_RATE = 0.5
-WEIGHT_DECAY = 1e-4
+# A power of two.
+LONGEST_ENTITY = 16
+# A template gives each token or span one feature, a number below this.
+FEATURES_PER_TEMPLATE = 2**14
+WINDOW_TOKENS = 2**14
+# What the first, a further and the last token score before any weight. So whatever training has
+# not shown stays outside.
+PRIORS = (-3.0, -3.0, -3.0)
+# Sums of multiples of this are exact, so a bound holds to the last bit.
+WEIGHT_STEP = 2.0**-8
+
+LEARNING_RATE = 0.4
+WEIGHT_DECAY = 5e-4
+# A segment is at most as likely as the exponential of its score. Training ignores those below.
+NEGLIGIBLE_SCORE = -7.0
+# What training charges for each negligible segment that the bound lets through.
+LOOSENESS_COST = 0.01
+
+
+class Templates(NamedTuple):
+    """One array for each template, by what the template looks at."""
+
+    first: Sequence[np.ndarray]
+    further: Sequence[np.ndarray]
+    last: Sequence[np.ndarray]
+
+
+class Observed(Protocol):
+    """The tokens of some texts in a row. `room` counts those from each to the end of its text."""
 
+    room: np.ndarray
+    token_features: Templates
 
-@dataclass(frozen=True)
-class Lattice:
-    """The candidates among `length` tokens, sorted by end, with a row of hashed features each."""
+    def span_features(self, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]: ...
 
-    length: int
-    starts: list[int]
-    ends: list[int]
-    features: np.ndarray
 
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        """One row per candidate and one column per type."""
-        return weights[self.features].sum(axis=1)
+class Lattice(NamedTuple):
+    """Segments with a score for each type."""
 
-    def promising(self, weights: np.ndarray) -> Lattice:
-        """Without the candidates that no best labelling can hold, as outside tokens score more."""
-        kept = np.flatnonzero(self.scores(weights).max(axis=1) > 0).tolist()
-        starts, ends = [self.starts[n] for n in kept], [self.ends[n] for n in kept]
-        return Lattice(self.length, starts, ends, self.features[kept])
+    starts: np.ndarray
+    ends: np.ndarray
+    scores: np.ndarray
+
+    def take(self, places: np.ndarray) -> Lattice:
+        return Lattice(*(column[places] for column in self))
 
     @staticmethod
     def joined(parts: Sequence[Lattice]) -> Lattice:
-        """One lattice from `parts` that follow each other in the same tokens."""
-        return Lattice(
-            parts[-1].length,
-            [start for part in parts for start in part.starts],
-            [end for part in parts for end in part.ends],
-            np.concatenate([part.features for part in parts]),
-        )
-
-
-def best_segments(lattice: Lattice, weights: np.ndarray) -> list[tuple[int, int]]:
-    """Candidate and type of the entities in the labelling with the highest score."""
-    scores = lattice.scores(weights)
-    totals: list[float] = [0.0]
-    chosen: list[int | None] = [None]
-    for candidate, gain in enumerate(scores.max(axis=1).tolist()):
-        start, end = lattice.starts[candidate], lattice.ends[candidate]
-        chosen += [None] * (end + 1 - len(totals))
-        totals += totals[-1:] * (end + 1 - len(totals))
-        if (total := totals[start] + gain) > totals[end]:
-            totals[end], chosen[end] = total, candidate
-    segments, position = [], len(totals) - 1
-    while position:
-        if (candidate := chosen[position]) is None:
-            position -= 1
-        else:
-            segments.append((candidate, int(scores[candidate].argmax())))
-            position = lattice.starts[candidate]
-    return segments[::-1]
-
-
-def marginals(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
-    """The probability that each candidate is an entity of each type."""
-    scores = lattice.scores(weights)
-    any_type = np.logaddexp.reduce(scores, axis=1).tolist()
-    size, spans = lattice.length, list(zip(lattice.starts, lattice.ends, any_type))
-    forward = _log_sums(size, spans)
-    mirrored = [(size - end, size - start, score) for start, end, score in spans]
-    backward = _log_sums(size, sorted(mirrored, key=lambda span: span[1]))[::-1]
-    around = forward[lattice.starts] + backward[lattice.ends] - forward[size]
-    return np.exp(scores + around[:, None])
-
-
-def fit(
-    examples: Sequence[tuple[Lattice, list[tuple[int, int]]]], n_types: int, epochs: int
-) -> np.ndarray:
-    """Weights that make each lattice's true (candidate, type) pairs likely, by AdaGrad."""
-    weights = np.zeros((FEATURE_BUCKETS, n_types))
+        return Lattice(*map(np.concatenate, zip(*parts)))
+
+
+class Labelled(NamedTuple):
+    """Tokens, their true entities with a 1 for the type, and the types labelled at each token."""
+
+    tokens: Observed
+    entities: Lattice
+    known_types: np.ndarray
+
+
+class Model:
+    """`weights` by template, feature and type. The last `n_span_templates` look at whole spans."""
+
+    def __init__(self, weights: np.ndarray, n_span_templates: int):
+        self.weights = (np.round(weights / WEIGHT_STEP) * WEIGHT_STEP).astype(np.float32)
+        self.span_weights = self.weights[-n_span_templates:]
+        self.greatest = self.span_weights.max(axis=1)
+
+    def entities(self, tokens: Observed) -> list[tuple[int, int, int]]:
+        """Start, end and type of the entities in the labelling with the highest score."""
+        parts = []
+        for first in range(0, max(len(tokens.room), 1), WINDOW_TOKENS):
+            scored = self.completed(tokens, self.promising(tokens, first, first + WINDOW_TOKENS))
+            parts.append(scored.take(_rows_above(scored.scores, 0)))
+        return best_segments(Lattice.joined(parts))
+
+    def promising(self, tokens: Observed, first: int, last: int, least: float = 0.0) -> Lattice:
+        """Of the segments that start in a window, those whose bound is above `least`.
+
+        Their scores still lack the features of the whole span.
+        """
+        opening, further, closing = self.token_scores(tokens, slice(first, last + LONGEST_ENTITY))
+        needed, room = least - self.greatest.sum(axis=0), tokens.room[first:last]
+        ahead = _best_endings(further, closing)
+        starts, sums, parts = np.arange(len(room)), opening[: len(room)], []
+        alive = _rows_above(sums + ahead[: len(room)], needed)
+        for length in range(1, LONGEST_ENTITY + 1):
+            alive = alive[room[starts[alive]] >= length]
+            starts, sums = starts[alive], sums.take(alive, axis=0)
+            lasts = starts + length - 1
+            if length > 1:
+                sums += further.take(lasts, axis=0)
+            closed = Lattice(first + starts, first + lasts + 1, sums + closing.take(lasts, axis=0))
+            parts.append(closed.take(_rows_above(closed.scores, needed)))
+            if not len(alive := _rows_above(sums + ahead.take(lasts, axis=0), needed)):
+                break
+        return Lattice.joined(parts)
+
+    def completed(self, tokens: Observed, segments: Lattice) -> Lattice:
+        features = tokens.span_features(segments.starts, segments.ends)
+        return segments._replace(scores=segments.scores + _total(self.span_weights, features))
+
+    def token_scores(self, tokens: Observed, window: slice) -> list[np.ndarray]:
+        """What each token adds as the first, as a further and as the last of an entity."""
+        tables = iter(self.weights)
+        return [
+            prior + _total([next(tables) for _ in group], [features[window] for features in group])
+            for prior, group in zip(PRIORS, tokens.token_features)
+        ]
+
+
+def best_segments(lattice: Lattice) -> list[tuple[int, int, int]]:
+    """Start, end and type of the segments that do not overlap and score most together."""
+    lattice = lattice.take(np.lexsort((lattice.starts, lattice.ends)))
+    starts, ends = lattice.starts.tolist(), lattice.ends.tolist()
+    # totals[n] is the best that the first n segments can do.
+    totals, compatible = [0.0], [bisect_right(ends, start) for start in starts]
+    for earlier, gain in zip(compatible, lattice.scores.max(axis=1).tolist()):
+        totals.append(max(totals[-1], totals[earlier] + gain))
+    chosen, count, types = [], len(starts), lattice.scores.argmax(axis=1).tolist()
+    while count:
+        count -= 1
+        if totals[count + 1] > totals[count]:
+            chosen.append((starts[count], ends[count], types[count]))
+            count = compatible[count]
+    return chosen[::-1]
+
+
+def marginals(lattice: Lattice) -> np.ndarray:
+    """The probability that each segment is an entity of each type."""
+    scores = lattice.scores.astype(float)
+    any_type = np.logaddexp.reduce(scores, axis=1)
+    before, total = _log_sums(lattice.starts, lattice.ends, any_type)
+    after, _ = _log_sums(-lattice.ends, -lattice.starts, any_type)
+    return np.exp(scores + (before + after - total)[:, None])
+
+
+def fit(model: Model, batches: Sequence[Labelled], epochs: int) -> None:
+    """Make the true labellings likely and the bound tight, by AdaGrad steps on one batch each."""
+    weights = model.weights.reshape(-1, model.weights.shape[-1])
     squares = np.full_like(weights, 1e-2)
+    first_span_row = len(weights) - model.span_weights[..., 0].size
     random = np.random.default_rng(0)
-    touched = [np.unique(lattice.features, return_inverse=True) for lattice, _ in examples]
     for _ in range(epochs):
-        for number in random.permutation(len(examples)):
-            (lattice, truth), (buckets, places) = examples[number], touched[number]
-            errors = marginals(lattice, weights)
-            for candidate, kind in truth:
-                errors[candidate, kind] -= 1
-            cells = places.reshape(*lattice.features.shape, 1) * n_types + np.arange(n_types)
-            spread = np.broadcast_to(errors[:, None, :], cells.shape)
-            gradient = np.bincount(cells.ravel(), spread.ravel()).reshape(-1, n_types)
-            gradient += WEIGHT_DECAY * weights[buckets]
-            squares[buckets] += gradient**2
-            weights[buckets] -= LEARNING_RATE * gradient / np.sqrt(squares[buckets])
-    return weights
-
-
-def _log_sums(length: int, spans: list[tuple[int, int, float]]) -> np.ndarray:
-    """For each position, the log of the summed weight of all labellings up to it."""
+        for number in random.permutation(len(batches)):
+            rows, gradient = _gradient(model, batches[number])
+            gradient += WEIGHT_DECAY * weights[rows]
+            squares[rows] += np.minimum(gradient**2, 1)
+            weights[rows] -= LEARNING_RATE * np.clip(gradient, -1, 1) / np.sqrt(squares[rows])
+            of_spans = rows[rows >= first_span_row]
+            templates = (of_spans - first_span_row) // FEATURES_PER_TEMPLATE
+            np.maximum.at(model.greatest, templates, weights[of_spans])
+
+
+def _gradient(model: Model, batch: Labelled) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the weights that a batch bears on, and the gradient of its loss in each."""
+    tokens, truth, known_types = batch
+    partial = model.promising(tokens, 0, len(tokens.room), NEGLIGIBLE_SCORE)
+    scored = model.completed(tokens, partial)
+    loose = (partial.scores > -model.greatest.sum(axis=0)) & (scored.scores < NEGLIGIBLE_SCORE)
+    scored.scores[~known_types[scored.starts]] = -np.inf
+    likely = scored.take(_rows_above(scored.scores, NEGLIGIBLE_SCORE))
+    errors = Lattice.joined(
+        [likely._replace(scores=marginals(likely)), truth._replace(scores=-truth.scores)]
+    )
+    charged = partial._replace(scores=LOOSENESS_COST * loose).take(_rows_above(loose, 0))
+    starts, ends, blame = Lattice.joined([errors, charged])
+
+    as_first = _sums_by(starts, blame, len(tokens.room))
+    as_last = _sums_by(ends - 1, blame, len(tokens.room))
+    as_further = np.cumsum(as_first - as_last, axis=0) - as_first + as_last
+    shares = []
+    for group, share in zip(tokens.token_features, (as_first, as_further, as_last)):
+        blamed = _rows_above(np.abs(share), 1e-9)
+        shares += [(features[blamed], share[blamed]) for features in group]
+    shares += [(features, errors.scores) for features in tokens.span_features(*errors[:2])]
+    cells = [n * FEATURES_PER_TEMPLATE + part.astype(int) for n, (part, _) in enumerate(shares)]
+    rows, places = np.unique(np.concatenate(cells), return_inverse=True)
+    return rows, _sums_by(places, np.concatenate([share for _, share in shares]), len(rows))
+
+
+def _best_endings(further: np.ndarray, closing: np.ndarray) -> np.ndarray:
+    """The most that an entity which has come as far as each token can still gain, by doubling."""
+    best, passed, reach = closing.copy(), further[1:], 1
+    while reach < min(LONGEST_ENTITY, len(best)):
+        np.maximum(best[:-reach], passed + best[reach:], out=best[:-reach])
+        passed, reach = passed[:-reach] + passed[reach:], 2 * reach
+    return best
+
+
+def _log_sums(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, float]:
+    """The log of the summed weight of all labellings before each segment, and of all there are."""
+    order = np.argsort(ends, kind="stable")
+    compatible = np.searchsorted(ends[order], starts, "right")
     sums = [0.0]
-    for start, end, score in spans:
-        sums += sums[-1:] * (end + 1 - len(sums))
-        low, high = sorted((sums[end], sums[start] + score))
-        sums[end] = high + log1p(exp(low - high))
-    return np.array(sums + sums[-1:] * (length + 1 - len(sums)))
+    for earlier, score in zip(compatible[order].tolist(), scores[order].tolist()):
+        without, including = sums[-1], sums[earlier] + score
+        sums.append(max(without, including) + log1p(exp(-abs(without - including))))
+    return np.array(sums)[compatible], sums[-1]
+
+
+def _total(tables: Sequence[np.ndarray], features: Sequence[np.ndarray]) -> np.ndarray:
+    total = tables[0].take(features[0], axis=0)
+    for table, rows in zip(tables[1:], features[1:], strict=True):
+        total += table.take(rows, axis=0)
+    return total
+
+
+def _rows_above(scores: np.ndarray, least: np.ndarray | float) -> np.ndarray:
+    rows = np.flatnonzero(scores > least) // scores.shape[1]
+    is_new = np.ones(len(rows), bool)
+    is_new[1:] = rows[1:] != rows[:-1]
+    return rows[is_new]
+
+
+def _sums_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    sums = [np.bincount(groups, column, n_groups) for column in values.T]
+    return np.column_stack(sums).astype(float)

@@ -1,23 +1,39 @@
 """Patterns, the CRF's arithmetic and its held-out accuracy. All personal data here is made up."""
 
 import re
+import time
 from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from changewright.llm import pii, semi_crf
-from changewright.llm.pii_examples import example, example_table
-from changewright.llm.pii_segments import LONGEST_ENTITY, lattice_parts, stretches
-from tests.llm import corpora
-from tests.llm.corpora import documents, prose
-from tests.support import bag
+from changewright.llm import pii, queries, semi_crf
+from changewright.llm.pii_examples import Writer, example_table
+from changewright.llm.pii_patterns import PATTERN_KINDS, pattern_spans
+from changewright.llm.pii_segments import Dictionary
+from tests.llm import corpora, written_by_hand
+from tests.llm.corpora import byte_tokenizer, documents, prose
+from tests.support import bag, frame
 
 
 @pytest.fixture(scope="module")
-def tagger(spark):
-    return pii.train_tagger(example_table(spark, pii.MAX_EXAMPLES))
+def tagger(spark, data_root):
+    corpus = queries.table(spark, str(data_root / "sf0.01"), "documents")
+    return queries.personal_data_tagger(spark, corpus)
+
+
+def scan(text, tagger):
+    (found,) = pii.scan(pa.array([text]), tagger)
+    return [(kind, text[start:end]) for kind, start, end, _ in found]
+
+
+def precision_and_recall(tagger, examples):
+    tagged = tagger.tag(pa.array([text for text, _ in examples]))
+    true = {(n, *span) for n, (_, spans) in enumerate(examples) for span in spans}
+    found = {(n, *span) for n, spans in enumerate(tagged) for span in spans}
+    return len(true & found) / len(found), len(true & found) / len(true)
 
 
 def plain_spans(text):
@@ -48,21 +64,20 @@ def test_patterns_equal_their_plain_statement():
     parts = ["a", "b.c", "@", "@", ".", ".", "_", "+1", " ", "-", "(", "0", "25", "256", "1.2", "é"]
     parts += ["4111 1111 1111 1111", "٣"]
     texts = ["".join(rng.choices(parts, k=30)) for _ in range(4000)]
-    assert [pii.pattern_spans(text) for text in texts] == list(map(plain_spans, texts))
-    assert {span[0] for text in texts for span in plain_spans(text)} == set(pii.PATTERN_KINDS)
+    assert [pattern_spans(text) for text in texts] == list(map(plain_spans, texts))
+    assert {span[0] for text in texts for span in plain_spans(text)} == set(PATTERN_KINDS)
 
 
 def test_patterns_take_linear_time():
-    assert pii.pattern_spans("a" * 10**6 + " @" * 10**5 + "1" * 10**6 + ".1.1.1") == []
+    assert pattern_spans("a" * 10**6 + " @" * 10**5 + "1" * 10**6 + ".1.1.1") == []
 
 
 @pytest.mark.parametrize("seed", range(5))
 def test_decoding_and_marginals_equal_an_enumeration(seed):
     rng = np.random.default_rng(seed)
     spans = [(0, 1), (0, 2), (1, 3), (2, 3), (0, 4), (3, 4), (4, 6)]
-    lattice = semi_crf.Lattice(7, *map(list, zip(*spans)), rng.integers(20, size=(len(spans), 3)))
-    weights = rng.normal(size=(20, 2))
-    scores, totals = lattice.scores(weights), {}
+    scores, totals = 2 * rng.normal(size=(len(spans), 2)), {}
+    lattice = semi_crf.Lattice(*np.transpose(spans), scores)
     for choice in product([None, 0, 1], repeat=len(spans)):
         chosen = tuple((n, kind) for n, kind in enumerate(choice) if kind is not None)
         if all(spans[a][1] <= spans[b][0] for (a, _), (b, _) in zip(chosen, chosen[1:])):
@@ -72,30 +87,69 @@ def test_decoding_and_marginals_equal_an_enumeration(seed):
         for pair in chosen:
             expected[pair] += total / sum(totals.values())
     best = max(totals, key=totals.get)
-    assert tuple(semi_crf.best_segments(lattice, weights)) == best
-    assert len(semi_crf.best_segments(lattice.promising(weights), weights)) == len(best)
-    assert semi_crf.marginals(lattice, weights) == pytest.approx(expected)
+    assert semi_crf.best_segments(lattice) == [(*spans[n], kind) for n, kind in best]
+    assert semi_crf.marginals(lattice) == pytest.approx(expected)
+
+
+def by_all_segments(text, tagger):
+    """The best labelling of one text, from the plain sum of weights of every bounded segment."""
+    tokens, weights = tagger.tokens(pa.array([text])), tagger.model.weights.astype(float)
+    written = [match.span() for match in re.finditer(r"[^\W_]+|\S", text)]
+    places = np.flatnonzero(tokens.room)
+    assert list(zip(tokens.starts[places], tokens.ends[places])) == written
+    best = [(0.0, [])]
+    for end in range(1, len(written) + 1):
+        best.append(best[-1])
+        for start in range(max(end - 16, 0), end):
+            run = places[start:end]
+            parts = zip(tokens.token_features, (run[:1], run[1:], run[-1:]))
+            features = [template[part] for group, part in parts for template in group]
+            features += tokens.span_features(run[:1], run[-1:] + 1)
+            scores = sum(table[rows].sum(axis=0) for table, rows in zip(weights, features))
+            scores += np.dot(semi_crf.PRIORS, [1, len(run) - 1, 1])
+            if (total := best[start][0] + scores.max()) > best[end][0]:
+                span = (pii.KINDS[scores.argmax()], written[start][0], written[end - 1][1])
+                best[end] = (total, [*best[start][1], span])
+    return best[-1][1]
+
+
+@pytest.mark.parametrize("weights", ["trained", "random"])
+def test_the_bound_loses_no_segment_in_any_window(tagger, monkeypatch, weights):
+    if weights == "random":
+        values = np.random.default_rng(0).normal(0.3, size=tagger.model.weights.shape)
+        values[-len(tagger.model.span_weights) :] /= 10
+        tagger = pii.Tagger(Dictionary(), ["the", "at"], range(values.size), values.ravel())
+    texts = [text for text, _ in written_by_hand.labelled(written_by_hand.SEEN)]
+    texts += ["", " ", "7", "\n".join(texts[:9]), prose(0, 60), "4111 1111 " * 12, "\U0001f600 é"]
+    expected = [by_all_segments(text, tagger) for text in texts]
+    assert tagger.tag(pa.array(texts)) == expected and sum(map(len, expected)) > 15
+    monkeypatch.setattr(semi_crf, "WINDOW_TOKENS", 7)
+    assert tagger.tag(pa.array(texts)) == expected
+
+
+def test_the_bound_spares_nearly_all_segments_of_prose(tagger):
+    tokens = tagger.tokens(pa.array([prose(1, 5000)]))
+    assert len(tagger.model.promising(tokens, 0, len(tokens.room)).starts) < 0.1 * len(tokens.room)
 
 
-def test_candidates_are_bounded_and_come_once():
-    text = " ".join(f"{prose(n, n)} {n} {n}" for n in range(60)) + " 7" * 2000
-    seen = []
-    for tokens in stretches(text):
-        lattice = semi_crf.Lattice.joined(list(lattice_parts(text, tokens)))
-        assert max(np.subtract(lattice.ends, lattice.starts)) <= LONGEST_ENTITY
-        seen += [(tokens[a].start, tokens[b - 1].end) for a, b in zip(lattice.starts, lattice.ends)]
-    assert len(seen) == len(set(seen))
-    assert {match.span() for match in re.finditer("[0-9]+", text)} <= set(seen)
+def test_held_out_sentences(tagger):
+    dictionary = Dictionary.of_tokenizer(byte_tokenizer())
+    examples = [Writer(f"held out {n}", dictionary).example() for n in range(400)]
+    precision, recall = precision_and_recall(tagger, examples)
+    assert precision > 0.95 and recall > 0.92
 
 
-def test_held_out_sentences(tagger):
-    true, found = set(), set()
-    for number in range(400):
-        text, spans = example(f"held out {number}")
-        true |= {(number, *span) for span in spans}
-        found |= {(number, *span) for span in pii.tagged_spans(text, tagger)}
-    assert len(true & found) / len(found) > 0.95
-    assert len(true & found) / len(true) > 0.92
+def test_sentences_that_no_generator_made(tagger):
+    examples = written_by_hand.labelled(written_by_hand.UNSEEN)
+    precision, recall = precision_and_recall(tagger, examples)
+    assert precision > 0.8 and recall > 0.8
+
+
+def test_a_megabyte_of_numbers_is_quick_and_holds_next_to_nothing(tagger):
+    rng, began = Random(0), time.process_time()
+    numbers = " ".join(str(rng.randrange(10 ** rng.randint(1, 6))) for _ in range(230_000))
+    assert len(tagger.tag(pa.array([numbers]))[0]) < 20
+    assert time.process_time() - began < 20
 
 
 @pytest.mark.parametrize(
@@ -112,12 +166,18 @@ def test_held_out_sentences(tagger):
             "from 10.1.2.35 4111111111111111 came",
             [("ip", "10.1.2.35"), ("card", "4111111111111111")],
         ),
+        ("From: Ida Berg", [("person", "Ida Berg")]),
+        ("DR. Ida Berg", [("person", "Ida Berg")]),
+        ("Ida Berg was admitted", [("person", "Ida Berg")]),
+        ("Dear Customer", []),
+        ("Contact Support", []),
+        ("In 1999 Wall Street crashed", []),
         ("Licensed under the Apache License, Version 2.0.", []),
         ("In 2019 sales rose 12% to $4,300.50 on 3 sites", []),
     ],
 )
 def test_what_patterns_miss_and_what_is_left_alone(tagger, text, expected):
-    assert [(kind, text[start:end]) for kind, start, end, _ in pii.scan(text, tagger)] == expected
+    assert scan(text, tagger) == expected
 
 
 def test_odd_rows(spark, tagger):
@@ -131,4 +191,29 @@ def test_odd_rows(spark, tagger):
 
 def test_without_examples_only_patterns_remain(spark):
     untrained = pii.train_tagger(example_table(spark, 0))
-    assert pii.scan("Dr. Ida Berg, a@b.example", untrained) == [("email", 14, 25, True)]
+    assert scan("Dr. Ida Berg, a@b.example", untrained) == [("email", "a@b.example")]
+
+
+def test_labelled_rows_teach_any_cue_and_odd_labels_are_ignored(spark):
+    rows = [(f"{n} alias ka{n}x left", [("person", 10, 16)]) for n in range(100, 900)]
+    odd = [None, ("person", None, 3), ("person", 1, 2), ("pet", 0, 3), ("person", 0, 99)]
+    rows += [(None, None), ("", []), ("abc", odd), ("a " * 40, [("person", 0, 79)])]
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    taught = pii.train_tagger(frame(spark, rows, schema), shards=1)
+    assert scan("12 alias zu9q left, zu9q", taught) == [("person", "zu9q")]
+
+
+def test_corpus_passages_are_bounded_and_labelled_by_the_patterns(spark):
+    rows = [(n, f"{prose(n, 70)} at 10.0.0.{n}") for n in range(200)] + corpora.odd_rows()
+    source = corpora.with_clashing_columns(documents(spark, rows))
+    passages = pii.labelled_by_patterns(source, 40).collect()
+    assert len(passages) == 40 and sum(bool(row.spans) for row in passages) > 15
+    assert all(list(map(tuple, row.spans)) == plain_spans(row.text) for row in passages)
+    assert pii.labelled_by_patterns(documents(spark, []), 40).collect() == []
+
+
+def test_a_stored_tagger_is_the_same(spark, tagger, tmp_path):
+    tagger.save(spark, str(tmp_path / "tagger.json"))
+    loaded = pii.Tagger.load(spark, str(tmp_path / "tagger.json"))
+    assert np.array_equal(loaded.model.weights, tagger.model.weights)
+    assert scan(written_by_hand.SEEN, loaded) == scan(written_by_hand.SEEN, tagger)
