@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns of `documents`.
+tables. All but the last return the columns that they were given, whatever their names. Every stage
+reads whole texts, takes nulls in any column, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -19,28 +20,44 @@ from changewright.plans.scratch import LoopState
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from `labels` rejects. Empty texts stay."""
+    """Drop the documents that a lexicon learned from `labels` rejects.
+
+    Null and empty texts stay, repeated rows stay or go together, and without labels all stay.
+    """
     return drop_toxic(docs, toxicity_lexicon(spark, docs, sf_dir))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats, and count `n_chars` anew. Every document stays."""
+    """Drop the lines that a source repeats, and count `n_chars` anew.
+
+    Every row stays, and a null text stays null. Copies of a page count as one page, so they reach
+    the next stage with their text. Documents without a source form one.
+    """
     cleaned = drop_boilerplate(docs, "source")
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. Null and empty texts form one group."""
+    """Keep the first document of each SimHash group.
+
+    Null and empty texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of `benchmark`. Empty texts stay."""
+    """Drop the documents that hold an item of `benchmark`.
+
+    Null and empty texts stay, repeated rows stay or go together, and without items all stay.
+    """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `ids`, `n_tokens` and the `text` that the ids decode to. Null reads as empty."""
+    """`doc_id`, `ids`, `n_tokens` and the `text` that the ids decode to.
+
+    A null text reads as empty, each of repeated rows gets a row, and other columns are left out.
+    """
     encoded = encode_documents(docs, tokenizer_file(BYTE_TOKENIZER), decode=True)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", "ids", n_tokens, F.col("decoded").alias("text"))
