@@ -22,6 +22,10 @@ class RemotePath:
     def __truediv__(self, name: str) -> RemotePath:
         return RemotePath(self._spark, f"{self}/{name}")
 
+    def absolute(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The absolute path with its scheme, percent-escaped."""
         return self._files.makeQualified(self._path).toUri().toString()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewright.jobs.replica import WITHDRAWN_FILES, Replica
+from changewright.jobs.replica import INITIAL_LOAD, WITHDRAWN_FILES, Replica
 from changewright.layout import DELETE, INSERT, UPDATE, SourceTable
 from changewright.operators.records import cleanse_table
 from changewright.operators.replay import EXISTED, PRESENT, key_events, newest_events
@@ -23,13 +23,12 @@ def miscounted_files(changes: DataFrame, landing_log: DataFrame) -> DataFrame:
     return compared.where(F.col("declared_rows") != F.col("records")).select("file_id")
 
 
-def back_out_job(
-    replica: Replica, files: DataFrame, changes: DataFrame, unload: DataFrame | None = None
-) -> DataFrame:
+def back_out_job(replica: Replica, files: DataFrame, changes: DataFrame) -> DataFrame:
     """Bring `replica` to what it would be without the `file_id`s in `files`.
 
-    `changes` and `unload` are the raw records that it was built from. Only the keys that the files
-    touch are replayed. The table, the withdrawn files and the corrections are committed together,
+    `changes` are all raw records that were merged into it. Only the keys that the files touch are
+    replayed, from the replica's own initial load on, and only they are written, as a layer that
+    overrides the others. It is committed together with the withdrawn files and the corrections,
     and files that were withdrawn before change nothing. Returns the corrections of all runs: the
     key, `op` and new values of each row that changed, with the `version` of the table that did it.
     """
@@ -47,20 +46,22 @@ def back_out_job(
     faulty = lookup(events, files.rows, ["file_id"], "left_semi")
     touched = materialize(faulty.select(*key).distinct(), "touched-keys")
     sound = lookup(events, withdrawn, ["file_id"], "left_anti").drop("file_id", EXISTED)
-    if unload is not None:
-        sound = sound.unionByName(replica.initial_events(unload))
-    corrected = newest_events(lookup(sound, touched, key, "left_semi", measured_on=events), table)
-    corrected = materialize(corrected, "corrected")
+    # A key that nothing else has set is left with a removal that is older than any event.
+    histories = touched.withColumn(PRESENT, F.lit(False))
+    if store.holds(INITIAL_LOAD):
+        loaded = store.read(INITIAL_LOAD).select(*sound.columns).join(touched, key, "left_semi")
+        histories = loaded.unionByName(histories, allowMissingColumns=True)
+    histories = lookup(sound, touched, key, "left_semi", measured_on=events).unionByName(
+        histories, allowMissingColumns=True
+    )
+    corrected = store.stage(replica.stamped(newest_events(histories, table), overriding=True))
 
-    stored = store.read()
-    faulted = newest_events(stored.join(touched, key, "left_semi"), table)
-    untouched = newest_events(stored.join(touched, key, "left_anti"), table)
-    corrections = _differences(faulted.where(PRESENT), corrected.where(PRESENT), table)
+    faulted = replica.newest_events().join(touched, key, "left_semi")
+    corrections = _differences(faulted.where(PRESENT), corrected.rows.where(PRESENT), table)
     version = F.lit(store.latest.number + 1).cast("bigint")
-    store.commit(
-        replace={ROWS: untouched.unionByName(corrected)},
-        append={WITHDRAWN_FILES: files, CORRECTIONS: corrections.withColumn("version", version)},
-    )
+    published = corrections.withColumn("version", version)
+    store.commit(append={ROWS: corrected, WITHDRAWN_FILES: files, CORRECTIONS: published})
+    replica.compact()
     return store.read(CORRECTIONS)
 
 

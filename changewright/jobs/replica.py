@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changewright.functions.times import Instant, instant
@@ -20,14 +20,20 @@ from changewright.operators.replay import (
 )
 from changewright.plans.scratch import materialize
 from changewright.plans.skew import lookup
-from changewright.sinks.versioned import ROWS, VersionedTable
+from changewright.sinks.arrangements import Bucketed, Sorted
+from changewright.sinks.versioned import ROWS, Version, VersionedTable
 
 # The initial load counts as this batch, so batches of changes are numbered from 1.
 INITIAL_BATCH = 0
 
+INITIAL_LOAD = "initial_load"
 MERGED_FILES = "merged_files"
 WITHDRAWN_FILES = "withdrawn_files"
 
+# The version of the table that an event was made for, and the one before which its key's events
+# no longer count.
+_VERSION, _VOID_BEFORE = "_version", "_void_before"
+
 
 class Replica:
     """A table that stays right whatever order, and however often, its changes arrive.
@@ -35,20 +41,25 @@ class Replica:
     It stores the newest event of each key with its `seq`, and remembers removed keys too, so a late
     record can neither overwrite a newer image nor revive a row. A merge writes only the keys that
     it touches, as a new layer; reads take the newest event across layers, and layers are folded
-    together as they pile up. The cost of a merge thus follows the batch, not the table.
+    together as they pile up. The cost of a merge thus follows the batch, not the table. Unless
+    they are to be `sorted_by` something, the layers are bucketed by key, and no read shuffles them.
     Records of files that were backed out (see `jobs.back_out`) are never merged again.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, table: SourceTable, part: Column | None = None
+        self, spark: SparkSession, path: str, table: SourceTable, sorted_by: Sorted | None = None
     ):
         self.table = table
-        self.store = VersionedTable(spark, path, part)
+        self.store = VersionedTable(spark, path, sorted_by or Bucketed(table.key))
 
     def create(self, unload: DataFrame) -> None:
-        """Store the raw initial load, unless the table has been started already."""
+        """Store the raw initial load, unless the table has been started already.
+
+        Its layer stays in use when it has been folded into others, since a back-out needs it.
+        """
         if not self.store.exists():
-            self.store.commit(append={ROWS: self.initial_events(unload)}, batch=INITIAL_BATCH)
+            layer = self.store.stage(self.initial_events(unload))
+            self.store.commit(append={ROWS: layer, INITIAL_LOAD: layer}, batch=INITIAL_BATCH)
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply raw change records, all or none. A `batch` that was applied before is skipped."""
@@ -62,14 +73,17 @@ class Replica:
     def rows(self, after_batch: int | None = None) -> DataFrame:
         """The rows with the `last_seq` that set them, now or as an earlier batch left them."""
         version = None if after_batch is None else self.store.version_after(after_batch)
-        return present_rows(
-            self.store.read_by_key(self.table.key, self._newest, version), self.table
-        )
+        return present_rows(self.newest_events(version), self.table)
+
+    def newest_events(self, version: Version | None = None) -> DataFrame:
+        """The deciding event of each key, removals included."""
+        return self.store.read(ROWS, version, self._newest)
 
     def initial_events(self, unload: DataFrame) -> DataFrame:
         rows = unload_rows(cleanse_table(unload, empty_as_null=True), self.table)
         no_seq = F.lit(None).cast("bigint").alias("seq")
-        return rows.select(*self.table.key, no_seq, F.lit(True).alias(PRESENT), *self.table.values)
+        is_present = F.lit(True).alias(PRESENT)
+        return self.stamped(rows.select(*self.table.key, no_seq, is_present, *self.table.values))
 
     def events_of(self, changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """The newest event of each key in raw change records, apart for each value of `per`."""
@@ -77,9 +91,20 @@ class Replica:
             changes = lookup(changes, self.store.read(WITHDRAWN_FILES), ["file_id"], "left_anti")
         cleansed = cleanse_table(changes, empty_as_null=True)
         events = key_events(cleansed, self.table, ["seq", *per]).drop(EXISTED)
-        return newest_events(events, self.table, per=per)
+        return self.stamped(newest_events(events, self.table, per=per))
+
+    def stamped(self, events: DataFrame, *, overriding: bool = False) -> DataFrame:
+        """The events as a layer holds them. `overriding` ones void all that their keys had."""
+        version = self.store.latest.number + 1
+        stamps = {_VERSION: version, _VOID_BEFORE: version if overriding else 0}
+        return events.withColumns({name: F.lit(n).cast("bigint") for name, n in stamps.items()})
 
     def _newest(self, events: DataFrame) -> DataFrame:
+        if self.store.holds(WITHDRAWN_FILES):
+            # A layer holds a key once, so this window is never longer than their number.
+            of_key = Window.partitionBy(*self.table.key)
+            events = events.withColumn(_VOID_BEFORE, F.max(_VOID_BEFORE).over(of_key))
+            events = events.where(F.col(_VERSION) >= F.col(_VOID_BEFORE))
         return newest_events(events, self.table)
 
 

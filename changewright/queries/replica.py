@@ -83,7 +83,7 @@ def back_out_files(spark: SparkSession, data_dir: str) -> DataFrame:
     changes, unload = warehouse.raw("claim_changes"), warehouse.raw("claim_base")
     replica = merge_job(spark, warehouse.output("claims"), CLAIMS, changes, unload)
     faulty = miscounted_files(changes, warehouse.raw("landed_files"))
-    return back_out_job(replica, faulty, changes, unload).drop("version")
+    return back_out_job(replica, faulty, changes).drop("version")
 
 
 def merge_evolving_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,19 +9,19 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changewright.filesystem import RemotePath
-from changewright.plans.skew import fits_broadcast
+from changewright.sinks.arrangements import Bucketed, Sorted
 
 ROWS = "rows"
 MAX_LAYERS = 8
 
-_PART = "_part"
+_BUCKETS = "buckets"
 
 # Settles the rows of several layers into what a single layer would hold.
 Reducer = Callable[[DataFrame], DataFrame]
@@ -53,17 +53,20 @@ class Layer:
 class VersionedTable:
     """One or more named datasets, such as rows and their totals, that are committed together.
 
-    `part` is an integer that follows from a row of the dataset `rows`. Each value gets a folder of
-    its own in every layer, so that `read_near` can leave the others unread.
+    The dataset `rows` is stored in the `arrangement` that the table was created with, if any.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, arrangement: Bucketed | Sorted | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._part = part
+        self._arrangement = arrangement
         self._root = RemotePath(spark, self.path)
         self.latest = next(self.history(), Version())
         self._settings = dict(self.latest.settings)
+        if self.holds(ROWS):
+            self._settings.setdefault("arrangement", "None")
 
     def exists(self) -> bool:
         return self.latest.number > 0
@@ -109,48 +112,31 @@ class VersionedTable:
         if dataset not in version.layers:
             raise FileNotFoundError(f"{self.path} holds no committed {dataset}")
         layers = version.layers[dataset]
-        rows = self._read_layers(layers, version.schemas[dataset])
+        rows = self._read_dataset(dataset, layers, version)
         return reduce(rows) if reduce and len(layers) > 1 else rows
 
-    def read_by_key(
-        self, key: Sequence[str], reduce: Reducer, version: Version | None = None
-    ) -> DataFrame:
-        """`read` for rows whose layers each hold a `key` at most once.
-
-        While the keys of the newer layers fit a broadcast, the rest of the oldest layer passes by
-        `reduce` and its shuffle. That reads it twice, which pays only if it is the larger part.
-        """
-        version = version or self.latest
-        if len(layers := version.layers.get(ROWS, ())) > 1:
-            oldest = self._read_layers(layers[:1], version.schemas[ROWS])
-            newer = self._read_layers(layers[1:], version.schemas[ROWS])
-            oldest_size, *newer_sizes = ((self._root / layer).size() for layer in layers)
-            if oldest_size > sum(newer_sizes) and fits_broadcast(touched := newer.select(*key)):
-                rivals = oldest.join(touched, list(key), "left_semi").unionByName(newer)
-                return oldest.join(touched, list(key), "left_anti").unionByName(reduce(rivals))
-        return self.read(ROWS, version, reduce)
-
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of those parts that any of `rows` belong to, not reduced."""
-        wanted = {f"{_PART}={part}" for (part,) in rows.select(self._part).distinct().collect()}
-        folders = [
-            f"{layer}/{name}"
-            for layer in self.latest.layers[ROWS]
-            for name in (self._root / layer).names()
-            if name in wanted or name.endswith(".parquet")
-        ]
-        return self._read_layers(folders, self.latest.schemas[ROWS])
+        """Of a `Sorted` table, all stored rows at the positions of `rows` and few others."""
+        folders = [f"{self.path}/{layer}" for layer in self.latest.layers[ROWS]]
+        schema = StructType.fromJson(self.latest.schemas[ROWS])
+        return self._arrangement.read_near(rows, folders, schema)
 
     def stage(self, rows: DataFrame | Layer, dataset: str = ROWS) -> Layer:
         """Write a layer ahead of its commit, so that other parts of that commit can build on it."""
         if isinstance(rows, Layer):
             return rows
-        folder = f"data/{uuid.uuid4().hex}"
-        if dataset == ROWS and self._part is not None:
-            parted = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-            parted.write.parquet(f"{self.path}/{folder}", partitionBy=_PART)
+        folder, arrangement = f"data/{uuid.uuid4().hex}", None
+        if dataset == ROWS:
+            arrangement = self._arrangement
+            self.require(arrangement=type(arrangement).__name__ if arrangement else "None")
+        target = (self._root / folder).absolute()
+        if isinstance(arrangement, Bucketed):
+            buckets = self._settings.setdefault(_BUCKETS, arrangement.initial_buckets(self.spark))
+            arrangement.write(rows, target, buckets)
+        elif isinstance(arrangement, Sorted):
+            arrangement.write(rows, target)
         else:
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.parquet(target)
         return Layer(folder, self._read_layers([folder], rows.schema.jsonValue()))
 
     def commit(
@@ -177,19 +163,24 @@ class VersionedTable:
         """Once a dataset has too many layers, rewrite the newest ones as one, through `reduce`.
 
         An older layer joins in only when the newer ones have reached half its size, so a large
-        table is not rewritten for the sake of small batches.
+        table is not rewritten for the sake of small batches. All of them do when the rows have
+        outgrown their buckets, which takes a fourfold growth each time.
         """
-        layers = self.latest.layers[dataset]
-        if len(layers) <= MAX_LAYERS:
+        layers, settings = self.latest.layers[dataset], self._settings
+        is_bucketed = dataset == ROWS and isinstance(self._arrangement, Bucketed)
+        if len(layers) <= MAX_LAYERS and not is_bucketed:
             return
         sizes = [(self._root / layer).size() for layer in layers]
-        start = len(layers) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        newest = self._read_layers(layers[start:], self.latest.schemas[dataset])
-        folded = self.stage(reduce(newest) if reduce else newest, dataset)
-        kept = {**self.latest.layers, dataset: [*layers[:start], folded.folder]}
-        self._publish(kept, self.latest.schemas, None)
+        if is_bucketed:
+            grown = Bucketed.grown_buckets(self.spark, settings[_BUCKETS], sum(sizes))
+            if grown > settings[_BUCKETS]:
+                self._fold(dataset, 0, reduce, {**settings, _BUCKETS: grown})
+                return
+        if len(layers) > MAX_LAYERS:
+            start = len(layers) - 2
+            while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+                start -= 1
+            self._fold(dataset, start, reduce, settings)
 
     def unused_layers(self) -> list[str]:
         """Folders that the latest version does not need, for a retention policy to remove."""
@@ -204,6 +195,27 @@ class VersionedTable:
         if rows.schema.simpleString() != stored:
             raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
 
+    def _fold(self, dataset: str, start: int, reduce: Reducer | None, settings: dict) -> None:
+        """Replace the layers from `start` on by one. The `settings` last only if that succeeds."""
+        layers, earlier_settings = self.latest.layers[dataset], self._settings
+        newest = self._read_dataset(dataset, layers[start:], self.latest)
+        self._settings = settings
+        try:
+            folded = self.stage(reduce(newest) if reduce else newest, dataset)
+            kept = {**self.latest.layers, dataset: [*layers[:start], folded.folder]}
+            self._publish(kept, self.latest.schemas, None)
+        except BaseException:
+            self._settings = earlier_settings
+            raise
+
+    def _read_dataset(self, dataset: str, layers: list[str], version: Version) -> DataFrame:
+        buckets = version.settings.get(_BUCKETS)
+        if dataset != ROWS or not isinstance(self._arrangement, Bucketed) or not buckets:
+            return self._read_layers(layers, version.schemas[dataset])
+        root, schema = self._root.absolute(), StructType.fromJson(version.schemas[ROWS])
+        folders = [f"{root}/{layer}" for layer in layers]
+        return self._arrangement.read(self.spark, folders, schema, buckets)
+
     def _read_layers(self, layers: list[str], schema: dict) -> DataFrame:
         paths = [f"{self.path}/{layer}" for layer in layers]
         reader = self.spark.read.schema(StructType.fromJson(schema))

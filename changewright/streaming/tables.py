@@ -2,14 +2,14 @@
 
 The stored table is the only state. Each micro-batch is aggregated first and then committed in one
 step, so hot keys and copies shrink before any shuffle and a restart loses or doubles nothing.
-Tables that a batch has to consult are stored in parts, and it reads only those that it touches.
+Tables that a batch has to consult are stored sorted, and it reads only the pages that it touches.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,16 +23,11 @@ from changewright.operators.totals import add_up, contribution, net_contribution
 from changewright.plans.ordered import following, scan_in_order
 from changewright.plans.scratch import LoopState
 from changewright.plans.skew import lookup
+from changewright.sinks.arrangements import Sorted
 from changewright.sinks.versioned import ROWS, VersionedTable
 from changewright.streaming.runner import apply_to_table
 
 TOTALS = "totals"
-# Keys are hashed into so many parts. A large table is best given thousands when it is created.
-KEY_BUCKETS = 16
-# So many consecutive log positions share a part.
-SEQ_SPAN = 1 << 24
-# Ranges that far apart share a part again. It also bounds the files that one batch writes.
-SEQ_BUCKETS = 64
 
 
 class LiveTable(ABC):
@@ -86,12 +81,10 @@ class LiveTotals(LiveTable):
         group: str,
         amount: str,
         unload: DataFrame | None = None,
-        buckets: int = KEY_BUCKETS,
     ):
         self._group, self._amount = group, amount
-        self._replica = Replica(spark, path, table.only(group, amount), _bucket(table, buckets))
+        self._replica = Replica(spark, path, table.only(group, amount), _by_key(table))
         self.store = self._replica.store
-        self.store.require(buckets=buckets)
         if unload is not None and not self.store.exists():
             self._commit(self._replica.initial_events(unload), INITIAL_BATCH)
 
@@ -135,12 +128,9 @@ class LiveHistory(LiveTable):
     intervals it shortens, and of several stored copies of an interval the shortest is right.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, table: SourceTable, buckets: int = KEY_BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, path: str, table: SourceTable):
         self._table = table
-        self.store = VersionedTable(spark, path, _bucket(table, buckets))
-        self.store.require(buckets=buckets)
+        self.store = VersionedTable(spark, path, _by_key(table))
         self._timeline, self._touched_keys = LoopState("timeline"), LoopState("touched-keys")
 
     def apply(self, changes: DataFrame, batch: int) -> None:
@@ -182,22 +172,13 @@ class LiveHistory(LiveTable):
 class FirstDeliveries(LiveTable):
     """Each change once, as a keyed after image, however far apart its copies arrive.
 
-    The output itself remembers what has been seen. Ranges of `span` log positions are dealt in
-    turn to `buckets` parts, and a batch reads only the parts that its records fall into. Positions
-    may lie far apart, so a part for each range could mean a file for each record.
+    The output itself remembers what has been seen. It is sorted by log position, so new records
+    are compared with none of it, and a late one with a page.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        table: SourceTable,
-        span: int = SEQ_SPAN,
-        buckets: int = SEQ_BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, path: str, table: SourceTable):
         self._table = table
-        self.store = VersionedTable(spark, path, F.pmod(F.expr(f"seq div {span:d}"), buckets))
-        self.store.require(span=span, buckets=buckets)
+        self.store = VersionedTable(spark, path, Sorted(F.col("seq").cast("bigint")))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         fresh = keyed_after_images(
@@ -226,8 +207,8 @@ class HourlyCounts(LiveTable):
         self.store.commit(replace={ROWS: counts}, batch=batch)
 
 
-def _bucket(table: SourceTable, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*table.key), buckets)
+def _by_key(table: SourceTable) -> Sorted:
+    return Sorted(F.xxhash64(*table.key), then=("seq",))
 
 
 def _shortest_intervals(copies: DataFrame) -> DataFrame:

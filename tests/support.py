@@ -92,6 +92,13 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(rows) -> int:
+    """Compute a filtered scan, and tell how many rows Parquet had to decode for it."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def run_sql(folder, sql: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables in `folder`."""
     with duckdb.connect() as connection:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from changewright.plans.grouping import newest_per_key, with_group_totals
 from changewright.plans.ordered import count_before, following, max_before, previous, scan_in_order
+from changewright.plans.ranges import covering_ranges, within
 from changewright.plans.scratch import SHARED_FOLDER_SETTING, LoopState, materialize, shared_folder
 from changewright.plans.skew import MAX_SLICES, lookup, measure_skew
 from tests.support import bag, configured, frame, physical_plan
@@ -168,3 +169,17 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session({SHARED_FOLDER_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(session({}))
+
+
+@pytest.mark.parametrize("max_ranges", [1, 4, 256])
+def test_ranges_hold_every_value_and_leave_out_the_widest_gaps(spark, max_ranges):
+    extremes = frame(spark, [(-(2**63),), (2**63 - 1,), (None,)], "id bigint")
+    values = spark.range(3000).select(F.xxhash64("id").alias("id")).union(extremes)
+    ranges = covering_ranges(values, F.col("id"), max_ranges)
+    assert len(ranges) == max_ranges and values.where(within("id", ranges)).count() == 3002
+
+    clusters = spark.range(9000).where("id in (3, 4, 800) or id >= 5000")
+    ranges = covering_ranges(clusters, F.col("id"), 3)
+    assert ranges == [(3, 4), (800, 800), (5000, 8999)]
+    assert bag(spark.range(-5, 9999).where(within("id", ranges))) == bag(clusters)
+    assert covering_ranges(clusters.limit(0), F.col("id")) == []

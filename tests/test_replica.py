@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changewright.jobs.archive import compact_log_job, export_after_images_job
 from changewright.jobs.back_out import back_out_job
 from changewright.jobs.replica import WITHDRAWN_FILES, Replica, merge_job, merge_landing_batches_job
+from changewright.sinks import arrangements, versioned
 from changewright.sinks.versioned import MAX_LAYERS, ROWS, VersionedTable
 from tests import logs
 from tests.logs import ITEMS, START, change_frame, unload_frame
@@ -59,19 +60,33 @@ def test_a_lower_batch_may_come_later(spark, tmp_path):
     assert replica.store.latest.applied == [[1, 2]]
 
 
-def test_untouched_rows_of_the_initial_load_pass_no_shuffle(spark, tmp_path):
+def test_reading_a_replica_takes_no_shuffle(spark, tmp_path, either_plan):
     unload = [(row_id, f"order {row_id}", "1", "new", "1") for row_id in range(5000)]
     changes = [logs.Change(1, START, "D", ("order 7", "1", "new", "1"), logs.NO_IMAGE, 1), *LOG[:9]]
     replica = merge_job(
-        spark, str(tmp_path), ITEMS, change_frame(spark, changes), unload_frame(spark, unload)
+        spark, f"{tmp_path}/it's", ITEMS, change_frame(spark, changes), unload_frame(spark, unload)
     )
     rows = replica.rows()
     assert bag(rows) == bag(logs.final_rows(changes, unload))
-    plan = physical_plan(rows).partition("== Initial Plan ==")[0]
-    untouched = plan[: plan.index("LeftAnti")]
-    assert "BroadcastHashJoin" in untouched and "Shuffle" not in untouched
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert bag(replica.rows()) == bag(logs.final_rows(changes, unload))
+    assert "Exchange" not in physical_plan(rows) and spark.catalog.listTables() == []
+
+
+def test_a_replica_keeps_its_buckets_until_it_outgrows_them(spark, tmp_path, monkeypatch):
+    def merge(batch):
+        replica.merge(change_frame(spark, LOG[batch - 1 :: 4]), batch)
+        return replica.store.latest.settings["buckets"]
+
+    replica = Replica(spark, str(tmp_path), ITEMS)
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        assert merge(1) == 2
+    assert merge(2) == 2
+    with monkeypatch.context() as patch:
+        patch.setattr(arrangements, "MAX_BUCKET_BYTES", 4000)
+        grown = merge(3)
+    assert merge(4) == grown > 8
+    early = [change for place, change in enumerate(LOG) if place % 4 < 2]
+    for rows, log in ((replica.rows(), LOG), (replica.rows(after_batch=2), early)):
+        assert bag(rows) == bag(logs.final_rows(log)) and "Exchange" not in physical_plan(rows)
 
 
 @pytest.mark.parametrize("later_cutoffs", [(4,), (4, 8), (), (2, 9, 20)])
@@ -100,7 +115,7 @@ def test_backing_files_out_equals_never_merging_them(spark, tmp_path, monkeypatc
 
     def back_out(*file_ids):
         files = frame(spark, [(file_id,) for file_id in file_ids], "file_id bigint")
-        return back_out_job(replica, files, changes, unload).collect()
+        return back_out_job(replica, files, changes).collect()
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(VersionedTable, "_publish", lambda *_: 1 / 0)
@@ -122,6 +137,35 @@ def test_backing_files_out_equals_never_merging_them(spark, tmp_path, monkeypatc
     assert bag(replica.rows()) == bag(logs.final_rows(sound, UNLOAD))
 
 
+def test_a_back_out_restores_loaded_rows_and_writes_only_its_keys(spark, tmp_path, monkeypatch):
+    def update(seq, order, status, file_id):
+        image = (f"order {order}", "1", status, "1")
+        return logs.Change(seq, START, "U", image, image, file_id)
+
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 2)
+    unload = [(row_id, f"order {row_id}", "1", "new", "1") for row_id in range(30_000)]
+    sound = [update(10, 8, "good", 1)]
+    faulty = [update(50 + n, order, "bad", 2) for n, order in enumerate((7, 8, 9, "new"))]
+    changes = change_frame(spark, sound + faulty)
+    merge_job(spark, str(tmp_path), ITEMS, changes, unload_frame(spark, unload))
+
+    replica = Replica(spark, str(tmp_path), ITEMS)
+    base = replica.store.latest.layers[ROWS][0]
+    corrections = back_out_job(replica, frame(spark, [(2,)], "file_id bigint"), changes)
+    assert bag(corrections.select("op", "status")) == bag(
+        [("U", "new"), ("U", "good"), ("U", "new"), ("D", None)]
+    )
+    assert replica.store.read().count() == len(unload) + len(faulty)
+
+    # These are older than the withdrawn records, and are folded together with the corrections.
+    late = [update(20, 7, "late", 3), update(5, 8, "older", 3), update(21, "new", "late", 3)]
+    replica.merge(change_frame(spark, late))
+    assert replica.store.latest.layers[ROWS][0] == base
+    rows = replica.rows()
+    assert bag(rows) == bag(logs.final_rows(sound + late, unload))
+    assert "Exchange" not in physical_plan(rows)
+
+
 def test_landing_batches_resume_after_a_stop(spark, tmp_path, monkeypatch):
     # Files 11 and 12 are not listed, and no file lands between the second and third cutoff.
     landings = [(file_id, START + timedelta(days=file_id)) for file_id in range(1, 11)]

@@ -7,9 +7,10 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from changewright.jobs.change_key import change_key_job
-from changewright.layout import Mode
+from changewright.layout import Mode, after
 from changewright.sources.tables import stream_parquet
 from changewright.streaming.files import stream_change_key_job, stream_flatten_job
 from changewright.streaming.tables import (
@@ -21,7 +22,7 @@ from changewright.streaming.tables import (
 )
 from tests import logs
 from tests.logs import CHANGE_SCHEMA, ITEMS, change_frame, unload_frame
-from tests.support import arrow_table, bag, md5, write_files
+from tests.support import arrow_table, bag, md5, scanned_rows, write_files
 
 LOG = logs.random_log(4, size=240)
 UNLOAD = logs.random_unload(4)
@@ -143,15 +144,15 @@ def test_a_checkpoint_that_is_lost_after_one_batch_is_noticed(spark, tmp_path):
         catch_up(spark, HourlyCounts(spark, str(tmp_path / "copy")), tmp_path / "other")
 
 
-PARTED_TABLES = {
-    "totals": lambda spark, path: LiveTotals(spark, path, ITEMS, "status", "amount", buckets=24),
-    "history": lambda spark, path: LiveHistory(spark, path, ITEMS, buckets=24),
-    "deliveries": lambda spark, path: FirstDeliveries(spark, path, ITEMS, span=20),
+CONSULTED_TABLES = {
+    "totals": lambda spark, path: LiveTotals(spark, path, ITEMS, "status", "amount"),
+    "history": lambda spark, path: LiveHistory(spark, path, ITEMS),
+    "deliveries": lambda spark, path: FirstDeliveries(spark, path, ITEMS),
 }
 
 
-@pytest.mark.parametrize("kind", PARTED_TABLES)
-def test_a_small_batch_with_a_late_record_reads_few_stored_files(
+@pytest.mark.parametrize("kind", CONSULTED_TABLES)
+def test_a_batch_with_late_records_reads_a_small_share_of_a_large_table(
     spark, tmp_path, monkeypatch, kind
 ):
     def insert(seq, order):
@@ -159,29 +160,30 @@ def test_a_small_batch_with_a_late_record_reads_few_stored_files(
             seq, logs.START, "I", logs.NO_IMAGE, (f"order {order}", "1", "new", "1"), 1
         )
 
-    table = PARTED_TABLES[kind](spark, str(tmp_path))
-    for batch in range(1, 5):
-        seqs = range(100 * batch, 100 * batch + 99)
-        table.apply(change_frame(spark, [insert(seq, seq) for seq in seqs]), batch)
-    stored, opened = set(table.store.read().inputFiles()), set()
-    read_layers = table.store._read_layers
-
-    def watched(*arguments):
-        rows = read_layers(*arguments)
-        opened.update(rows.inputFiles())
-        return rows
-
-    monkeypatch.setattr(table.store, "_read_layers", watched)
-    table.apply(change_frame(spark, [insert(499, 498), insert(199, 150), insert(150, 150)]), 5)
-    assert 0 < len(opened & stored) <= len(stored) / 6
+    size, table = 1_000_000, CONSULTED_TABLES[kind](spark, str(tmp_path))
+    model = change_frame(spark, [insert(0, 0)])
+    own = {"seq": F.col("id") * 1000, after(ITEMS.key)[0]: F.concat(F.lit("order "), "id")}
+    for batch, (first, last) in enumerate([(0, size - 1000), (size - 1000, size)], start=1):
+        copies = spark.range(first, last).select("id", model.select(F.struct("*")).scalar())
+        table.apply(copies.toDF("id", "c").select("id", "c.*").withColumns(own).drop("id"), batch)
+
+    scans, read_near = [], table.store.read_near
+    monkeypatch.setattr(
+        table.store, "read_near", lambda rows: scans.append(read_near(rows)) or scans[-1]
+    )
+    fresh = [insert(1000 * size + n, 4999 * n) for n in range(170)]
+    late = [insert(47_000_001 * n, 33_331 * n) for n in range(1, 21)]
+    resent = [insert(90_001_000 * n, 90_001 * n) for n in range(1, 11)]
+    table.apply(change_frame(spark, fresh + late + resent), 3)
+    assert 0 < sum(map(scanned_rows, scans)) < size / (60 if kind == "deliveries" else 10)
     rows = table.rows()
-    assert rows.first().row_count == 396 if kind == "totals" else rows.count() == 398
+    assert rows.first().row_count == size if kind == "totals" else rows.count() == size + 190
 
 
-def test_a_table_keeps_its_number_of_parts(spark, tmp_path):
-    LiveHistory(spark, str(tmp_path), ITEMS, buckets=2).apply(change_frame(spark, LOG[:5]), 1)
-    with pytest.raises(ValueError, match="written with buckets 2, not 3"):
-        LiveHistory(spark, str(tmp_path), ITEMS, buckets=3)
+def test_a_table_keeps_its_arrangement(spark, tmp_path):
+    LiveHistory(spark, str(tmp_path), ITEMS).apply(change_frame(spark, LOG[:5]), 1)
+    with pytest.raises(ValueError, match="written with arrangement Sorted, not Bucketed"):
+        LiveReplica(spark, str(tmp_path), ITEMS).apply(change_frame(spark, LOG[5:9]), 2)
 
 
 def test_pipe_files_are_keyed_once_across_restarts(spark, tmp_path):
