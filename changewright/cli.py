@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from changewright.jobs import archive, change_key, evolving, flatten, incremental, screening
+from changewright.jobs import archive, change_key, evolving, flatten, incremental, packs, screening
 from changewright.jobs.report import describe
 from changewright.layout import Mode
 from changewright.operators.records import PREVIEW_ROWS
@@ -58,6 +58,8 @@ COMMANDS: dict[str, Callable] = {
     "repair": screening.repair_job,
     "drop-resent": screening.drop_resent_job,
     "archive": archive.archive_files_job,
+    "pack": packs.pack_files_job,
+    "restore": packs.restore_files_job,
     "stream-flatten": streams.stream_flatten_job,
     "stream-change-key": streams.stream_change_key_job,
     "query": run_query,
@@ -68,6 +70,8 @@ POSITIONALS = {
     "inputs": {"nargs": "+", "metavar": "DIRECTORY", "help": "directories of delivered files"},
     "settings": {"help": "JSON file: a list of {name, inputs, sidecar, key_count, mode}"},
     "name": {"metavar": "NAME", "choices": sorted(all_queries()), "help": "one of: %(choices)s"},
+    "archive": {"help": "folder that the command pack wrote"},
+    "paths": {"nargs": "+", "metavar": "PATH", "help": "files to restore, as its index names them"},
     "data_dir": {"help": "folder with the warehouse's Parquet tables"},
 }
 OPTIONS = {
@@ -84,6 +88,7 @@ OPTIONS = {
     "key": {"nargs": "+", "help": "names of the primary-key columns"},
     "renames": {"type": json.loads, "help": "JSON object of other names and the columns they mean"},
     "files_per_commit": {"type": int, "help": "number of files to commit together"},
+    "pack_bytes": {"type": int, "help": "size of a pack before compression"},
     "file_format": {"choices": FORMATS, "help": "format of the output"},
     "single_file": {"action": "store_true", "help": "write one file, through one task"},
     "keep_accepted_lines": {"action": "store_true", "help": "store accepted lines raw as well"},

@@ -107,7 +107,7 @@ def parse_csv(line: ColumnOrName, width: int, separator: str = COMMA.separator)
 
 
 def parse_escaped(line: ColumnOrName, dialect: Dialect) -> Column:
-    """The values of a line whose escape is not the quote itself. An empty field is ''."""
+    """All values of a line under any escape, without their quotes. An empty field is ''."""
     escape = re.escape(dialect.escape)
 
     def value(raw: Column) -> Column:

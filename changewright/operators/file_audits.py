@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewright.functions.cleansing import PADDING, cleanse, empty_to_null, strip
+from changewright.functions.columns import column
 from changewright.functions.delimited import (
     cleanse_all_to_null,
     field_count,
     is_blank,
     split_fields,
 )
-from changewright.layout import UPDATE
+from changewright.layout import UPDATE, RecordLayout
 from changewright.operators.wide import for_every_position, records_with_op
 from changewright.plans.grouping import with_group_totals
 from changewright.plans.ordered import count_before, scan_in_order
@@ -39,6 +40,21 @@ def width_audit(lines: DataFrame, width: int) -> DataFrame:
     )
 
 
+def field_fill(records: DataFrame, metadata_width: int) -> DataFrame:
+    """Each field's `position` and `name`, if the midpoint slice `kept` it, and its `filled` rows."""
+    kept = set(RecordLayout(len(records.columns), metadata_width=metadata_width).kept_positions)
+    fields = (
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("name"),
+            F.lit(position in kept).alias("kept"),
+            F.count(column(name)).alias("filled"),
+        )
+        for position, name in enumerate(records.columns)
+    )
+    return records.agg(F.array(*fields).alias("fields")).select(F.inline("fields"))
+
+
 def cleansing_impact(lines: DataFrame, width: int) -> DataFrame:
     """Per position, how many values cleansing alters, blanks or edits inside, and by how much."""
     padded = F.concat(split_fields("line"), F.array_repeat(F.lit(""), width))

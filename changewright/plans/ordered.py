@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changewright.functions.columns import ColumnOrName, column
+from changewright.plans.scratch import materialize
 from changewright.plans.skew import Skew, measure_skew
 
 _SLICE = "_slice"
@@ -112,6 +113,20 @@ def scan_in_order(
     )
 
 
+def with_total_before(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the sum of `value` over all rows that come earlier in a unique `order` of any type.
+
+    The sorted rows are stored with the number of their partition. Only one total for each
+    partition passes through a single task.
+    """
+    sliced = materialize(rows.orderBy(*order).withColumn(_SLICE, F.spark_partition_id()), "sorted")
+    totals = sliced.groupBy(_SLICE).agg(F.sum(value).alias(name))
+    inherited = totals.withColumn(name, F.sum(name).over(_earlier(Window.orderBy(_SLICE))))
+    own = F.sum(value).over(_earlier(Window.partitionBy(_SLICE).orderBy(*order)))
+    total = F.zeroifnull(F.col(name)) + F.zeroifnull(own)
+    return sliced.join(inherited, _SLICE).withColumn(name, total).drop(_SLICE)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

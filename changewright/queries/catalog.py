@@ -18,6 +18,7 @@ TOPICS = (
     "unloads",
     "audits",
     "monitoring",
+    "custody",
 )
 
 Query = Callable[[SparkSession, str], DataFrame]

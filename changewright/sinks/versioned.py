@@ -2,7 +2,8 @@
 
 Every write goes to a new folder under `data/`, called a layer. It becomes visible when a numbered
 manifest under `versions/` lists it. A run that fails before that leaves the previous version as
-it was, and nothing is ever overwritten or deleted. A table takes one writer at a time.
+it was. Nothing is ever overwritten, and nothing of an earlier run is deleted. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -62,6 +63,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._arrangement = arrangement
+        self._own_layers: set[str] = set()
         self._root = RemotePath(spark, self.path)
         self.latest = next(self.history(), Version())
         self._settings = dict(self.latest.settings)
@@ -130,6 +132,7 @@ class VersionedTable:
             arrangement = self._arrangement
             self.require(arrangement=type(arrangement).__name__ if arrangement else "None")
         target = (self._root / folder).absolute()
+        self._own_layers.add(folder)
         if isinstance(arrangement, Bucketed):
             buckets = self._settings.setdefault(_BUCKETS, arrangement.initial_buckets(self.spark))
             arrangement.write(rows, target, buckets)
@@ -188,6 +191,13 @@ class VersionedTable:
         present = (f"data/{name}" for name in (self._root / "data").names())
         return sorted(f"{self.path}/{layer}" for layer in present if layer not in used)
 
+    def discard_own_unused_layers(self) -> None:
+        """Remove the unused layers that this object wrote. Versions that had them become unreadable."""
+        unused = self._own_layers.difference(*self.latest.layers.values())
+        for layer in unused:
+            (self._root / layer).remove_folder()
+        self._own_layers -= unused
+
     def _check_columns(self, dataset: str, rows: DataFrame) -> None:
         if dataset not in self.latest.schemas:
             return

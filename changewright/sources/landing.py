@@ -48,6 +48,10 @@ class Landing(ABC):
     def stream(self, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """`path` and `line` as a stream that picks up new data files."""
 
+    @abstractmethod
+    def contents(self) -> DataFrame:
+        """`path`, `piece_no` and binary `content`. In order, a file's pieces are its very bytes."""
+
     @abstractmethod
     def files(self) -> DataFrame:
         """The `path` of every data file, once."""
@@ -129,11 +133,14 @@ class Directories(Landing):
         streams = [self._data_lines(reader.text(directory)) for directory in self.directories]
         return reduce(DataFrame.unionByName, streams)
 
+    def contents(self) -> DataFrame:
+        """Spark reads each file as one piece. It fails beyond 2 GB, and skips empty files."""
+        first = F.lit(1).cast("bigint").alias("piece_no")
+        return self._binary_files().select(self._path().alias("path"), first, "content")
+
     def files(self) -> DataFrame:
         """Only the listing is used; no file is opened."""
-        reader = self.spark.read.format("binaryFile").options(**self._options)
-        listing = reader.load(self._distinct_directories()).where(self._is_data())
-        return listing.select(self._path().alias("path"))
+        return self._binary_files().select(self._path().alias("path"))
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         """Spark plans a scan from a list of paths, so `files` must be few enough to be fetched."""
@@ -153,6 +160,10 @@ class Directories(Landing):
     def _distinct_directories(self) -> list[str]:
         return list(dict.fromkeys(self.directories))
 
+    def _binary_files(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").options(**self._options)
+        return reader.load(self._distinct_directories()).where(self._is_data())
+
     def _read(self, paths: list[str], wholetext: bool = False) -> DataFrame:
         return self.spark.read.options(**self._options).text(paths, wholetext=wholetext)
 
@@ -196,6 +207,10 @@ class LineArchive(Landing):
         lines = stream_parquet(self.spark, self.path, LINE_SCHEMA, batch_bytes)
         return lines.select("path", "line")
 
+    def contents(self) -> DataFrame:
+        ended = F.concat("line", F.lit("\n")).cast("binary").alias("content")
+        return self.numbered_lines().select("path", F.col("line_no").alias("piece_no"), ended)
+
     def files(self) -> DataFrame:
         return self.numbered_lines().select("path").distinct()
 

@@ -1,7 +1,8 @@
 """Sidecars: small files that name a feed's fields by position.
 
 A line sidecar lists all names on its first line, comma-separated. A row sidecar has a header and
-then one pipe-separated line per field, name first. Blank lines don't count in either.
+then one pipe-separated line per field, name first. Blank lines don't count in either. A name that
+is wholly in double quotes loses them, and may hold the separator and doubled quotes.
 """
 
 from __future__ import annotations
@@ -9,14 +10,14 @@ from __future__ import annotations
 import logging
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewright.functions.cleansing import empty_to_null, strip
-from changewright.functions.columns import ColumnOrName, column
-from changewright.functions.delimited import COMMA, PIPE, is_blank, split_fields
+from changewright.functions.columns import ColumnOrName
+from changewright.functions.delimited import COMMA, PIPE, is_blank, parse_escaped
 from changewright.functions.paths import directory_of
 from changewright.plans.scratch import materialize
 from changewright.sources.landing import LINE_SIDECAR, Landing
@@ -137,11 +138,11 @@ def _filled(lines: DataFrame) -> DataFrame:
 
 
 def _listed_names(line: ColumnOrName) -> Column:
-    return F.transform(split_fields(line, COMMA.separator), lambda name: strip(name))
+    return F.transform(parse_escaped(line, COMMA), lambda name: strip(name))
 
 
 def _leading_name(line: ColumnOrName) -> Column:
-    return F.substring_index(column(line), PIPE.separator, 1)
+    return parse_escaped(line, replace(PIPE, quoted=True))[0]
 
 
 def _fold_case(name: Column) -> Column:

@@ -6,6 +6,8 @@ import pytest
 
 from changewright.functions.delimited import COMMA
 from changewright.jobs.archive import archive_files_job
+from changewright.jobs.change_key import change_key_job
+from changewright.jobs.flatten import flatten_job
 from changewright.sources.landing import Directories
 from changewright.sources.readers import read_comma_files, read_pipe_files
 from changewright.sources.records import infer_width, read_records
@@ -155,3 +157,21 @@ def test_unusable_sidecars_are_rejected(spark, tmp_path, read, lines, error, com
     write_files(tmp_path, {"names": lines} if lines else {})
     with pytest.raises(error, match=complaint):
         read(Directories(spark, [tmp_path]), f"{tmp_path}/names")
+
+
+def test_quoted_names_may_hold_the_separator(spark, tmp_path):
+    names = ["at", "seq", "op", "user", '"old|no"', '" 5"" "|8', '"new|no"|"a|b"', 'size"']
+    files = {
+        "commas/meta.dat": ['seq,"op"," old, no ",a,"b,""c""", d,e,f'],
+        "commas/1.csv": ["0,1,2,3,4,5,6,7"],
+        "pipes/meta.csv": ["name|length", *names],
+        "pipes/1.csv": ["t|1|I|etl|||7|x"],
+    }
+    write_files(tmp_path, files)
+    commas, pipes = [tmp_path / "commas"], [tmp_path / "pipes"]
+    assert read_comma_files(spark, commas).columns[1:6] == ["op", "old, no", "a", 'b,"c"', "d"]
+    assert bag(flatten_job(spark, commas)) == bag([("0|1|3|4|5|6|7|1.csv",)])
+    sidecar = f"{tmp_path}/pipes/meta.csv"
+    assert read_pipe_files(spark, pipes, sidecar=sidecar).columns[4:6] == ["old|no", ' 5" ']
+    keyed = change_key_job(spark, pipes, f"{tmp_path}/keyed", 1, sidecar=sidecar, mode="images")
+    assert bag(keyed.select("new|no", 'size"')) == bag([("7", "x")])
