@@ -28,6 +28,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,7 +41,7 @@ from changewright.llm.workers import ship_library, sliced_batches
 from changewright.plans.scratch import materialize
 
 INDEX_SCHEMA = "doc_id long, start long, n_tokens long, file string, offset long, size long"
-# Neighbouring records are fetched together, up to this many bytes.
+# Records are fetched together, up to this many bytes.
 READ_BYTES = 4 * 1024**2
 
 _LENGTH, _CHECKSUM, _HEADER = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
@@ -60,8 +61,8 @@ def write_token_records(
     """Encode every row, append `end_id`, write the dataset and return its index.
 
     `start` counts the ids of all records before. A null or empty text gives a record of only
-    `end_id`. Rows without a `doc_id` come first, and those that share one go by their text. An
-    existing folder is never overwritten.
+    `end_id`. Rows without a `doc_id` come first, and those that share one go by the XXH64 of their
+    text, so that even they can span many files. An existing folder is never overwritten.
     """
     if not 0 <= end_id < 2**31:
         raise ValueError(f"{end_id} is no token id")
@@ -71,8 +72,8 @@ def write_token_records(
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     ordered = (
         documents.select(doc_id(), whole_text().alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .orderBy("doc_id", "text_hash", "origin")
     )
     write_shard = partial(_write_shard, RemotePath(spark, folder).uri(), definition, end_id)
     entries = materialize(ordered.mapInArrow(write_shard, f"{INDEX_SCHEMA}, shard int"), "entries")
@@ -194,14 +195,18 @@ def _read_records(uri: str, packed: bool, batches: Batches) -> Batches:
             yield pa.record_batch({"doc_id": identifiers, "start": entries["start"], "ids": ids})
 
 
-def _fetch(files: FileSystem, root: str, entries: pa.RecordBatch) -> Iterator[memoryview]:
-    """The bytes of each entry's record, with one read for each run of neighbours."""
+def _fetch(files: FileSystem, root: str, entries: pa.RecordBatch) -> list[memoryview]:
+    """The bytes of each entry's record. A file is opened once, and neighbours are read together."""
+    order = pc.sort_indices(entries, [("file", "ascending"), ("offset", "ascending")]).to_numpy()
     names = entries["file"].to_numpy(zero_copy_only=False)
     offsets = entries["offset"].to_numpy()
-    ends = offsets + entries["size"].to_numpy()
-    continues = (names[1:] == names[:-1]) & (offsets[1:] == ends[:-1])
-    for run in np.split(np.arange(len(entries)), np.flatnonzero(~continues) + 1):
-        origin = offsets[run[0]]
-        with files.open_input_file(f"{root}/{names[run[0]]}") as source:
-            content = memoryview(source.read_at(ends[run[-1]] - origin, origin))
-        yield from (content[offsets[entry] - origin : ends[entry] - origin] for entry in run)
+    ends, records = offsets + entries["size"].to_numpy(), [None] * len(entries)
+    for in_file in np.split(order, np.flatnonzero(names[order[1:]] != names[order[:-1]]) + 1):
+        gaps = np.flatnonzero(offsets[in_file[1:]] != ends[in_file[:-1]]) + 1
+        with files.open_input_file(f"{root}/{names[in_file[0]]}") as source:
+            for run in np.split(in_file, gaps):
+                origin = offsets[run[0]]
+                content = memoryview(source.read_at(ends[run[-1]] - origin, origin))
+                for entry in run:
+                    records[entry] = content[offsets[entry] - origin : ends[entry] - origin]
+    return records

@@ -4,6 +4,7 @@ import json
 import sys
 from pathlib import Path
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -100,6 +101,27 @@ def test_a_corpus_round_trips_with_one_shuffle_of_its_texts(spark):
     assert "ReusedExchange" in physical_plan(encoded)
 
 
+def test_a_shared_passage_is_not_encoded_again(spark, monkeypatch):
+    encoded_bytes = spark.sparkContext.accumulator(0)
+
+    def assemble_and_count(*arguments):
+        encode = WordEncoder.encode
+
+        def counting(encoder, texts):
+            encoded_bytes.add(len(flat_bytes(texts)[0]))
+            return encode(encoder, texts)
+
+        word_encoder.encoder_for(arguments[0].value)
+        with mock.patch.object(WordEncoder, "encode", counting):
+            yield from bpe._assemble(*arguments)
+
+    monkeypatch.setattr(bpe, "_assemble", assemble_and_count)
+    texts = [f"{prose(n, 5)} {prose('shared', 3000)}" for n in range(20)]
+    encoded = bpe.encode_documents(documents(spark, list(enumerate(texts))), byte_tokenizer())
+    assert bag(encoded) == bag(enumerate(library_ids(byte_tokenizer(), texts)))
+    assert 0 < encoded_bytes.value < 0.3 * sum(map(len, texts))
+
+
 def test_decoding_equals_the_library_on_broken_characters(spark):
     rng, tokenizer = Random(0), Tokenizer.from_file(byte_tokenizer())
     lists = [rng.choices([*range(256), 50256, 60000], k=n) for n in range(60)]

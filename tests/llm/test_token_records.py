@@ -3,9 +3,12 @@
 import struct
 import zlib
 from itertools import accumulate
+from unittest import mock
 
 import numpy as np
 import pytest
+import xxhash
+from pyarrow.fs import LocalFileSystem
 from pyspark import TaskContext
 
 from changewright.llm import token_records
@@ -19,7 +22,10 @@ ROWS = corpora.odd_rows() + [(n, prose(n, n % 50)) for n in range(300, 100, -1)]
 
 
 def expected_records(rows) -> list[tuple]:
-    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
+    def text_hash(text):
+        return int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed=42), signed=True)
+
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], text_hash(row[1])))
     lists = [
         [*ids, 1] for ids in library_ids(word_tokenizer(), [text or "" for _, text in ordered])
     ]
@@ -70,6 +76,22 @@ def test_shuffled_reads_depend_on_the_seed_alone(dataset):
     assert sorted(first, key=lambda row: row[1]) == expected_records(ROWS) != first
 
 
+def test_a_shuffled_read_opens_each_file_once(dataset):
+    folder, index = dataset
+    (entries,) = shuffled(index, 1).toArrow().combine_chunks().to_batches()
+    files = mock.Mock(wraps=LocalFileSystem())
+    assert len(token_records._fetch(files, str(folder), entries)) == len(ROWS)
+    assert files.open_input_file.call_count == len(list(folder.glob("records/*")))
+
+
+def test_rows_that_share_an_id_span_many_files(spark, tmp_path):
+    rows = [(None, prose(n, 3)) for n in range(200)] + [(7, "a copy")] * 200
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        index = write_token_records(documents(spark, rows), f"{tmp_path}/x", word_tokenizer(), 1)
+    assert max(bag(index.select("file")).values()) < 140
+    assert bag(read_token_records(index, f"{tmp_path}/x")) == bag(expected_records(rows))
+
+
 def test_every_damaged_byte_and_every_cut_is_noticed():
     record = token_records.frame(None, np.array([7, 70000], np.uint32))
     identifier, ids = token_records.unframe(record)
