@@ -38,7 +38,7 @@ class Search:
     """The best `k` candidates so far for a block of `queries`, carried from batch to batch.
 
     `floors` has the `query_id`, `vec_id` and `score` of matches that are already known to be a
-    query's k-th best or worse. Only candidates that beat them are kept.
+    query's k-th best or worse, sorted by query. Only candidates that beat them are kept.
     """
 
     def __init__(self, queries: pa.Table, floors: pa.Table | None, k: int):
@@ -140,17 +140,23 @@ class Leaders:
         )
 
     def _exact(
-        self, left: Columns, places: np.ndarray, right: Columns, others: np.ndarray, sums: np.ndarray
+        self,
+        left: Columns,
+        places: np.ndarray,
+        right: Columns,
+        others: np.ndarray,
+        sums: np.ndarray,
     ) -> np.ndarray:
         queries, matches = self._members[places], np.ones(len(places), _MATCH)
         is_exact = left.mass[0, queries] * right.mass[0, others] < _EXACT_BELOW
         matches["query"], matches["vec_id"] = places, right.vectors.ids[others]
         matches["score"] = np.where(is_exact, sums, 0)
         for pair in np.flatnonzero(~is_exact):
-            query, other = left.vectors.integers(queries[pair]), right.vectors.integers(others[pair])
-            if (score := sum(map(mul, query, other))) > _LONG.max:
+            factors = left.vectors.integers(queries[pair]), right.vectors.integers(others[pair])
+            if (score := sum(map(mul, *factors))) > _LONG.max:
                 raise OverflowError(f"a score of query {self._ids[places[pair]]} fits no long")
-            matches["score"][pair], matches["fits"][pair] = max(score, _LONG.min), score >= _LONG.min
+            matches["score"][pair] = max(score, _LONG.min)
+            matches["fits"][pair] = score >= _LONG.min
         return matches
 
     def _admit(self, offered: np.ndarray) -> None:

@@ -211,10 +211,11 @@ def _with_leaks(
         .where(F.col("n_shingles") > 0)
         .distinct()
     )
+    items = materialize(items, "items")
     size = F.octet_length("words") + 8 * F.size("sketch") + 16
     digest, none = F.unhex(F.sha2("text", 256)).alias("digest"), F.array().cast(_LEAKS)
     hits, index, leaks = Pile(spark, "hits", f"digest binary, leaks {_LEAKS}"), None, none
-    for block in bounded_blocks(materialize(items, "items"), ["item_id", "words"], size, block_bytes):
+    for block in bounded_blocks(items, ["item_id", "words"], size, block_bytes):
         if index is not None:
             hits.add(rows.select(digest, leaks.alias("leaks")).where(F.size("leaks") > 0))
             index.destroy()

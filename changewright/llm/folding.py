@@ -1,4 +1,4 @@
-"""Finding words through their usual disguises: look-alike letters, signs for letters, hidden marks.
+"""Finding words through their disguises: look-alike letters, signs for letters, hidden marks.
 
 A digit, `@`, `$` or `!` may stand for a letter, as in `1d10t`, or only next to a word, as in
 `@idiot`. So a text has two readings. In the plain one, these signs part words like spaces. In the
@@ -48,7 +48,7 @@ def fold(text: str) -> bytes:
 
 
 def readable_words(folded: bytes) -> set[bytes]:
-    """The words of the plain reading, and the usual spelling of those that mix letters and signs."""
+    """The words of the plain reading, and the usual spelling of those that hold signs too."""
     plain = set(folded.translate(_PLAIN).split())
     mixed = (word for word in set(folded.split()) - plain if word.strip(SIGNS))
     return plain | {word.rstrip(b"!").translate(_USUAL) for word in mixed}

@@ -85,8 +85,8 @@ class GuessModel:
         fixed = heapq.merge(_dates(value), *self._word_searches(value), key=attrgetter("end"))
         upcoming = next(fixed, None)
         # Each of these reads `best` up to an end, and then gives its cheapest piece to that end.
-        growing = zip(_repeats(value, best), *_walk_searches(value, best), _brute_force(value, best))
-        for end, offered in enumerate(growing, start=1):
+        growing = _repeats(value, best), *_walk_searches(value, best), _brute_force(value, best)
+        for end, offered in enumerate(zip(*growing), start=1):
             pieces = []
             while upcoming and upcoming.end == end:
                 pieces.append(upcoming)

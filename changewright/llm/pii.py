@@ -32,8 +32,9 @@ MAX_EXAMPLES = 10_000
 EXAMPLES_PER_STEP = 40
 # A word in so many examples gets features of its own.
 MIN_CUE_EXAMPLES = 8
-PASSAGE_WORDS = 30
 
+# Thirty words at a time. A very long one counts as several.
+_PASSAGE = r"(?:\S{1,80}+\s*+){1,30}"
 _SHAPE = (N_TOKEN_TEMPLATES + N_SPAN_TEMPLATES, semi_crf.FEATURES_PER_TEMPLATE, len(KINDS))
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _FINDINGS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
@@ -113,7 +114,8 @@ def train_tagger(
     the weights are averaged (Mann et al., 2009). Spans that are too long, part a token or are of no
     known kind are ignored, and without examples the tagger finds nothing.
     """
-    ship_library(examples.sparkSession)
+    spark = examples.sparkSession
+    ship_library(spark)
     kinds = F.col("kinds") if "kinds" in examples.columns else F.lit(None)
     rows = examples.select(
         whole_text().alias("text"),
@@ -126,7 +128,7 @@ def train_tagger(
     counted = sample.select(F.explode(F.array_distinct(words))).groupBy("col").count()
     cues = sorted(word for word, _ in counted.where(F.col("count") >= MIN_CUE_EXAMPLES).collect())
 
-    fit = partial(_fit_shard, examples.sparkSession.sparkContext.broadcast(dictionary), cues, epochs)
+    fit = partial(_fit_shard, spark.sparkContext.broadcast(dictionary), cues, epochs)
     fitted = sample.repartition(shards).mapInArrow(fit, "cell long, weight double").toArrow()
     fitted = fitted.sort_by([("cell", "ascending"), ("weight", "ascending")])
     return Tagger(dictionary, cues, fitted["cell"].to_numpy(), fitted["weight"].to_numpy() / shards)
@@ -139,7 +141,7 @@ def labelled_by_patterns(documents: DataFrame, max_examples: int) -> DataFrame:
     come from about as many documents, chosen by a hash, and half of them hold digits or at signs.
     """
     one_in = max(documents.count() // max(max_examples, 1), 1)
-    cut = F.regexp_extract_all(whole_text(), F.lit(rf"(?:\S++\s*+){{1,{PASSAGE_WORDS}}}"), 0)
+    cut = F.regexp_extract_all(whole_text(), F.lit(_PASSAGE), 0)
     sampled = documents.where(F.pmod(row_hash(), one_in) == 0)
     passages = materialize(sampled.select(F.explode(cut).alias("text")).distinct(), "passages")
     has_signs = F.col("text").rlike(PATTERN_SIGNS)
@@ -191,10 +193,12 @@ def _labelled(tagger: Tagger, rows: list[dict]) -> semi_crf.Labelled:
     for row, origin in zip(rows, tokens.text_starts.tolist()):
         for span in row["spans"] or ():
             if span and span["kind"] in KINDS and None not in span.values():
-                first, beyond = firsts.get(origin + span["start"]), beyonds.get(origin + span["end"])
+                first = firsts.get(origin + span["start"])
+                beyond = beyonds.get(origin + span["end"])
                 longest = min(tokens.room[first or 0], semi_crf.LONGEST_ENTITY)
                 if first and beyond and 0 < beyond - first <= longest:
                     entities.add((first, beyond, KINDS.index(span["kind"])))
     starts, ends, kinds = np.array(sorted(entities), int).reshape(-1, 3).T
     known = np.array([np.isin(KINDS, row["kinds"]) for row in rows])[tokens.owners]
-    return semi_crf.Labelled(tokens, semi_crf.Lattice(starts, ends, np.eye(len(KINDS))[kinds]), known)
+    truth = semi_crf.Lattice(starts, ends, np.eye(len(KINDS))[kinds])
+    return semi_crf.Labelled(tokens, truth, known)

@@ -25,8 +25,8 @@ _STREETS = "Street St Road Rd Avenue Ave Lane Drive Boulevard Blvd Way Court Pla
 _HOUSES = ("% ^", "%# ^", "%## *", "%# *", "%## * ^", "%### ^", "%## ^", "%#& ^", "%### * *")
 _MAILBOXES = ("~", "~.~", "~.%#", "~_~%#", "~+~", "§.^", "~%")
 _MAIL_HOSTS = (
-    "@~.com|@~.org|@~%.~.com|@mail.~.net|@~-~.~|@~.~.~| at ~ dot com| at ~ dot org| at ~ dot ~ dot edu"
-    "| [at] ~ [dot] net|(at)~(dot)com| AT ~ DOT com"
+    "@~.com|@~.org|@~%.~.com|@mail.~.net|@~-~.~|@~.~.~| at ~ dot com| at ~ dot org"
+    "| at ~ dot ~ dot edu| [at] ~ [dot] net|(at)~(dot)com| AT ~ DOT com"
 ).split("|")
 _PHONES = (
     "+% (%##) ###-####|+%# %## ### ####|+%# %# #### ####|+%##########|+%-%##-###-####|0%## #######"
@@ -88,6 +88,7 @@ _NAME_DECOYS = (
     "|Dear *,|Dear * *,|Dear Sir|Hi *|Hello *|Contact *|Contact * *|Contact us|Thanks, ~|Name: ~"
     "|From: * *|To: *|name of the ~|the patient is ~|Miss the ~|the ^ River|Lake ^|San ^|^ City"
 )
+_FILLERS = "~ |" * 14 + "a |~, |~, |~. ~ |~. ~ |~. ^ ~ "
 # These stand many times in a row, each time anew or all alike.
 _RUNS = ("^", "^", "^", "*", "~", "&.", "&&&&")
 _CELLS = (
@@ -165,8 +166,7 @@ class Writer:
         return self._fill(self._random.choice(forms.split("|")))
 
     def _prose(self) -> str:
-        count = self._random.randint(0, 6)
-        text = "".join(self._one_of("~ |" * 14 + "a |~, |~, |~. ~ |~. ~ |~. ^ ~ ") for _ in range(count))
+        text = "".join(self._one_of(_FILLERS) for _ in range(self._random.randint(0, 6)))
         first, *sentences = text.split(". ")
         return ". ".join([first, *map(str.capitalize, sentences)])
 

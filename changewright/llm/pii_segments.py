@@ -65,7 +65,7 @@ class Dictionary:
 
     @staticmethod
     def of_tokenizer(tokenizer_file: str) -> Dictionary:
-        """The words of a byte-level BPE. Its ids go by frequency and so show a word's usual case."""
+        """The words of a byte-level BPE. Its ids go by frequency and so show the usual case."""
         ids = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))["model"]["vocab"]
         usual: dict[str, str] = {}
         for token in sorted(ids, key=ids.get):

@@ -77,7 +77,7 @@ def test_colliding_hashes_change_no_audit(any_hash):
     rng = Random(1)
     for _ in range(60):
         initials, faults = ("".join(rng.choices(signs, k=8)) for signs in ("suuaa?", "-----td"))
-        assert cheapest_edits(initials, faults) == by_search(list(zip(initials, faults)), faults)[:2]
+        assert cheapest_edits(initials, faults) == by_search([*zip(initials, faults)], faults)[:2]
 
 
 def test_a_long_conversation_full_of_ties():

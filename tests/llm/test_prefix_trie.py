@@ -51,7 +51,7 @@ def trie_of(spark, conversations, **settings):
     return build_trie(turn_table(spark, rows), listed, **settings)
 
 
-@pytest.mark.parametrize(("size", "opening"), [(1, 0.5), (32, 1), (64, 0), (3000, 0.5), (3000, 0.9)])
+@pytest.mark.parametrize(("size", "opening"), [(1, 0), (32, 1), (64, 0), (3000, 0.5), (3000, 0.9)])
 def test_parentheses_equal_a_stack(size, opening):
     rng, bits, stack, closes, depths = Random(size), [True], [0], {}, {0: 0}
     while stack:

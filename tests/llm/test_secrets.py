@@ -142,7 +142,8 @@ def test_no_other_split_is_cheaper(seed):
     parts = "horse H0rse esroh 1i1 1999 2.3.04 asdf wsxcde ewq aaa 345 mlk Z # é 7 20".split()
     for _ in range(8):
         units = ("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(3))
-        value = "".join((unit * rng.randint(1, 3))[rng.randint(0, 1) :] for unit in units)[:36] + "x"
+        stretches = ((unit * rng.randint(1, 3))[rng.randint(0, 1) :] for unit in units)
+        value = "".join(stretches)[:36] + "x"
         assert MODEL.cost(value) == pytest.approx(by_every_split(value)), value
 
 
