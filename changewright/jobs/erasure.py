@@ -79,7 +79,7 @@ def erase_job(
 
 
 def linked_numbers(changes: DataFrame, numbers: DataFrame, key: str) -> DataFrame:
-    """The cleansed `numbers`, and all that a chain of renumberings in raw `changes` joins to one."""
+    """The cleansed `numbers`, and all that renumberings in raw `changes` chain them to."""
     asked = numbers.select(cleanse_to_null(key).alias(key)).dropna().distinct()
     groups = identity_groups(cleanse_table(changes, empty_as_null=True), key)
     groups = materialize(groups.where(F.col("group_size") > 1), "identities")

@@ -75,8 +75,8 @@ def restore_files_job(
         raise FileNotFoundError(f"{archive} holds no {unknown[0]}")
     if outside := [path for path in packs if ".." in path.split("/")]:
         raise ValueError(f"{outside[0]} would lie outside {output}")
-    pieces = _read_packs(spark, archive).where(F.col("pack_no").isin(set(packs.values())) & is_wanted)
-    restored = _stream_files(pieces, RemotePath(spark, output).uri())
+    pieces = _read_packs(spark, archive).where(F.col("pack_no").isin(set(packs.values())))
+    restored = _stream_files(pieces.where(is_wanted), RemotePath(spark, output).uri())
     _require_equal(materialize(restored, "restored"), listed)
     return listed
 

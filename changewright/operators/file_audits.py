@@ -41,7 +41,7 @@ def width_audit(lines: DataFrame, width: int) -> DataFrame:
 
 
 def field_fill(records: DataFrame, metadata_width: int) -> DataFrame:
-    """Each field's `position` and `name`, if the midpoint slice `kept` it, and its `filled` rows."""
+    """Each field's `position`, `name` and `filled` rows, and if the midpoint slice `kept` it."""
     kept = set(RecordLayout(len(records.columns), metadata_width=metadata_width).kept_positions)
     fields = (
         F.struct(

@@ -38,7 +38,7 @@ def within(name: str, ranges: Sequence[Range]) -> Column:
     def search(some: Sequence[Range]) -> str:
         if len(some) == 1:
             first, last = some[0]
-            return f"{value} = {first}L" if first == last else f"{value} BETWEEN {first}L AND {last}L"
+            return value + (f" = {first}L" if first == last else f" BETWEEN {first}L AND {last}L")
         lower, upper = some[: len(some) // 2], some[len(some) // 2 :]
         pivot = f"{upper[0][0]}L"
         return f"({value} < {pivot} AND {search(lower)} OR {value} >= {pivot} AND {search(upper)})"

@@ -36,7 +36,7 @@ def publish_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of three feeds, packed into archives, with the size and digest they read back with."""
+    """The files of three feeds in archives, with the size and digest that they read back with."""
     warehouse = Warehouse(spark, data_dir)
 
     def packed(feed: str) -> DataFrame:
@@ -47,7 +47,7 @@ def pack_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member numbers and notes that stored logs and unloads keep once former members are erased."""
+    """The member numbers and notes left in stored tables once former members are erased."""
     warehouse = Warehouse(spark, data_dir)
     store = VersionedTable(spark, warehouse.output("records"))
     names = (MEMBER_LOG, CLAIM_LOG, *CLAIM_UNLOADS)

@@ -192,7 +192,7 @@ class VersionedTable:
         return sorted(f"{self.path}/{layer}" for layer in present if layer not in used)
 
     def discard_own_unused_layers(self) -> None:
-        """Remove the unused layers that this object wrote. Versions that had them become unreadable."""
+        """Remove the unused layers that this object wrote. Older versions may become unreadable."""
         unused = self._own_layers.difference(*self.latest.layers.values())
         for layer in unused:
             (self._root / layer).remove_folder()
