@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changewright.llm.pii_patterns import passes_luhn
 from changewright.llm.pii_segments import GIVEN_NAMES, Dictionary
-from changewright.llm.workers import ship_library
+from changewright.llm.workers import prepare_workers
 
 # In a form, # is a digit, % one but zero, ¤ a number below 256, & a capital, ? a run of hex digits
 # and ! one of capitals and digits. ~ is a word, * an ordinary one with a capital, ^ a proper name
@@ -87,6 +87,7 @@ _NAME_DECOYS = (
     "|^ ^ Inc|^ Ltd|^ University|University of ^|^, ^ and ^|&&& *|&&& * * *|on ^|* of *|\n* * *\n"
     "|Dear *,|Dear * *,|Dear Sir|Hi *|Hello *|Contact *|Contact * *|Contact us|Thanks, ~|Name: ~"
     "|From: * *|To: *|name of the ~|the patient is ~|Miss the ~|the ^ River|Lake ^|San ^|^ City"
+    "|~. ^. ^ ~|~. *. ^ ~|~. &. ^ ~|~. ^. ^. ^|~. &. &. ^|~.\n^. ^|~. ^ de. ^ ~"
 )
 _FILLERS = "~ |" * 14 + "a |~, |~, |~. ~ |~. ~ |~. ^ ~ "
 # These stand many times in a row, each time anew or all alike.
@@ -100,7 +101,7 @@ def example_table(
     spark: SparkSession, count: int, dictionary: Dictionary = Dictionary(), seed: int = 0
 ) -> DataFrame:
     """`count` rows of `text` and `spans`, as `pii.train_tagger` takes them."""
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(dictionary)
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
