@@ -31,7 +31,7 @@ from changewright.llm.word_encoder import WordEncoder, encoder_for, restart_poin
 from changewright.llm.workers import (
     cut_bytes,
     flat_bytes,
-    ship_library,
+    prepare_workers,
     sliced_batches,
     values_of,
 )
@@ -230,7 +230,7 @@ def _broadcast_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     )
     if not lossless or not splitter.get("use_regex", True):
         raise ValueError(f"{tokenizer_file} is no byte-level BPE that keeps every byte of a text")
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(definition)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from changewright.llm.documents import doc_id, whole_text
 from changewright.llm.word_encoder import encoder_for
-from changewright.llm.workers import cut_bytes, flat_bytes, ship_library, sliced_batches
+from changewright.llm.workers import cut_bytes, flat_bytes, prepare_workers, sliced_batches
 
 CAPACITY = 1024
 MAX_WASTE = 32
@@ -65,7 +65,7 @@ def pack_documents(
     if capacity < 1 or max_waste < 0:
         raise ValueError("a sequence must hold a token, and waste cannot be negative")
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = (
         documents.select(doc_id(), whole_text().alias("text"))

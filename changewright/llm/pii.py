@@ -24,7 +24,7 @@ from changewright.llm import semi_crf
 from changewright.llm.documents import doc_id, row_hash, whole_text
 from changewright.llm.pii_patterns import PATTERN_KINDS, PATTERN_SIGNS, Span, pattern_spans
 from changewright.llm.pii_segments import N_SPAN_TEMPLATES, N_TOKEN_TEMPLATES, Dictionary, Tokens
-from changewright.llm.workers import ship_library, text_function, values_of
+from changewright.llm.workers import prepare_workers, text_function, values_of
 from changewright.plans.scratch import materialize
 
 KINDS = (*PATTERN_KINDS, "ssn", "iban", "address", "person")
@@ -115,7 +115,7 @@ def train_tagger(
     known kind are ignored, and without examples the tagger finds nothing.
     """
     spark = examples.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     kinds = F.col("kinds") if "kinds" in examples.columns else F.lit(None)
     rows = examples.select(
         whole_text().alias("text"),

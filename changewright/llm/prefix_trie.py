@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from changewright.llm.conversations import WHITE_SPACE, in_order, turn_rows
 from changewright.llm.documents import whole_text
 from changewright.llm.parentheses import Parentheses
-from changewright.llm.workers import flat_bytes, ship_library, sliced_batches, values_of
+from changewright.llm.workers import flat_bytes, prepare_workers, sliced_batches, values_of
 from changewright.plans.scratch import materialize
 from changewright.plans.skew import lookup
 
@@ -62,7 +62,7 @@ class PrefixTrie:
 
         A digest has to be taken in one go, so a node's runs are streamed through it one by one.
         """
-        ship_library(self.nodes.sparkSession)
+        prepare_workers(self.nodes.sparkSession)
         listed = F.concat_ws(",", F.col("members").cast("array<string>")).cast("binary")
         digests = (
             self.endings.select("conv_id", "depth", F.array_min("members").alias("first"), listed)
@@ -89,7 +89,7 @@ def build_trie(
     root either. `tokens` gives the size of a turn from its role and text, by default its number of
     words. `shard_turns` affects only speed and memory.
     """
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     if tokens is None:
         tokens = F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+"))
     content = F.concat_ws(":", F.octet_length("role"), "role", "text")

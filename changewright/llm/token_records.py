@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from changewright.filesystem import RemotePath, require_absent
 from changewright.llm.documents import doc_id, whole_text
 from changewright.llm.word_encoder import encoder_for
-from changewright.llm.workers import ship_library, sliced_batches
+from changewright.llm.workers import prepare_workers, sliced_batches
 from changewright.plans.scratch import materialize
 
 INDEX_SCHEMA = "doc_id long, start long, n_tokens long, file string, offset long, size long"
@@ -68,7 +68,7 @@ def write_token_records(
         raise ValueError(f"{end_id} is no token id")
     spark = documents.sparkSession
     require_absent(spark, folder)
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     ordered = (
         documents.select(doc_id(), whole_text().alias("text"))
@@ -110,7 +110,7 @@ def read_token_records(index: DataFrame, folder: str, *, packed: bool = False) -
     unsigned 32-bit integers instead of an array. A damaged record fails the job.
     """
     spark = index.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     read = partial(_read_records, RemotePath(spark, folder).uri(), packed)
     schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
     return index.select("start", "file", "offset", "size").mapInArrow(read, schema)

@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType
 from changewright.functions.columns import ColumnOrName, column
 from changewright.llm.blocks import bounded_blocks
 from changewright.llm.branch_and_bound import Search
-from changewright.llm.workers import ship_library, sliced_batches
+from changewright.llm.workers import prepare_workers, sliced_batches
 from changewright.plans.scratch import LoopState, Pile, materialize
 
 # Components in one block of queries. Each of a query's k matches counts as `MATCH_CELLS` more.
@@ -56,7 +56,7 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     waves = _in_waves(_usable(candidates), block_cells // WAVE_GROWTH)
     queries, found = materialize(_usable(queries), "queries"), Pile(spark, "matches", _RANKED)
     too_low = F.raise_error(F.format_string("a score of query %d fits no long", "query_id"))

@@ -20,12 +20,22 @@ from changewright.plans.scratch import fresh_path
 
 # Array code needs several times the size of its input, so Spark's batches are cut down to this.
 SLICE_BYTES = 1024**2
+# A batch is held outside the JVM's heap and again in Python, and both keep that memory afterwards.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, and keep batches small unless the session sets a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on every executor, also on those that join later."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
@@ -89,7 +99,7 @@ def text_function(
 
     Only the texts travel to Python and only the results come back.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
