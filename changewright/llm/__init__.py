@@ -1,7 +1,8 @@
 """Preparing text for the training of language models.
 
-The operators take a table of documents, which has an integer `doc_id` and a `text`. Unless one
-says otherwise, they all treat odd input alike:
+Most operators take a table of documents, which has an integer `doc_id` and a `text`; those on
+dialogues take the table that `conversations` describes. Unless one says otherwise, they all treat
+odd input alike:
 
 - A null text is empty. Bytes that are no valid UTF-8 read as U+FFFD.
 - `doc_id` is only carried along, so it may be null or repeated. Every row counts for itself.
