@@ -85,8 +85,8 @@ def test_files_come_back_byte_for_byte_from_their_packs_alone(spark, tmp_path, d
 
 
 def test_a_pack_that_reads_back_wrong_leaves_no_archive(spark, tmp_path, directories, monkeypatch):
-    read_packs, altered = packs._read_packs, F.overlay("content", F.lit(b"?"), 1)
-    monkeypatch.setattr(packs, "_read_packs", lambda *a: read_packs(*a).withColumn("content", altered))
+    read_packs, altered = packs._read_packs, {"content": F.overlay("content", F.lit(b"?"), 1)}
+    monkeypatch.setattr(packs, "_read_packs", lambda *a: read_packs(*a).withColumns(altered))
     with pytest.raises(ValueError, match="does not read back as it was"):
         pack_files_job(spark, directories, f"{tmp_path}/archive")
     with pytest.raises(FileNotFoundError, match="no complete archive"):
