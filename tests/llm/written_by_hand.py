@@ -30,7 +30,7 @@ Mail me: {email:j.doe [at] example [dot] org}
 The Supreme Court ruled 5-4 on June 26, 2015.
 """
 
-# Written at the same time, and first scored when those choices were final.
+# Held out: which of these the tagger gets wrong has played no part in those choices.
 UNSEEN = """\
 The tenant, {person:Marta Kowalczyk}, has not paid rent since January.
 Witnesses told police that {person:Daniel Reyes} left the bar around midnight.
