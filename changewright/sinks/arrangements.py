@@ -89,8 +89,12 @@ class Sorted:
 
     def read_near(self, rows: DataFrame, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = rows.sparkSession.read.schema(StructType([*schema]).add(_POSITION, "long"))
-        wanted = within(_POSITION, covering_ranges(rows, self.position))
-        return reader.parquet(*folders).where(wanted).drop(_POSITION)
+        ranges = covering_ranges(rows, self.position)
+        covered = sum(last - first for first, last in ranges)
+        if ranges and 2 * covered > ranges[-1][1] - ranges[0][0]:
+            # Gaps this narrow spare less than a filter of many ranges costs.
+            ranges = [(ranges[0][0], ranges[-1][1])]
+        return reader.parquet(*folders).where(within(_POSITION, ranges)).drop(_POSITION)
 
 
 @contextmanager
