@@ -1,77 +1,160 @@
 """Finding the faults of conversations, and the cheapest edits that make each well formed.
 
-A well-formed conversation is empty, or else an optional system turn and then pairs of a user's
-and an assistant's turn. Roles go by their initial. The edits are chosen by a dynamic program over
-the turns and the four states of that grammar, whose candidates share their `audit_trail`.
+`role_edits` says what that means and chooses the edits. Faults are found and edits applied by
+built-in functions; Python sees only two letters for each turn.
 
-The turns are shuffled once. Faults are found and edits applied by built-in functions; Python sees
-only two letters for each turn.
+The turns of an ordinary conversation are shuffled once. A long one is cut into segments that many
+tasks solve side by side. Only their tables of costs meet, to choose the state at every cut.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changewright.llm.audit_trail import Audit
-from changewright.llm.conversations import WHITE_SPACE, in_order, turn_rows
+from changewright.llm import role_edits
+from changewright.llm.conversations import (
+    SEGMENT_TURNS,
+    TURN_ORDER,
+    WHITE_SPACE,
+    in_order,
+    segment_of,
+    split_by_length,
+    turn_digest,
+    turn_rows,
+)
+from changewright.llm.role_edits import BLANK, DUPLICATE, END, FOLLOWERS, SOUND, START, TRUNCATED
+from changewright.llm.sequential import joined_sha256, scan_groups
 from changewright.llm.workers import text_function, values_of
+from changewright.plans.scratch import materialize
+from changewright.plans.skew import lookup
 
-KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"
-EDIT_COSTS = {KEEP: 0, REROLE: 1, DELETE: 2, INSERT: 5}
-# What a truncated turn adds unless it is deleted.
-TRUNCATION_COST = 5
-
-SOUND, BLANK, DUPLICATE, TRUNCATED = "-", "b", "d", "t"
 SENTENCE_ENDS = (".", "!", "?")
 
-# A state is the initial of the last role so far, and maps to the initials that may follow.
-_START = ""
-_FOLLOWERS = {_START: "su", "s": "u", "u": "a", "a": "u"}
-_FINAL_STATES = (_START, "a")
-# The role that an edit gives a turn in each state.
-_NEW_ROLES = {_START: "user", "s": "user", "u": "assistant", "a": "user"}
+_SEGMENT = ["conv_id", "segment"]
+_FIGURES = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+_CROSSINGS = "array<struct<entered: string, left: string, cost: long>>"
+_ROUTE = "segment long, states string"
 _REPAIR = "struct<cost: long, audit: string, steps: array<struct<place: int, role: string>>>"
 
 
-class Candidate(NamedTuple):
-    """Ordered by cost, then by audit."""
-
-    cost: int
-    audit: Audit
+@dataclass(frozen=True)
+class Repairs:
+    """A row for each `whole` conversation, and for each segment of those that were `cut`, if any.
 
+    Both have `conv_id`, `segment`, their share of the `report`, and the `repaired` turns.
+    """
 
-def repair_conversations(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
-    """One row for each conversation in `turns`, whose odd rows `conversations` describes.
-
-    - `gaps`: the numbers that are missing between its least and greatest `turn`.
-    - `blank`, `duplicate`, `truncated`: its turns whose first fault is that they hold only white
-      space, repeat an earlier role and text, or end in none of `SENTENCE_ENDS`.
-    - `illegal`: the pairs of neighbouring turns whose roles may not follow each other.
-    - `cost` and `audit`: the total and the initials of the cheapest edits. They are Keep, Rerole
-      to user or assistant, Delete, and Insert an empty turn of either. Blank and duplicate turns
-      must be deleted. Of equally cheap audits, the first in the alphabet counts.
-    - `repaired`: `role` and `text` of each turn after these edits.
+    whole: DataFrame
+    cut: DataFrame | None
+
+    def report(self) -> DataFrame:
+        """One row for each conversation.
+
+        - `gaps`: the numbers that are missing between its least and greatest `turn`.
+        - `blank`, `duplicate`, `truncated`: its turns whose first fault is that they hold only
+          white space, repeat an earlier role and text, or end in none of `SENTENCE_ENDS`.
+        - `illegal`: the pairs of neighbouring turns whose roles may not follow each other.
+        - `cost` and `audit`: the total and the initials of the edits.
+        - `repaired_sha256`: the digest of the repaired turns, as lines of `role:text`.
+
+        An audit is one string and a digest is taken in one go, so for these two the segments of a
+        conversation stream through one task.
+        """
+        lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+        text, digest, segment = F.array_join(lines, "\n"), "repaired_sha256", F.col("segment")
+        report = self.whole.select("conv_id", *_FIGURES, "audit", F.sha2(text, 256).alias(digest))
+        if self.cut is None:
+            return report
+        key, filled = ["conv_id"], self.cut.where(F.size("repaired") > 0)
+        sums = self.cut.groupBy(key).agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        audits = scan_groups(self.cut, key, segment, F.col("audit"), _joined, "audit string")
+        digests = joined_sha256(filled, key, segment, text, "\n", digest)
+        # Audits compress so well that Spark would take huge ones for small enough to broadcast.
+        joined = sums.join(digests, key, "left").join(audits.hint("merge"), key)
+        return report.unionByName(joined.fillna({digest: hashlib.sha256().hexdigest()}))
+
+    def turns(self) -> DataFrame:
+        """The repaired conversations as `conv_id`, `turn` (from 0), `role` and `text`."""
+        segments = self.whole.withColumn("first_turn", F.lit(0).cast("bigint"))
+        if self.cut is not None:
+            sizes = self.cut.select(*_SEGMENT, F.size("repaired").alias("size"))
+            reached = F.sum("size").over(Window.partitionBy("conv_id").orderBy("segment"))
+            firsts = sizes.select(*_SEGMENT, (reached - F.col("size")).alias("first_turn"))
+            segments = segments.unionByName(self.cut.join(firsts, _SEGMENT))
+        listed = segments.select("conv_id", "first_turn", F.posexplode("repaired"))
+        return listed.select("conv_id", (F.col("first_turn") + F.col("pos")).alias("turn"), "col.*")
+
+
+def repair_conversations(
+    turns: DataFrame, conv_ids: DataFrame | None = None, segment_turns: int = SEGMENT_TURNS
+) -> Repairs:
+    """The cheapest edits for the conversations in `turns`, whose odd rows `conversations` names.
+
+    They are Keep, Rerole to user or assistant, Delete, and Insert an empty turn of either. Blank
+    and duplicate turns must be deleted. Of equally cheap audits, the first in the alphabet counts.
 
     Rows that share a `turn` go by role, then text. Any further `conv_ids` are conversations without
-    turns, which have no faults and need no edit.
+    turns, which have no faults and need no edit. `segment_turns` affects only speed and memory.
     """
-    gathered = (
-        turn_rows(turns, conv_ids)
-        .repartition("conv_id")
-        .withColumn("fault", _fault())
+    short, long = split_by_length(turn_rows(turns, conv_ids), TURN_ORDER, segment_turns)
+    whole = _repaired(_whole_conversations(short))
+    if long is None:
+        return Repairs(whole, None)
+    return Repairs(whole, materialize(_repaired(_segments(long, segment_turns)), "repairs"))
+
+
+def _whole_conversations(rows: DataFrame) -> DataFrame:
+    """Each conversation as its only segment, with the columns of `_segments`."""
+    copy_number = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn"))
+    return (
+        rows.repartition("conv_id")
+        .withColumn("fault", _fault(copy_number > 1))
         .groupBy("conv_id")
+        .agg(
+            F.lit(0).cast("bigint").alias("segment"),
+            in_order("role", "text", "fault").alias("turns"),
+            F.lit(None).cast("struct<turn: long, role: string>").alias("previous"),
+            F.lit(START + END).alias("states"),
+        )
+    )
+
+
+def _segments(numbered: DataFrame, segment_turns: int) -> DataFrame:
+    """The `turns` of each segment, the `previous` turn, and the `states` to enter and leave in."""
+    content, place = ["conv_id", "digest"], F.col("place")
+    digested = numbered.withColumn("digest", turn_digest())
+    uses = digested.groupBy(*content).agg(F.min(place).alias("first"), F.count("*").alias("uses"))
+    repeated = materialize(uses.where(F.col("uses") > 1), "repeated-turns")
+    gathered = (
+        lookup(digested, repeated, content)
+        .withColumn("fault", _fault(place > F.col("first")))
+        .groupBy("conv_id", segment_of(segment_turns))
         .agg(in_order("role", "text", "fault").alias("turns"))
     )
-    outline = F.transform("turns", lambda turn: F.concat(_initial(turn), turn["fault"]))
-    plan = text_function(turns.sparkSession, _plan_all, _REPAIR)
-    return gathered.withColumn("repair", plan(F.array_join(outline, ""))).select(
-        "conv_id",
-        _gaps(F.array_distinct(F.array_compact("turns.turn"))).alias("gaps"),
+    cross = text_function(numbered.sparkSession, _cross_all, _CROSSINGS)
+    segments = materialize(gathered.withColumn("crossings", cross(_outline())), "segments")
+    order, crossings = F.col("segment"), F.col("crossings")
+    routes = scan_groups(segments, ["conv_id"], order, crossings, role_edits.cheapest_route, _ROUTE)
+    previous = (
+        numbered.withColumn("place", place + 1)
+        .where(place % segment_turns == 0)
+        .select("conv_id", segment_of(segment_turns), F.struct("turn", "role").alias("previous"))
+    )
+    return segments.join(materialize(routes.join(previous, _SEGMENT, "left"), "routes"), _SEGMENT)
+
+
+def _repaired(segments: DataFrame) -> DataFrame:
+    plan = text_function(segments.sparkSession, _plan_all, _REPAIR)
+    numbers = F.array_append("turns.turn", F.col("previous.turn"))
+    return segments.withColumn("repair", plan(F.concat("states", _outline()))).select(
+        *_SEGMENT,
+        _gaps(F.array_distinct(F.array_compact(numbers))).alias("gaps"),
         _count_of(BLANK).alias("blank"),
         _count_of(DUPLICATE).alias("duplicate"),
         _count_of(TRUNCATED).alias("truncated"),
@@ -82,83 +165,50 @@ def repair_conversations(turns: DataFrame, conv_ids: DataFrame | None = None) ->
     )
 
 
-def cheapest_edits(initials: str, faults: str) -> tuple[int, str]:
-    """The cost and the audit for turns with these role initials and faults."""
-    best = _with_inserts({_START: Candidate(0, Audit())})
-    for initial, fault in zip(initials, faults, strict=True):
-        earlier, best = best, {}
-        surcharge = TRUNCATION_COST if fault == TRUNCATED else 0
-        for state, candidate in earlier.items():
-            _offer(best, state, candidate, DELETE)
-            if fault in (BLANK, DUPLICATE):
-                continue
-            if initial in _FOLLOWERS[state]:
-                _offer(best, initial, candidate, KEEP, surcharge)
-            _offer(best, _NEW_ROLES[state][0], candidate, REROLE, surcharge)
-        best = _with_inserts(best)
-    cost, audit = min(best[state] for state in _FINAL_STATES)
-    return cost, str(audit)
-
-
-def _with_inserts(best: dict[str, Candidate]) -> dict[str, Candidate]:
-    """Users are inserted before assistants. A third insert would only return to the same state."""
-    for state in (_START, "s", "a", "u"):
-        if state in best:
-            _offer(best, _NEW_ROLES[state][0], best[state], INSERT)
-    return best
-
-
-def _offer(
-    best: dict[str, Candidate], state: str, before: Candidate, edit: str, surcharge: int = 0
-) -> None:
-    cost = before.cost + EDIT_COSTS[edit] + surcharge
-    if state not in best or cost <= best[state].cost:
-        candidate = Candidate(cost, before.audit.then(edit))
-        best[state] = min(best.get(state, candidate), candidate)
-
-
-def _steps(initials: str, audit: str) -> Iterator[tuple[int | None, str | None]]:
-    """For each repaired turn, its place among the old ones and its new role, if it has them."""
-    place, state = 0, _START
-    for edit in audit:
-        if edit == KEEP:
-            yield place, None
-            state = initials[place]
-        elif edit != DELETE:
-            yield place if edit == REROLE else None, _NEW_ROLES[state]
-            state = _NEW_ROLES[state][0]
-        place += edit != INSERT
-
-
-def _plan_all(outlines: pa.Array) -> list[tuple]:
-    """Most conversations of a batch have one of a few outlines, and each is solved once."""
-    listed, plans = values_of(outlines), {}
-    for outline in set(listed):
-        cost, audit = cheapest_edits(outline[::2], outline[1::2])
-        plans[outline] = (cost, audit, list(_steps(outline[::2], audit)))
-    return [plans[outline] for outline in listed]
-
-
-def _fault() -> Column:
+def _cross_all(outlines: pa.Array) -> list[list[dict]]:
+    return [role_edits.crossings(outline[::2], outline[1::2]) for outline in values_of(outlines)]
+
+
+def _plan_all(tasks: pa.Array) -> list[tuple]:
+    """A task is two states and an outline. Most of a batch are alike, and each is solved once."""
+    listed, plans = values_of(tasks), {}
+    for task in set(listed):
+        (entered, left), initials, faults = task[:2], task[2::2], task[3::2]
+        cost, audit = role_edits.cheapest_edits(initials, faults, entered, left)
+        plans[task] = (cost, audit, list(role_edits.repaired_turns(initials, audit, entered)))
+    return [plans[task] for task in listed]
+
+
+def _joined(audits: Iterator[str]) -> Iterator[tuple[str]]:
+    yield ("".join(audits),)
+
+
+def _fault(is_copy: Column) -> Column:
     ending = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
-    copy_number = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn"))
     return (
         F.when(ending == "", BLANK)
-        .when(copy_number > 1, DUPLICATE)
+        .when(is_copy, DUPLICATE)
         .when(~ending.isin(*SENTENCE_ENDS), TRUNCATED)
         .otherwise(SOUND)
     )
 
 
+def _outline() -> Column:
+    """The initial and the fault of every turn."""
+    letters = F.transform("turns", lambda turn: F.concat(_initial(turn), turn["fault"]))
+    return F.array_join(letters, "")
+
+
 def _initial(turn: Column) -> Column:
     """Always one character, so an empty role gets a space."""
     return F.rpad(turn["role"], 1, " ")
 
 
 def _follows_illegally(turn: Column, place: Column) -> Column:
-    pair = F.concat(_initial(F.get("turns", place - 1)), _initial(turn))
-    legal = [state + initial for state, initial in _FOLLOWERS.items() if state != _START]
-    return (place > 0) & ~pair.isin(legal)
+    """Null for the first turn of a conversation."""
+    before = F.coalesce(_initial(F.get("turns", place - 1)), _initial(F.col("previous")))
+    legal = [state + initial for state, initial in FOLLOWERS.items() if state != START]
+    return ~F.concat(before, _initial(turn)).isin(legal)
 
 
 def _gaps(numbers: Column) -> Column:

@@ -2,17 +2,24 @@
 
 It has one row per turn: integers `conv_id` and `turn`, a `role` and a `text`. A null `turn` comes
 first, a null role or text is empty, and a row without a `conv_id` belongs to no conversation. Other
-columns may have any name and are ignored. A conversation is processed whole, as a document is.
+columns may have any name and are ignored. A conversation may have any length: a long one is cut
+into segments of `SEGMENT_TURNS`, and no task gathers more of it than that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewright.llm.documents import whole_text
+from changewright.plans.scratch import materialize
+from changewright.plans.skew import lookup
 
 WHITE_SPACE = " \t\n\v\f\r"
+SEGMENT_TURNS = 4096
+TURN_ORDER = ("turn", "role", "text")
 
 
 def turn_rows(turns: DataFrame, conv_ids: DataFrame | None = None, **further: Column) -> DataFrame:
@@ -33,7 +40,60 @@ def turn_rows(turns: DataFrame, conv_ids: DataFrame | None = None, **further: Co
     return rows.where(F.col("conv_id").isNotNull())
 
 
-def in_order(*fields: Column | str) -> Column:
+def number_turns(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """The `turn_rows` with their `place` in the conversation, from 0. Ties go by role and text."""
+    short, long = split_by_length(turn_rows(turns), TURN_ORDER, segment_turns)
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*TURN_ORDER)) - 1
+    numbered = short.withColumn("place", place.cast("bigint"))
+    return numbered if long is None else numbered.unionByName(long)
+
+
+def split_by_length(
+    rows: DataFrame, order: Sequence[str], segment_turns: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The `turn_rows` of the conversations shorter than a segment, and those of any others.
+
+    The latter come with their `place` by `order`, whose last column is null only outside turns.
+    """
+    if segment_turns < 1:
+        raise ValueError("a segment must hold a turn")
+    turns = rows.where(F.isnotnull(order[-1]))
+    lengths = turns.groupBy("conv_id").count()
+    long_ids = materialize(lengths.where(F.col("count") >= segment_turns).drop("count"), "long-ids")
+    if long_ids.isEmpty():
+        return rows, None
+    long = lookup(turns, long_ids, ["conv_id"], "left_semi")
+    return lookup(rows, long_ids, ["conv_id"], "left_anti"), _numbered_in_ranges(long, order)
+
+
+def segment_of(segment_turns: int) -> Column:
+    """The number of the segment that holds a `place`."""
+    return F.call_function("div", F.col("place"), F.lit(segment_turns)).alias("segment")
+
+
+def turn_digest() -> Column:
+    """The SHA-256 of a role and a text."""
+    return F.unhex(F.sha2(F.concat(F.octet_length("role"), F.lit(":"), "role", "text"), 256))
+
+
+def in_order(*fields: str) -> Column:
     """An aggregate of `turn_rows`: `turn` and `fields` of every turn, sorted by them all."""
-    is_turn = F.col("role").isNotNull()
+    is_turn = F.isnotnull(fields[0])
     return F.sort_array(F.collect_list(F.when(is_turn, F.struct("turn", *fields))))
+
+
+def _numbered_in_ranges(turns: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each task numbers a range of the sorted turns, and only the sizes of the ranges meet.
+
+    The partition that a turn was read from lets even identical turns span many ranges.
+    """
+    ordered = turns.withColumn("range", F.spark_partition_id()).orderBy("conv_id", *order, "range")
+    numbers = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.withColumns(numbers), "long-conversations")
+    ranges = numbered.groupBy("conv_id", "range").agg(
+        F.count("*").alias("size"), F.max("place").alias("last")
+    )
+    reached = F.sum("size").over(Window.partitionBy("conv_id").orderBy("range"))
+    shifts = ranges.select("conv_id", "range", (reached - 1 - F.col("last")).alias("shift"))
+    shifted = numbered.join(materialize(shifts, "range-shifts"), ["conv_id", "range"])
+    return shifted.withColumn("place", F.col("place") + F.col("shift")).drop("range", "shift")

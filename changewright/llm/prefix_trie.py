@@ -7,6 +7,10 @@ a range, so its figures are differences of ranks and of cumulative arrays.
 
 Only the nodes along a shard's first and last conversation, its spines, can occur in another shard.
 They alone are merged; all other nodes are final where they are made.
+
+A long conversation is cut into segments. Each later segment hangs from an anchor, a stand-in turn
+whose digest is that of all turns before, and is encoded like a conversation of its own. What lies
+below an anchor is credited to its least member, and so reaches every node above it.
 """
 
 from __future__ import annotations
@@ -15,25 +19,34 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changewright.llm.conversations import WHITE_SPACE, in_order, turn_rows
+from changewright.llm.conversations import (
+    SEGMENT_TURNS,
+    WHITE_SPACE,
+    in_order,
+    segment_of,
+    split_by_length,
+    turn_digest,
+    turn_rows,
+)
 from changewright.llm.documents import whole_text
 from changewright.llm.parentheses import Parentheses
-from changewright.llm.workers import flat_bytes, prepare_workers, sliced_batches, values_of
+from changewright.llm.sequential import joined_sha256, scan_groups
+from changewright.llm.workers import flat_bytes, prepare_workers, sliced_batches
 from changewright.plans.scratch import materialize
 from changewright.plans.skew import lookup
 
 SHARD_TURNS = 2**16
 
 _DIGEST_BYTES = 32
-_DIGESTS_PER_BATCH = 10_000
-_NODE = ("conv_id", "depth", "parent_conv_id")
+_ANCHOR_DEPTH = 1
+_SEGMENT = ["conv_id", "segment"]
+_NODE = (*_SEGMENT, "depth", "parent_conv_id")
 _FIGURES = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 # `node` and `parent` count within a `shard`. Only a spine node has a `key`, and only the child of
 # any other has a `parent_conv_id`.
@@ -43,6 +56,8 @@ _SHARD_SCHEMA = (
 )
 
 Batches = Iterator[pa.RecordBatch]
+# The nodes and the endings of some segments, with depths that count within the segment.
+Encoded = tuple[DataFrame, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -62,16 +77,10 @@ class PrefixTrie:
 
         A digest has to be taken in one go, so a node's runs are streamed through it one by one.
         """
-        prepare_workers(self.nodes.sparkSession)
-        listed = F.concat_ws(",", F.col("members").cast("array<string>")).cast("binary")
-        digests = (
-            self.endings.select("conv_id", "depth", F.array_min("members").alias("first"), listed)
-            .repartition("conv_id", "depth")
-            .sortWithinPartitions("conv_id", "depth", "first")
-            .drop("first")
-            .mapInArrow(_digest_runs, "conv_id long, depth long, ends_sha256 string")
-        )
-        joined = self.nodes.join(digests, ["conv_id", "depth"], "left")
+        node, first = ["conv_id", "depth"], F.array_min("members")
+        listed = F.concat_ws(",", F.col("members").cast("array<string>"))
+        digests = joined_sha256(self.endings, node, first, listed, ",", "ends_sha256")
+        joined = self.nodes.join(digests, node, "left")
         return joined.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
@@ -80,6 +89,7 @@ def build_trie(
     conv_ids: DataFrame | None = None,
     tokens: Column | None = None,
     shard_turns: int = SHARD_TURNS,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> PrefixTrie:
     """The trie of the conversations in `turns`, whose odd rows `conversations` describes.
 
@@ -87,23 +97,28 @@ def build_trie(
     share a `turn` go by their digest. The root has depth 0, no text and no parent. Any further
     `conv_ids` are conversations without turns and end there; without any conversation there is no
     root either. `tokens` gives the size of a turn from its role and text, by default its number of
-    words. `shard_turns` affects only speed and memory.
+    words. `shard_turns` and `segment_turns` affect only speed and memory.
     """
     prepare_workers(turns.sparkSession)
     if tokens is None:
         tokens = F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+"))
-    content = F.concat_ws(":", F.octet_length("role"), "role", "text")
     rows = turn_rows(turns, conv_ids, tokens=F.zeroifnull(tokens.cast("bigint")))
-    digested = rows.withColumn("digest", F.unhex(F.sha2(content, 256)))
-    paths = (
-        digested.groupBy("conv_id")
-        .agg(in_order("digest", "tokens").alias("turns"))
-        .select("conv_id", F.col("turns.digest").alias("path"), F.col("turns.tokens"))
-        .orderBy("path", "conv_id")
-        .withColumn("worker", F.spark_partition_id())
-    )
-    encoded = paths.mapInArrow(partial(_encode_shards, shard_turns), _SHARD_SCHEMA)
-    return _merge_spines(materialize(encoded, "trie-shards"))
+    digested = rows.select("conv_id", "turn", turn_digest().alias("digest"), "tokens")
+    order = ("turn", "digest", "tokens")
+    short, long = split_by_length(materialize(digested, "turn-digests"), order, segment_turns)
+    whole = _paths(short.withColumn("segment", F.lit(0).cast("bigint")))
+    if long is None:
+        nodes, endings = _encode(whole, shard_turns)
+        return PrefixTrie(nodes.drop("segment"), endings.drop("segment"))
+
+    paths = materialize(_paths(long.withColumn("segment", segment_of(segment_turns))), "segments")
+    is_first = F.col("segment") == 0
+    anchored = _anchored(paths, segment_turns)
+    anchors = _encode(anchored, shard_turns)[0].where(F.col("depth") == _ANCHOR_DEPTH)
+    anchors = materialize(anchors, "anchors")
+    credited = _credited(paths.where(is_first).unionByName(anchored), anchors)
+    top = _encode(whole.unionByName(credited.where(is_first)), shard_turns)
+    return _grafted(top, _encode(credited.where(~is_first), shard_turns), anchors, segment_turns)
 
 
 def shard_nodes(conversations: pa.RecordBatch, shard: int) -> pa.RecordBatch:
@@ -131,6 +146,10 @@ def shard_nodes(conversations: pa.RecordBatch, shard: int) -> pa.RecordBatch:
     members = np.column_stack([ended_before[nodes], ended_before[beyond]]).ravel()
     least = np.minimum.reduceat(np.append(ids, 0), members)[::2]
 
+    def credit(name: str) -> np.ndarray:
+        before = np.append(0, np.cumsum(conversations[name].to_numpy()))
+        return before[ended_before[beyond]] - before[ended_before[nodes]]
+
     parents = _parents(depths)
     keys = np.full(len(nodes), None)
     for conversation in (0, len(ids) - 1):
@@ -145,18 +164,90 @@ def shard_nodes(conversations: pa.RecordBatch, shard: int) -> pa.RecordBatch:
             "parent": pa.array(parents, mask=nodes == 0),
             "tokens": tokens,
             "conv_id": least,
+            "segment": conversations["segment"].take(ended_before[nodes]),
             "depth": depths,
             "parent_conv_id": pa.array(least[parents], mask=on_spine[parents]),
             "n_convs": n_convs,
             "n_children": np.bincount(parents[1:], minlength=len(nodes)),
-            "n_leaves": tree.leaf_rank(closes) - tree.leaf_rank(opens),
-            "saved_tokens": saved_before[beyond] - saved_before[nodes],
+            "n_leaves": tree.leaf_rank(closes) - tree.leaf_rank(opens) + credit("leaves_below"),
+            "saved_tokens": saved_before[beyond] - saved_before[nodes] + credit("saved_below"),
             "key": keys,
             "members": pa.ListArray.from_arrays(ended_before, ids),
         }
     )
 
 
+def _paths(turns: DataFrame) -> DataFrame:
+    """The digests and tokens of each segment, with nothing credited to it yet."""
+    gathered = turns.groupBy(*_SEGMENT).agg(in_order("digest", "tokens").alias("turns"))
+    credits = (F.lit(0).cast("bigint").alias(name) for name in ("leaves_below", "saved_below"))
+    return gathered.select(*_SEGMENT, F.col("turns.digest").alias("path"), "turns.tokens", *credits)
+
+
+def _anchored(paths: DataFrame, segment_turns: int) -> DataFrame:
+    """The segment after every full one, even if it is empty, with its anchor in front."""
+    joined = F.array_join(F.transform("path", lambda digest: F.hex(digest)), "")
+    full, order = paths.where(F.size("path") == segment_turns), F.col("segment")
+    schema = "segment long, anchor binary"
+    anchors = scan_groups(full, ["conv_id"], order, F.sha2(joined, 256), _chained, schema)
+    anchor, no_tokens = F.array("anchor"), F.array(F.lit(0).cast("bigint"))
+    lengthened = {
+        "path": F.coalesce(F.concat(anchor, "path"), anchor),
+        "tokens": F.coalesce(F.concat(no_tokens, "tokens"), no_tokens),
+    }
+    anchored = anchors.join(paths, _SEGMENT, "left").withColumns(lengthened)
+    return materialize(anchored.drop("anchor").fillna(0), "anchored-segments")
+
+
+def _chained(digests: Iterator[str]) -> Iterator[tuple[int, bytes]]:
+    running = hashlib.sha256()
+    for following, digest in enumerate(digests, start=1):
+        running.update(digest.encode())
+        yield following, running.digest()
+
+
+def _credited(paths: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Credit each segment with the deeper anchors whose least member its conversation is.
+
+    The node that an anchor stands for has counted as one leaf already.
+    """
+    deeper = Window.partitionBy("conv_id").orderBy(F.desc("segment"))
+    deeper = deeper.rowsBetween(Window.unboundedPreceding, -1)
+    credits = paths.select(*_SEGMENT).join(anchors, _SEGMENT, "left").select(
+        *_SEGMENT,
+        F.zeroifnull(F.sum(F.col("n_leaves") - 1).over(deeper)).alias("leaves_below"),
+        F.zeroifnull(F.sum("saved_tokens").over(deeper)).alias("saved_below"),
+    )
+    return paths.drop("leaves_below", "saved_below").join(materialize(credits, "credits"), _SEGMENT)
+
+
+def _grafted(top: Encoded, deep: Encoded, anchors: DataFrame, segment_turns: int) -> PrefixTrie:
+    """One trie of the first segments and the later ones.
+
+    The last node of a full segment takes its children and its endings from the anchor after it.
+    """
+    (top_nodes, top_endings), (deep_nodes, deep_endings), depth = top, deep, F.col("depth")
+    true_depth = {"depth": F.col("segment") * segment_turns + depth - _ANCHOR_DEPTH}
+    below = anchors.withColumns(true_depth).select(
+        "conv_id", "depth", F.col("n_children").alias("below")
+    )
+    nodes = (
+        top_nodes.union(deep_nodes.where(depth > _ANCHOR_DEPTH).withColumns(true_depth))
+        .join(below, ["conv_id", "depth"], "left")
+        .withColumn("n_children", F.coalesce("below", "n_children"))
+    )
+    endings = top_endings.where(depth < segment_turns).union(
+        deep_endings.where(depth - _ANCHOR_DEPTH < segment_turns).withColumns(true_depth)
+    )
+    return PrefixTrie(nodes.drop("segment", "below"), endings.drop("segment"))
+
+
+def _encode(paths: DataFrame, shard_turns: int) -> Encoded:
+    ordered = paths.orderBy("path", "conv_id").withColumn("worker", F.spark_partition_id())
+    shards = ordered.mapInArrow(partial(_encode_shards, shard_turns), _SHARD_SCHEMA)
+    return _merge_spines(materialize(shards, "trie-shards"))
+
+
 def _encode_shards(shard_turns: int, batches: Batches) -> Batches:
     for number, conversations in enumerate(sliced_batches(batches, "path", shard_turns)):
         yield shard_nodes(conversations, (conversations["worker"][0].as_py() << 32) + number)
@@ -191,7 +282,7 @@ def _prefix_keys(digests: np.ndarray) -> np.ndarray:
     return np.array(keys, object)
 
 
-def _merge_spines(shards: DataFrame) -> PrefixTrie:
+def _merge_spines(shards: DataFrame) -> Encoded:
     spines, inner = shards.where(F.isnotnull("key")), shards.where(F.isnull("key"))
     extents = spines.groupBy("key").agg(
         F.min("conv_id").alias("conv_id"),
@@ -208,11 +299,9 @@ def _merge_spines(shards: DataFrame) -> PrefixTrie:
     merged = attached(_own_shares(spines)).groupBy(*_NODE).agg(*sums)
     is_final = F.isnotnull("parent_conv_id")
     others = inner.where(is_final).unionByName(attached(inner.where(~is_final)))
-    ending = ("conv_id", "depth", "members")
-    return PrefixTrie(
-        nodes=merged.union(others.select(*_NODE, *_FIGURES)),
-        endings=inner.select(*ending).union(spines.select(*ending)).where(F.size("members") > 0),
-    )
+    ending = (*_SEGMENT, "depth", "members")
+    endings = inner.select(*ending).union(spines.select(*ending)).where(F.size("members") > 0)
+    return merged.union(others.select(*_NODE, *_FIGURES)), endings
 
 
 def _own_shares(spines: DataFrame) -> DataFrame:
@@ -238,16 +327,3 @@ def _own_shares(spines: DataFrame) -> DataFrame:
             "saved_tokens": F.col("saved_tokens") + along(inherited, F.col("tokens")),
         }
     )
-
-
-def _digest_runs(batches: Batches) -> Batches:
-    def digests() -> Iterator[tuple[int, int, str]]:
-        rows = (row for batch in batches for row in zip(*map(values_of, batch.columns)))
-        for node, runs in groupby(rows, key=lambda row: row[:2]):
-            running = hashlib.sha256(next(runs)[2])
-            for run in runs:
-                running.update(b"," + run[2])
-            yield *node, running.hexdigest()
-
-    for some in batched(digests(), _DIGESTS_PER_BATCH):
-        yield pa.record_batch(list(zip(*some)), names=["conv_id", "depth", "ends_sha256"])

@@ -1,5 +1,6 @@
 """Repairs against trying every string of edits. Every turn is made up for the tests."""
 
+import hashlib
 import heapq
 import re
 from itertools import pairwise, product
@@ -9,10 +10,14 @@ import pytest
 
 from changewright.llm import audit_trail
 from changewright.llm.audit_trail import Audit
-from changewright.llm.conversation_repair import cheapest_edits, repair_conversations
+from changewright.llm.conversation_repair import repair_conversations
+from changewright.llm.conversations import SEGMENT_TURNS, number_turns
+from changewright.llm.role_edits import cheapest_edits, cheapest_route, crossings
 from tests.llm import corpora
 from tests.llm.corpora import turn_table
-from tests.support import bag, frame, physical_plan
+from tests.support import bag, configured, frame, physical_plan
+
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def by_search(turns, faults):
@@ -51,6 +56,17 @@ def plain_report(rows):
     return gaps, *map(faults.count, "bdt"), illegal, *by_search(turns, faults)
 
 
+def assert_repairs_equal(repairs, reports):
+    """`reports` holds the `plain_report` under each id."""
+    assert bag(repairs.report()) == bag(
+        (n, *figures, hashlib.sha256("\n".join(map(":".join, turns)).encode()).hexdigest())
+        for n, (*figures, turns) in reports.items()
+    )
+    assert bag(repairs.turns()) == bag(
+        (n, place, *turn) for n, report in reports.items() for place, turn in enumerate(report[-1])
+    )
+
+
 @pytest.fixture(params=[audit_trail.HASH_MODULUS, 3, 1], ids=["sound", "weak", "constant"])
 def any_hash(request, monkeypatch):
     monkeypatch.setattr(audit_trail, "HASH_MODULUS", request.param)
@@ -84,7 +100,20 @@ def test_a_long_conversation_full_of_ties():
     assert cheapest_edits("u" * 30_001, "-" * 30_001) == (15_002, "D" + "KR" * 15_000)
 
 
-def test_odd_conversations_equal_the_plain_report(spark):
+@pytest.mark.parametrize("length", [1, 2, 5, 16])
+def test_segments_solved_apart_give_the_audit_of_the_whole(any_hash, length):
+    rng = Random(length)
+    for size in range(1, 80):
+        signs = rng.choice(["suuaa?", "u", "sa"]), rng.choice(["-", "-----td", "tdd"])
+        initials, faults = ("".join(rng.choices(some, k=size)) for some in signs)
+        parts = [(initials[at:][:length], faults[at:][:length]) for at in range(0, size, length)]
+        route = cheapest_route(crossings(*part) for part in parts)
+        costs, audits = zip(*(cheapest_edits(*parts[n], *states) for n, states in route))
+        assert (sum(costs), "".join(audits)) == cheapest_edits(initials, faults)
+
+
+@pytest.mark.parametrize("segment_turns", [1, 3, SEGMENT_TURNS])
+def test_odd_conversations_equal_the_plain_report(spark, segment_turns):
     rng = Random(2)
     roles = ["user", "assistant"] * 4 + ["system", "agent", "User", "\U0001f600", "", None]
     texts = ["Why?", "So.", "No! \n\v", "Cut o", "Ok.\xa0", "é.", " \t\r", "", None]
@@ -97,20 +126,34 @@ def test_odd_conversations_equal_the_plain_report(spark):
     rows = [(n, *row) for n, listed in conversations.items() for row in listed]
     source = corpora.with_clashing_columns(turn_table(spark, [*rows, (None, 0, "user", "Lost.")]))
     conv_ids = frame(spark, [(n,) for n in [*conversations, 8, None]], "conv_id int")
-    assert bag(repair_conversations(source, conv_ids)) == bag(
-        (n, *plain_report([(turn, role or "", text or "") for turn, role, text in listed]))
+    reports = {
+        n: plain_report([(turn, role or "", text or "") for turn, role, text in listed])
         for n, listed in conversations.items()
-    )
+    }
+    with configured(spark, MANY_TASKS):
+        assert_repairs_equal(repair_conversations(source, conv_ids, segment_turns), reports)
+
+
+def test_a_conversation_of_one_repeated_row_is_cut_too(spark, split_hot_keys):
+    rows = [(1, None, "user", "Hello?")] * 1000 + [(1, 9, "user", "Yes."), (2, 0, "user", "Hm.")]
+    with configured(spark, MANY_TASKS):
+        places = number_turns(turn_table(spark, rows), 100).select("conv_id", "place", "turn")
+        assert bag(places) == bag([*((1, n, None) for n in range(1000)), (1, 1000, 9), (2, 0, 0)])
+        repairs = repair_conversations(turn_table(spark, rows), segment_turns=100)
+    assert sorted(len(row.audit) for row in repairs.cut.collect()) == [1] + [100] * 10
+    repaired = [("user", "Hello?"), ("assistant", "Yes.")]
+    long = (0, 0, 999, 0, 1000, 1999, "K" + "D" * 999 + "R", repaired)
+    assert_repairs_equal(repairs, {1: long, 2: (0, 0, 0, 0, 0, 2, "D", [])})
 
 
 def test_a_worked_example_takes_one_shuffle(spark):
     turns = [("system", "Be brief."), ("user", "Why?"), ("user", "Why?"), ("user", "Because.")]
     rows = [(1, 2 * n, *turn) for n, turn in enumerate([*turns, ("user", "And wh")])]
     repairs = repair_conversations(frame(spark, rows, corpora.TURN_SCHEMA))
-    assert physical_plan(repairs).count("Exchange") == 1
+    assert physical_plan(repairs.report()).count("Exchange") == 1
     repaired = [*turns[:2], ("assistant", "Because.")]
-    assert bag(repairs) == bag([(1, 4, 0, 1, 1, 3, 5, "KKDRD", repaired)])
+    assert_repairs_equal(repairs, {1: (4, 0, 1, 1, 3, 5, "KKDRD", repaired)})
 
 
 def test_no_turns(spark):
-    assert repair_conversations(turn_table(spark, [])).collect() == []
+    assert_repairs_equal(repair_conversations(turn_table(spark, [])), {})

@@ -82,6 +82,20 @@ def test_any_sharding_gives_the_same_trie(spark, either_plan, shard_turns):
         assert bag(nodes) == bag(by_all_prefixes(conversations))
 
 
+@pytest.mark.parametrize(("segment_turns", "shard_turns"), [(1, 23), (4, 7), (5, SHARD_TURNS)])
+def test_long_conversations_are_cut_and_give_the_same_trie(spark, segment_turns, shard_turns):
+    rng = Random(segment_turns)
+    turns, listed = [("user", "Go on"), ("assistant", "As you wish"), ("user", "")], [[]]
+    for _ in range(150):
+        earlier = rng.choice(listed)
+        opening = rng.choice([earlier, earlier[: rng.randint(0, len(earlier))]])
+        listed.append(opening + rng.choices(turns, [5, 1, 1], k=rng.randint(0, 6)))
+    conversations = dict(zip(rng.sample(range(-500, 500), 153), [*listed, turns * 40, turns * 60]))
+    with configured(spark, MANY_TASKS):
+        trie = trie_of(spark, conversations, shard_turns=shard_turns, segment_turns=segment_turns)
+        assert bag(trie.with_ending_digests()) == bag(by_all_prefixes(conversations))
+
+
 def test_copies_are_spread_over_shards(spark):
     conversations = {n: [("user", "Hello"), ("assistant", "Hello you")] for n in range(1000)}
     trie = trie_of(spark, conversations, shard_turns=100)
