@@ -56,7 +56,9 @@ def encode_documents(
     if chunk_bytes < 2 * HASH_WINDOW:
         raise ValueError(f"chunks must average at least {2 * HASH_WINDOW} bytes")
     definition = _broadcast_tokenizer(documents.sparkSession, tokenizer_file)
-    texts = documents.select(row_hash().alias("row"), doc_id(), whole_text().alias("text"))
+    # The partition parts identical rows. Were two passes to differ in it, only reuse would be lost.
+    row = F.xxhash64(row_hash(), F.spark_partition_id())
+    texts = documents.select(row.alias("row"), doc_id(), whole_text().alias("text"))
     listed = texts.drop("doc_id").mapInArrow(
         partial(_list_chunks, chunk_bytes), "row long, start int, end int, digest long"
     )

@@ -9,6 +9,7 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from changewright.llm import bpe, word_encoder
@@ -122,6 +123,16 @@ def test_a_shared_passage_is_not_encoded_again(spark, monkeypatch):
     assert 0 < encoded_bytes.value < 0.3 * sum(map(len, texts))
 
 
+def test_identical_rows_are_spread_over_tasks(spark, split_hot_keys):
+    text = prose("copied", 200)
+    copies = spark.range(0, 640, 1, 16).select(F.lit(7).alias("doc_id"), F.lit(text).alias("text"))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        encoded = bpe.encode_documents(copies, byte_tokenizer())
+        rows = encoded.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.ids for row in rows] == library_ids(byte_tokenizer(), [text]) * 640
+    assert max(bag([row.task] for row in rows).values()) <= 640 / 3
+
+
 def test_decoding_equals_the_library_on_broken_characters(spark):
     rng, tokenizer = Random(0), Tokenizer.from_file(byte_tokenizer())
     lists = [rng.choices([*range(256), 50256, 60000], k=n) for n in range(60)]
