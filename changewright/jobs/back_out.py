@@ -31,13 +31,19 @@ def back_out_job(replica: Replica, files: DataFrame, changes: DataFrame) -> Data
     overrides the others. It is committed together with the withdrawn files and the corrections,
     and files that were withdrawn before change nothing. Returns the corrections of all runs: the
     key, `op` and new values of each row that changed, with the `version` of the table that did it.
+
+    If `changes` lack a record that the replica still holds for such a key, the replay would lose
+    it, so the job fails and commits nothing. A file of which they hold no record at all is barred
+    from later merges, and is backed out by the first run that is given its records.
     """
     store, table = replica.store, replica.table
     key = list(table.key)
-    files = withdrawn = files.select("file_id").dropna().distinct()
+    given = changes.select("file_id").distinct().withColumn("replayed", F.lit(True))
+    withdrawn = files.select("file_id").dropna().distinct()
+    files = withdrawn.join(given, "file_id", "left").fillna({"replayed": False})
     if store.holds(WITHDRAWN_FILES):
-        withdrawn = files.union(store.read(WITHDRAWN_FILES)).distinct()
-        files = files.join(store.read(WITHDRAWN_FILES), "file_id", "left_anti")
+        withdrawn = withdrawn.union(store.read(WITHDRAWN_FILES).select("file_id")).distinct()
+        files = files.subtract(store.read(WITHDRAWN_FILES))
         if files.isEmpty():
             return store.read(CORRECTIONS)
     files, withdrawn = store.stage(files, WITHDRAWN_FILES), materialize(withdrawn, "withdrawn")
@@ -45,6 +51,8 @@ def back_out_job(replica: Replica, files: DataFrame, changes: DataFrame) -> Data
     events = key_events(cleanse_table(changes, empty_as_null=True), table, ["seq", "file_id"])
     faulty = lookup(events, files.rows, ["file_id"], "left_semi")
     touched = materialize(faulty.select(*key).distinct(), "touched-keys")
+    stored = materialize(replica.stored_events(touched), "touched-events")
+    _require_records(stored, changes)
     sound = lookup(events, withdrawn, ["file_id"], "left_anti").drop("file_id", EXISTED)
     # A key that nothing else has set is left with a removal that is older than any event.
     histories = touched.withColumn(PRESENT, F.lit(False))
@@ -56,7 +64,7 @@ def back_out_job(replica: Replica, files: DataFrame, changes: DataFrame) -> Data
     )
     corrected = store.stage(replica.stamped(newest_events(histories, table), overriding=True))
 
-    faulted = replica.newest_events().join(touched, key, "left_semi")
+    faulted = newest_events(stored, table)
     corrections = _differences(faulted.where(PRESENT), corrected.rows.where(PRESENT), table)
     version = F.lit(store.latest.number + 1).cast("bigint")
     published = corrections.withColumn("version", version)
@@ -65,6 +73,13 @@ def back_out_job(replica: Replica, files: DataFrame, changes: DataFrame) -> Data
     return store.read(CORRECTIONS)
 
 
+def _require_records(stored: DataFrame, changes: DataFrame) -> None:
+    merged = stored.select("seq").dropna()
+    given = lookup(changes.select("seq"), merged, ["seq"], "left_semi").distinct()
+    if missing := merged.join(given, "seq", "left_anti").first():
+        raise ValueError(f"record {missing.seq} was merged, but is not among the given changes")
+
+
 def _differences(old: DataFrame, new: DataFrame, table: SourceTable) -> DataFrame:
     was = old.select(*table.key, F.struct(*table.values).alias("_was"))
     now = new.select(*table.key, F.struct(*table.values).alias("_now"))

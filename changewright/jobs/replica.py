@@ -79,6 +79,10 @@ class Replica:
         """The deciding event of each key, removals included."""
         return self.store.read(ROWS, version, self._newest)
 
+    def stored_events(self, keys: DataFrame) -> DataFrame:
+        """What every layer holds for some `keys`, but for the events that a back-out made void."""
+        return self._valid(self.store.read().join(keys, list(self.table.key), "left_semi"))
+
     def initial_events(self, unload: DataFrame) -> DataFrame:
         rows = unload_rows(cleanse_table(unload, empty_as_null=True), self.table)
         no_seq = F.lit(None).cast("bigint").alias("seq")
@@ -100,12 +104,15 @@ class Replica:
         return events.withColumns({name: F.lit(n).cast("bigint") for name, n in stamps.items()})
 
     def _newest(self, events: DataFrame) -> DataFrame:
-        if self.store.holds(WITHDRAWN_FILES):
-            # A layer holds a key once, so this window is never longer than their number.
-            of_key = Window.partitionBy(*self.table.key)
-            events = events.withColumn(_VOID_BEFORE, F.max(_VOID_BEFORE).over(of_key))
-            events = events.where(F.col(_VERSION) >= F.col(_VOID_BEFORE))
-        return newest_events(events, self.table)
+        return newest_events(self._valid(events), self.table)
+
+    def _valid(self, events: DataFrame) -> DataFrame:
+        if not self.store.holds(WITHDRAWN_FILES):
+            return events
+        # A layer holds a key once, so this window is never longer than their number.
+        of_key = Window.partitionBy(*self.table.key)
+        events = events.withColumn(_VOID_BEFORE, F.max(_VOID_BEFORE).over(of_key))
+        return events.where(F.col(_VERSION) >= F.col(_VOID_BEFORE))
 
 
 def merge_job(

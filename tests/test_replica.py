@@ -166,6 +166,25 @@ def test_a_back_out_restores_loaded_rows_and_writes_only_its_keys(spark, tmp_pat
     assert "Exchange" not in physical_plan(rows)
 
 
+def test_a_back_out_with_too_few_records_loses_nothing_and_can_be_repeated(spark, tmp_path):
+    def update(seq, status, file_id):
+        image = ("order 1", "1", status, "1")
+        return logs.Change(seq, START, "U", image, image, file_id)
+
+    sound, faulty = [update(10, "good", 1)], [update(20, "bad", 2)]
+    replica, files = Replica(spark, str(tmp_path), ITEMS), frame(spark, [(2,)], "file_id bigint")
+    for batch in (sound, faulty):
+        replica.merge(change_frame(spark, batch))
+    with pytest.raises(ValueError, match="record 10 was merged"):
+        back_out_job(replica, files, change_frame(spark, faulty))
+    assert not Replica(spark, str(tmp_path), ITEMS).store.holds(WITHDRAWN_FILES)
+
+    assert back_out_job(replica, files, change_frame(spark, sound)).collect() == []
+    corrections = back_out_job(replica, files, change_frame(spark, sound + faulty))
+    assert bag(corrections.select("op", "status")) == bag([("U", "good")])
+    assert bag(replica.rows()) == bag(logs.final_rows(sound))
+
+
 def test_landing_batches_resume_after_a_stop(spark, tmp_path, monkeypatch):
     # Files 11 and 12 are not listed, and no file lands between the second and third cutoff.
     landings = [(file_id, START + timedelta(days=file_id)) for file_id in range(1, 11)]
