@@ -6,18 +6,24 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changewright.functions.columns import backquoted, column
-from changewright.plans.ranges import covering_ranges, within
+from changewright.plans.ranges import MAX_RANGES, covering_ranges, within
 
 # A table whose buckets have outgrown this is dealt into more of them, a quarter as large.
 MAX_BUCKET_BYTES = 1024**3
 # Parquet skips whole pages, so this is what it costs to look up one position in one layer.
 PAGE_ROWS = 500
+# One filter holds only so many ranges. A table gets a further scan, with further ranges, for every
+# so many bytes, since each scan is slow to plan and opens the footers again.
+BYTES_PER_SCAN = 16 * 1024**3
+MAX_SCANS = 32
 
 _BUCKET, _POSITION = "_bucket", "_position"
 
@@ -87,14 +93,19 @@ class Sorted:
         ordered = rows.withColumn(_POSITION, self.position).orderBy(_POSITION, *self.then)
         ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder)
 
-    def read_near(self, rows: DataFrame, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def read_near(
+        self, rows: DataFrame, folders: Sequence[str], schema: StructType, table_bytes: int
+    ) -> DataFrame:
         reader = rows.sparkSession.read.schema(StructType([*schema]).add(_POSITION, "long"))
-        ranges = covering_ranges(rows, self.position)
+        n_scans = min(1 + table_bytes // BYTES_PER_SCAN, MAX_SCANS)
+        ranges = covering_ranges(rows, self.position, n_scans * MAX_RANGES)
         covered = sum(last - first for first, last in ranges)
         if ranges and 2 * covered > ranges[-1][1] - ranges[0][0]:
             # Gaps this narrow spare less than a filter of many ranges costs.
             ranges = [(ranges[0][0], ranges[-1][1])]
-        return reader.parquet(*folders).where(within(_POSITION, ranges)).drop(_POSITION)
+        stored, shares = reader.parquet(*folders), list(batched(ranges, MAX_RANGES)) or [()]
+        scans = (stored.where(within(_POSITION, share)) for share in shares)
+        return reduce(DataFrame.union, scans).drop(_POSITION)
 
 
 @contextmanager

@@ -119,9 +119,10 @@ class VersionedTable:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Of a `Sorted` table, all stored rows at the positions of `rows` and few others."""
-        folders = [f"{self.path}/{layer}" for layer in self.latest.layers[ROWS]]
-        schema = StructType.fromJson(self.latest.schemas[ROWS])
-        return self._arrangement.read_near(rows, folders, schema)
+        layers, schema = self.latest.layers[ROWS], StructType.fromJson(self.latest.schemas[ROWS])
+        folders = [f"{self.path}/{layer}" for layer in layers]
+        size = sum((self._root / layer).size() for layer in layers)
+        return self._arrangement.read_near(rows, folders, schema, size)
 
     def stage(self, rows: DataFrame | Layer, dataset: str = ROWS) -> Layer:
         """Write a layer ahead of its commit, so that other parts of that commit can build on it."""

@@ -93,10 +93,11 @@ def physical_plan(rows) -> str:
 
 
 def scanned_rows(rows) -> int:
-    """Compute a filtered scan, and tell how many rows Parquet had to decode for it."""
+    """Compute filtered scans, and tell how many rows Parquet had to decode for them."""
     plan = rows._jdf.queryExecution().executedPlan()
     plan.execute().count()
-    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    scans = plan.collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
 def run_sql(folder, sql: str) -> pa.Table:
