@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changewright.jobs.replica import INITIAL_LOAD, WITHDRAWN_FILES, Replica
-from changewright.layout import DELETE, INSERT, UPDATE, SourceTable
+from changewright.jobs.replica import INITIAL_LOAD, REPLAYED, WITHDRAWN_FILES, Replica
 from changewright.operators.records import cleanse_table
-from changewright.operators.replay import EXISTED, PRESENT, key_events, newest_events
+from changewright.operators.replay import (
+    EXISTED,
+    PRESENT,
+    key_events,
+    net_differences,
+    newest_events,
+)
 from changewright.plans.scratch import materialize
 from changewright.plans.skew import lookup
 from changewright.sinks.versioned import ROWS
@@ -38,9 +43,9 @@ def back_out_job(replica: Replica, files: DataFrame, changes: DataFrame) -> Data
     """
     store, table = replica.store, replica.table
     key = list(table.key)
-    given = changes.select("file_id").distinct().withColumn("replayed", F.lit(True))
+    given = changes.select("file_id").distinct().withColumn(REPLAYED, F.lit(True))
     withdrawn = files.select("file_id").dropna().distinct()
-    files = withdrawn.join(given, "file_id", "left").fillna({"replayed": False})
+    files = withdrawn.join(given, "file_id", "left").fillna({REPLAYED: False})
     if store.holds(WITHDRAWN_FILES):
         withdrawn = withdrawn.union(store.read(WITHDRAWN_FILES).select("file_id")).distinct()
         files = files.subtract(store.read(WITHDRAWN_FILES))
@@ -64,8 +69,7 @@ def back_out_job(replica: Replica, files: DataFrame, changes: DataFrame) -> Data
     )
     corrected = store.stage(replica.stamped(newest_events(histories, table), overriding=True))
 
-    faulted = newest_events(stored, table)
-    corrections = _differences(faulted.where(PRESENT), corrected.rows.where(PRESENT), table)
+    corrections = net_differences(newest_events(stored, table), corrected.rows, table)
     version = F.lit(store.latest.number + 1).cast("bigint")
     published = corrections.withColumn("version", version)
     store.commit(append={ROWS: corrected, WITHDRAWN_FILES: files, CORRECTIONS: published})
@@ -78,14 +82,3 @@ def _require_records(stored: DataFrame, changes: DataFrame) -> None:
     given = lookup(changes.select("seq"), merged, ["seq"], "left_semi").distinct()
     if missing := merged.join(given, "seq", "left_anti").first():
         raise ValueError(f"record {missing.seq} was merged, but is not among the given changes")
-
-
-def _differences(old: DataFrame, new: DataFrame, table: SourceTable) -> DataFrame:
-    was = old.select(*table.key, F.struct(*table.values).alias("_was"))
-    now = new.select(*table.key, F.struct(*table.values).alias("_now"))
-    op = F.when(F.isnull("_was"), INSERT).when(F.isnull("_now"), DELETE).otherwise(UPDATE)
-    return (
-        was.join(now, list(table.key), "full")
-        .where(~F.col("_was").eqNullSafe(F.col("_now")))
-        .select(*table.key, op.alias("op"), "_now.*")
-    )

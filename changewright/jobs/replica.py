@@ -14,6 +14,7 @@ from changewright.operators.replay import (
     EXISTED,
     PRESENT,
     key_events,
+    net_differences,
     newest_events,
     present_rows,
     unload_rows,
@@ -29,6 +30,8 @@ INITIAL_BATCH = 0
 INITIAL_LOAD = "initial_load"
 MERGED_FILES = "merged_files"
 WITHDRAWN_FILES = "withdrawn_files"
+# Whether the keys of a withdrawn file have been replayed without it.
+REPLAYED = "replayed"
 
 # The version of the table that an event was made for, and the one before which its key's events
 # no longer count.
@@ -70,11 +73,51 @@ class Replica:
     def compact(self) -> None:
         self.store.compact(ROWS, self._newest)
 
+    def rearrange(self, unload: DataFrame | None = None) -> None:
+        """Rewrite a replica that is stored in another arrangement, or none, so that merges go on.
+
+        Its rows, removals, batches and withdrawn files are kept, and a second call does nothing.
+        A replica that has not kept its initial load apart gets it back from its first version. If
+        that layer is gone, nothing is committed unless the raw `unload` is given again.
+        """
+        store = self.store
+        if store.is_arranged():
+            return
+        datasets = {ROWS: self.stamped(self.newest_events())}
+        *_, first = store.history()
+        if first.batch == INITIAL_BATCH and not store.holds(INITIAL_LOAD):
+            loaded = store.read(ROWS, first) if unload is None else self.initial_events(unload)
+            datasets[INITIAL_LOAD] = loaded
+        if store.holds(WITHDRAWN_FILES):
+            files = store.read(WITHDRAWN_FILES)
+            if REPLAYED not in files.columns:
+                datasets[WITHDRAWN_FILES] = files.withColumn(REPLAYED, F.lit(True))
+        store.rearrange(datasets)
+
     def rows(self, after_batch: int | None = None) -> DataFrame:
         """The rows with the `last_seq` that set them, now or as an earlier batch left them."""
         version = None if after_batch is None else self.store.version_after(after_batch)
         return present_rows(self.newest_events(version), self.table)
 
+    def changes(self, since: Version, until: Version | None = None) -> DataFrame:
+        """What turns a copy of an earlier version into a later one, by default the latest.
+
+        That is the key, `op` and new values of each row that differs, whether a merge or a back-out
+        did it. A row that came and went, or has its old values again, is left out. After the
+        empty `Version()` every row is an insert. While both rest on one base layer, only the keys
+        of the layers in between are compared, and while their buckets agree nothing is shuffled.
+        """
+        until = until or self.store.latest
+        if since.number > until.number:
+            raise ValueError(f"version {since.number} is later than version {until.number}")
+        new = self.store.read(ROWS, until)
+        old = self.store.read(ROWS, since) if since.number else new.limit(0)
+        if since.number and since.layers[ROWS][0] == until.layers[ROWS][0]:
+            key = list(self.table.key)
+            touched = self.store.read_added(since, until).select(*key)
+            old, new = (events.join(touched, key, "left_semi") for events in (old, new))
+        return net_differences(self._newest(old), self._newest(new), self.table)
+
     def newest_events(self, version: Version | None = None) -> DataFrame:
         """The deciding event of each key, removals included."""
         return self.store.read(ROWS, version, self._newest)
@@ -107,7 +150,7 @@ class Replica:
         return newest_events(self._valid(events), self.table)
 
     def _valid(self, events: DataFrame) -> DataFrame:
-        if not self.store.holds(WITHDRAWN_FILES):
+        if not self.store.holds(WITHDRAWN_FILES) or _VOID_BEFORE not in events.columns:
             return events
         # A layer holds a key once, so this window is never longer than their number.
         of_key = Window.partitionBy(*self.table.key)

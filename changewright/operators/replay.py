@@ -104,6 +104,18 @@ def present_rows(newest: DataFrame, table: SourceTable) -> DataFrame:
     return newest.where(PRESENT).select(*table.columns, F.col("seq").alias("last_seq"))
 
 
+def net_differences(old: DataFrame, new: DataFrame, table: SourceTable) -> DataFrame:
+    """The key, `op` and new values of each row that differs between two sets of `newest_events`."""
+    was = old.where(PRESENT).select(*table.key, F.struct(*table.values).alias("_was"))
+    now = new.where(PRESENT).select(*table.key, F.struct(*table.values).alias("_now"))
+    op = F.when(F.isnull("_was"), INSERT).when(F.isnull("_now"), DELETE).otherwise(UPDATE)
+    return (
+        was.join(now, list(table.key), "full")
+        .where(~F.col("_was").eqNullSafe(F.col("_now")))
+        .select(*table.key, op.alias("op"), "_now.*")
+    )
+
+
 def current_rows(
     changes: DataFrame,
     table: SourceTable,

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changewright.jobs.back_out import back_out_job, miscounted_files
 from changewright.jobs.evolving import merge_layouts_job
-from changewright.jobs.replica import merge_job, merge_landing_batches_job
+from changewright.jobs.replica import Replica, merge_job, merge_landing_batches_job
 from changewright.jobs.screening import files_to_table_job
 from changewright.operators import history, replay
 from changewright.queries.warehouse import (
@@ -60,16 +61,7 @@ def merge_into_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim replica after each of three batches of landed files."""
-    warehouse = Warehouse(spark, data_dir)
-    replica = merge_landing_batches_job(
-        spark,
-        warehouse.output("claims"),
-        CLAIMS,
-        warehouse.raw("claim_changes"),
-        warehouse.raw("landed_files"),
-        BATCH_CUTOFFS,
-        warehouse.raw("claim_base"),
-    )
+    replica = _claims_in_batches(Warehouse(spark, data_dir))
     states = (
         replica.rows(after_batch=batch).select(F.lit(batch).alias("batch_no"), "*")
         for batch in range(1, len(BATCH_CUTOFFS) + 2)
@@ -77,6 +69,17 @@ def merge_landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, states)
 
 
+def replica_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net changes that each batch of landed files makes to the claim replica."""
+    replica = _claims_in_batches(Warehouse(spark, data_dir))
+    versions = map(replica.store.version_after, range(len(BATCH_CUTOFFS) + 2))
+    feeds = (
+        replica.changes(since, until).select(F.lit(until.batch).alias("batch_no"), "*")
+        for since, until in pairwise(versions)
+    )
+    return reduce(DataFrame.unionByName, feeds)
+
+
 def back_out_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections to the claim replica when files with a wrong record count are withdrawn."""
     warehouse = Warehouse(spark, data_dir)
@@ -156,3 +159,15 @@ def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     totals.follow(warehouse.stream("claim_changes")).awaitTermination()
     return totals.rows()
+
+
+def _claims_in_batches(warehouse: Warehouse) -> Replica:
+    return merge_landing_batches_job(
+        warehouse.spark,
+        warehouse.output("claims"),
+        CLAIMS,
+        warehouse.raw("claim_changes"),
+        warehouse.raw("landed_files"),
+        BATCH_CUTOFFS,
+        warehouse.raw("claim_base"),
+    )

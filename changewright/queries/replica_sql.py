@@ -39,6 +39,18 @@ def _landed_before(moment: str) -> str:
     return f"file_id IN (SELECT file_id FROM landed_files WHERE landed_at < '{moment}')"
 
 
+def _differences(was: str, now: str) -> str:
+    """The inserts, updates and deletes that lead from one state of the claims to another."""
+    return f"""
+        SELECT claim_no, item_no,
+               CASE WHEN was.here IS NULL THEN 'I' WHEN now.here IS NULL THEN 'D' ELSE 'U' END op,
+               {listed("now.{0}", CLAIMS.values)}
+        FROM (SELECT true AS here, * FROM ({was})) AS was
+        FULL JOIN (SELECT true AS here, * FROM ({now})) AS now USING (claim_no, item_no)
+        WHERE (was.here, {listed("was.{0}", CLAIMS.values)})
+              IS DISTINCT FROM (now.here, {listed("now.{0}", CLAIMS.values)})"""
+
+
 def _table_from_records(records: str, width: int, image: str, key: tuple[str, str]) -> str:
     """Replay records that have their fields in `f` and break ties in `seq` by `content`."""
     post = width - (width - 4) // 2 + 1
@@ -83,10 +95,18 @@ POLICY_FILES_TO_TABLE_SQL = _table_from_records(
 
 MERGE_INTO_SNAPSHOT_SQL = claims_after("true")
 
+_AFTER_FIRST_BATCH = claims_after(_landed_before("2024-01-20"))
+_AFTER_SECOND_BATCH = claims_after(_landed_before("2024-02-10"))
+
 MERGE_LANDING_BATCHES_SQL = f"""
-    SELECT 1 AS batch_no, * FROM ({claims_after(_landed_before("2024-01-20"))})
-    UNION ALL SELECT 2, * FROM ({claims_after(_landed_before("2024-02-10"))})
-    UNION ALL SELECT 3, * FROM ({claims_after("true")})"""
+    SELECT 1 AS batch_no, * FROM ({_AFTER_FIRST_BATCH})
+    UNION ALL SELECT 2, * FROM ({_AFTER_SECOND_BATCH})
+    UNION ALL SELECT 3, * FROM ({MERGE_INTO_SNAPSHOT_SQL})"""
+
+REPLICA_BATCH_CHANGES_SQL = f"""
+    SELECT 1 AS batch_no, * FROM ({_differences(INITIAL_CLAIMS, _AFTER_FIRST_BATCH)})
+    UNION ALL SELECT 2, * FROM ({_differences(_AFTER_FIRST_BATCH, _AFTER_SECOND_BATCH)})
+    UNION ALL SELECT 3, * FROM ({_differences(_AFTER_SECOND_BATCH, MERGE_INTO_SNAPSHOT_SQL)})"""
 
 _MISCOUNTED = """
     SELECT file_id FROM landed_files AS listed
@@ -94,16 +114,9 @@ _MISCOUNTED = """
         SELECT count(DISTINCT seq) FROM claim_changes WHERE file_id = listed.file_id
     )"""
 
-BACK_OUT_FILES_SQL = f"""
-    SELECT claim_no, item_no,
-           CASE WHEN was.here IS NULL THEN 'I' WHEN now.here IS NULL THEN 'D' ELSE 'U' END AS op,
-           {listed("now.{0}", CLAIMS.values)}
-    FROM (SELECT true AS here, * FROM ({MERGE_INTO_SNAPSHOT_SQL})) AS was
-    FULL JOIN (
-        SELECT true AS here, * FROM ({claims_after(f"file_id NOT IN ({_MISCOUNTED})")})
-    ) AS now USING (claim_no, item_no)
-    WHERE (was.here, {listed("was.{0}", CLAIMS.values)})
-          IS DISTINCT FROM (now.here, {listed("now.{0}", CLAIMS.values)})"""
+BACK_OUT_FILES_SQL = _differences(
+    MERGE_INTO_SNAPSHOT_SQL, claims_after(f"file_id NOT IN ({_MISCOUNTED})")
+)
 
 _ROSTER_FIELD = "f[list_position(names, '{0}')]"
 # A run of steps begins with a step that does not carry stored values over.

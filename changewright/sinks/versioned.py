@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from changewright.sinks.arrangements import Bucketed, Sorted
 ROWS = "rows"
 MAX_LAYERS = 8
 
-_BUCKETS = "buckets"
+_ARRANGEMENT, _BUCKETS = "arrangement", "buckets"
 
 # Settles the rows of several layers into what a single layer would hold.
 Reducer = Callable[[DataFrame], DataFrame]
@@ -63,12 +64,13 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._arrangement = arrangement
+        self._arrangement_name = type(arrangement).__name__ if arrangement else "None"
         self._own_layers: set[str] = set()
         self._root = RemotePath(spark, self.path)
         self.latest = next(self.history(), Version())
         self._settings = dict(self.latest.settings)
         if self.holds(ROWS):
-            self._settings.setdefault("arrangement", "None")
+            self._settings.setdefault(_ARRANGEMENT, "None")
 
     def exists(self) -> bool:
         return self.latest.number > 0
@@ -76,6 +78,10 @@ class VersionedTable:
     def holds(self, dataset: str) -> bool:
         return dataset in self.latest.layers
 
+    def is_arranged(self) -> bool:
+        """Whether the stored rows, if any, are in the arrangement that this object writes."""
+        return self._settings.get(_ARRANGEMENT, self._arrangement_name) == self._arrangement_name
+
     def has_applied(self, batch: int) -> bool:
         return any(first <= batch <= last for first, last in self.latest.applied)
 
@@ -117,6 +123,11 @@ class VersionedTable:
         rows = self._read_dataset(dataset, layers, version)
         return reduce(rows) if reduce and len(layers) > 1 else rows
 
+    def read_added(self, since: Version, until: Version) -> DataFrame:
+        """The `rows` of the layers that `until` has and `since` lacks, not reduced."""
+        added = [layer for layer in until.layers[ROWS] if layer not in since.layers[ROWS]]
+        return self._read_dataset(ROWS, added, until) if added else self.read(ROWS, until).limit(0)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Of a `Sorted` table, all stored rows at the positions of `rows` and few others."""
         layers, schema = self.latest.layers[ROWS], StructType.fromJson(self.latest.schemas[ROWS])
@@ -131,7 +142,7 @@ class VersionedTable:
         folder, arrangement = f"data/{uuid.uuid4().hex}", None
         if dataset == ROWS:
             arrangement = self._arrangement
-            self.require(arrangement=type(arrangement).__name__ if arrangement else "None")
+            self.require(arrangement=self._arrangement_name)
         target = (self._root / folder).absolute()
         self._own_layers.add(folder)
         if isinstance(arrangement, Bucketed):
@@ -186,6 +197,18 @@ class VersionedTable:
                 start -= 1
             self._fold(dataset, start, reduce, settings)
 
+    def rearrange(self, datasets: Mapping[str, DataFrame]) -> None:
+        """Replace `datasets`, all or none, and store their `rows` in this object's arrangement.
+
+        The other datasets, the applied batches and the earlier versions stay as they are.
+        """
+        if ROWS not in datasets:
+            raise ValueError(f"a new arrangement needs the dataset {ROWS}")
+        outdated = (_ARRANGEMENT, _BUCKETS)
+        kept = {name: value for name, value in self._settings.items() if name not in outdated}
+        with self._adopting(kept):
+            self.commit(replace=datasets)
+
     def unused_layers(self) -> list[str]:
         """Folders that the latest version does not need, for a retention policy to remove."""
         used = {layer for layers in self.latest.layers.values() for layer in layers}
@@ -207,25 +230,31 @@ class VersionedTable:
             raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
 
     def _fold(self, dataset: str, start: int, reduce: Reducer | None, settings: dict) -> None:
-        """Replace the layers from `start` on by one. The `settings` last only if that succeeds."""
-        layers, earlier_settings = self.latest.layers[dataset], self._settings
+        """Replace the layers from `start` on by one, which is written under `settings`."""
+        layers = self.latest.layers[dataset]
         newest = self._read_dataset(dataset, layers[start:], self.latest)
-        self._settings = settings
-        try:
+        with self._adopting(settings):
             folded = self.stage(reduce(newest) if reduce else newest, dataset)
             kept = {**self.latest.layers, dataset: [*layers[:start], folded.folder]}
             self._publish(kept, self.latest.schemas, None)
+
+    @contextmanager
+    def _adopting(self, settings: dict) -> Iterator[None]:
+        """The `settings` last only if what is done under them succeeds."""
+        earlier, self._settings = self._settings, settings
+        try:
+            yield
         except BaseException:
-            self._settings = earlier_settings
+            self._settings = earlier
             raise
 
     def _read_dataset(self, dataset: str, layers: list[str], version: Version) -> DataFrame:
-        buckets = version.settings.get(_BUCKETS)
-        if dataset != ROWS or not isinstance(self._arrangement, Bucketed) or not buckets:
+        is_bucketed = dataset == ROWS and version.settings.get(_ARRANGEMENT) == Bucketed.__name__
+        if not is_bucketed or not isinstance(self._arrangement, Bucketed):
             return self._read_layers(layers, version.schemas[dataset])
         root, schema = self._root.absolute(), StructType.fromJson(version.schemas[ROWS])
         folders = [f"{root}/{layer}" for layer in layers]
-        return self._arrangement.read(self.spark, folders, schema, buckets)
+        return self._arrangement.read(self.spark, folders, schema, version.settings[_BUCKETS])
 
     def _read_layers(self, layers: list[str], schema: dict) -> DataFrame:
         paths = [f"{self.path}/{layer}" for layer in layers]

@@ -47,6 +47,17 @@ class LiveTable(ABC):
         """The table as of the last committed batch."""
         return self.store.read()
 
+    def rearrange(self) -> None:
+        """Rewrite a table that is stored in another arrangement, while its stream is stopped.
+
+        The stream then resumes from its checkpoint. A second call does nothing.
+        """
+        if not self.store.is_arranged():
+            self.store.rearrange({ROWS: self._as_one_layer()})
+
+    def _as_one_layer(self) -> DataFrame:
+        return self.store.read()
+
 
 class LiveReplica(LiveTable):
     """The current rows of a source table, from an optional initial load on."""
@@ -54,7 +65,7 @@ class LiveReplica(LiveTable):
     def __init__(
         self, spark: SparkSession, path: str, table: SourceTable, unload: DataFrame | None = None
     ):
-        self._replica = Replica(spark, path, table)
+        self._replica, self._unload = Replica(spark, path, table), unload
         self.store = self._replica.store
         if unload is not None:
             self._replica.create(unload)
@@ -65,6 +76,9 @@ class LiveReplica(LiveTable):
     def rows(self) -> DataFrame:
         return self._replica.rows()
 
+    def rearrange(self) -> None:
+        self._replica.rearrange(self._unload)
+
 
 class LiveTotals(LiveTable):
     """The row count and total `amount` per `group` of a source table.
@@ -94,6 +108,9 @@ class LiveTotals(LiveTable):
     def rows(self) -> DataFrame:
         return self.store.read(TOTALS).withColumnRenamed("group", self._group)
 
+    def _as_one_layer(self) -> DataFrame:
+        return self._replica.stamped(self._replica.newest_events())
+
     def _commit(self, events: DataFrame, batch: int) -> None:
         layer = self.store.stage(events)
         added = F.when(F.col(PRESENT), contribution(self._group, self._amount))
@@ -153,10 +170,13 @@ class LiveHistory(LiveTable):
         self.store.compact(ROWS, _shortest_intervals)
 
     def rows(self) -> DataFrame:
-        versions = self.store.read(reduce=_shortest_intervals).where(PRESENT)
+        versions = self._as_one_layer().where(PRESENT)
         from_seq = F.col("seq").alias("from_seq")
         return versions.select(*self._table.key, from_seq, "to_seq", *self._table.values)
 
+    def _as_one_layer(self) -> DataFrame:
+        return self.store.read(reduce=_shortest_intervals)
+
     def _affected_by(self, events: DataFrame) -> DataFrame:
         """The stored intervals that reach past the earliest new event of their key."""
         key = self._table.key
